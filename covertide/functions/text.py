@@ -1,5 +1,7 @@
 """White space, labels and pattern tests shared by all cleaning rules."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,12 @@ def fold_label(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
+def names_for(key: Column, lists: Mapping[str, Iterable[str]]) -> Column:
+    """The fixed list of names that belongs to a key; empty for any other key."""
+    choices = [F.when(key == name, F.lit(list(names))) for name, names in lists.items()]
+    return F.coalesce(*choices, F.array().cast("array<string>"))
+
+
 def matches(text: Column | str, pattern: str) -> Column:
     """Test the whole text against a pattern; unlike `$`, this rejects a final line break."""
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))

@@ -11,9 +11,8 @@ _YEAR = r"(?!0000)[0-9]{4}"
 _DATE = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
 _TIME = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _ZONE = r"(?:Z|[+-][01][0-9]:[0-5][0-9])"
-_YEAR_FIRST = rf"({_YEAR})/([0-9]{{2}})/([0-9]{{2}})"
-_MONTH_FIRST = rf"([0-9]{{2}})/([0-9]{{2}})/({_YEAR})"
-_MIDNIGHT = "T00:00:00Z"
+_YEAR_FIRST = rf"\A({_YEAR})/([0-9]{{2}})/([0-9]{{2}})\z"
+_MONTH_FIRST = rf"\A([0-9]{{2}})/([0-9]{{2}})/({_YEAR})\z"
 
 
 def parse_date(text: Column) -> Column:
@@ -27,21 +26,15 @@ def parse_utc(text: Column | str) -> Column:
     The forms are `YYYY-MM-DD`, `YYYY/MM/DD`, `MM/DD/YYYY`, and `YYYY-MM-DD HH:MM:SS` with a
     space or `T` and an optional `Z` or offset. No zone means UTC, and no time means midnight.
     """
-    text = strip(text)
-    zoned = (
-        F.when(matches(text, _DATE), F.concat(text, F.lit(_MIDNIGHT)))
-        .when(matches(text, _DATE + _TIME), F.concat(text, F.lit("Z")))
-        .when(matches(text, _DATE + _TIME + _ZONE), text)
-        .when(
-            matches(text, _YEAR_FIRST),
-            F.regexp_replace(text, _YEAR_FIRST, f"$1-$2-$3{_MIDNIGHT}"),
-        )
-        .when(
-            matches(text, _MONTH_FIRST),
-            F.regexp_replace(text, _MONTH_FIRST, f"$3-$1-$2{_MIDNIGHT}"),
-        )
-    )
-    return zoned.try_cast("timestamp_ltz")
+    text = F.col(text) if isinstance(text, str) else text
+    dashed = F.regexp_replace(strip(text), _YEAR_FIRST, "$1-$2-$3")
+    dashed = F.regexp_replace(dashed, _MONTH_FIRST, "$3-$1-$2")
+    timed = F.regexp_replace(dashed, rf"\A{_DATE}\z", "$0T00:00:00")
+    zoned = F.regexp_replace(timed, rf"\A{_DATE}{_TIME}\z", "$0Z")
+    in_full = F.regexp_extract(zoned, rf"\A{_DATE}{_TIME}{_ZONE}\z", 0)
+    # Most values are plain dates, which need none of the rewriting.
+    plain_date = midnight_utc(text.try_cast("date"))
+    return F.when(matches(text, _DATE), plain_date).otherwise(in_full.try_cast("timestamp_ltz"))
 
 
 def midnight_utc(day: Column | str) -> Column:

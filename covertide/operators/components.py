@@ -1,13 +1,13 @@
 """Connected components by randomised contraction.
 
 The method is from Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
-2020). Every node merges into the lowest-hashed node of its neighbourhood, with a new hash in each
-pass. The graph shrinks by a constant factor per pass, so even a long chain takes a logarithmic
-number of passes, and a node with very many neighbours is handled by partial aggregation.
+2020). In each pass every node merges into the lowest-ranked node of its neighbourhood. With random
+ranks the graph shrinks by a constant factor, so even a long chain takes a logarithmic number of
+passes, and a node with very many neighbours is handled by partial aggregation.
 """
 
 from collections.abc import Sequence
-from itertools import count
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +24,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = materialize(_distinct_edges(links.toDF("a", "b")))
     merges = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        merge = materialize(_merge_targets(edges, seed))
+    while not edges.isEmpty():
+        # Two passes with the same ranks finish any star, and most real components are stars.
+        merge = _merge_targets(edges, shuffle=len(merges) // 2)
         merges.append(merge)
         edges = materialize(_distinct_edges(_follow(_follow(edges, "a", merge), "b", merge)))
     if not merges:
@@ -61,17 +60,16 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the lowest-hashed among itself and its neighbours."""
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lowest"))
-        .groupBy("node")
-        .agg(F.min_by("lowest.node", "lowest.hash").alias("target"))
-    )
+def _merge_targets(edges: DataFrame, shuffle: int) -> DataFrame:
+    """Each node's lowest-ranked among itself and its neighbours; shuffle 0 is natural order."""
+    if shuffle == 0:
+        lowest, target = F.least("a", "b"), F.min("lowest")
+    else:
+        rank = partial(F.xxhash64, F.lit(shuffle))
+        lowest = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+        target = F.min(F.struct(rank("lowest"), "lowest"))["lowest"]
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
+    return ends.groupBy("node").agg(target.alias("target"))
 
 
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

@@ -136,10 +136,10 @@ def with_best_cover(
 ) -> DataFrame:
     """Add `cover`: the highest (or lowest) `priority` among the key's spans that hold `day`.
 
-    `cover` is null where no span does. The calendar is cut into blocks, and each span is clipped
-    to the blocks in which its key has points, so endless spans cost no more than others. Equal
-    clippings keep only their best priority. A point then looks at a list whose length is limited
-    by the block size, however many spans its key has.
+    Points have one row per key and day, and `cover` is null where no span holds it. The calendar
+    is cut into blocks, and each span is clipped to the blocks in which its key has points, so an
+    endless span costs no more than another. Equal clippings keep only their best priority. The
+    work per block is then limited by the block size, however many spans the key has.
     """
     best, best_in_array = (F.max, F.array_max) if highest else (F.min, F.array_min)
 

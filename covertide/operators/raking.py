@@ -16,7 +16,8 @@ from covertide.storage.scratch import materialize
 # Up to this many combinations of the narrow dimensions, their factors travel as a literal.
 MAX_LITERAL_COMBINATIONS = 5_000
 MAX_PASSES = 1_000
-_REMEMBERED_STEPS = 30
+_REMEMBERED_STEPS = 10
+_LONGEST_LEAP = 5.0
 
 
 def rake(
@@ -34,7 +35,7 @@ def rake(
     ends when all totals agree to the relative `tolerance`.
     """
     cells = materialize(cells)
-    combinations = cells.select(*narrow).distinct().take(max_literal_combinations + 1)
+    combinations = cells.groupBy(*narrow).sum("actual").take(max_literal_combinations + 1)
     if not combinations:
         return cells.withColumn("fitted", F.col("actual").cast("double"))
     if len(combinations) > max_literal_combinations:
@@ -46,11 +47,13 @@ def _rake_by_literal(
     cells: DataFrame, wide: str, narrow: Sequence[str], combinations: list[tuple], tolerance: float
 ) -> DataFrame:
     """The wide factors follow from the narrow ones, so only those are iterated on."""
-    slots = F.array(*[F.struct(*map(F.lit, values)) for values in combinations])
+    slots = F.array(*[F.struct(*map(F.lit, values)) for *values, _ in combinations])
     slot_type = cells.select(F.array(F.struct(*narrow))).schema[0].dataType
     slot = F.array_position(slots.cast(slot_type), F.struct(*narrow)).cast("int") - 1
     slotted = cells.withColumn("_slot", slot)
-    levels = [np.unique(values, return_inverse=True)[1] for values in zip(*combinations)]
+    *labels, totals = zip(*combinations)
+    levels = [np.unique(values, return_inverse=True)[1] for values in labels]
+    actual = np.array(totals, dtype=float)
 
     def fit(rows: DataFrame, log_factors: np.ndarray) -> DataFrame:
         own = Window.partitionBy(wide)
@@ -64,9 +67,8 @@ def _rake_by_literal(
 
     def one_pass(log_factors: np.ndarray) -> tuple[np.ndarray, float]:
         deviance = F.sum(F.col("actual") * F.log(F.col("actual") / F.col("fitted")))
-        totals = fit(grouped, log_factors).groupBy("_slot")
-        totals = totals.agg(F.sum("actual"), F.sum("fitted"), deviance)
-        _, actual, fitted, deviances = np.array(sorted(totals.collect()), dtype=float).T
+        sums = fit(grouped, log_factors).groupBy("_slot").agg(F.sum("fitted"), deviance)
+        _, fitted, deviances = np.array(sorted(sums.collect()), dtype=float).T
         step = np.zeros_like(log_factors)
         for level in levels:
             ratio = np.bincount(level, actual) / np.bincount(level, fitted * np.exp(step))
@@ -74,33 +76,35 @@ def _rake_by_literal(
         return step, deviances.sum() / actual.sum()
 
     try:
-        solution = _find_fixed_point(one_pass, np.zeros(len(combinations)), tolerance)
+        solution = _find_fixed_point(one_pass, np.sqrt(actual), tolerance)
     finally:
         grouped.unpersist()
     return fit(slotted, solution).drop("_slot")
 
 
 def _find_fixed_point(
-    one_pass: Callable[[np.ndarray], tuple[np.ndarray, float]], point: np.ndarray, tolerance: float
+    one_pass: Callable[[np.ndarray], tuple[np.ndarray, float]],
+    weights: np.ndarray,
+    tolerance: float,
 ) -> np.ndarray:
-    """Follow steps until they vanish, extrapolating from the last ones (Anderson, 1965).
+    """Follow steps from 0 until they vanish, extrapolating from the last ones (Anderson, 1965).
 
-    A plain step never raises the loss. An extrapolation that does is dropped for a plain step.
+    A plain step never raises the loss, so an extrapolation that does is shortened towards it.
     """
-    steps, landings, best_loss = [], [], np.inf
+    point, steps, landings, best_loss = np.zeros_like(weights), [], [], np.inf
     for _ in range(MAX_PASSES):
         step, loss = one_pass(point)
         if np.abs(step).max() < tolerance:
             return point + step
-        if len(steps) > 1 and loss > best_loss + 1e-12:
-            point, steps, landings = landings[-1], steps[-1:], landings[-1:]
+        if loss > best_loss + 1e-12:
+            point = landings[-1] + (point - landings[-1]) / 4
             continue
         best_loss = loss
-        steps = [*steps[-_REMEMBERED_STEPS:], step]
+        steps = [*steps[-_REMEMBERED_STEPS:], step * weights]
         landings = [*landings[-_REMEMBERED_STEPS:], point + step]
-        mix = np.linalg.lstsq(np.diff(steps, axis=0).T, step, rcond=1e-10)[0]
+        mix = np.linalg.lstsq(np.diff(steps, axis=0).T, steps[-1], rcond=1e-10)[0]
         leap = np.diff(landings, axis=0).T @ mix
-        point = landings[-1] - leap / max(1.0, np.abs(leap).max() / 5)
+        point = landings[-1] - leap / max(1.0, np.abs(leap).max() / _LONGEST_LEAP)
     raise ArithmeticError(f"The factors did not settle in {MAX_PASSES} passes.")
 
 

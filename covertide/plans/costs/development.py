@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from covertide.functions.measures import from_cents
 from covertide.functions.times import month_number
-from covertide.operators.series import so_far
+from covertide.operators.series import before, so_far
 from covertide.plans.usable_rows import costed
 from covertide.sources.tables import Tables
+from covertide.storage.scratch import materialize
 
 
 def arrivals_by_lag(claims: DataFrame) -> DataFrame:
@@ -40,6 +41,48 @@ def lag_triangle(claims: DataFrame) -> DataFrame:
     )
 
 
+def outstanding_costs(claims: DataFrame) -> DataFrame:
+    """Per service month, the cost known so far and the cost still to arrive, by chain ladder.
+
+    Each lag has a growth factor: what the months that are old enough had reached at that lag, over
+    what they had reached before it. A month's known cost is grown by the factors of all lags ahead
+    of it. The last arrival month counts as complete.
+    """
+    # Everything below has at most one row per calendar month, or per pair of them.
+    cells = materialize(arrivals_by_lag(claims))
+    served = month_number("service_month")
+    today = F.lit(cells.agg(F.max(served + F.col("lag_months"))).first()[0]).cast("int")
+    months = cells.groupBy("service_month", (today - served).alias("lag_months")).agg(
+        F.sum("cents").alias("known")
+    )
+    lags = cells.groupBy("lag_months").agg(F.sum("cents").alias("added"))
+
+    # All that was added at earlier lags, less the months that are too young, is a lag's base.
+    series = Window.partitionBy(F.lit(0)).orderBy("lag_months")
+    base = F.sum(F.col("added") - F.col("known")).over(before(series))
+    growth = F.when(F.col("base") > 0, F.log1p(F.try_divide("added", "base")))
+    ahead = F.sum(growth).over(series.rowsBetween(1, Window.unboundedFollowing))
+    return (
+        lags.join(months, "lag_months", "full")
+        .fillna(0, ["added", "known"])
+        .withColumn("base", base)
+        .withColumn("ahead", F.coalesce(ahead, F.lit(0.0)))
+        .where(F.isnotnull("service_month"))
+        .select(
+            "service_month",
+            F.col("lag_months").alias("age_months"),
+            from_cents("known").alias("known_cost"),
+            (from_cents("known") * F.expm1("ahead")).alias("outstanding_cost"),
+            F.exp(-F.col("ahead")).alias("completion"),
+        )
+    )
+
+
 def claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each service month's claim cost builds up as late claims arrive."""
     return lag_triangle(Tables(spark, data_dir).claims)
+
+
+def unreported_claim_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate for each service month the claim cost that was incurred but hasn't arrived yet."""
+    return outstanding_costs(Tables(spark, data_dir).claims)

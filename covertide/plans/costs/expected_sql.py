@@ -118,3 +118,21 @@ LAG_TRIANGLE = f"""
             AS share_known
     FROM cells WINDOW served AS (PARTITION BY service_month)
 """
+
+OUTSTANDING_COSTS = f"""
+    WITH cells AS (
+        SELECT service_month, lag_months, added_cost::DECIMAL(20, 2) AS cost, date_diff(
+            'month', service_month, max(service_month + to_months(lag_months)) OVER ()
+        )::INT AS age_months FROM ({LAG_TRIANGLE})
+    ), factors AS (
+        SELECT step, sum(cost) FILTER (lag_months < step) AS base,
+            sum(cost) FILTER (lag_months <= step) / base AS factor
+        FROM (SELECT DISTINCT lag_months AS step FROM cells) JOIN cells ON age_months >= step
+        GROUP BY step HAVING base > 0 AND factor > 0
+    ), months AS (
+        SELECT service_month, age_months, sum(cost)::DOUBLE AS known_cost FROM cells GROUP BY ALL
+    )
+    SELECT months.*, known_cost * (coalesce(product(factor), 1) - 1) AS outstanding_cost,
+        1 / coalesce(product(factor), 1) AS completion
+    FROM months LEFT JOIN factors ON step > age_months GROUP BY 1, 2, 3
+"""

@@ -162,3 +162,14 @@ GAP_COSTS = f"""
             AND service_date > gap_start AND service_date < gap_end
     GROUP BY ALL
 """
+
+PERIODS_RUNNING_OUT = f"""
+    WITH periods AS ({UNBROKEN_PERIODS})
+    SELECT company_ein, plan_type, period_start, period_end, period_end - today AS days_left, (
+        SELECT min(later.period_start) FROM periods later
+        WHERE later.company_ein = this.company_ein AND later.plan_type = this.plan_type
+            AND later.period_start > this.period_end
+    ) AS resumes_on
+    FROM periods this, (SELECT max(received_on) AS today FROM plans_raw)
+    WHERE today BETWEEN period_start AND period_end AND period_end <= today + 60
+"""

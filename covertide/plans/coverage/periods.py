@@ -1,5 +1,7 @@
 """Unbroken periods of coverage, double coverage, and the size of the covered book."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,6 +70,26 @@ def daily_covered_companies(plans: DataFrame) -> DataFrame:
     )
 
 
+def periods_running_out(plans: DataFrame, as_of: date | None = None, days: int = 60) -> DataFrame:
+    """Periods in force on a day, by default the last arrival day, that end within `days` of it.
+
+    `resumes_on` is the start of the next period on file, null if there is none.
+    """
+    today = F.lit(as_of or plans.agg(F.max("received_on")).first()[0]).cast("date")
+    series = Window.partitionBy(*LINE).orderBy("period_start")
+    return (
+        unbroken_periods(plans)
+        .withColumns(
+            {
+                "days_left": days_between(today, "period_end"),
+                "resumes_on": F.lead("period_start").over(series),
+            }
+        )
+        .where((F.col("period_start") <= today) & F.col("days_left").between(0, days))
+        .select(*LINE, "period_start", "period_end", "days_left", "resumes_on")
+    )
+
+
 def coverage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each company's overlapping and back-to-back plans into unbroken periods."""
     return unbroken_periods(Tables(spark, data_dir).plans)
@@ -81,3 +103,8 @@ def plan_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def covered_companies_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the companies covered each day per plan type, with gains and losses."""
     return daily_covered_companies(Tables(spark, data_dir).plans)
+
+
+def expiring_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List coverage that ends within 60 days with no seamless renewal, before it becomes a gap."""
+    return periods_running_out(Tables(spark, data_dir).plans)

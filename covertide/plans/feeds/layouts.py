@@ -1,4 +1,4 @@
-"""What each sender file looks like: its column types and its cursor."""
+"""What each sender file looks like: its header, its column types and its cursor."""
 
 from datetime import UTC, datetime
 
@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covertide.functions.csv_text import parse_integer, parse_number, present
+from covertide.functions.text import names_for
 from covertide.functions.times import parse_date, parse_utc
 from covertide.plans.load.cursors import cursor_in_header
+from covertide.schemas import SOURCE_COLUMNS
 from covertide.sources.feeds import feed_headers, feed_records, field_named
 from covertide.sources.tables import Tables
 
@@ -34,8 +36,9 @@ def infer_column_types(files: DataFrame) -> DataFrame:
             "file_id",
             "well_formed",
             "fields",
-            F.posexplode("header").alias("column_no", "column_name"),
+            F.posexplode_outer("header").alias("column_no", "column_name"),
         )
+        .where(F.isnotnull("column_no"))
         .withColumn("value", F.when(F.col("well_formed"), present(F.get("fields", "column_no"))))
     )
     columns = values.groupBy("file_id", "column_no", "column_name").agg(
@@ -71,6 +74,29 @@ def new_since(files: DataFrame, mark: datetime) -> DataFrame:
     )
 
 
+def header_variants(files: DataFrame) -> DataFrame:
+    """Each header that a feed has used: when, how much, and how it differs from the declared one."""
+    declared = names_for(F.col("feed"), SOURCE_COLUMNS)
+    return (
+        feed_headers(files)
+        .groupBy("feed", "header")
+        .agg(
+            F.count("header").alias("files"),
+            F.sum(F.array_size("body")).alias("records"),
+            F.min("received_on").alias("first_received_on"),
+            F.max("received_on").alias("last_received_on"),
+        )
+        .where(F.col("files") > 0)
+        .withColumns(
+            {
+                "header": F.to_json("header"),
+                "missing_columns": F.array_join(F.array_except(declared, "header"), ","),
+                "added_columns": F.array_join(F.array_except("header", declared), ","),
+            }
+        )
+    )
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of each sender file, to read unknown layouts and notice drift."""
     return infer_column_types(Tables(spark, data_dir).feed_files)
@@ -81,3 +107,8 @@ def cursor_column_choice(
 ) -> DataFrame:
     """Choose each file's cursor column from its header and find what is new since a mark."""
     return new_since(Tables(spark, data_dir).feed_files, mark)
+
+
+def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the headers that each feed has used and the columns that they drop or add."""
+    return header_variants(Tables(spark, data_dir).feed_files)

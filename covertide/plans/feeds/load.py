@@ -32,7 +32,7 @@ def judge_records(files: DataFrame, lookup: DataFrame, enricher: Enricher) -> Da
     """Clean every well-formed record and give it an `outcome`: clean, duplicate or rejected.
 
     Of a feed's valid records that are equal after cleaning, the first by file and position is the
-    clean one. The files are parsed once, into a checkpoint.
+    clean one. The files are parsed once, into a scratch table.
     """
     has_email = F.array_contains("header", "email").alias("has_email")
     records = typed_records(records_with_cursor(files), F.col("cursor_at"), has_email)

@@ -130,8 +130,13 @@ def data_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in (*ARRIVAL_COLUMNS, "company_domain")]
 
 
-def to_clean_layout(source: str, valid: DataFrame, enricher: Enricher) -> DataFrame:
-    """Collapse repeats into their lowest `row_id`, then add lineage and company facts."""
+def to_clean_layout(
+    source: str, valid: DataFrame, enricher: Enricher, domains: DataFrame | None = None
+) -> DataFrame:
+    """Collapse repeats into their lowest `row_id`, then add lineage and company facts.
+
+    `domains` is as for `Enricher.attach`.
+    """
     columns = [F.col(f"`{name}`") for name in data_columns(valid)]
     kept = (
         valid.groupBy(*columns, "company_domain")
@@ -140,15 +145,23 @@ def to_clean_layout(source: str, valid: DataFrame, enricher: Enricher) -> DataFr
     )
     if "email" not in valid.columns:
         return Enricher(template=enricher.template).attach(kept)
-    return enricher.attach(kept, domains=valid)
+    return enricher.attach(kept, valid if domains is None else domains)
 
 
 def clean_source(
     source: str, raw: DataFrame, lookup: DataFrame | None = None, enricher: Enricher = Enricher()
 ) -> Cleaned:
     """Clean, resolve, validate, deduplicate and enrich rows that carry a `row_id`."""
-    checked = check(tidy(raw), lookup)
-    return Cleaned(to_clean_layout(source, accepted(checked), enricher), error_log(source, checked))
+    return clean_tidied(source, tidy(raw), lookup, enricher)
+
+
+def clean_tidied(
+    source: str, tidied: DataFrame, lookup: DataFrame | None, enricher: Enricher
+) -> Cleaned:
+    """The steps of `clean_source` that follow `tidy`."""
+    checked = check(tidied, lookup)
+    rows = to_clean_layout(source, accepted(checked), enricher, domains=tidied)
+    return Cleaned(rows, error_log(source, checked))
 
 
 def valid_rows(raw: DataFrame, lookup: DataFrame | None = None) -> DataFrame:

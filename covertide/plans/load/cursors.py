@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from covertide.functions.text import names_for
+
 # Cursor columns per source, most preferred first.
 CURSOR_HINTS = {
     "employees": ("last_updated", "updated_at", "created_at", "hire_date", "start_date"),
@@ -25,8 +27,6 @@ def choose_cursor(source: str, columns: Sequence[str]) -> str | None:
 
 def cursor_in_header(source: Column, header: Column) -> Column:
     """The same choice made row by row, for files that each bring their own header."""
-    hints = F.array().cast("array<string>")
-    for name, preferred in CURSOR_HINTS.items():
-        hints = F.when(source == name, F.lit(list(preferred))).otherwise(hints)
+    hinted = F.array_intersect(names_for(source, CURSOR_HINTS), header)
     guessed = F.filter(header, lambda name: F.lower(name).rlike(_LOOKS_LIKE_TIME))
-    return F.get(F.concat(F.array_intersect(hints, header), guessed), 0)
+    return F.get(F.concat(hinted, guessed), 0)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from covertide.functions.identifiers import clean_email, email_domain
 from covertide.functions.json_text import entry_value
+from covertide.operators.hints import with_costly_column
 from covertide.operators.joins import lookup_join
 from covertide.sources.providers import Provider
 from covertide.sources.tables import Tables
@@ -54,8 +55,9 @@ class Enricher:
         }
         if self.provider is None:
             return rows.withColumns(defaults)
-        facts = self.domain_facts(rows if domains is None else domains).where("from_provider")
-        packed = facts.select("company_domain", F.struct("*").alias("_facts"))
+        facts = self.domain_facts(rows if domains is None else domains)
+        wanted = F.struct(*[f"`{name}`" for name in defaults])
+        packed = facts.select("company_domain", wanted.alias("_facts"))
         filled = {
             name: F.when(F.isnull("_facts"), default).otherwise(F.col("_facts")[name])
             for name, default in defaults.items()
@@ -65,7 +67,8 @@ class Enricher:
 
 def employee_domains(employees: DataFrame) -> DataFrame:
     """Each row's `row_id` and the `company_domain` of its email, null unless that is valid."""
-    return employees.select("row_id", email_domain(clean_email("email")).alias("company_domain"))
+    addressed = with_costly_column(employees, "company_domain", email_domain(clean_email("email")))
+    return addressed.select("row_id", "company_domain")
 
 
 def enrich_employees(employees: DataFrame, enricher: Enricher) -> DataFrame:

@@ -1,15 +1,15 @@
 """A frequency-and-severity forecast of each company's claim cost, tested against what came.
 
-A company's expected cost is its recent claim rate times its average claim, which is pulled towards
-the book's where it has few. The same estimate is made as of a year earlier and compared with what
-followed then; that one learned factor covers the season, inflation and claims still under way.
-The forecast is the median outcome, not the mean, because that has the least absolute error and
-costs are very skewed. Everything is learned from claims received before the cutoff.
+A company's expected cost is its monthly claim rate times its average claim, which is pulled
+towards the book's where it has few. Two factors come from the whole book: how busy the coming
+season was in earlier years, and how much dearer claims have lately become. Months with an outbreak
+of claims are left out of all learning, because they don't recur. The forecast is the median
+outcome and not the mean, since that has the least absolute error and costs are very skewed.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covertide.functions.measures import from_cents
@@ -17,76 +17,106 @@ from covertide.plans.usable_rows import costed, with_standard_ein
 from covertide.sources.tables import Tables
 from covertide.storage.scratch import materialize
 
-HISTORY_DAYS = 730
-# For learning, a claim counts as at most this many average claims; larger ones rarely recur.
+HORIZON_DAYS = 90
+HISTORY_MONTHS = 36
+# For learning, a claim counts as at most this many average claims.
 LARGE_CLAIM = 15
-# A company's own average claim weighs as much as the book's when it has this many claims.
-CREDIBLE_CLAIMS = 50
-_YEAR = timedelta(days=365)
+# Own experience weighs as much as the general assumption when it rests on this many claims.
+CREDIBLE_CLAIMS = 30
 
+_MONTH_DAYS = 365.25 / 12
 
-def forecast_costs(claims: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
-    """Per company known at the cutoff: cost just before it, cost from it on, and the forecast."""
-    rows = costed(with_standard_ein(claims))
-    is_known = F.col("received_on") < cutoff
-    size, count = rows.where(is_known).agg(F.sum(F.abs("cents")), F.count("*")).first()
-    limit = LARGE_CLAIM * size // count if count else 0
-    limited = F.greatest(F.least("cents", F.lit(limit)), F.lit(-limit))
 
-    def served(origin: date, first: int, last: int) -> Column:
-        return F.datediff("service_date", F.lit(origin)).between(first, last)
-
-    def total(value: Column, condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
-
-    def experience(origin: date) -> Column:
-        seen = (F.col("received_on") < origin) & (F.col("service_date") < origin)
-        recent = seen & served(origin, -HISTORY_DAYS, -1)
-        age = F.datediff(F.lit(origin), F.min(F.when(seen, F.col("service_date"))))
-        return F.struct(
-            F.count_if(recent).alias("claims"),
-            total(limited, recent).alias("cents"),
-            total(limited.cast("decimal(18,0)") * limited, recent).alias("squares"),
-            F.least(F.greatest(age, F.lit(horizon_days)), F.lit(HISTORY_DAYS)).alias("days"),
-        )
+def _total(value: Column, condition: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
 
-    last_day, cents = horizon_days - 1, F.col("cents")
-    companies = materialize(
-        rows.groupBy("company_ein")
+
+def company_experience(known: DataFrame, cutoff: date) -> DataFrame:
+    """Whole-number totals per company over its ordinary months, counted back from the cutoff."""
+    size, count = known.agg(F.sum(F.abs("cents")), F.count("*")).first()
+    limit = LARGE_CLAIM * size // count if count else 0
+    limited = F.greatest(F.least("cents", F.lit(limit)), F.lit(-limit))
+    months_back = F.floor((F.datediff(F.lit(cutoff), "service_date") - 1) / _MONTH_DAYS)
+    age, claims, cents = F.col("age"), F.col("claims"), F.col("cents")
+    company = Window.partitionBy("company_ein")
+    monthly = (
+        known.withColumn("age", months_back)
+        .where(age.between(0, HISTORY_MONTHS - 1))
+        .groupBy("company_ein", "age")
         .agg(
-            F.bool_or(is_known).alias("is_known"),
-            total(cents, is_known & served(cutoff, -horizon_days, -1)).alias("baseline"),
-            total(cents, served(cutoff, 0, last_day)).alias("actual"),
-            experience(cutoff).alias("now"),
-            experience(cutoff - _YEAR).alias("then"),
-            total(limited, is_known & served(cutoff - _YEAR, 0, last_day)).alias("followed"),
+            F.count("*").alias("claims"),
+            F.sum(limited).alias("cents"),
+            F.sum(limited.cast("decimal(18,0)") * limited).alias("squares"),
         )
-        .where("is_known")
+        .withColumn("span", F.greatest(F.max(age).over(company) + 1, F.lit(3)))
+        .withColumn("usual", F.sum(claims).over(company) / F.col("span"))
+    )
+
+    # Half as many again as usual, and four standard deviations of a Poisson count on top.
+    ordinary = claims <= 1.5 * F.col("usual") + 4 * F.sqrt("usual") + 1
+    # The last three months of each year back are those that now lie ahead.
+    in_season, span = age % 12 >= 9, F.max("span")
+    season_months = F.floor(span / 12) * 3 + F.greatest(span % 12 - 9, F.lit(0))
+    return monthly.groupBy("company_ein").agg(
+        (span - F.count_if(~ordinary)).alias("months"),
+        _total(claims, ordinary).alias("claims"),
+        _total(cents, ordinary).alias("cents"),
+        _total(F.col("squares"), ordinary).alias("squares"),
+        (season_months - F.count_if(in_season & ~ordinary)).alias("season_months"),
+        _total(claims, ordinary & in_season).alias("season_claims"),
+        _total(claims, ordinary & (age < 12)).alias("recent_claims"),
+        _total(cents, ordinary & (age < 12)).alias("recent_cents"),
     )
 
-    now, then = F.col("now"), F.col("then")
-    projected_then = (then["cents"] * horizon_days / then["days"]).cast("bigint")
-    book = companies.agg(
-        F.try_divide(F.sum(now["cents"]), F.sum(now["claims"])).alias("mean"),
-        F.try_divide(F.sum(now["squares"]).cast("double"), F.sum(now["claims"])).alias("square"),
-        F.try_divide(total(F.col("followed"), then["claims"] > 0), F.sum(projected_then)).alias(
-            "correction"
-        ),
-    ).first()
-    mean_claim = book.mean or 0.0
-    correction = min(max(book.correction or 1.0, 0.5), 2.0)
-
-    expected_claims = now["claims"] * horizon_days / now["days"]
-    claim_size = (now["cents"] + CREDIBLE_CLAIMS * mean_claim) / (now["claims"] + CREDIBLE_CLAIMS)
+
+def predict_costs(known: DataFrame, cutoff: date) -> DataFrame:
+    """`predicted_cost` per company for the horizon from the cutoff, from costed claims."""
+    companies = materialize(company_experience(known, cutoff))
+    rate = F.col("claims") / F.col("months")
+    # Decimals add up the same in any order, which keeps the forecast repeatable to the cent.
+    even_season = (rate * F.col("season_months")).cast("decimal(24,6)")
+    book = companies.withColumn("even_season", even_season).drop("company_ein")
+    totals = book.agg(*map(F.sum, book.columns)).first()
+    total = {name: float(value or 0) for name, value in zip(book.columns, totals)}
+    if total["cents"] <= 0:
+        return companies.select("company_ein", F.lit(0.0).alias("predicted_cost"))
+
+    mean_claim = total["cents"] / total["claims"]
+
+    def credible_mean(cents, claims):
+        return (cents + CREDIBLE_CLAIMS * mean_claim) / (claims + CREDIBLE_CLAIMS)
+
+    season = (total["season_claims"] + CREDIBLE_CLAIMS) / (total["even_season"] + CREDIBLE_CLAIMS)
+    inflation = credible_mean(total["recent_cents"], total["recent_claims"]) / mean_claim
+    expected_claims = rate * (season * HORIZON_DAYS / _MONTH_DAYS)
+    mean = expected_claims * credible_mean(F.col("cents"), F.col("claims")) * inflation
     # The median of a gamma distribution with the sum's mean and variance (Wilson and Hilferty).
-    shape = expected_claims * (mean_claim**2 / book.square if book.square else 0.0)
-    median_share = F.greatest(1 - F.try_divide(F.lit(1 / 9), shape), F.lit(0.0)) ** 3
-    predicted = F.greatest(expected_claims * claim_size * correction * median_share, F.lit(0.0))
-    return companies.select(
-        "company_ein",
-        from_cents("baseline").alias("baseline_cost"),
-        from_cents("actual").alias("actual_cost"),
-        from_cents(F.rint(predicted)).alias("predicted_cost"),
+    shape = expected_claims * (mean_claim * total["cents"] / total["squares"])
+    median = mean * F.greatest(1 - F.try_divide(F.lit(1 / 9), shape), F.lit(0.0)) ** 3
+    predicted = from_cents(F.greatest(F.rint(median), F.lit(0.0)))
+    return companies.select("company_ein", predicted.alias("predicted_cost"))
+
+
+def forecast_costs(claims: DataFrame, cutoff: date) -> DataFrame:
+    """Per company known at the cutoff: cost just before it, cost from it on, and the forecast.
+
+    The forecast sees only claims that were received before the cutoff.
+    """
+    rows = costed(with_standard_ein(claims))
+    is_known = F.col("received_on") < cutoff
+    days_ahead = F.datediff("service_date", F.lit(cutoff))
+    baseline = _total(F.col("cents"), is_known & days_ahead.between(-HORIZON_DAYS, -1))
+    actual = _total(F.col("cents"), days_ahead.between(0, HORIZON_DAYS - 1))
+    outcomes = rows.groupBy("company_ein").agg(
+        F.bool_or(is_known).alias("is_known"),
+        from_cents(baseline).alias("baseline_cost"),
+        from_cents(actual).alias("actual_cost"),
+    )
+    return (
+        outcomes.where("is_known")
+        .drop("is_known")
+        .join(predict_costs(rows.where(is_known), cutoff), "company_ein", "left")
+        .fillna(0.0, ["predicted_cost"])
     )
 
 

@@ -8,6 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covertide.operators.joins import lookup_join
+from covertide.operators.series import before
 from covertide.plans.coverage.carriers import plan_handovers
 from covertide.plans.coverage.gaps import GRACE_DAYS
 from covertide.plans.usable_rows import LINE
@@ -17,51 +19,77 @@ from covertide.storage.scratch import materialize, parked
 # Band edges in days: for the length of a plan, and for its distance from the plan before.
 TERM_BANDS = (0, 45, 135, 270, 450)
 ENTRY_BANDS = (-100, 1, 2, GRACE_DAYS + 1)
+# A plan that ended fewer days than this before the cutoff is only known if it was renewed
+# promptly, so learning from it would understate the risk.
+SETTLING_DAYS = 60
 
-_FEATURES = ["plan_type", "carrier_name", "term_band", "entry_band", "is_nested", "has_switched"]
+_FEATURES = [
+    "plan_type",
+    "carrier_name",
+    "term_band",
+    "entry_band",
+    "is_nested",
+    "has_switched",
+    "company_record",
+]
 
 
 def _band(days: Column, edges: tuple[int, ...]) -> Column:
     return F.coalesce(sum((days >= edge).cast("int") for edge in edges), F.lit(-1)).cast("string")
 
 
+def _company_records(handovers: DataFrame) -> DataFrame:
+    """Per company and start date, the log odds that its earlier full-length plans lapsed.
+
+    Every company is credited with one lapse and five renewals, so that a short record says little.
+    """
+    is_full_length = F.datediff("end_date", "start_date") >= TERM_BANDS[1]
+    events = F.array(
+        F.struct("start_date", F.lit(None).cast("boolean").alias("lapsed")),
+        F.struct("next.start_date", F.when(is_full_length, F.col("lapsed")).alias("lapsed")),
+    )
+    days = (
+        handovers.select("company_ein", F.inline(events))
+        .groupBy("company_ein", "start_date")
+        .agg(F.count_if("lapsed").alias("lapses"), F.count_if(~F.col("lapsed")).alias("renewals"))
+    )
+    earlier = before(Window.partitionBy("company_ein").orderBy("start_date"))
+    odds = (F.sum("lapses").over(earlier) + 1) / (F.sum("renewals").over(earlier) + 5)
+    record = F.round(F.log(F.coalesce(odds, F.lit(1 / 5))), 1)
+    return days.select("company_ein", "start_date", record.alias("company_record"))
+
+
 def lapse_examples(plans: DataFrame) -> DataFrame:
-    """Each ended plan that another follows, described only by itself and the plan before it."""
+    """Each ended plan that another follows, described only by itself and by plans before it."""
+    handovers = materialize(plan_handovers(plans).where(F.isnotnull("end_date")))
     previous = F.col("previous")
-    return (
-        plan_handovers(plans)
-        .where(F.isnotnull("end_date"))
-        .select(
-            "row_id",
-            *LINE,
-            "lapsed",
-            F.col("next.start_date").alias("settled_on"),
-            "carrier_name",
-            _band(F.datediff("end_date", "start_date"), TERM_BANDS).alias("term_band"),
-            _band(F.datediff("start_date", previous["end_date"]), ENTRY_BANDS).alias("entry_band"),
-            (previous["end_date"] > F.col("end_date")).alias("is_nested"),
-            (previous["carrier_name"] != F.col("carrier_name")).alias("has_switched"),
-        )
+    return lookup_join(handovers, _company_records(handovers), ["company_ein", "start_date"]).select(
+        "*",
+        _band(F.datediff("end_date", "start_date"), TERM_BANDS).alias("term_band"),
+        _band(F.datediff("start_date", previous["end_date"]), ENTRY_BANDS).alias("entry_band"),
+        (previous["end_date"] > F.col("end_date")).alias("is_nested"),
+        (previous["carrier_name"] != F.col("carrier_name")).alias("has_switched"),
     )
 
 
 def score_lapse_risk(plans: DataFrame, cutoff: date) -> DataFrame:
     """Learn from plans whose successor began before the cutoff, and score all the others.
 
-    The model is a logistic regression. All features are categories, so it is fitted to counts of
+    The model is a logistic regression. Its features take few values, so it is fitted to counts of
     equal examples; they are hashed, so its size doesn't grow with the number of carriers.
     """
-    examples = materialize(lapse_examples(plans))
-    is_training = F.col("settled_on") < cutoff
+    examples = lapse_examples(plans)
+    is_settled = F.col("next.start_date") < cutoff
+    is_training = is_settled & (F.datediff(F.lit(cutoff), "end_date") > SETTLING_DAYS)
     label = F.col("lapsed").cast("double").alias("label")
     counts = examples.where(is_training).groupBy(*_FEATURES, label).count()
-    scored, probability = examples.where(~is_training), F.lit(0.5)
+    scored, probability = examples.where(~is_settled), F.lit(0.5)
     # A fitted model carries its session to the executors, and a session that has ever observed
     # metrics can't be serialised, so the fit gets a fresh one.
     with parked(plans.sparkSession.newSession(), counts) as training:
         if not training.isEmpty():
             hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=4096)
-            regression = LogisticRegression(weightCol="count", regParam=0.005, tol=1e-4)
+            regression = LogisticRegression(weightCol="count", regParam=0.002, tol=1e-4)
             scored = regression.fit(hasher.transform(training)).transform(hasher.transform(scored))
             probability = vector_to_array("probability")[1]
     return scored.select("row_id", *LINE, "lapsed", probability.alias("lapse_probability"))

@@ -14,6 +14,8 @@ from covertide.storage.scratch import materialize
 TRAITS = ("log_claims", "log_mean_amount", "medical_share")
 # A trait that varies less than this is constant but for rounding.
 _MIN_SPREAD = 1e-12
+# Groups are compact if they leave no more than this share of the variance unexplained.
+_COMPACT = 0.45
 
 
 def company_traits(claims: DataFrame) -> DataFrame:
@@ -34,8 +36,8 @@ def company_traits(claims: DataFrame) -> DataFrame:
 def peer_groups(claims: DataFrame, groups: int = 5, starts: int = 3, seed: int = 0) -> DataFrame:
     """Each company's traits and its k-means `segment` over the standardised traits.
 
-    K-means can settle in a poor optimum, so the best of several `starts` is kept. Segments are
-    numbered from the lowest claim volume to the highest.
+    K-means can settle in a poor optimum, so up to `starts` seeds are tried until the groups are
+    compact, and the best is kept. Segments are numbered from the lowest claim volume up.
     """
     companies = materialize(company_traits(claims))
     scales = companies.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS]).first()
@@ -48,10 +50,12 @@ def peer_groups(claims: DataFrame, groups: int = 5, starts: int = 3, seed: int =
         return companies.withColumn("segment", F.lit(0))
 
     points = companies.withColumn("features", array_to_vector(F.array(*standardised)))
-    models = [
-        KMeans(k=groups, seed=seed + start, maxIter=100, tol=0.005).fit(points)
-        for start in range(starts)
-    ]
+    models = []
+    for start in range(starts):
+        models.append(KMeans(k=groups, seed=seed + start, maxIter=100, tol=0.01).fit(points))
+        summary = models[-1].summary
+        if summary.trainingCost <= _COMPACT * len(standardised) * sum(summary.clusterSizes):
+            break
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

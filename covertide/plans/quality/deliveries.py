@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covertide.functions.text import strip
-from covertide.functions.times import days_between
+from covertide.functions.times import days_between, utc_date
 from covertide.operators.joins import lookup_join, union_all
 from covertide.plans.load import cleaning
+from covertide.plans.load.job import Intake
 from covertide.sources.tables import Tables
 
 
@@ -96,6 +97,25 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     )
 
 
+def far_ahead_cursors(sources: Mapping[str, DataFrame], max_days_ahead: int = 366) -> DataFrame:
+    """Rows whose cursor lies implausibly long after their arrival.
+
+    One such row moves its source's high-water mark there, and the load then skips all that follow.
+    """
+    cursor_at = F.timestamp_micros("_cursor")
+    return (
+        Intake.of(sources)
+        .rows.select(
+            F.col("__source__").alias("source"),
+            "row_id",
+            "received_on",
+            cursor_at.alias("cursor_at"),
+            days_between("received_on", utc_date(cursor_at)).alias("days_ahead"),
+        )
+        .where(F.col("days_ahead") > max_days_ahead)
+    )
+
+
 def _by_source(parts: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias("source"), "*") for name, rows in parts.items())
 
@@ -117,3 +137,8 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the three raw sources."""
     sources = Tables(spark, data_dir).sources
     return _by_source({name: profile_columns(raw) for name, raw in sources.items()})
+
+
+def high_water_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find misdated rows that would push a high-water mark far ahead and stall the load."""
+    return far_ahead_cursors(Tables(spark, data_dir).sources)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from covertide.functions.identifiers import without_top_level_domain
 from covertide.functions.spelling import one_edit_keys
-from covertide.operators.joins import lookup_join
+from covertide.operators.joins import lookup_join, union_all
 from covertide.operators.ranking import latest_per_key
 from covertide.plans.load.cleaning import tidy_identifiers
 from covertide.plans.load.enrichment import employee_domains
@@ -121,6 +121,32 @@ def majority_eins(employees: DataFrame, lookup: DataFrame, min_votes: int = 3) -
     )
 
 
+def compare_domain_lists(employees: DataFrame, domains: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Domains to which the register and the lookup give different EINs, and the rows at stake."""
+    entries = union_all(
+        [
+            domains.select("company_domain", F.col("company_ein").alias("register_ein")),
+            lookup.select("company_domain", F.col("company_ein").alias("lookup_ein")),
+            employee_domains(employees).groupBy("company_domain").count(),
+        ]
+    )
+    difference = (
+        F.when(F.isnull("lookup_ein"), "register_only")
+        .when(F.isnull("register_ein"), "lookup_only")
+        .otherwise("different_ein")
+    )
+    return (
+        entries.groupBy("company_domain")
+        .agg(
+            F.max("register_ein").alias("register_ein"),
+            F.max("lookup_ein").alias("lookup_ein"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("employee_rows"),
+        )
+        .where(~F.equal_null("register_ein", "lookup_ein"))
+        .withColumn("difference", difference)
+    )
+
+
 def domain_lookup_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the JSON lookup files as one table; unreadable ones are listed under `output`."""
     tables = Tables(spark, data_dir)
@@ -155,3 +181,9 @@ def domain_ein_by_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn lookup entries from the EINs that employees state."""
     tables = Tables(spark, data_dir)
     return majority_eins(tables.employees, tables.lookup)
+
+
+def domain_list_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find domains that the roster's register and the load's lookup assign differently."""
+    tables = Tables(spark, data_dir)
+    return compare_domain_lists(tables.employees, tables.company_domains, tables.lookup)

@@ -128,3 +128,18 @@ MAJORITY_EINS = rf"""
     FROM tally LEFT JOIN {sql.lookup()} USING (company_domain)
     WHERE votes >= 3 AND confidence > 0.5
 """
+
+DOMAIN_LIST_DIFFERENCES = f"""
+    SELECT company_domain, d.company_ein AS register_ein, l.company_ein AS lookup_ein,
+        count(e.row_id) AS employee_rows,
+        CASE WHEN register_ein IS NULL THEN 'lookup_only'
+            WHEN lookup_ein IS NULL THEN 'register_only' ELSE 'different_ein' END AS difference
+    FROM company_domains d FULL JOIN {sql.lookup()} l USING (company_domain)
+    LEFT JOIN {sql.TIDY_EMPLOYEES} e USING (company_domain)
+    WHERE d.company_ein IS DISTINCT FROM l.company_ein GROUP BY 1, 2, 3
+"""
+
+FAR_AHEAD_CURSORS = f"""
+    SELECT source, row_id, received_on, cursor_at, cursor_at::DATE - received_on AS days_ahead
+    FROM {sql.CHECKED_ROWS} WHERE days_ahead > 366
+"""

@@ -9,7 +9,7 @@ from covertide.functions.times import utc_date
 from covertide.operators.joins import lookup_join
 from covertide.plans.load import cleaning
 from covertide.plans.load.enrichment import Enricher
-from covertide.plans.load.job import CLEAN, ERRORS, load_sources
+from covertide.plans.load.job import CLEAN, ERRORS, Intake, load_sources, saved_marks
 from covertide.sources.tables import Tables
 from covertide.storage.batches import Batch, BatchStore
 from covertide.storage.scratch import new_folder
@@ -34,10 +34,13 @@ def backfill(
     """Commit a source's skipped rows as one more batch of the load, and return the added rows.
 
     A row that a run processed left either an equal clean row or an error behind, so the outputs
-    themselves say what was skipped and a second backfill adds nothing. The marks stay as they are.
+    themselves say what was skipped and a second backfill adds nothing. The mark stays as it is,
+    and rows after it are left for the next run.
     """
     batch = store.begin()
-    checked = cleaning.check(cleaning.tidy(raw), lookup)
+    intake = Intake.of({source: raw})
+    passed = intake.rows.where(~intake.is_new(saved_marks(batch)))
+    checked = cleaning.check(intake.part(source, passed), lookup)
     errors = cleaning.error_log(source, checked)
     batch.append(ERRORS, errors.join(batch.read(ERRORS), ["source", "row_id"], "left_anti"))
     append_unseen(batch, source, cleaning.accepted(checked), enricher)

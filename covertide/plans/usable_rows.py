@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from covertide.functions.identifiers import standard_ein
 from covertide.functions.measures import is_finite, to_cents
 from covertide.functions.text import fold_label
+from covertide.operators.hints import with_costly_column
 from covertide.operators.intervals import to_spans
 
 # One line of coverage: what a company holds of one type. Claims are matched to plans by it.
@@ -14,7 +15,7 @@ LINE = ("company_ein", "plan_type")
 
 def with_standard_ein(rows: DataFrame) -> DataFrame:
     """Rows whose EIN can be brought into standard form, with that form."""
-    standard = rows.withColumn("company_ein", standard_ein("company_ein"))
+    standard = with_costly_column(rows, "company_ein", standard_ein("company_ein"))
     return standard.where(F.isnotnull("company_ein"))
 
 

@@ -1,11 +1,15 @@
 """The curated company lists that reports are labelled and judged by."""
 
+import json
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from covertide import schemas
+from covertide.functions.identifiers import without_top_level_domain
+from covertide.storage.files import read_text
 
 CompanyList = DataFrame | Iterable[tuple]
 
@@ -38,3 +42,16 @@ class Companies:
             table(domains, schemas.COMPANY_DOMAINS),
             table(expected, schemas.EXPECTED_ROSTER),
         )
+
+    @classmethod
+    def from_json(cls, spark: SparkSession, location: str) -> "Companies":
+        """Read short lists from one JSON file with the objects `domains`, `expected` and `names`.
+
+        Without `names`, a company is named after its first domain, less the top-level domain.
+        """
+        lists = json.loads(read_text(spark, location))
+        listed = cls.of(spark, *[lists.get(part.name, {}).items() for part in fields(cls)])
+        if "names" in lists:
+            return listed
+        name = without_top_level_domain(F.min("company_domain")).alias("company_name")
+        return replace(listed, names=listed.domains.groupBy("company_ein").agg(name))

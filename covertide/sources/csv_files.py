@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covertide import schemas
@@ -70,8 +70,8 @@ def with_row_ids(scan: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.min("_counter").alias("first"))
         .select(*split, (rows_before - F.col("first")).alias("_shift"))
     )
-    row_id = F.col("_counter") + F.col("_shift")
-    return lookup_join(counted, shifts, split).select(row_id.alias("row_id"), *scan.columns)
+    row_id = (F.col("_counter") + F.col("_shift")).alias("row_id")
+    return lookup_join(counted, shifts, split).select(row_id, "*").drop(*split, "_counter", "_shift")
 
 
 @dataclass(frozen=True)
@@ -115,6 +115,10 @@ class RawFiles:
         if numbered and "row_id" not in columns:
             rows = with_row_ids(rows)
         if self.missing_values:
-            rows = rows.replace(list(self.missing_values), None, list(columns))
-            rows = rows.withColumns({name: rows[name].cast(kind) for name, kind in columns.items()})
+            rows = rows.withColumns({name: self._typed(name, kind) for name, kind in columns.items()})
         return rows
+
+    def _typed(self, name: str, kind: str) -> Column:
+        text = F.col(f"`{name}`")
+        complaint = F.raise_error(F.concat(F.lit(f"Cannot read {name} as {kind}: "), text))
+        return F.when(~text.isin(*self.missing_values), F.coalesce(text.try_cast(kind), complaint))

@@ -11,6 +11,7 @@ from covertide.functions.csv_text import (
     split_records,
 )
 from covertide.functions.times import parse_date
+from covertide.operators.hints import with_costly_column
 from covertide.schemas import SOURCE_COLUMNS
 
 # The columns of all three sources together. Feeds must write start dates as plain dates.
@@ -49,15 +50,12 @@ def feed_records(headed: DataFrame) -> DataFrame:
     one row in which all four are null.
     """
     per_file = [name for name in headed.columns if name != "body"]
-    return (
-        headed.select(*per_file, F.posexplode_outer("body").alias("record_no", "record"))
-        .withColumns(
-            {
-                "record_no": F.col("record_no").cast("bigint"),
-                "fields": split_fields(F.col("record")),
-            }
-        )
-        .withColumn("well_formed", F.array_size("fields") == F.array_size("header"))
+    records = headed.select(*per_file, F.posexplode_outer("body").alias("record_no", "record"))
+    return with_costly_column(records, "fields", split_fields(F.col("record"))).withColumns(
+        {
+            "record_no": F.col("record_no").cast("bigint"),
+            "well_formed": F.array_size("fields") == F.array_size("header"),
+        }
     )
 
 

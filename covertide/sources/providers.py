@@ -34,7 +34,7 @@ class CallableProvider:
     """A live provider: a function from a domain to its facts, called on the executors.
 
     A call fails if it raises or returns no mapping; there is one try per entry of `waits`. `tasks`
-    limits how many calls run at once. Answers are checkpointed so that later steps never ask
+    limits how many calls run at once. Answers are written down so that later steps never ask
     again, but a lost task repeats its calls, so the function must be safe to repeat.
     """
 

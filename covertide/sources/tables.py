@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from covertide import schemas
+from covertide.operators.hints import spread
 from covertide.sources.companies import Companies
 from covertide.sources.lookup import domain_lookup
 from covertide.sources.providers import RecordedProvider
@@ -68,4 +69,4 @@ class Tables:
 
     @property
     def feed_files(self) -> DataFrame:
-        return self.scan("feed_files", schemas.FEED_FILES)
+        return spread(self.scan("feed_files", schemas.FEED_FILES), "file_id")

@@ -115,7 +115,7 @@ class Batch(Snapshot):
         self._apply(table, rows.select(*table.key, F.lit(True).alias("_deleted")))
 
     def sync(self, table: Table, rows: DataFrame, among: DataFrame | None = None) -> None:
-        """Make the part of a keyed table that matches `among` equal to `rows`.
+        """Replace the part of a keyed table that matches `among` by `rows`.
 
         Only the differences are written: new and altered rows, and deletions.
         """

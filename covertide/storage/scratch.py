@@ -20,30 +20,36 @@ def scratch_root(spark: SparkSession) -> str:
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="covertide-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="covertide-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A location under the scratch folder that nothing else uses."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid4().hex}"
+    """A location that nothing else uses, in this application's part of the scratch folder."""
+    return f"{scratch_root(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table and cut their lineage.
+
+    A written table gives the planner its true size. `checkpoint()` would keep the estimate of the
+    old plan, which grows without bound over the joins of a loop.
+    """
+    return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession, "step"))
 
 
 @contextmanager
 def parked(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once into a Parquet table, read in `spark`, that lasts until the block ends."""
+    """Like `materialize`, but read in `spark` and removed when the block ends."""
     folder = new_folder(spark, "parked")
     try:
-        rows.write.parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield _write_and_read(spark, rows, folder)
     finally:
         system, path = resolve(spark, folder)
         system.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a reliable checkpoint and cut their lineage."""
-    scratch_root(rows.sparkSession)
-    return rows.checkpoint()
+def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

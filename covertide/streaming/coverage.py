@@ -1,10 +1,11 @@
 """Coverage gaps and uncovered claims, revised as plans arrive late and out of order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from covertide.operators.intervals import find_gaps, merge_spans, with_best_cover
+from covertide.operators.joins import lookup_join
 from covertide.plans.coverage.gaps import (
     GRACE_DAYS,
     with_company_name,
@@ -72,6 +73,10 @@ def start_coverage_check(
             "plans": plan_spans(plans).select(*_SPAN, "received_on"),
         }
     )
+    service_day = [*LINE, "day"]
+
+    def is_uncovered_on(arrival: str) -> Column:
+        return F.isnull("cover") | (F.col("cover") > F.col(arrival))
 
     def handle(batch: Batch, rows: DataFrame) -> None:
         with parked(batch.spark, rows) as arrived:
@@ -80,14 +85,17 @@ def start_coverage_check(
             batch.append(KNOWN_PLANS, new["plans"].groupBy(*_SPAN).agg(first_seen))
             replanned = batch.written(KNOWN_PLANS).select(*LINE).distinct()
             waiting = batch.read(HELD_CLAIMS, replanned).drop("cleared_on")
-            judged = with_best_cover(
-                new["claims"].unionByName(waiting),
+            checked = new["claims"].unionByName(waiting)
+            covers = with_best_cover(
+                checked.groupBy(*service_day).agg(F.min("held_on").alias("first_claimed")),
                 batch.read(KNOWN_PLANS),
                 LINE,
                 F.col("known_on"),
                 highest=False,
             )
-            held = judged.where(F.isnull("cover") | (F.col("cover") > F.col("held_on")))
-            batch.sync(HELD_CLAIMS, held.withColumnRenamed("cover", "cleared_on"), replanned)
+            doubtful = covers.where(is_uncovered_on("first_claimed")).drop("first_claimed")
+            held = lookup_join(checked, doubtful, service_day, "inner")
+            held = held.where(is_uncovered_on("held_on")).withColumnRenamed("cover", "cleared_on")
+            batch.sync(HELD_CLAIMS, held, replanned)
 
     return start_job(arrivals, store, handle, every=every)

@@ -59,15 +59,16 @@ def start_job(
 
     def on_micro_batch(rows: DataFrame, number: int) -> None:
         batch = store.begin()
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         committed = batch.state.get("micro_batch", -1)
-        if number < committed:
-            raise UnreadableState(f"The checkpoint in {store.root} is older than its tables.")
+        if number < committed or batch.state.get("stream", query_id) != query_id:
+            raise UnreadableState(f"The checkpoint in {store.root} doesn't belong to its tables.")
         if number == committed:
             # Stateful operators only save their state when their output is consumed.
             rows.write.format("noop").mode("append").save()
             return
         handle(batch, rows)
-        batch.state["micro_batch"] = number
+        batch.state.update(stream=query_id, micro_batch=number)
         batch.commit()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import re
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -102,3 +104,27 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for found, wanted in zip(rows_of(actual), rows_of(expected)):
         assert found == wanted or all(map(same, found, wanted)), f"{found} is not {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text; the final one if the DataFrame has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable_plan(result: DataFrame) -> None:
+    """No product of tables, no rows sent to Python and no step that gathers all rows in a task."""
+    forbidden = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Exchange SinglePartition"
+    assert not re.findall(forbidden, physical_plan(result))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
