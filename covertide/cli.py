@@ -6,6 +6,7 @@ import inspect
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,7 +120,26 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = find_queries()[options.name](spark, options.tables)
+    _hand_over(find_queries()[options.name](spark, options.tables), options)
+
+
+def _read(spark: SparkSession, options: argparse.Namespace) -> None:
+    snapshot = BatchStore(spark, options.store).latest()
+    if options.table in snapshot.tables:
+        _hand_over(snapshot.read(snapshot.tables[options.table]), options)
+    else:
+        raise SystemExit(f"The committed tables are: {', '.join(snapshot.tables) or 'none'}")
+
+
+def _marks(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = BatchStore(spark, options.store)
+    if options.set:
+        job.save_marks(store, {source: datetime.fromisoformat(at) for source, at in options.set})
+    for source, mark in job.saved_marks(store.latest()).items():
+        print(source, mark.isoformat())
+
+
+def _hand_over(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -167,6 +187,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--provider", metavar="MODULE:FUNCTION", help="function from a domain to its facts")
     add("--responses", help="Parquet table of recorded provider responses")
 
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="new Parquet folder; without it, the first rows are shown")
+
     defaults = ReportSettings()
     add = command("reports", _reports, "write the gap, spike and roster reports", files)
     add("--companies", required=True, help="JSON file of company lists, or folder of their tables")
@@ -188,10 +211,17 @@ def _parser() -> argparse.ArgumentParser:
     add("--files-per-batch", type=int)
     add("--every", help="keep running at this interval, such as '1 minute'")
 
-    add = command("query", _query, "run one query over a folder of Parquet tables")
+    add = command("query", _query, "run one query over a folder of Parquet tables", result)
     add("name", choices=sorted(find_queries()), metavar="NAME")
     add("--tables", required=True)
-    add("--output", help="new Parquet folder for the result; without it, the first rows are shown")
+
+    add = command("read", _read, "get a committed table of a load or stream", result)
+    add("table")
+    add("--store", required=True, help="the output folder of that job")
+
+    add = command("marks", _marks, "show or set the load's high-water marks")
+    add("--store", required=True, help="the output folder of the load")
+    add("--set", nargs=2, action="append", metavar=("SOURCE", "TIME"), help="ISO time, UTC if bare")
 
     command("list", None, "name and describe the queries")
     return parser

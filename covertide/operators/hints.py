@@ -13,11 +13,14 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def spread(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Deal a scan out to all cores if it has fewer partitions than that.
+def spread(scan: DataFrame, unique_key: str, bytes_per_task: int) -> DataFrame:
+    """Deal a small scan out to idle cores, with about `bytes_per_task` of its files for each.
 
-    Spark sizes scan partitions by compressed bytes, which starves steps that do much work per byte
-    when a table is small. A large scan is left as it is and is never shuffled.
+    Spark reads a few megabytes of compressed files in one task, which starves steps that do much
+    work per byte. A scan that already fills the cores is left as it is and is never shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, unique_key) if scan.rdd.getNumPartitions() < cores else scan
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // bytes_per_task)
+    if tasks > 1 and scan.rdd.getNumPartitions() < tasks:
+        return scan.repartition(tasks, unique_key)
+    return scan

@@ -4,6 +4,7 @@ This is iterative proportional fitting, known in insurance rating as the method
 (Bailey, 1963).
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -14,7 +15,7 @@ from covertide.operators.joins import lookup_join
 from covertide.storage.scratch import materialize
 
 # Up to this many combinations of the narrow dimensions, their factors travel as a literal.
-MAX_LITERAL_COMBINATIONS = 5_000
+MAX_LITERAL_COMBINATIONS = 2_000
 MAX_PASSES = 1_000
 _REMEMBERED_STEPS = 10
 _LONGEST_LEAP = 5.0
@@ -57,7 +58,8 @@ def _rake_by_literal(
 
     def fit(rows: DataFrame, log_factors: np.ndarray) -> DataFrame:
         own = Window.partitionBy(wide)
-        factors = F.from_json(F.lit(str(np.exp(log_factors).tolist())), "array<double>")
+        # As JSON, all factors reach the JVM in one call.
+        factors = F.from_json(F.lit(json.dumps(np.exp(log_factors).tolist())), "array<double>")
         weighted = rows.withColumn("fitted", F.col("exposure") * F.get(factors, F.col("_slot")))
         scale = F.sum("actual").over(own) / F.sum("fitted").over(own)
         return weighted.withColumn("fitted", F.col("fitted") * scale)

@@ -25,8 +25,8 @@ def latest_per_key(
 
     This is an aggregate rather than a window, so versions of one key shrink before the shuffle.
     """
-    others = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    winner = F.max(F.struct(*order, *others)).alias("_winner")
     grouped = rows.groupBy(*keys).agg(winner, *aggregates)
     extras = grouped.columns[len(keys) + 1 :]
     return grouped.select(*keys, "_winner.*", *extras).select(*rows.columns, *extras)

@@ -1,9 +1,10 @@
 """How the cost of a service month builds up as its claims arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covertide.functions.measures import from_cents
+from covertide.functions.text import fold_label
 from covertide.functions.times import month_number
 from covertide.operators.series import before, so_far
 from covertide.plans.usable_rows import costed
@@ -11,15 +12,16 @@ from covertide.sources.tables import Tables
 from covertide.storage.scratch import materialize
 
 
-def arrivals_by_lag(claims: DataFrame) -> DataFrame:
-    """`claim_count` and `cents` per service month and calendar months until arrival.
+def arrivals_by_lag(claims: DataFrame, *keys: Column) -> DataFrame:
+    """`claim_count` and `cents` per service month, calendar months until arrival, and any keys.
 
     Claims dated after their own arrival are mistyped and left out.
     """
-    lag = month_number("received_on") - month_number("service_date")
+    month = F.trunc("service_date", "month").alias("service_month")
+    lag = (month_number("received_on") - month_number("service_date")).alias("lag_months")
     return (
         costed(claims.where(F.col("service_date") <= F.col("received_on")))
-        .groupBy(F.trunc("service_date", "month").alias("service_month"), lag.alias("lag_months"))
+        .groupBy(*keys, month, lag)
         .agg(F.count("*").alias("claim_count"), F.sum("cents").alias("cents"))
     )
 
@@ -42,33 +44,34 @@ def lag_triangle(claims: DataFrame) -> DataFrame:
 
 
 def outstanding_costs(claims: DataFrame) -> DataFrame:
-    """Per service month, the cost known so far and the cost still to arrive, by chain ladder.
+    """Per claim type and service month, the cost known and that still to arrive, by chain ladder.
 
     Each lag has a growth factor: what the months that are old enough had reached at that lag, over
     what they had reached before it. A month's known cost is grown by the factors of all lags ahead
     of it. The last arrival month counts as complete.
     """
-    # Everything below has at most one row per calendar month, or per pair of them.
-    cells = materialize(arrivals_by_lag(claims))
+    claim_type = F.coalesce(fold_label("claim_type"), F.lit("(none)")).alias("claim_type")
+    cells = materialize(arrivals_by_lag(claims, claim_type))
     served = month_number("service_month")
     today = F.lit(cells.agg(F.max(served + F.col("lag_months"))).first()[0]).cast("int")
-    months = cells.groupBy("service_month", (today - served).alias("lag_months")).agg(
+    months = cells.groupBy("claim_type", "service_month", (today - served).alias("lag_months")).agg(
         F.sum("cents").alias("known")
     )
-    lags = cells.groupBy("lag_months").agg(F.sum("cents").alias("added"))
+    lags = cells.groupBy("claim_type", "lag_months").agg(F.sum("cents").alias("added"))
 
     # All that was added at earlier lags, less the months that are too young, is a lag's base.
-    series = Window.partitionBy(F.lit(0)).orderBy("lag_months")
+    series = Window.partitionBy("claim_type").orderBy("lag_months")
     base = F.sum(F.col("added") - F.col("known")).over(before(series))
     growth = F.when(F.col("base") > 0, F.log1p(F.try_divide("added", "base")))
     ahead = F.sum(growth).over(series.rowsBetween(1, Window.unboundedFollowing))
     return (
-        lags.join(months, "lag_months", "full")
+        lags.join(months, ["claim_type", "lag_months"], "full")
         .fillna(0, ["added", "known"])
         .withColumn("base", base)
         .withColumn("ahead", F.coalesce(ahead, F.lit(0.0)))
         .where(F.isnotnull("service_month"))
         .select(
+            "claim_type",
             "service_month",
             F.col("lag_months").alias("age_months"),
             from_cents("known").alias("known_cost"),

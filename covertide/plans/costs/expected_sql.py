@@ -120,19 +120,22 @@ LAG_TRIANGLE = f"""
 """
 
 OUTSTANDING_COSTS = f"""
-    WITH cells AS (
-        SELECT service_month, lag_months, added_cost::DECIMAL(20, 2) AS cost, date_diff(
-            'month', service_month, max(service_month + to_months(lag_months)) OVER ()
-        )::INT AS age_months FROM ({LAG_TRIANGLE})
+    WITH claims AS (
+        SELECT coalesce({sql.fold("claim_type")}, '(none)') AS kind, cents,
+            date_trunc('month', service_date)::DATE AS service_month,
+            date_diff('month', service_date, received_on) AS lag_months,
+            date_diff('month', service_date, max(received_on) OVER ())::INT AS age_months
+        FROM {sql.costed("claims_raw")} WHERE service_date <= received_on
     ), factors AS (
-        SELECT step, sum(cost) FILTER (lag_months < step) AS base,
-            sum(cost) FILTER (lag_months <= step) / base AS factor
-        FROM (SELECT DISTINCT lag_months AS step FROM cells) JOIN cells ON age_months >= step
-        GROUP BY step HAVING base > 0 AND factor > 0
+        SELECT kind, step, sum(cents) FILTER (lag_months < step) AS base,
+            sum(cents) FILTER (lag_months <= step) / base AS factor
+        FROM (SELECT DISTINCT lag_months AS step FROM claims) JOIN claims ON age_months >= step
+        GROUP BY kind, step HAVING base > 0 AND factor > 0
     ), months AS (
-        SELECT service_month, age_months, sum(cost)::DOUBLE AS known_cost FROM cells GROUP BY ALL
+        SELECT kind AS claim_type, service_month, age_months, sum(cents) / 100 AS known_cost
+        FROM claims GROUP BY ALL
     )
     SELECT months.*, known_cost * (coalesce(product(factor), 1) - 1) AS outstanding_cost,
         1 / coalesce(product(factor), 1) AS completion
-    FROM months LEFT JOIN factors ON step > age_months GROUP BY 1, 2, 3
+    FROM months LEFT JOIN factors ON claim_type = kind AND step > age_months GROUP BY 1, 2, 3, 4
 """

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covertide.functions.measures import from_cents
-from covertide.operators.joins import lookup_join
 from covertide.operators.ranking import top_per_group
 from covertide.operators.series import run_number
 from covertide.plans.costs.rolling import (

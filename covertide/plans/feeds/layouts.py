@@ -75,7 +75,7 @@ def new_since(files: DataFrame, mark: datetime) -> DataFrame:
 
 
 def header_variants(files: DataFrame) -> DataFrame:
-    """Each header that a feed has used: when, how much, and how it differs from the declared one."""
+    """Each header a feed has used: when, how much, and how it differs from the declared one."""
     declared = names_for(F.col("feed"), SOURCE_COLUMNS)
     return (
         feed_headers(files)

@@ -26,8 +26,9 @@ from covertide.storage.scratch import materialize
 
 # Strongest first.
 MATCH_RULES = ("same_id", "same_name", "similar_name", "initial")
-# In names shorter than this, one letter is too much of the difference between two people.
-MIN_SIMILAR_LENGTH = 8
+# Lengths at which names can be similar. In shorter ones a letter is too much of the difference
+# between two people, and longer text is no name.
+SIMILAR_LENGTHS = (8, 200)
 
 _ADDRESS = r"(?s)\A(.*?)(?:@+| at )([a-z0-9.-]+)"
 
@@ -103,7 +104,7 @@ def match_keys(profiles: DataFrame) -> DataFrame:
         .where("is_mixed")
     )
     mixed = lookup_join(placed, mixed_settings, ["setting"], "left_semi")
-    spelt_out = mixed.where((F.length("given") > 1) & (F.length("name") >= MIN_SIMILAR_LENGTH))
+    spelt_out = mixed.where((F.length("given") > 1) & F.length("name").between(*SIMILAR_LENGTHS))
     return union_all(
         [
             keys(identified, "same_id", by_id, F.explode(F.array("given", "family"))),

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covertide.operators.joins import lookup_join
@@ -63,7 +63,8 @@ def lapse_examples(plans: DataFrame) -> DataFrame:
     """Each ended plan that another follows, described only by itself and by plans before it."""
     handovers = materialize(plan_handovers(plans).where(F.isnotnull("end_date")))
     previous = F.col("previous")
-    return lookup_join(handovers, _company_records(handovers), ["company_ein", "start_date"]).select(
+    records = _company_records(handovers)
+    return lookup_join(handovers, records, ["company_ein", "start_date"]).select(
         "*",
         _band(F.datediff("end_date", "start_date"), TERM_BANDS).alias("term_band"),
         _band(F.datediff("start_date", previous["end_date"]), ENTRY_BANDS).alias("entry_band"),

@@ -126,7 +126,8 @@ def find_level_shifts(
 
     def median(costs):
         ordered, size = F.array_sort(costs), F.array_size(costs)
-        return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+        middle = (size / 2).cast("int")
+        return (F.get(ordered, middle) + F.get(ordered, size - 1 - middle)) / 2
 
     before, after = F.col("before"), F.col("after")
     noise = before["variance"] / before["months"] + after["variance"] / after["months"]

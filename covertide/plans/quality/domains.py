@@ -20,6 +20,8 @@ from covertide.storage.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
+_MERGE_GROUPS = 256
+
 
 def suggest_domains(employees: DataFrame, domains: DataFrame) -> DataFrame:
     """For each unknown email domain, the registered one of which it is a subdomain or a slip.
@@ -45,10 +47,9 @@ def suggest_domains(employees: DataFrame, domains: DataFrame) -> DataFrame:
         F.slice(labels, 2, F.array_size(labels)),
         lambda _, position: F.array_join(F.slice(labels, position + 2, F.array_size(labels)), "."),
     )
-    subdomains = (
-        unknown.withColumn("suggested_domain", F.explode(parents))
-        .join(registered, "suggested_domain")
-        .withColumns({"match_kind": F.lit("subdomain"), "rank": -F.length(suggested_domain)})
+    by_parent = unknown.withColumn("suggested_domain", F.explode(parents))
+    subdomains = lookup_join(by_parent, registered, ["suggested_domain"], "inner").withColumns(
+        {"match_kind": F.lit("subdomain"), "rank": -F.length(suggested_domain)}
     )
     slips = F.when(F.length(unknown_domain) <= longest + 1, one_edit_keys(unknown_domain))
     typos = (
@@ -79,14 +80,20 @@ def heavy_unknown_domains(
     tenth of `share`. The cut lies a little below `share` so that no such domain is missed.
     """
     reported = math.ceil(2 / share)
+    tracked = F.lit(20 * reported)
     addressed = employee_domains(employees).where(F.isnotnull("company_domain"))
     unknown = lookup_join(addressed, domains, ["company_domain"], "left_anti")
-    top = F.call_function(
-        "approx_top_k", F.col("company_domain"), F.lit(reported), F.lit(20 * reported)
-    )
+    sketch = F.call_function("approx_top_k_accumulate", "company_domain", tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    top = F.call_function("approx_top_k_estimate", "sketch", F.lit(reported))
+    # Merging in two steps keeps the sketches of all tasks from meeting in a single one.
     return (
-        unknown.agg(top.alias("top"), F.count("*").alias("unknown_rows"))
-        .select(F.inline("top").alias("company_domain", "approx_rows"), "unknown_rows")
+        unknown.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("rows").alias("unknown_rows"))
+        .select(F.inline(top).alias("company_domain", "approx_rows"), "unknown_rows")
         .where(F.col("approx_rows") >= F.col("unknown_rows") * (0.75 * share))
     )
 

@@ -36,7 +36,7 @@ def grade_headcounts(
     """Grade every registered company that has an expected headcount.
 
     A company of which nobody was seen shows 0 but is `Unknown`, as is one that expects nobody:
-    both are more likely a missing delivery or contract than a real difference.
+    both are more likely missing data than a real difference.
     """
     return (
         companies.names.select("company_ein", "company_name")

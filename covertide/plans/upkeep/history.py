@@ -65,7 +65,7 @@ def merge_employees(store: BatchStore, load: DataFrame) -> None:
     loaded_through = batch.state.get("loaded_through", "")
     if first_day.isoformat() <= loaded_through:
         raise ValueError(f"The load starts on {first_day}, but history runs to {loaded_through}.")
-    known = batch.read(HISTORY, among=load.select("person_id").distinct())
+    known = batch.read(HISTORY, among=load.select("person_id"))
     batch.upsert(HISTORY, changed_versions(known.where(F.isnull("valid_to")), load))
     batch.append(UNIDENTIFIED, load.where(F.isnull("person_id")))
     batch.state["loaded_through"] = last_day.isoformat()

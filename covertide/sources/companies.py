@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterable
 from dataclasses import dataclass, fields, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ class Companies:
         names: CompanyList,
         domains: CompanyList = (),
         expected: CompanyList = (),
-    ) -> "Companies":
+    ) -> Self:
         """Take each list as a table or as rows: (EIN, name), (domain, EIN), (EIN, headcount)."""
 
         def table(rows: CompanyList, schema: str) -> DataFrame:
@@ -44,7 +45,7 @@ class Companies:
         )
 
     @classmethod
-    def from_json(cls, spark: SparkSession, location: str) -> "Companies":
+    def from_json(cls, spark: SparkSession, location: str) -> Self:
         """Read short lists from one JSON file with the objects `domains`, `expected` and `names`.
 
         Without `names`, a company is named after its first domain, less the top-level domain.

@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from covertide import schemas
 from covertide.operators.joins import lookup_join
@@ -40,7 +42,10 @@ def read_header(spark: SparkSession, location: str) -> list[str]:
 
 
 def read_csv(
-    spark: SparkSession, location: str, schema: str | None = None, multiline: bool = True
+    spark: SparkSession,
+    location: str,
+    schema: StructType | str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read strictly: a value or header that doesn't fit the schema fails the job.
 
@@ -65,13 +70,17 @@ def with_row_ids(scan: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("_counter"),
     )
     rows_before = F.coalesce(F.sum("rows").over(before(Window.orderBy(*split))), F.lit(0))
-    shifts = (
+    splits = (
         counted.groupBy(*split)
         .agg(F.count("*").alias("rows"), F.min("_counter").alias("first"))
-        .select(*split, (rows_before - F.col("first")).alias("_shift"))
+        .select(*split, F.struct("rows", "first", rows_before.alias("before")).alias("_split"))
     )
-    row_id = (F.col("_counter") + F.col("_shift")).alias("row_id")
-    return lookup_join(counted, shifts, split).select(row_id, "*").drop(*split, "_counter", "_shift")
+    position = F.col("_counter") - F.col("_split.first")
+    row_id = F.when(
+        position.between(0, F.col("_split.rows") - 1), F.col("_split.before") + position
+    ).otherwise(F.raise_error("The files were split differently while their rows were counted."))
+    numbered = lookup_join(counted, splits, split).select(row_id.alias("row_id"), "*")
+    return numbered.drop(*split, "_counter", "_split")
 
 
 @dataclass(frozen=True)
@@ -88,7 +97,7 @@ class RawFiles:
     missing_values: Sequence[str] = ()
 
     @classmethod
-    def in_folder(cls, folder: str, sources: Sequence[str] = schemas.SOURCES, **options):
+    def in_folder(cls, folder: str, sources: Sequence[str] = schemas.SOURCES, **options) -> Self:
         """The usual layout, `<folder>/<source>_raw.csv`."""
         return cls({source: f"{folder}/{source}_raw.csv" for source in sources}, **options)
 
@@ -97,12 +106,15 @@ class RawFiles:
         return self._read(spark, source, schemas.raw_columns(source), numbered=False)
 
     def read_for_load(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """Read all sources for the load: dates stay text, and every row has a `row_id`."""
+        """Read all sources for the load, which gets dates and amounts as text to make the best of.
+
+        Files without a `row_id` column get one by position.
+        """
         sources = {}
         for source in self.locations:
             declared = schemas.raw_columns(source)
-            types = {name: kind for name, kind in declared.items() if kind != "date"}
-            sources[source] = self._read(spark, source, types, numbered=True)
+            ids = {name: kind for name, kind in declared.items() if kind == "bigint"}
+            sources[source] = self._read(spark, source, ids, numbered=True)
         return sources
 
     def _read(
@@ -115,7 +127,7 @@ class RawFiles:
         if numbered and "row_id" not in columns:
             rows = with_row_ids(rows)
         if self.missing_values:
-            rows = rows.withColumns({name: self._typed(name, kind) for name, kind in columns.items()})
+            rows = rows.withColumns({name: self._typed(name, columns[name]) for name in columns})
         return rows
 
     def _typed(self, name: str, kind: str) -> Column:

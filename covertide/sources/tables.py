@@ -69,4 +69,4 @@ class Tables:
 
     @property
     def feed_files(self) -> DataFrame:
-        return spread(self.scan("feed_files", schemas.FEED_FILES), "file_id")
+        return spread(self.scan("feed_files", schemas.FEED_FILES), "file_id", 100_000)

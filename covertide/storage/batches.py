@@ -11,7 +11,7 @@ overwritten or deleted. One job writes to a root at a time.
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
@@ -54,6 +54,7 @@ class Snapshot:
     number: int = 0
     state: dict[str, Any] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
+    tables: dict[str, Table] = field(default_factory=dict)
 
     def has(self, table: Table) -> bool:
         """Whether any batch has written to the table."""
@@ -66,7 +67,7 @@ class Snapshot:
         """
         rows = self.read_batches(table)
         if among is not None:
-            rows = lookup_join(rows, among, among.columns, "left_semi")
+            rows = lookup_join(rows, among.distinct(), among.columns, "left_semi")
         if table.key:
             if len(self.folders.get(table.name, ())) > 1:
                 rows = latest_per_key(rows, table.key, ["batch_id"])
@@ -104,6 +105,7 @@ class Batch(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table without a key."""
+        self.tables[table.name] = table
         self.folders.setdefault(table.name, []).append(self._write(table, rows))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -138,7 +140,13 @@ class Batch(Snapshot):
 
     def commit(self) -> None:
         """Make everything written, and the state, visible at once."""
-        record = {name: getattr(self, name) for name in ("number", "state", "notes", "folders")}
+        record = {
+            "number": self.number,
+            "state": self.state,
+            "notes": self.notes,
+            "tables": [asdict(table) for table in self.tables.values()],
+            "folders": self.folders,
+        }
         location = f"{self.root}/commits/{self.number:010d}.json"
         publish_text(self.spark, location, json.dumps(record, indent=2))
 
@@ -172,10 +180,16 @@ class BatchStore:
             return Snapshot(self.spark, self.root)
         try:
             record = json.loads(read_text(self.spark, location))
-            parts = int(record["number"]), dict(record["state"]), dict(record["folders"])
+            return Snapshot(
+                self.spark,
+                self.root,
+                int(record["number"]),
+                dict(record["state"]),
+                dict(record["folders"]),
+                {table["name"]: Table(**table) for table in record["tables"]},
+            )
         except (Py4JJavaError, ValueError, KeyError, TypeError) as error:
             raise UnreadableState(f"Cannot read the commit record {location}.") from error
-        return Snapshot(self.spark, self.root, *parts)
 
     def read(self, table: Table) -> DataFrame:
         """The committed rows of a table."""

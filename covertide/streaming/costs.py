@@ -70,7 +70,7 @@ def start_spike_alerts(
 
     def handle(batch: Batch, changed_days: DataFrame) -> None:
         batch.upsert(DAILY_TOTALS, changed_days)
-        touched = batch.written(DAILY_TOTALS).select("company_ein").distinct()
+        touched = batch.written(DAILY_TOTALS).select("company_ein")
         spikes = find_spikes(batch.read(DAILY_TOTALS, touched), names, window_days, limit)
         batch.sync(SPIKE_ALERTS, spikes, touched)
 

@@ -50,7 +50,7 @@ def start_coverage_gaps(
 
     def handle(batch: Batch, spans: DataFrame) -> None:
         batch.append(COVERED_SPANS, merge_spans(spans, LINE).select(*_SPAN))
-        touched = batch.written(COVERED_SPANS).select(*LINE).distinct()
+        touched = batch.written(COVERED_SPANS).select(*LINE)
         gaps = with_gap_dates(find_gaps(batch.read(COVERED_SPANS, touched), LINE, grace_days))
         batch.sync(OPEN_GAPS, with_company_name(gaps, names), touched)
 
@@ -83,7 +83,7 @@ def start_coverage_check(
             new = separate(arrived)
             first_seen = F.min("received_on").alias("known_on")
             batch.append(KNOWN_PLANS, new["plans"].groupBy(*_SPAN).agg(first_seen))
-            replanned = batch.written(KNOWN_PLANS).select(*LINE).distinct()
+            replanned = batch.written(KNOWN_PLANS).select(*LINE)
             waiting = batch.read(HELD_CLAIMS, replanned).drop("cleared_on")
             checked = new["claims"].unionByName(waiting)
             covers = with_best_cover(

@@ -55,7 +55,7 @@ def start_roster_status(
         )
         graded = grade_headcounts(counts, companies, limits).where(F.col("observed") > 0)
         batch.upsert(ROSTER_STATUS, graded.drop("company_name", "pct_diff"))
-        status = batch.written(ROSTER_STATUS)
-        batch.append(SEVERITY_CHANGES, status.where(F.col("severity") != F.col("previous_severity")))
+        has_changed = F.col("severity") != F.col("previous_severity")
+        batch.append(SEVERITY_CHANGES, batch.written(ROSTER_STATUS).where(has_changed))
 
     return start_job(employees.select(*member, "received_on"), store, handle, every=every)

@@ -68,7 +68,8 @@ def build_tables(seed: int) -> dict[str, tuple[str, list]]:
         return sometimes(DIRTY_EINS, pick(EINS[: pick([1, 4, 8])]), 0.25)
 
     def email():
-        address = f"{pick(['kim', 'a.b+c'])}{rng.randrange(9)}@{sometimes(STRAY_DOMAINS, pick(DOMAINS))}"
+        mailbox = f"{pick(['kim', 'a.b+c'])}{rng.randrange(9)}"
+        address = f"{mailbox}@{sometimes(STRAY_DOMAINS, pick(DOMAINS))}"
         return sometimes(DIRTY_EMAILS, sometimes([f"\u00a0{address.upper()} "], address))
 
     def arrival():

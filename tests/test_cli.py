@@ -6,7 +6,6 @@ import pytest
 
 from covertide.cli import main
 from covertide.plans.load import job
-from covertide.streaming.coverage import OPEN_GAPS
 from tests.support import EIN_A, EIN_B, day, raw, rows_of
 
 
@@ -25,7 +24,8 @@ def inputs(tmp_path):
             f"{EIN_A},Dental,Alder,2024-01-01,2024-01-31\n"
         ),
         "claims_raw.csv": (
-            f"claim_id,company_ein,service_date,amount,claim_type\n0,{EIN_A},2024-02-02,9.5,Dental\n"
+            "claim_id,company_ein,service_date,amount,claim_type\n"
+            f"0,{EIN_A},2024-02-02,9.5,Dental\n"
         ),
         "lookup.json": json.dumps({"ash.example": EIN_A}),
         "template.json": json.dumps({"sample_response": {"industry": "Sample"}}),
@@ -77,9 +77,17 @@ def test_load_and_backfill(spark, inputs, store):
 def test_stream(spark, small_dir, tmp_path, store):
     terms = [{"start_date": day(start), "end_date": day(start + 5)} for start in (0, 50)]
     raw(spark, "plans", terms).write.parquet(f"{tmp_path}/plans")
-    command = f"stream coverage_gaps --landing {tmp_path} --tables {small_dir} --output {store.root}"
-    assert main(command.split(), spark) == 0
-    assert rows_of(store.read(OPEN_GAPS), "gap_length_days") == [(45,)]
+    for command in (
+        f"stream coverage_gaps --landing {tmp_path} --tables {small_dir} --output {store.root}",
+        f"read coverage_gaps --store {store.root} --output {tmp_path}/out",
+    ):
+        assert main(command.split(), spark) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "gap_length_days") == [(45,)]
+
+
+def test_marks(spark, store, capsys):
+    assert main(["marks", "--store", store.root, "--set", "claims", "2024-07-01"], spark) == 0
+    assert capsys.readouterr().out == "claims 2024-07-01T00:00:00+00:00\n"
 
 
 def test_query_and_list(spark, small_dir, tmp_path, capsys):

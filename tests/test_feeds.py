@@ -150,7 +150,8 @@ def test_header_drift(spark, each_dir, files):
 
 
 def test_load_of_drifting_files(spark, each_dir, files, tmp_path):
-    lookup = dict(rows_of(run_sql(f"FROM {sql.lookup()}", each_dir), "company_domain", "company_ein"))
+    entries = run_sql(f"FROM {sql.lookup()}", each_dir)
+    lookup = dict(rows_of(entries, "company_domain", "company_ein"))
     facts = run_sql(f"SELECT company_domain, {sql.FACTS} FROM {sql.ANSWERS}", each_dir)
     industries = dict(rows_of(facts, "company_domain", "enrich_industry"))
     expected, seen, error_count = [], set(), 0

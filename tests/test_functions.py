@@ -130,8 +130,8 @@ def test_cases(spark, function, ansi):
 
 @pytest.mark.parametrize("clean", [identifiers.clean_email, identifiers.clean_ein])
 def test_cleaning_twice_changes_nothing(spark, clean):
-    values = frame(spark, "value string", [(text,) for cases in TEXT_CASES.values() for text in cases])
-    once = values.select(clean("value").alias("value"))
+    texts = [(text,) for cases in TEXT_CASES.values() for text in cases]
+    once = frame(spark, "value string", texts).select(clean("value").alias("value"))
     assert rows_of(once.select(clean("value"))) == rows_of(once)
 
 

@@ -1,8 +1,5 @@
 """Cleaning, high-water marks and recovery of the incremental load."""
 
-import json
-from pathlib import Path
-
 import pytest
 
 from covertide.plans.load import cleaning, expected_sql, job
@@ -135,11 +132,11 @@ def test_a_run_that_stops_before_its_commit_can_be_started_again(spark, store):
 
 
 def test_an_unreadable_mark_fails_the_run(spark, store):
-    # A commit record that is corrupted on purpose.
-    record = {"number": 1, "state": {"high_water": {"claims": "never"}}, "folders": {}}
-    Path(store.root, "commits").mkdir(parents=True)
-    Path(store.root, "commits", "0000000001.json").write_text(json.dumps(record))
-    with pytest.raises(UnreadableState):
+    # A mark that is corrupted on purpose.
+    batch = store.begin()
+    batch.state["high_water"] = {"claims": "never"}
+    batch.commit()
+    with pytest.raises(UnreadableState, match="high-water marks"):
         job.load_sources(store, claims(spark, 1))
 
 

@@ -166,9 +166,10 @@ def test_models_cope_with_hardly_any_rows(spark, count):
     claims = raw(spark, "claims", rows[:count])
     assert len(rows_of(segments.peer_groups(claims, starts=1))) == count
     assert len(rows_of(relativities.fit_relativities(claims))) == count
-    assert [row[-1] >= 0 for row in rows_of(forecast.forecast_costs(claims, day(1)))] == [True] * count
-    terms = [{"start_date": day(40 * n), "end_date": day(40 * n + 9)} for n in range(count + 2)]
-    risks = lapses.score_lapse_risk(raw(spark, "plans", terms), day(40 * count + 1))
+    forecasts = rows_of(forecast.forecast_costs(claims, day(1)), "predicted_cost")
+    assert [cost >= 0 for (cost,) in forecasts] == [True] * count
+    terms = [{"start_date": day(90 * n), "end_date": day(90 * n + 9)} for n in range(count + 2)]
+    risks = lapses.score_lapse_risk(raw(spark, "plans", terms), day(90 * count + 1))
     assert [0 <= risk <= 1 for (risk,) in rows_of(risks, "lapse_probability")] == [True]
 
 
@@ -194,7 +195,8 @@ def test_level_shifts_are_told_from_spikes_and_the_season(spark):
     rows = []
     for company in range(40):
         for month in range(36):
-            level = levels.get(company, lambda _: 1)(month) * (1 + 0.6 * math.cos(month * math.pi / 6))
+            season = 1 + 0.6 * math.cos(month * math.pi / 6)
+            level = levels.get(company, lambda _: 1)(month) * season
             served = date(2023 + month // 12, month % 12 + 1, 15)
             dated = {"company_ein": f"{company:09d}", "service_date": served, "received_on": served}
             rows += [{**dated, "amount": level * rng.uniform(50, 150)} for _ in range(5) if level]

@@ -94,9 +94,9 @@ def test_neighbours_match_a_plain_window(spark, by_value):
 
 
 def test_neighbours_spread_one_group_of_identical_rows(spark):
-    copies = spark.range(0, 40_000, 1, 16).select((F.col("id") * 0).alias("value"))
+    copies = spark.range(0, 40_000, 1, 16).selectExpr("id * 0 AS key", "id % 1 AS value")
     with settings(spark, {**UNCOALESCED, "spark.sql.shuffle.partitions": "32"}):
-        found = with_neighbours(copies.withColumn("key", -copies.value), ["key"], ["value"], ["value"])
+        found = with_neighbours(copies, ["key"], ["value"], ["value"])
         found = found.withColumn("task", F.spark_partition_id())
         inner = found.where(F.isnotnull("previous") & F.isnotnull("next"))
         assert inner.count() == 40_000 - 2
@@ -105,7 +105,7 @@ def test_neighbours_spread_one_group_of_identical_rows(spark):
 
 def test_lookup_join_is_split_on_a_hot_key_even_against_an_aggregate(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key")
-    rows = spark.range(0, 120_000, 1, 8).select(key, F.md5(F.col("id").cast("string")).alias("text"))
+    rows = spark.range(0, 120_000, 1, 8).select(key, F.md5(F.hex("id")).alias("text"))
     table = spark.range(10_000).groupBy((F.col("id") % 5000).alias("key")).count()
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

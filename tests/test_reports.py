@@ -148,7 +148,8 @@ def test_the_run_stops_at_the_first_unreadable_value(
     spark, companies, tmp_path, bad_values, missing_values
 ):
     header = "company_ein,service_date,amount\n"
-    (tmp_path / "claims_raw.csv").write_text(f"{header}{EIN_A},2024-01-01,1\n{EIN_A},2024-01-02,9\n")
+    good_records = f"{EIN_A},2024-01-01,1\n{EIN_A},2024-01-02,9\n"
+    (tmp_path / "claims_raw.csv").write_text(header + good_records)
     files = RawFiles.in_folder(str(tmp_path), missing_values=missing_values)
     output = tmp_path / "output"
     run_reports(spark, files, companies, str(output), ["sql_spikes"])

@@ -48,7 +48,8 @@ def test_released_rows_move_from_the_held_to_the_clean_table(spark, store):
 
     rows = [{}, {"company_ein": " ", "email": "Lee@Shop.example"}, {"email": " no email "}]
     rejects.admit_employees(store, raw(spark, "employees", rows), lookup())
-    assert rows_of(store.read(rejects.REJECTED), "email") == [(" no email ",), ("Lee@Shop.example",)]
+    held = rows_of(store.read(rejects.REJECTED), "email")
+    assert held == [(" no email ",), ("Lee@Shop.example",)]
 
     outcomes = rejects.replay_rejected(store, lookup(("shop.example", EIN_B)))
     assert rows_of(outcomes, "row_id", "outcome") == [(1, "released"), (2, "bad_email")]
