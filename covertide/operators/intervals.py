@@ -147,7 +147,8 @@ def with_best_cover(
         return F.floor(F.col(day) / block_days)
 
     located = points.withColumn("block", block_of("day"))
-    blocks_in_use = located.groupBy(*keys).agg(F.collect_set("block").alias("blocks"))
+    blocks = located.select(*keys, "block").distinct()
+    blocks_in_use = blocks.groupBy(*keys).agg(F.collect_list("block").alias("blocks"))
     touched = F.filter(
         "blocks", lambda block: block.between(block_of("first_day"), block_of("last_day"))
     )

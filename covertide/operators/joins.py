@@ -1,10 +1,10 @@
-"""Joins between many rows and a table that describes their keys."""
+"""Joins that hold up under a hot key, and unions of differing layouts."""
 
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,27 +30,6 @@ def lookup_join(
     return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def as_of_join(points: DataFrame, changes: DataFrame, keys: Sequence[str], on: str) -> DataFrame:
-    """Give each point the columns of its key's latest change at or before it, else nulls.
-
-    Both sides are sorted together once, so no pairs are formed. Aggregate them to one row per key
-    and day first: a key's share of the sort is then limited by the calendar.
-    """
-    carried = [name for name in changes.columns if name not in (*keys, on)]
-    marks = changes.select(*keys, on, F.struct(*carried).alias("_change"))
-    timeline = union_all([points, marks]).withColumn("_is_point", F.isnull("_change"))
-    so_far = (
-        Window.partitionBy(*keys)
-        .orderBy(on, "_is_point")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        timeline.withColumn("_change", F.last("_change", ignorenulls=True).over(so_far))
-        .where("_is_point")
-        .select(*points.columns, "_change.*")
-    )
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, in first-seen column order, with nulls for absent columns."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -4,51 +4,42 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covertide.functions.measures import from_cents
-from covertide.operators.intervals import ENDLESS, find_gaps, merge_spans
-from covertide.operators.joins import as_of_join, lookup_join, union_all
+from covertide.operators.intervals import find_gaps, merge_spans
+from covertide.operators.joins import lookup_join, union_all
 from covertide.operators.series import so_far
 from covertide.plans.coverage.gaps import GRACE_DAYS, with_gap_dates
 from covertide.plans.usable_rows import LINE, costed, on_line, plan_spans
 from covertide.sources.tables import Tables
 
 
-def coverage_changes(plans: DataFrame) -> DataFrame:
-    """Per line, each `day` from which it is covered (`reason` null) or uncovered for a reason."""
-
-    def change(day, reason):
-        return F.struct(day.alias("day"), reason.cast("string").alias("reason"))
-
-    series = Window.partitionBy(*LINE).orderBy("first_day")
-    periods = merge_spans(plan_spans(plans), LINE).withColumns(
-        {
-            "is_first": F.lag("first_day").over(series).isNull(),
-            "is_last": F.lead("first_day").over(series).isNull(),
-        }
-    )
-    afterwards = F.when(F.col("is_last"), "after_last").otherwise("between_plans")
-    changes = F.array(
-        change(F.when(F.col("is_first"), -ENDLESS), F.lit("before_first")),
-        change(F.col("first_day"), F.lit(None)),
-        change(F.col("last_day") + 1, afterwards),
-    )
-    return periods.select(*LINE, F.inline(changes)).where(F.isnotnull("day"))
-
-
 def uncovered_claims(plans: DataFrame, claims: DataFrame) -> DataFrame:
     """Claim rows whose service day no plan of that company and type covers, and the `reason`.
 
-    Coverage is settled once per distinct service day, and only uncovered days go back to the rows.
+    Plans are merged into one list of periods per line. Periods never touch, so the calendar limits
+    that list however many plans there are, and every claim is judged against a single row.
     """
-    dated = on_line(claims)
-    changes = coverage_changes(plans).withColumn("has_plan", F.lit(True))
-    reason = F.when(F.col("has_plan"), F.col("reason")).otherwise("no_plan")
-    uncovered_days = (
-        as_of_join(dated.select(*LINE, "day").distinct(), changes, LINE, "day")
-        .select(*LINE, "day", reason.alias("reason"))
-        .where(F.isnotnull("reason"))
+    lines = (
+        merge_spans(plan_spans(plans), LINE)
+        .groupBy(*LINE)
+        .agg(
+            F.min("first_day").alias("covered_from"),
+            F.max("last_day").alias("covered_to"),
+            F.collect_list(F.struct("first_day", "last_day")).alias("periods"),
+        )
     )
-    return lookup_join(dated, uncovered_days, [*LINE, "day"], "inner").select(
-        "row_id", "company_ein", F.col("plan_type").alias("claim_type"), "service_date", "reason"
+    day = F.col("day")
+    is_covered = F.exists("periods", lambda span: day.between(span["first_day"], span["last_day"]))
+    reason = (
+        F.when(F.isnull("periods"), "no_plan")
+        .when(day < F.col("covered_from"), "before_first")
+        .when(day > F.col("covered_to"), "after_last")
+        .when(~is_covered, "between_plans")
+    )
+    claim_type = F.col("plan_type").alias("claim_type")
+    return (
+        lookup_join(on_line(claims), lines, LINE)
+        .select("row_id", "company_ein", claim_type, "service_date", reason.alias("reason"))
+        .where(F.isnotnull("reason"))
     )
 
 

@@ -38,7 +38,7 @@ def _words(text: Column) -> Column:
 
 
 def person_profiles(employees: DataFrame) -> DataFrame:
-    """Per row: its `given` and `family` name, both as one `name`, and its `settings`.
+    """Per row: its `given` and `family` name and its `settings`.
 
     A missing or abbreviated name is completed from an email of the form `given.family@`.
     """
@@ -66,53 +66,53 @@ def person_profiles(employees: DataFrame) -> DataFrame:
         F.concat("ein", F.lit(" since "), "start_day"),
         F.concat("domain", F.lit(" since "), "start_day"),
     )
-    named = parts.select(
+    return parts.select(
         "row_id",
         "person_id",
         F.coalesce(F.when(is_abbreviated, mailed_given), given, mailed_given).alias("given"),
         F.coalesce(family, mailed_family).alias("family"),
         settings.alias("settings"),
     )
-    in_any_order = F.concat(F.least("given", "family"), F.lit(" "), F.greatest("given", "family"))
-    return named.withColumn("name", in_any_order)
 
 
 def match_keys(profiles: DataFrame) -> DataFrame:
-    """Every `(rule, setting, spelling)` key of every row."""
-
-    def keys(rows: DataFrame, rule: str, setting: Column | str, spelling: Column) -> DataFrame:
-        full_given = F.when(F.length("given") > 1, F.col("given"))
-        return rows.select(
-            "row_id",
-            F.lit(MATCH_RULES.index(rule)).alias("rule"),
-            setting,
-            spelling.alias("spelling"),
-            (full_given if rule == "initial" else F.lit(None)).alias("must_agree"),
-        )
+    """Every `(rule, setting, part, rest)` key of every row: a name part and what goes with it.
 
-    identified = profiles.where(F.isnotnull("person_id"))
-    by_id = F.col("person_id").cast("string").alias("setting")
-    placed = (
-        profiles.where(F.isnotnull("name"))
-        .withColumn("setting", F.explode("settings"))
-        .where(F.isnotnull("setting"))
-    )
-    # Loose keys are many, and only needed in settings that hold more than one name.
-    mixed_settings = (
-        placed.groupBy("setting")
-        .agg((F.min(F.xxhash64("name")) != F.max(F.xxhash64("name"))).alias("is_mixed"))
-        .where("is_mixed")
+    A key links nobody if its rows differ in `must_agree`.
+    """
+
+    def keys(rows: DataFrame, rule: str, rest: Column, *extra: Column) -> DataFrame:
+        strength = F.lit(MATCH_RULES.index(rule)).alias("rule")
+        return rows.select("row_id", strength, "setting", "part", rest.alias("rest"), *extra)
+
+    either_way = [
+        F.struct(F.col(part).alias("part"), F.col(rest).alias("rest"))
+        for part, rest in [("given", "family"), ("family", "given")]
+    ]
+    halves = profiles.where(F.isnotnull("family")).select("*", F.inline(F.array(*either_way)))
+    identified = halves.withColumn("setting", F.col("person_id").cast("string"))
+    placed = halves.withColumn("setting", F.explode("settings"))
+
+    # Loose keys are many, and only needed where one part occurs with differing rests.
+    part, rest = F.col("part"), F.col("rest")
+    contested = (
+        placed.groupBy("setting", "part")
+        .agg((F.min(F.xxhash64(rest)) != F.max(F.xxhash64(rest))).alias("differs"))
+        .where("differs")
     )
-    mixed = lookup_join(placed, mixed_settings, ["setting"], "left_semi")
-    spelt_out = mixed.where((F.length("given") > 1) & F.length("name").between(*SIMILAR_LENGTHS))
+    loose = materialize(lookup_join(placed, contested, ["setting", "part"], "left_semi"))
+    is_spelt_out = F.length(rest) > 1
+    name_length = F.length(part) + F.length(rest)
+    comparable = loose.where(is_spelt_out & name_length.between(*SIMILAR_LENGTHS))
+    full_given = F.when(is_spelt_out, F.xxhash64(rest)).alias("must_agree")
     return union_all(
         [
-            keys(identified, "same_id", by_id, F.explode(F.array("given", "family"))),
-            keys(placed, "same_name", "setting", F.col("name")),
-            keys(spelt_out, "similar_name", "setting", F.explode(with_deletions(F.col("name")))),
-            keys(mixed, "initial", "setting", F.concat(F.left("given", F.lit(1)), "family")),
+            keys(identified, "same_id", F.lit("")),
+            keys(placed.where(part <= rest), "same_name", rest),
+            keys(comparable, "similar_name", F.explode(with_deletions(rest))),
+            keys(loose.where(part == F.col("family")), "initial", rest.substr(1, 1), full_given),
         ]
-    )
+    ).where(F.isnotnull("setting"))
 
 
 def link_people(employees: DataFrame) -> DataFrame:
@@ -123,14 +123,13 @@ def link_people(employees: DataFrame) -> DataFrame:
     """
     profiles = materialize(person_profiles(employees))
     keys = match_keys(profiles)
-    key = ["rule", "setting", "spelling"]
-    agreement = F.when(F.isnotnull("must_agree"), F.xxhash64("must_agree"))
+    key = ["rule", "setting", "part", "rest"]
     shared = (
         keys.groupBy(*key)
         .agg(
             F.min("row_id").alias("anchor"),
             F.max("row_id").alias("largest"),
-            F.equal_null(F.min(agreement), F.max(agreement)).alias("agrees"),
+            F.equal_null(F.min("must_agree"), F.max("must_agree")).alias("agrees"),
         )
         .where((F.col("anchor") != F.col("largest")) & F.col("agrees"))
     )

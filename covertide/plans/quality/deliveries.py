@@ -45,24 +45,21 @@ def dropped_repeats(raw: DataFrame, lookup: DataFrame | None = None) -> DataFram
     """
     columns = cleaning.data_columns(raw)
     valid = cleaning.valid_rows(raw.withColumn("as_sent", F.struct(*columns)), lookup)
+    first = F.min(F.struct("row_id", "received_on", "as_sent"))
     repeated = (
         valid.groupBy(*columns)
-        .agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("copies"))
+        .agg(first.alias("kept"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    dropped = lookup_join(valid, repeated, columns, "inner", nulls_equal=True).where(
-        F.col("row_id") != F.col("kept_row_id")
-    )
-    originals = raw.select(
-        F.col("row_id").alias("kept_row_id"),
-        F.col("received_on").alias("kept_on"),
-        F.struct(*columns).alias("kept_as_sent"),
-    )
-    return lookup_join(dropped, originals, ["kept_row_id"], "inner").select(
-        "row_id",
-        "kept_row_id",
-        days_between("kept_on", "received_on").alias("days_apart"),
-        F.equal_null("as_sent", "kept_as_sent").alias("verbatim"),
+    return (
+        lookup_join(valid, repeated, columns, "inner", nulls_equal=True)
+        .where(F.col("row_id") != F.col("kept.row_id"))
+        .select(
+            "row_id",
+            F.col("kept.row_id").alias("kept_row_id"),
+            days_between("kept.received_on", "received_on").alias("days_apart"),
+            F.equal_null("as_sent", "kept.as_sent").alias("verbatim"),
+        )
     )
 
 

@@ -11,7 +11,7 @@ overwritten or deleted. One job writes to a root at a time.
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from covertide.operators.joins import lookup_join
 from covertide.operators.ranking import latest_per_key
+from covertide.schemas import ddl
 from covertide.sources import csv_files
 from covertide.storage.files import last_match, publish_text, read_text
 
-# A keyed table is rewritten as one folder when it has gathered this many folders of changes.
+# Where allowed, a table is rewritten as one folder when it has gathered this many.
 COMPACT_AT = 16
 
 
@@ -36,13 +37,16 @@ class UnreadableState(RuntimeError):
 class Table:
     """A table under a root. With a `key`, later rows replace earlier ones; without, they add up.
 
-    Without a `schema`, the table has the columns of all its batches together.
+    Without a `schema`, the table has the columns of all its batches together. Keyed tables are
+    compacted from time to time, and others if `compacted` says that it doesn't matter which batch
+    wrote a row.
     """
 
     name: str
     schema: str | None = None
     key: Sequence[str] = ()
     as_csv: bool = False
+    compacted: bool = False
 
 
 @dataclass
@@ -76,21 +80,21 @@ class Snapshot:
 
     def read_batches(self, table: Table) -> DataFrame:
         """The rows as each batch wrote them, with that batch's number in `batch_id`."""
-        reader = self.spark.read.option("basePath", f"{self.root}/{table.name}")
-        if table.schema is None:
-            if not self.has(table):
-                raise LookupError(f"Nothing has been written to {self.root}/{table.name}.")
-            reader = reader.option("mergeSchema", True)
-        else:
-            schema = f"{table.schema}{', _deleted boolean' if table.key else ''}, batch_id int"
-            if not self.has(table):
-                nothing = F.lit(None).cast(f"struct<{schema}>").alias("row")
-                return self.spark.range(1).select(nothing).select("row.*").limit(0)
-            reader = reader.schema(schema)
-        paths = [f"{self.root}/{table.name}/{folder}" for folder in self.folders[table.name]]
+        return self._scan(table, self.folders.get(table.name, []))
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        columns = self.tables.get(table.name, table).schema
+        if columns is None:
+            raise LookupError(f"Nothing has been written to {self.root}/{table.name}.")
+        schema = f"{columns}{', _deleted boolean' if table.key else ''}, batch_id int"
+        if not folders:
+            no_rows = F.array().cast(f"array<struct<{schema}>>")
+            return self.spark.range(0).select(F.inline(no_rows)).limit(0)
+        base = f"{self.root}/{table.name}"
+        reader = self.spark.read.schema(schema).option("basePath", base).format("parquet")
         if table.as_csv:
-            return reader.options(**csv_files.READ_OPTIONS).csv(paths).drop("attempt_id")
-        return reader.parquet(*paths).drop("attempt_id")
+            reader = reader.options(**csv_files.READ_OPTIONS).format("csv")
+        return reader.load([f"{base}/{folder}" for folder in folders]).drop("attempt_id")
 
 
 @dataclass
@@ -105,16 +109,18 @@ class Batch(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table without a key."""
-        self.tables[table.name] = table
-        self.folders.setdefault(table.name, []).append(self._write(table, rows))
+        if table.schema is None:
+            earlier = self._scan(table, []).drop("batch_id").dtypes if self.has(table) else []
+            table = replace(table, schema=ddl(dict(earlier + rows.dtypes)))
+        self._add(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or replace rows by key."""
-        self._apply(table, rows.withColumn("_deleted", F.lit(False)))
+        self._add(table, rows.withColumn("_deleted", F.lit(False)))
 
     def delete(self, table: Table, rows: DataFrame) -> None:
         """Remove the keys of the given rows."""
-        self._apply(table, rows.select(*table.key, F.lit(True).alias("_deleted")))
+        self._add(table, rows.select(*table.key, F.lit(True).alias("_deleted")))
 
     def sync(self, table: Table, rows: DataFrame, among: DataFrame | None = None) -> None:
         """Replace the part of a keyed table that matches `among` by `rows`.
@@ -129,11 +135,13 @@ class Batch(Snapshot):
             .where(~F.equal_null("wanted", "stored"))
             .select(*table.key, "wanted.*", F.isnull("wanted").alias("_deleted"))
         )
-        self._apply(table, differences)
+        self._add(table, differences)
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this batch has written to a table."""
-        rows = self.read_batches(table).where(F.col("batch_id") == self.number)
+        own = f"batch_id={self.number}/"
+        folders = [name for name in self.folders.get(table.name, []) if name.startswith(own)]
+        rows = self._scan(table, folders)
         if table.key:
             rows = rows.where(~F.col("_deleted"))
         return rows.drop("batch_id", "_deleted")
@@ -150,14 +158,18 @@ class Batch(Snapshot):
         location = f"{self.root}/commits/{self.number:010d}.json"
         publish_text(self.spark, location, json.dumps(record, indent=2))
 
-    def _apply(self, table: Table, changes: DataFrame) -> None:
-        if len(self.folders.get(table.name, ())) >= COMPACT_AT:
-            current = self.read(table).withColumn("_deleted", F.lit(False))
-            self.folders[table.name] = [self._write(table, current, self.number - 1)]
-        self.append(table, changes)
+    def _add(self, table: Table, rows: DataFrame) -> None:
+        folders = self.folders.get(table.name, [])
+        if (table.key or table.compacted) and len(folders) >= COMPACT_AT:
+            current = self.read(table)
+            if table.key:
+                current = current.withColumn("_deleted", F.lit(False))
+            folders = [self._write(table, current, self.number - 1)]
+        self.folders[table.name] = [*folders, self._write(table, rows, self.number)]
+        self.tables[table.name] = table
 
-    def _write(self, table: Table, rows: DataFrame, number: int | None = None) -> str:
-        folder = f"batch_id={number or self.number}/attempt_id={uuid4().hex}"
+    def _write(self, table: Table, rows: DataFrame, number: int) -> str:
+        folder = f"batch_id={number}/attempt_id={uuid4()}"
         location = f"{self.root}/{table.name}/{folder}"
         if table.as_csv:
             csv_files.write_csv(rows, location)
@@ -207,4 +219,4 @@ class BatchStore:
     def begin(self) -> Batch:
         """Start the batch that follows the last commit."""
         last = self.latest()
-        return Batch(self.spark, self.root, last.number + 1, last.state, last.folders)
+        return Batch(self.spark, self.root, last.number + 1, last.state, last.folders, last.tables)

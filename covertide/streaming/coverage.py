@@ -20,14 +20,14 @@ from covertide.streaming.runner import interleave, separate, start_job
 _SPAN = [*LINE, "first_day", "last_day"]
 _SPAN_SCHEMA = "company_ein string, plan_type string, first_day int, last_day int"
 
-COVERED_SPANS = Table("covered_spans", _SPAN_SCHEMA)
+COVERED_SPANS = Table("covered_spans", _SPAN_SCHEMA, compacted=True)
 OPEN_GAPS = Table(
     "coverage_gaps",
     "company_ein string, plan_type string, gap_start date, gap_end date, gap_length_days bigint, "
     "company_name string",
     key=[*LINE, "gap_start"],
 )
-KNOWN_PLANS = Table("known_plans", f"{_SPAN_SCHEMA}, known_on date")
+KNOWN_PLANS = Table("known_plans", f"{_SPAN_SCHEMA}, known_on date", compacted=True)
 HELD_CLAIMS = Table(
     "held_claims",
     "company_ein string, plan_type string, row_id bigint, day int, held_on date, cleared_on date",

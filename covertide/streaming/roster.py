@@ -10,7 +10,7 @@ from covertide.sources.companies import Companies
 from covertide.storage.batches import Batch, BatchStore, Table
 from covertide.streaming.runner import start_job
 
-MEMBERS = Table("members", "company_ein string, email string, received_on date")
+MEMBERS = Table("members", "company_ein string, email string, received_on date", compacted=True)
 ROSTER_STATUS = Table(
     "roster_status",
     "company_ein string, as_of date, expected int, observed bigint, previous_severity string, "

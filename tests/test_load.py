@@ -16,6 +16,7 @@ from tests.support import (
     day,
     frame,
     midnight,
+    physical_plan,
     raw,
     rows_of,
     run_sql,
@@ -97,6 +98,14 @@ def test_only_rows_strictly_after_the_mark_are_loaded(spark, store):
     assert job.saved_marks(store.latest()) == {"claims": midnight(6), "plans": midnight(1)}
 
 
+def test_a_typed_cursor_is_filtered_at_the_scan(spark, small_dir, store):
+    everything = Tables(spark, small_dir).claims
+    assert job.unloaded(store, "claims", everything) is everything
+    job.save_marks(store, {"claims": midnight(5).replace(hour=12)})
+    newer = job.unloaded(store, "claims", everything)
+    assert "GreaterThan(service_date,2024-01-06)" in physical_plan(newer)
+
+
 def test_undated_rows_save_no_mark_and_rejected_rows_move_it(spark, store):
     job.load_sources(store, claims(spark, None))
     assert job.saved_marks(store.latest()) == {}

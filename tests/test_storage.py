@@ -48,6 +48,19 @@ def test_keyed_rows_are_replaced_and_deleted_across_compactions(store, monkeypat
     assert rows_of(earlier) == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_appended_rows_survive_compaction_and_tables_gain_columns(spark, store, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_AT", 2)
+    growing = Table("growing", compacted=True)
+    commit(store, "append", LOG, [(1, "written once")])
+    for schema, row in [("a int", (1,)), ("b string, a int", ("x", 2)), ("b string", ("y",))]:
+        batch = store.begin()
+        batch.append(growing, frame(spark, schema, [row]))
+        batch.commit()
+    assert set(rows_of(store.read(growing))) == {(1, None), (2, "x"), (None, "y")}
+    assert len(store.latest().folders["growing"]) == 2
+    assert list(store.latest().tables) == ["log", "growing"]
+
+
 def test_sync_writes_only_differences_within_its_scope(spark, store):
     commit(store, "upsert", KEYED, [(1, "same"), (2, "old"), (3, "gone"), (9, "outside")])
     scope = frame(spark, "id int", [(1,), (2,), (3,), (4,)])
