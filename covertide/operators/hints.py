@@ -1,6 +1,10 @@
 """Steps that change how rows are computed, never which."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,3 +28,14 @@ def spread(scan: DataFrame, unique_key: str, bytes_per_task: int) -> DataFrame:
     if tasks > 1 and scan.rdd.getNumPartitions() < tasks:
         return scan.repartition(tasks, unique_key)
     return scan
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions at once, so that one uses the cores that another leaves idle.
+
+    Returns when all have ended, and raises the first failure.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for outcome in running:
+        outcome.result()

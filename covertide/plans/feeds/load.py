@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covertide.operators.hints import side_by_side
 from covertide.plans.feeds.layouts import records_with_cursor
 from covertide.plans.load import cleaning
 from covertide.plans.load.enrichment import Enricher
@@ -60,11 +61,14 @@ def load_feeds(
 ) -> DataFrame:
     """Commit the clean records, the error log and the quarantine; return every record's verdict."""
     judged = materialize(judge_records(files, lookup, enricher))
+    clean = judged.where(F.col("outcome") == "clean").drop("outcome", *cleaning.FLAGS)
     batch = store.begin()
-    batch.append(QUARANTINE, malformed_records(feed_records(feed_headers(files))))
-    batch.append(RECORD_ERRORS, cleaning.failed_rules(judged, "feed", *_POSITION))
-    clean = judged.where(F.col("outcome") == "clean")
-    batch.append(CLEAN_RECORDS, clean.drop("outcome", *cleaning.FLAGS))
+    side_by_side(
+        store.spark,
+        lambda: batch.append(CLEAN_RECORDS, clean),
+        lambda: batch.append(RECORD_ERRORS, cleaning.failed_rules(judged, "feed", *_POSITION)),
+        lambda: batch.append(QUARANTINE, malformed_records(feed_records(feed_headers(files)))),
+    )
     batch.commit()
 
     reasons = F.concat_ws(",", *[F.when(F.col(rule.flag), rule.reason) for rule in cleaning.RULES])

@@ -23,6 +23,8 @@ ENTRY_BANDS = (-100, 1, 2, GRACE_DAYS + 1)
 # promptly, so learning from it would understate the risk.
 SETTLING_DAYS = 60
 
+# A fixed pull of every effect towards 0, which matters only for rare categories.
+_PRIOR_PRECISION = 2.0
 _FEATURES = [
     "plan_type",
     "carrier_name",
@@ -88,9 +90,11 @@ def score_lapse_risk(plans: DataFrame, cutoff: date) -> DataFrame:
     # A fitted model carries its session to the executors, and a session that has ever observed
     # metrics can't be serialised, so the fit gets a fresh one.
     with parked(plans.sparkSession.newSession(), counts) as training:
-        if not training.isEmpty():
+        if size := training.agg(F.sum("count")).first()[0]:
             hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=4096)
-            regression = LogisticRegression(weightCol="count", regParam=0.002, tol=1e-4)
+            regression = LogisticRegression(
+                weightCol="count", regParam=_PRIOR_PRECISION / size, standardization=False, tol=1e-4
+            )
             scored = regression.fit(hasher.transform(training)).transform(hasher.transform(scored))
             probability = vector_to_array("probability")[1]
     return scored.select("row_id", *LINE, "lapsed", probability.alias("lapse_probability"))

@@ -1,12 +1,13 @@
 """The current version of every claim, and claims that look billed twice."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covertide import schemas
 from covertide.functions.identifiers import clean_ein
 from covertide.functions.measures import finite_or_null, from_cents
 from covertide.functions.text import is_blank
+from covertide.operators.hints import side_by_side
 from covertide.operators.joins import union_all
 from covertide.operators.neighbours import with_neighbours
 from covertide.operators.ranking import latest_per_key
@@ -27,7 +28,7 @@ UNUSABLE_CLAIMS = Table("quarantine", schemas.ddl(schemas.raw_columns("claims"))
 _NEWEST = ["received_on", "row_id"]
 
 
-def _is_usable():
+def _is_usable() -> Column:
     return F.isnotnull("claim_id") & ~is_blank("company_ein")
 
 
@@ -61,8 +62,11 @@ def merge_claims(store: BatchStore, load: DataFrame) -> None:
         .withColumn("first_received_on", F.col("earliest"))
         .select(*stored.columns)
     )
-    batch.upsert(CURRENT_CLAIMS, changed)
-    batch.upsert(UNUSABLE_CLAIMS, load.where(~_is_usable()))
+    side_by_side(
+        store.spark,
+        lambda: batch.upsert(CURRENT_CLAIMS, changed),
+        lambda: batch.upsert(UNUSABLE_CLAIMS, load.where(~_is_usable())),
+    )
     batch.commit()
 
 

@@ -102,7 +102,7 @@ class Batch(Snapshot):
     """A batch being written. It reads its own writes; nobody else does until `commit`.
 
     `state` is handed on to the next batch, while `notes` describe this one alone. A batch may
-    change each key of a keyed table once.
+    change each key of a keyed table once, and may write different tables at the same time.
     """
 
     notes: dict[str, Any] = field(default_factory=dict)
