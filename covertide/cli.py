@@ -7,6 +7,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,7 +121,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    _hand_over(find_queries()[options.name](spark, options.tables), options)
+    query = find_queries()[options.name]
+    if "output" in inspect.signature(query).parameters:
+        query = partial(query, output=options.store)
+    _hand_over(query(spark, options.tables), options)
 
 
 def _read(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -214,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command("query", _query, "run one query over a folder of Parquet tables", result)
     add("name", choices=sorted(find_queries()), metavar="NAME")
     add("--tables", required=True)
+    add("--store", help="new folder for the query's logs and stored tables, instead of scratch")
 
     add = command("read", _read, "get a committed table of a load or stream", result)
     add("table")

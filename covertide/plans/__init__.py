@@ -1,5 +1,6 @@
 """The batch jobs, by subject.
 
 A module holds functions from DataFrames to DataFrames, and below them the queries: functions of
-`(spark, data_dir)` that apply them to the tables of one folder.
+`(spark, data_dir)` that apply them to the tables of one folder. A query that also writes files
+takes their folder as `output`, and uses scratch space without one.
 """

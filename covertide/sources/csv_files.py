@@ -56,6 +56,25 @@ def read_csv(
     return reader.csv(location, schema=schema, inferSchema=schema is None)
 
 
+def typing_plan(
+    columns: Mapping[str, str], missing_values: Sequence[str] = ()
+) -> tuple[str, dict[str, Column]]:
+    """The schema to read declared columns with, and the strict casts that complete their types.
+
+    The CSV reader knows one missing value and one spelling of NaN, so columns that may hold others
+    are read as text and cast.
+    """
+
+    def cast(name: str) -> Column:
+        text, kind = F.col(f"`{name}`"), columns[name]
+        complaint = F.raise_error(F.concat(F.lit(f"Cannot read {name} as {kind}: "), text))
+        is_present = text.isNotNull() & ~text.isin(*missing_values)
+        return F.when(is_present, F.coalesce(text.try_cast(kind), complaint))
+
+    casts = {name: cast(name) for name in columns if missing_values or columns[name] == "double"}
+    return schemas.ddl({**columns, **dict.fromkeys(casts, "string")}), casts
+
+
 def with_row_ids(scan: DataFrame) -> DataFrame:
     """Number the rows of a CSV scan from 0 in `row_id`, by file name and position in the file.
 
@@ -122,15 +141,8 @@ class RawFiles:
     ) -> DataFrame:
         location = self.locations[source]
         columns = {name: types.get(name, "string") for name in read_header(spark, location)}
-        scanned = dict.fromkeys(columns, "string") if self.missing_values else columns
-        rows = read_csv(spark, location, schemas.ddl(scanned), self.multiline)
+        schema, casts = typing_plan(columns, self.missing_values)
+        rows = read_csv(spark, location, schema, self.multiline)
         if numbered and "row_id" not in columns:
             rows = with_row_ids(rows)
-        if self.missing_values:
-            rows = rows.withColumns({name: self._typed(name, columns[name]) for name in columns})
-        return rows
-
-    def _typed(self, name: str, kind: str) -> Column:
-        text = F.col(f"`{name}`")
-        complaint = F.raise_error(F.concat(F.lit(f"Cannot read {name} as {kind}: "), text))
-        return F.when(~text.isin(*self.missing_values), F.coalesce(text.try_cast(kind), complaint))
+        return rows.withColumns(casts)

@@ -21,16 +21,14 @@ def read_arrivals(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the raw rows of a source from the files that appear anywhere under a folder."""
-    reader = (
-        spark.readStream.format(file_format)
-        .schema(schemas.ddl(schemas.raw_columns(source)))
-        .option("recursiveFileLookup", True)
-    )
-    if file_format == "csv":
-        reader = reader.options(**csv_files.READ_OPTIONS)
+    columns = schemas.raw_columns(source)
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(location)
+    if file_format == "parquet":
+        return reader.schema(schemas.ddl(columns)).parquet(location)
+    schema, casts = csv_files.typing_plan(columns)
+    return reader.options(**csv_files.READ_OPTIONS).csv(location, schema).withColumns(casts)
 
 
 def interleave(streams: Mapping[str, DataFrame]) -> DataFrame:

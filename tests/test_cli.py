@@ -93,6 +93,8 @@ def test_marks(spark, store, capsys):
 def test_query_and_list(spark, small_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "daily_claim_cost" in capsys.readouterr().out
-    command = f"query daily_claim_cost --tables {small_dir} --output {tmp_path}/out"
+    command = f"query clean_plans --tables {small_dir} --output {tmp_path}/out --store {tmp_path}"
     assert main(command.split(), spark) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() > 0
+    (log,) = tmp_path.glob("validation_errors/*.csv")
+    assert log.read_text().startswith("source,row_id,field,error_reason")

@@ -42,6 +42,12 @@ def test_columns_are_found_by_name_and_missing_values_are_null(spark, tmp_path):
     assert set(rows_of(claims)) == {(None, "x", day(0)), (2.5, None, None)}
 
 
+def test_amounts_that_other_tools_write_for_nan_and_infinity_are_read(spark, tmp_path):
+    (tmp_path / "claims_raw.csv").write_text("claim_id,amount\n1,nan\n2,NaN\n3,-inf\n4,\n")
+    claims = RawFiles.in_folder(str(tmp_path)).read(spark, "claims")
+    assert [str(row.amount) for row in claims.collect()] == ["nan", "nan", "-inf", "None"]
+
+
 def test_files_of_one_source_must_share_their_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("company_ein,plan_type\nx,y\n")
     (tmp_path / "b.csv").write_text("plan_type,company_ein\ny,x\n")
