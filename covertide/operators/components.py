@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     while not edges.isEmpty():
         # Two passes with the same ranks finish any star, and most real components are stars.
-        merge = _merge_targets(edges, shuffle=len(merges) // 2)
+        merge = _merge_targets(edges, seed=len(merges) // 2)
         merges.append(merge)
         edges = materialize(_distinct_edges(_follow(_follow(edges, "a", merge), "b", merge)))
     if not merges:
@@ -60,12 +60,12 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def _merge_targets(edges: DataFrame, shuffle: int) -> DataFrame:
-    """Each node's lowest-ranked among itself and its neighbours; shuffle 0 is natural order."""
-    if shuffle == 0:
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's lowest-ranked among itself and its neighbours; seed 0 ranks by value."""
+    if seed == 0:
         lowest, target = F.least("a", "b"), F.min("lowest")
     else:
-        rank = partial(F.xxhash64, F.lit(shuffle))
+        rank = partial(F.xxhash64, F.lit(seed))
         lowest = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
         target = F.min(F.struct(rank("lowest"), "lowest"))["lowest"]
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))

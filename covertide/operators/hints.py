@@ -17,19 +17,6 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def spread(scan: DataFrame, unique_key: str, bytes_per_task: int) -> DataFrame:
-    """Deal a small scan out to idle cores, with about `bytes_per_task` of its files for each.
-
-    Spark reads a few megabytes of compressed files in one task, which starves steps that do much
-    work per byte. A scan that already fills the cores is left as it is and is never shuffled.
-    """
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // bytes_per_task)
-    if tasks > 1 and scan.rdd.getNumPartitions() < tasks:
-        return scan.repartition(tasks, unique_key)
-    return scan
-
-
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent actions at once, so that one uses the cores that another leaves idle.
 

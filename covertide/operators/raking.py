@@ -47,7 +47,11 @@ def rake(
 def _rake_by_literal(
     cells: DataFrame, wide: str, narrow: Sequence[str], combinations: list[tuple], tolerance: float
 ) -> DataFrame:
-    """The wide factors follow from the narrow ones, so only those are iterated on."""
+    """The wide factors follow from the narrow ones, so only those are iterated on.
+
+    `combinations` holds the narrow values and their actual total. A cell's `_slot` is its place in
+    that list, and each slot has one log factor: the sum of those of its values.
+    """
     slots = F.array(*[F.struct(*map(F.lit, values)) for *values, _ in combinations])
     slot_type = cells.select(F.array(F.struct(*narrow))).schema[0].dataType
     slot = F.array_position(slots.cast(slot_type), F.struct(*narrow)).cast("int") - 1
@@ -98,7 +102,7 @@ def _find_fixed_point(
         step, loss = one_pass(point)
         if np.abs(step).max() < tolerance:
             return point + step
-        if loss > best_loss + 1e-12:
+        if loss > best_loss + 1e-12 and np.abs(point - landings[-1]).max() > tolerance:
             point = landings[-1] + (point - landings[-1]) / 4
             continue
         best_loss = loss

@@ -31,7 +31,7 @@ def _fitting_types(value: Column) -> Column:
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per file and column, the narrowest type that fits every present value of the whole file."""
     values = (
-        feed_records(feed_headers(files))
+        feed_records(files)
         .select(
             "file_id",
             "well_formed",
@@ -54,10 +54,8 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
 def records_with_cursor(files: DataFrame) -> DataFrame:
     """`feed_records` with each file's cursor column as `date_col` and its value as `cursor_at`."""
-    headed = feed_headers(files).withColumn(
-        "date_col", cursor_in_header(F.col("feed"), F.col("header"))
-    )
-    return feed_records(headed).withColumn("cursor_at", parse_utc(field_named(F.col("date_col"))))
+    records = feed_records(files, date_col=cursor_in_header(F.col("feed"), F.col("header")))
+    return records.withColumn("cursor_at", parse_utc(field_named(F.col("date_col"))))
 
 
 def new_since(files: DataFrame, mark: datetime) -> DataFrame:

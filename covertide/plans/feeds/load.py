@@ -7,13 +7,7 @@ from covertide.operators.hints import side_by_side
 from covertide.plans.feeds.layouts import records_with_cursor
 from covertide.plans.load import cleaning
 from covertide.plans.load.enrichment import Enricher
-from covertide.sources.feeds import (
-    FEED_COLUMNS,
-    feed_headers,
-    feed_records,
-    malformed_records,
-    typed_records,
-)
+from covertide.sources.feeds import FEED_COLUMNS, feed_records, malformed_records, typed_records
 from covertide.sources.tables import Tables
 from covertide.storage.batches import BatchStore, Table
 from covertide.storage.scratch import materialize, new_folder
@@ -67,7 +61,7 @@ def load_feeds(
         store.spark,
         lambda: batch.append(CLEAN_RECORDS, clean),
         lambda: batch.append(RECORD_ERRORS, cleaning.failed_rules(judged, "feed", *_POSITION)),
-        lambda: batch.append(QUARANTINE, malformed_records(feed_records(feed_headers(files)))),
+        lambda: batch.append(QUARANTINE, malformed_records(feed_records(files))),
     )
     batch.commit()
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from covertide.sources.feeds import (
     FEED_COLUMNS,
     PARSERS,
-    feed_headers,
     feed_records,
     field_named,
     malformed_records,
@@ -41,7 +40,7 @@ def cast_failures(files: DataFrame) -> DataFrame:
     failures = F.when(F.col("well_formed"), F.array(*bad_values)).when(
         ~F.col("well_formed"), F.array(failure("*", F.lit(None), "field_count"))
     )
-    records = feed_records(feed_headers(files))
+    records = feed_records(files)
     return records.select("file_id", "record_no", F.inline(failures)).where(F.isnotnull("problem"))
 
 
@@ -61,7 +60,7 @@ def scan_feeds(files: DataFrame, quarantine: str | None = None, strict: bool = F
     """
     if strict:
         require_readable(files)
-    records = feed_records(feed_headers(files))
+    records = feed_records(files)
     if quarantine is not None:
         malformed_records(records).write.parquet(quarantine)
     return typed_records(records)

@@ -6,7 +6,7 @@ with an equal key are one person, and so are chains of such rows. Keys replace t
 pairs, so a huge employer or a shared mailbox costs no more than its rows, and people behind a
 shared mailbox stay apart because their names differ.
 
-    same_id       the same id, and the same given or family name
+    same_id       the same id, and the same given or family name or no names that conflict
     same_name     the same name in the same setting, ignoring case, accents and word order
     similar_name  names one slip or swap of letters apart, in the same setting
     initial       an initial and family name that fit just one given name in the setting
@@ -90,7 +90,9 @@ def match_keys(profiles: DataFrame) -> DataFrame:
         for part, rest in [("given", "family"), ("family", "given")]
     ]
     halves = profiles.where(F.isnotnull("family")).select("*", F.inline(F.array(*either_way)))
-    identified = halves.withColumn("setting", F.col("person_id").cast("string"))
+    person_id = F.col("person_id").cast("string")
+    by_id_alone = profiles.withColumns({"setting": person_id, "part": F.lit("")})
+    any_given = F.when(F.isnotnull("given"), F.xxhash64("given")).alias("must_agree")
     placed = halves.withColumn("setting", F.explode("settings"))
 
     # Loose keys are many, and only needed where one part occurs with differing rests.
@@ -107,7 +109,8 @@ def match_keys(profiles: DataFrame) -> DataFrame:
     full_given = F.when(is_spelt_out, F.xxhash64(rest)).alias("must_agree")
     return union_all(
         [
-            keys(identified, "same_id", F.lit("")),
+            keys(halves.withColumn("setting", person_id), "same_id", F.lit("")),
+            keys(by_id_alone, "same_id", F.lit(""), any_given),
             keys(placed.where(part <= rest), "same_name", rest),
             keys(comparable, "similar_name", F.explode(with_deletions(rest))),
             keys(loose.where(part == F.col("family")), "initial", rest.substr(1, 1), full_given),

@@ -17,6 +17,7 @@ from covertide.schemas import SOURCE_COLUMNS
 # The columns of all three sources together. Feeds must write start dates as plain dates.
 FEED_COLUMNS = {name: kind for columns in SOURCE_COLUMNS.values() for name, kind in columns.items()}
 PARSERS = {"bigint": parse_integer, "double": parse_number, "date": parse_date}
+RECORDS_PER_BLOCK = 5_000
 
 
 def read_feed_files(spark: SparkSession, location: str, feed: str) -> DataFrame:
@@ -43,20 +44,31 @@ def feed_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def feed_records(headed: DataFrame) -> DataFrame:
-    """One row per `record` of `feed_headers`, with its `record_no` and `fields`.
+def feed_records(files: DataFrame, **per_file: Column) -> DataFrame:
+    """One row per `record`, with its file's columns and `header`, its `record_no` and `fields`.
 
     A record is `well_formed` if it has as many fields as its header. A file without records keeps
-    one row in which all four are null.
+    one row in which all of a record's columns are null. `per_file` adds columns that depend only on
+    the file and its header.
+
+    Finding where records end must run through a file in order, but everything after that costs far
+    more. So records are dealt out in blocks, and a huge file doesn't hold up one task.
     """
-    per_file = [name for name in headed.columns if name != "body"]
-    records = headed.select(*per_file, F.posexplode_outer("body").alias("record_no", "record"))
-    return with_costly_column(records, "fields", split_fields(F.col("record"))).withColumns(
-        {
-            "record_no": F.col("record_no").cast("bigint"),
-            "well_formed": F.array_size("fields") == F.array_size("header"),
-        }
+    headed = feed_headers(files).withColumns(per_file)
+    kept = [name for name in headed.columns if name != "body"]
+    last = F.greatest(F.array_size("body"), F.lit(1))
+    starts = F.sequence(F.lit(1), last, F.lit(RECORDS_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("body", start, RECORDS_PER_BLOCK))
+    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    record_no = F.col("block_no").cast("bigint") * RECORDS_PER_BLOCK + F.col("position")
+    records = (
+        headed.select(*kept, F.posexplode(blocks).alias("block_no", "block"))
+        .repartition(tasks, "file_id", "block_no")
+        .select(*kept, "block_no", F.posexplode_outer("block").alias("position", "record"))
+        .select(*kept, record_no.alias("record_no"), "record")
     )
+    split = with_costly_column(records, "fields", split_fields(F.col("record")))
+    return split.withColumn("well_formed", F.array_size("fields") == F.array_size("header"))
 
 
 def field_named(name: Column | str) -> Column:

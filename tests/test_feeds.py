@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from covertide.plans import sql_fragments as sql
 from covertide.plans.feeds import layouts, load, scan
@@ -194,3 +195,12 @@ def test_files_on_disk_are_loaded_and_strict_mode_refuses_a_bad_value(spark, tmp
     no_lookup = frame(spark, "company_domain string, company_ein string", [])
     verdicts = rows_of(load.load_feeds(store, both, no_lookup), "file_id", "record_no", "outcome")
     assert [outcome for *_, outcome in verdicts] == ["clean", "duplicate", "clean"]
+
+
+def test_one_large_file_is_numbered_in_order_and_parsed_by_several_tasks(spark):
+    text = "claim_id\n" + "".join(f"{number}\n" for number in range(50_001))
+    files = frame(spark, "file_id bigint, feed string, csv_text string", [(1, "claims", text)])
+    scanned = scan.scan_feeds(files.repartition(4)).withColumn("task", F.spark_partition_id())
+    records = rows_of(scanned.select("record_no", "claim_id", "task"))
+    assert [record[:2] for record in records] == [(number, number) for number in range(50_001)]
+    assert len({task for *_, task in records}) > 1

@@ -31,7 +31,7 @@ def test_variants_of_one_person_are_linked_and_lookalikes_are_not(spark):
         [person("Martin Okafor", "office@shop.example")],
         [person("M. Okafor")],
         [person("Wei Zhang", "office@shop.example", person_id=0)],
-        [person("Al Wu")],
+        [person("Al Wu", person_id=2), person(None, person_id=2)],
         [person("Al Xu")],
         [person(None, "office@shop.example")],
         [person(None, "office@shop.example")],

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from covertide.operators import intervals
 from covertide.operators.components import connected_components
-from covertide.operators.hints import side_by_side, spread, with_costly_column
+from covertide.operators.hints import side_by_side, with_costly_column
 from covertide.operators.joins import lookup_join
 from covertide.operators.neighbours import with_neighbours
 from covertide.operators.raking import rake
 from covertide.operators.ranking import top_per_group
-from covertide.sources.tables import Tables
 from tests.support import assert_same_rows, frame, physical_plan, rows_of, settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -131,13 +130,6 @@ def test_a_costly_column_is_not_copied_into_its_filter(spark):
     assert physical_plan(digests.where("digest > '8'")).count("md5(") == 1
 
 
-def test_only_a_small_scan_is_spread(spark, small_dir):
-    scan = Tables(spark, small_dir).claims
-    assert spread(scan, "row_id", 10**9) is scan
-    cores = spark.sparkContext.defaultParallelism
-    assert spread(scan, "row_id", 1).rdd.getNumPartitions() == cores
-
-
 def test_actions_side_by_side_all_end_before_a_failure_is_raised(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
