@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covertide.operators.joins import lookup_join
-from covertide.storage.scratch import materialize
+from covertide.storage.scratch import Workspace
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,20 +22,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has two columns of one orderable type, and direction doesn't matter. Nodes that are
     linked only to themselves or to null don't appear.
     """
-    edges = materialize(_distinct_edges(links.toDF("a", "b")))
-    merges = []
-    while not edges.isEmpty():
-        # Two passes with the same ranks finish any star, and most real components are stars.
-        merge = _merge_targets(edges, seed=len(merges) // 2)
-        merges.append(merge)
-        edges = materialize(_distinct_edges(_follow(_follow(edges, "a", merge), "b", merge)))
-    if not merges:
-        return edges.toDF("node", "component").withColumn("size", F.lit(0).cast("bigint"))
-
-    roots = merges.pop()
-    for merge in reversed(merges):
-        roots = _follow(merge, "target", roots)
-    roots = materialize(roots)
+    with Workspace(links.sparkSession) as work:
+        edges = work.table(_distinct_edges(links.toDF("a", "b")))
+        merges = []
+        while not edges.isEmpty():
+            # Two passes with the same ranks finish any star, and most real components are stars.
+            merge = _merge_targets(edges, seed=len(merges) // 2)
+            merges.append(merge)
+            edges = work.table(_distinct_edges(_follow(_follow(edges, "a", merge), "b", merge)))
+
+        roots = merges.pop() if merges else edges.toDF("node", "target")
+        for merge in reversed(merges):
+            roots = _follow(merge, "target", roots)
+        roots = work.result(roots)
     components = roots.groupBy("target").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

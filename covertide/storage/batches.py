@@ -23,7 +23,7 @@ from covertide.operators.joins import lookup_join
 from covertide.operators.ranking import latest_per_key
 from covertide.schemas import ddl
 from covertide.sources import csv_files
-from covertide.storage.files import last_match, publish_text, read_text
+from covertide.storage.files import last_match, publish, read_text
 
 # Where allowed, a table is rewritten as one folder when it has gathered this many.
 COMPACT_AT = 16
@@ -156,7 +156,7 @@ class Batch(Snapshot):
             "folders": self.folders,
         }
         location = f"{self.root}/commits/{self.number:010d}.json"
-        publish_text(self.spark, location, json.dumps(record, indent=2))
+        publish(self.spark, location, json.dumps(record, indent=2))
 
     def _add(self, table: Table, rows: DataFrame) -> None:
         folders = self.folders.get(table.name, [])

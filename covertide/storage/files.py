@@ -28,13 +28,13 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, location: str, text: str) -> None:
+def publish(spark: SparkSession, location: str, content: str | bytes) -> None:
     """Create a small file so that readers see all of it or nothing. It must not exist yet."""
     system, path = resolve(spark, location)
     draft = path.suffix(f".{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content.encode("utf-8") if isinstance(content, str) else content)
     finally:
         stream.close()
     if system.exists(path) or not system.rename(draft, path):

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from covertide.storage.files import resolve
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's shared scratch folder. Only a local session may go without naming one."""
@@ -39,15 +41,47 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession, "step"))
 
 
+class Workspace:
+    """The scratch tables of a job with many steps, which are removed when its `with` block ends.
+
+    Nothing can ask for a step's shuffle files once its table is written, so Spark is told to free
+    them at once. A job then needs the disk of its largest step rather than that of all steps.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = new_folder(spark, "work")
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        system, path = resolve(self.spark, self._folder)
+        system.delete(path, True)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Materialize rows until the block ends."""
+        return self._write(rows, f"{self._folder}/{uuid4().hex}")
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Materialize rows that outlive the block."""
+        return self._write(rows, new_folder(self.spark, "step"))
+
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        settings = rows.sparkSession.conf
+        before = settings.get(SHUFFLE_CLEANUP)
+        settings.set(SHUFFLE_CLEANUP, "true")
+        try:
+            return _write_and_read(self.spark, rows, folder)
+        finally:
+            settings.set(SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def parked(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but read in `spark` and removed when the block ends."""
-    folder = new_folder(spark, "parked")
-    try:
-        yield _write_and_read(spark, rows, folder)
-    finally:
-        system, path = resolve(spark, folder)
-        system.delete(path, True)
+    with Workspace(spark) as work:
+        yield work.table(rows)
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
