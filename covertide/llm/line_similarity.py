@@ -104,5 +104,5 @@ def _common_prefix(a: str, i: int, b: str, j: int) -> int:
         if a[i + length : i + length + step] == b[j + length : j + length + step]:
             length, step = length + step, step * 2
         else:
-            step //= 4
+            step //= 2
     return length
