@@ -24,9 +24,9 @@ from covertide.llm.batches import Batches, map_batches, map_buckets, map_texts,
 from covertide.llm.buckets import split_crowded
 from covertide.llm.documents import KEY, KEY_SCHEMA, distinct_documents, document_key, whole_text
 from covertide.llm.groups import (
+    DisjointSets,
     distinct_pairs,
     group_links,
-    merge_groups,
     with_both,
     with_component,
 )
@@ -138,7 +138,7 @@ def _similar_forms(
 
     grouped = work.table(with_component(candidates.select("simhash", "node"), groups))
     possible = _pairs_across_groups(grouped, rules, work)
-    return merge_groups(groups, _verified(possible.subtract(likely), spelt, rules), work)
+    return group_links(_verified(possible, spelt, rules).union(groups), work)
 
 
 def _pairs_across_groups(forms: DataFrame, rules: LineRules, work: Workspace) -> DataFrame:
@@ -193,7 +193,7 @@ def _compare_in_buckets(batch: pa.RecordBatch, max_distance: int, spanning: bool
     prints, labels = batch["simhash"].to_numpy().view(np.uint64), batch["label"]
     # Nodes aren't negative, so each null gets a label that equals no other.
     labels = np.where(labels.is_null(), ~np.arange(len(batch)), labels.fill_null(0))
-    pairs = []
+    pairs, connected = [], DisjointSets()
     for start, end in runs(batch["bucket"].to_numpy()):
         if end - start > 1:
             near = np.bitwise_count(prints[start:end, None] ^ prints[start:end]) <= max_distance
@@ -201,26 +201,11 @@ def _compare_in_buckets(batch: pa.RecordBatch, max_distance: int, spanning: bool
                 a, b = np.add(np.divmod(np.flatnonzero(near), end - start), start)
                 wanted = (a < b) & (labels[a] != labels[b])
                 found = zip(a[wanted].tolist(), b[wanted].tolist())
-                pairs.extend(_spanning(found) if spanning else found)
+                pairs += [pair for pair in found if not spanning or connected.join(*pair)]
     ends = np.array(pairs, np.int64).reshape(-1, 2).T
     return [column for end in ends for column in batch.select(["simhash", "label"]).take(end)]
 
 
-def _spanning(pairs: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """The pairs that connect something new."""
-    parents = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.get(node, node)) != node:
-            parents[node] = node = parents.get(parent, parent)
-        return node
-
-    for a, b in pairs:
-        if root(a) != root(b):
-            parents[root(b)] = root(a)
-            yield a, b
-
-
 def _spelt_out(texts: DataFrame, forms: DataFrame) -> DataFrame:
     """The text of some normal forms, from the documents in which they first occur."""
 

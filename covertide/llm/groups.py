@@ -1,25 +1,57 @@
-"""Growing groups of duplicates in two rounds: likely links first, then all that may be missing."""
+"""Groups of duplicates from links between numbered nodes."""
+
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covertide.operators.components import connected_components
+from covertide.llm.batches import Batches, map_batches
+from covertide.operators.components import connected_components, links_by_shared_key
 from covertide.operators.joins import lookup_join
 from covertide.storage.scratch import Workspace
 
+LINKS_PER_TASK = 200_000
+
+
+class DisjointSets(dict):
+    """Union-find. Maps a node to a smaller one of its set, unless it is the smallest itself."""
+
+    def find(self, node: int) -> int:
+        while node in self:
+            self[node] = node = self.get(self[node], self[node])
+        return node
+
+    def join(self, a: int, b: int) -> bool:
+        """Unite the sets of two nodes, and say whether they were apart."""
+        low, high = sorted((self.find(a), self.find(b)))
+        if low != high:
+            self[high] = low
+        return low != high
+
 
 def group_links(links: DataFrame, work: Workspace) -> DataFrame:
-    """The `component` of each linked `node`."""
-    return work.table(connected_components(links).select("node", "component"))
+    """The `component` of each `node` that pairs `a` and `b` link, named after its smallest node.
 
+    Each task first contracts a bounded share of the links in memory. That leaves the iterative
+    algorithm only the pieces of components that lie in several shares.
+    """
 
-def merge_groups(groups: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
-    """Join groups by further links between nodes `a` and `b`. Only the new links are iterated."""
-    for end in ("a", "b"):
-        links = with_component(links, groups, end).drop(end).withColumnRenamed("component", end)
-    merged = group_links(links, work)
-    moved = with_component(groups.withColumnRenamed("component", "old"), merged, "old")
-    return work.table(moved.drop("old").unionByName(merged).distinct())
+    def contract(batches: Batches) -> Iterator[list]:
+        sets = DisjointSets()
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                sets.join(a, b)
+        nodes = list({*sets, *sets.values()})
+        yield [nodes, list(map(sets.find, nodes))]
+
+    links = work.table(links)
+    shares = links.repartitionByRange(links.count() // LINKS_PER_TASK + 1, "a", "b")
+    pieces = work.table(map_batches(shares, contract, "node bigint, component bigint"))
+    seams = links_by_shared_key(pieces, "component", ["node"])
+    if not seams.isEmpty():
+        whole = connected_components(seams).select("node", "component")
+        pieces = with_component(pieces.toDF("node", "piece"), whole, "piece").drop("piece")
+    return work.table(pieces.distinct())
 
 
 def with_component(rows: DataFrame, groups: DataFrame, node: str = "node") -> DataFrame:

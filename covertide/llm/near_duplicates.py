@@ -28,13 +28,7 @@ from pyspark.sql import functions as F
 
 from covertide.llm.batches import map_texts, run_heads, scramble
 from covertide.llm.documents import KEY, KEY_SCHEMA, distinct_documents, document_key, whole_text
-from covertide.llm.groups import (
-    distinct_pairs,
-    group_links,
-    merge_groups,
-    with_both,
-    with_component,
-)
+from covertide.llm.groups import distinct_pairs, group_links, with_both, with_component
 from covertide.operators.joins import lookup_join
 from covertide.storage.scratch import Workspace
 
@@ -132,7 +126,7 @@ def find_near_duplicates(docs: DataFrame, method: MinMaxHash = MinMaxHash()) ->
         groups = group_links(_confirmed(likely, sets, method), work)
         doubtful = lookup_join(sets, _unsettled(members, groups), ["node"], "inner")
         possible = _pairs_across_groups(doubtful, method, work)
-        groups = merge_groups(groups, _confirmed(possible, sets, method), work)
+        groups = group_links(_confirmed(possible, sets, method).union(groups), work)
 
         grouped = with_component(nodes.select("node", "digest", "first"), groups)
         leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
