@@ -23,13 +23,14 @@ from covertide.sources.companies import Companies
 from covertide.sources.csv_files import RawFiles
 from covertide.sources.providers import CallableProvider, Provider, RecordedProvider
 from covertide.sources.tables import Tables
-from covertide.storage.batches import BatchStore, UnreadableState
-from covertide.streaming import costs, coverage, load, roster
-from covertide.streaming.runner import read_arrivals
+from covertide.storage.batches import DEFAULT_BUCKETS, BatchStore, UnreadableState
+from covertide.streaming import costs, coverage, feeds, load, roster
+from covertide.streaming.runner import read_arrivals, read_sender_files
 
 # Each streaming job's parameters are named after the inputs that it needs.
 STREAMS = {
     "load": load.start_load,
+    "sender_files": feeds.start_sender_load,
     "clean_claims": load.start_clean_claims,
     "error_counts": load.start_error_counts,
     "daily_costs": costs.start_daily_costs,
@@ -61,7 +62,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     try:
         options.run(spark or build_session(options.master), options)
-    except (ReportFailed, UnreadableState) as error:
+    except (ReportFailed, UnreadableState, job.UnreadableLookup) as error:
         print(error, error.__cause__ or "", sep="\n", file=sys.stderr)
         return 1
     return 0
@@ -85,16 +86,18 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     files, provider = _raw_files(options, options.sources), _provider(spark, options)
-    batch = job.run_load(spark, files, options.output, options.lookup, options.template, provider)
+    inputs = (options.lookup, options.template, provider)
+    batch = job.run_load(spark, files, options.output, *inputs, time_formats=options.time_formats)
     summaries = job.run_summaries(BatchStore(spark, options.output))
     summaries.where(F.col("run_no") == batch.number).show(truncate=False)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    lookup = job.load_lookup(spark, options.lookup)
+    lookup, _ = job.load_lookup(spark, options.lookup)
     enricher = job.load_enricher(spark, options.template, _provider(spark, options))
     for source, raw in _raw_files(options, options.sources).read_for_load(spark).items():
-        added = backfill(BatchStore(spark, options.output), source, raw, lookup, enricher)
+        store = BatchStore(spark, options.output)
+        added = backfill(store, source, raw, lookup, enricher, options.time_formats)
         print(f"Recovered {added.count()} rows of {source}")
 
 
@@ -105,12 +108,16 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
     tables, start = Tables(spark, options.tables), STREAMS[options.job]
     inputs = {
-        "store": lambda: BatchStore(spark, options.output),
+        "store": lambda: BatchStore(spark, options.output, options.buckets),
+        "time_formats": lambda: options.time_formats,
         "every": lambda: options.every,
         "employees": lambda: arrivals("employees"),
         "plans": lambda: arrivals("plans"),
         "claims": lambda: arrivals("claims"),
-        "sources": lambda: {source: arrivals(source) for source in schemas.SOURCES},
+        "sources": lambda: {source: arrivals(source) for source in options.sources},
+        "sender_files": lambda: read_sender_files(
+            spark, options.landing, options.sources, options.files_per_batch
+        ),
         "names": lambda: tables.company_names,
         "companies": lambda: tables.companies,
         "lookup": lambda: tables.lookup,
@@ -151,12 +158,7 @@ def _hand_over(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _raw_files(options: argparse.Namespace, sources: Sequence[str]) -> RawFiles:
-    return RawFiles.in_folder(
-        options.input,
-        sources,
-        multiline=not options.single_line,
-        missing_values=options.missing_values,
-    )
+    return RawFiles.in_folder(options.input, sources, missing_values=options.missing_values)
 
 
 def _provider(spark: SparkSession, options: argparse.Namespace) -> Provider | None:
@@ -179,12 +181,15 @@ def _parser() -> argparse.ArgumentParser:
     add = files.add_argument
     add("--input", required=True, help="folder with <source>_raw.csv files or folders")
     add("--output", required=True)
-    add("--single-line", action="store_true", help="no field has line breaks: split large files")
     add("--missing-values", nargs="+", default=(), help="field contents to read as null")
 
-    cleaning = argparse.ArgumentParser(add_help=False)
-    add = cleaning.add_argument
+    loading = argparse.ArgumentParser(add_help=False)
+    add = loading.add_argument
     add("--sources", nargs="+", choices=schemas.SOURCES, default=schemas.SOURCES)
+    add("--time-formats", nargs="+", default=(), help="more patterns, like 'yyyy-MM-dd HH:mm'")
+
+    cleaning = argparse.ArgumentParser(add_help=False, parents=[loading])
+    add = cleaning.add_argument
     add("--lookup", help="JSON files that map email domains to EINs")
     add("--template", help="JSON file whose sample_response names the company facts")
     add = cleaning.add_mutually_exclusive_group().add_argument
@@ -206,13 +211,14 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, "clean and commit the rows that are new", files, cleaning)
     command("backfill", _backfill, "recover rows that the load skipped", files, cleaning)
 
-    add = command("stream", _stream, "keep tables current from arriving files")
+    add = command("stream", _stream, "keep tables current from arriving files", loading)
     add("job", choices=STREAMS)
     add("--landing", required=True, help="folder with one subfolder per source")
     add("--tables", required=True, help="folder with the company, lookup and provider tables")
     add("--output", required=True)
     add("--format", choices=("parquet", "csv"), default="parquet")
     add("--files-per-batch", type=int)
+    add("--buckets", type=int, default=DEFAULT_BUCKETS, help="per stored table; fixed at first run")
     add("--every", help="keep running at this interval, such as '1 minute'")
 
     add = command("query", _query, "run one query over a folder of Parquet tables", result)

@@ -47,6 +47,11 @@ def parse_integer(field: Column) -> Column:
     return F.when(matches(field, _INTEGER), field.try_cast("bigint"))
 
 
+def parse_whole_number(field: Column) -> Column:
+    """Like `parse_integer`, but `3.0` is 3, as tools that know only floats write it."""
+    return parse_integer(F.regexp_replace(field, r"\.0++\z", ""))
+
+
 def parse_number(field: Column) -> Column:
     """Read an integer with optional decimals; signs of currency or thousands give null."""
     return F.when(matches(field, rf"{_INTEGER}(?:\.[0-9]+)?"), field.try_cast("double"))

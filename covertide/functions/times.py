@@ -1,11 +1,18 @@
 """Dates and UTC instants. Nothing here depends on the session's time zone or fails on bad text."""
 
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from covertide.functions.text import matches, strip
 
 SECONDS_PER_DAY = 86_400
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+MICROSECOND = timedelta(microseconds=1)
+# Optional formats for times without seconds or with up to six decimals.
+FINE_TIME_FORMATS = ("yyyy-MM-dd HH:mm[:ss[.SSSSSS]]", "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSS]]")
 
 _YEAR = r"(?!0000)[0-9]{4}"
 _DATE = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
@@ -20,11 +27,12 @@ def parse_date(text: Column) -> Column:
     return F.when(matches(text, _DATE), text.try_cast("date"))
 
 
-def parse_utc(text: Column | str) -> Column:
+def parse_utc(text: Column | str, formats: Sequence[str] = ()) -> Column:
     """Read an instant written in one of the forms that senders use; anything else gives null.
 
     The forms are `YYYY-MM-DD`, `YYYY/MM/DD`, `MM/DD/YYYY`, and `YYYY-MM-DD HH:MM:SS` with a
     space or `T` and an optional `Z` or offset. No zone means UTC, and no time means midnight.
+    `formats` adds Spark datetime patterns, which may be followed by a zone in the same way.
     """
     text = F.col(text) if isinstance(text, str) else text
     dashed = F.regexp_replace(strip(text), _YEAR_FIRST, "$1-$2-$3")
@@ -34,7 +42,15 @@ def parse_utc(text: Column | str) -> Column:
     in_full = F.regexp_extract(zoned, rf"\A{_DATE}{_TIME}{_ZONE}\z", 0)
     # Most values are plain dates, which need none of the rewriting.
     plain_date = midnight_utc(text.try_cast("date"))
-    return F.when(matches(text, _DATE), plain_date).otherwise(in_full.try_cast("timestamp_ltz"))
+    usual = F.when(matches(text, _DATE), plain_date).otherwise(in_full.try_cast("timestamp_ltz"))
+    bare = F.when(~strip(text).startswith("0000-"), strip(text))
+    with_zone = F.when(bare.rlike(rf"{_ZONE}\z"), bare).otherwise(F.concat(bare, F.lit("Z")))
+    return F.coalesce(usual, *[F.try_to_timestamp(with_zone, F.lit(f"{x}XXX")) for x in formats])
+
+
+def instant(moment: datetime) -> Column:
+    """A time with a zone as a literal, exact in every century."""
+    return F.timestamp_micros(F.lit((moment - EPOCH) // MICROSECOND))
 
 
 def midnight_utc(day: Column | str) -> Column:
@@ -42,14 +58,14 @@ def midnight_utc(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 
-def to_instant(name: str, kind: str) -> Column:
+def to_instant(name: str, kind: str, formats: Sequence[str] = ()) -> Column:
     """Read a column of the given Spark type as an instant; values without a zone are UTC."""
     value = F.col(f"`{name}`")
     if kind == "timestamp":
         return value
     if kind == "timestamp_ntz":
         return F.concat(value.cast("string"), F.lit("Z")).cast("timestamp_ltz")
-    return midnight_utc(value) if kind == "date" else parse_utc(value.cast("string"))
+    return midnight_utc(value) if kind == "date" else parse_utc(value.cast("string"), formats)
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -17,12 +17,11 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that one uses the cores that another leaves idle.
 
-    Returns when all have ended, and raises the first failure.
+    Returns their results when all have ended, or raises the first failure.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for outcome in running:
-        outcome.result()
+    return [outcome.result() for outcome in running]

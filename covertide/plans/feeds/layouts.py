@@ -1,5 +1,6 @@
 """What each sender file looks like: its header, its column types and its cursor."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,10 +53,10 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     )
 
 
-def records_with_cursor(files: DataFrame) -> DataFrame:
+def records_with_cursor(files: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """`feed_records` with each file's cursor column as `date_col` and its value as `cursor_at`."""
     records = feed_records(files, date_col=cursor_in_header(F.col("feed"), F.col("header")))
-    return records.withColumn("cursor_at", parse_utc(field_named(F.col("date_col"))))
+    return records.withColumn("cursor_at", parse_utc(field_named(F.col("date_col")), time_formats))
 
 
 def new_since(files: DataFrame, mark: datetime) -> DataFrame:

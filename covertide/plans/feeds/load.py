@@ -1,6 +1,6 @@
 """The load for sender files: the same rules, applied only where a file has the column."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covertide.operators.hints import side_by_side
@@ -9,8 +9,8 @@ from covertide.plans.load import cleaning
 from covertide.plans.load.enrichment import Enricher
 from covertide.sources.feeds import FEED_COLUMNS, feed_records, malformed_records, typed_records
 from covertide.sources.tables import Tables
-from covertide.storage.batches import BatchStore, Table
-from covertide.storage.scratch import materialize, new_folder
+from covertide.storage.batches import Batch, BatchStore, Table
+from covertide.storage.scratch import Workspace, output_folder
 
 CLEAN_RECORDS = Table("clean_records")
 RECORD_ERRORS = Table(
@@ -23,15 +23,20 @@ QUARANTINE = Table("quarantine")
 _POSITION = ["file_id", "record_no"]
 
 
-def judge_records(files: DataFrame, lookup: DataFrame, enricher: Enricher) -> DataFrame:
-    """Clean every well-formed record and give it an `outcome`: clean, duplicate or rejected.
+def has_email() -> Column:
+    """Whether a record's file has an email column, without which no email can be missing."""
+    return F.array_contains("header", "email").alias("has_email")
 
-    Of a feed's valid records that are equal after cleaning, the first by file and position is the
-    clean one. The files are parsed once, into a scratch table.
+
+def judge_records(
+    records: DataFrame, lookup: DataFrame | None, enricher: Enricher, work: Workspace
+) -> DataFrame:
+    """Clean typed records with `has_email`, and give each an `outcome`.
+
+    That is clean, duplicate or rejected. Of a feed's valid records that are equal after cleaning,
+    the first by file and position is the clean one.
     """
-    has_email = F.array_contains("header", "email").alias("has_email")
-    records = typed_records(records_with_cursor(files), F.col("cursor_at"), has_email)
-    checked = materialize(
+    checked = work.table(
         cleaning.check(cleaning.tidy_identifiers(records), lookup)
         .withColumn("bad_email", F.col("bad_email") & F.col("has_email"))
         .drop("has_email")
@@ -50,19 +55,26 @@ def judge_records(files: DataFrame, lookup: DataFrame, enricher: Enricher) -> Da
     )
 
 
-def load_feeds(
-    store: BatchStore, files: DataFrame, lookup: DataFrame, enricher: Enricher = Enricher()
-) -> DataFrame:
-    """Commit the clean records, the error log and the quarantine; return every record's verdict."""
-    judged = materialize(judge_records(files, lookup, enricher))
+def write_judged(batch: Batch, judged: DataFrame, malformed: DataFrame) -> None:
+    """Write the clean records, the error log and the quarantine into a batch."""
     clean = judged.where(F.col("outcome") == "clean").drop("outcome", *cleaning.FLAGS)
-    batch = store.begin()
     side_by_side(
-        store.spark,
+        batch.spark,
         lambda: batch.append(CLEAN_RECORDS, clean),
         lambda: batch.append(RECORD_ERRORS, cleaning.failed_rules(judged, "feed", *_POSITION)),
-        lambda: batch.append(QUARANTINE, malformed_records(feed_records(files))),
+        lambda: batch.append(QUARANTINE, malformed),
     )
+
+
+def load_feeds(
+    store: BatchStore, files: DataFrame, lookup: DataFrame, enricher: Enricher = Enricher()
+) -> DataFrame:
+    """Commit the clean records, the error log and the quarantine; return every record's verdict."""
+    records = typed_records(records_with_cursor(files), F.col("cursor_at"), has_email())
+    with Workspace(store.spark) as work:
+        judged = work.result(judge_records(records, lookup, enricher, work))
+    batch = store.begin()
+    write_judged(batch, judged, malformed_records(feed_records(files)))
     batch.commit()
 
     reasons = F.concat_ws(",", *[F.when(F.col(rule.flag), rule.reason) for rule in cleaning.RULES])
@@ -73,7 +85,7 @@ def load_feeds(
 def etl_drifting_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load sender files whose headers differ into `output`, and say what became of each record."""
     tables = Tables(spark, data_dir)
-    store = BatchStore(spark, output or new_folder(spark, "feed-load"))
+    store = BatchStore(spark, output_folder(spark, output, "feed-load"))
     verdicts = load_feeds(store, tables.feed_files, tables.lookup, Enricher(tables.provider))
     return verdicts.select(
         *_POSITION,

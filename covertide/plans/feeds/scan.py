@@ -12,7 +12,7 @@ from covertide.sources.feeds import (
     typed_records,
 )
 from covertide.sources.tables import Tables
-from covertide.storage.scratch import new_folder
+from covertide.storage.scratch import output_folder
 
 _PROBLEMS = {"bigint": "not_integer", "double": "not_number", "date": "not_date"}
 
@@ -68,7 +68,7 @@ def scan_feeds(files: DataFrame, quarantine: str | None = None, strict: bool = F
 
 def csv_feed_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read all sender files into one layout; malformed records are quarantined under `output`."""
-    quarantine = f"{output or new_folder(spark, 'feed-scan')}/quarantine"
+    quarantine = f"{output_folder(spark, output, 'feed-scan')}/quarantine"
     return scan_feeds(Tables(spark, data_dir).feed_files, quarantine)
 
 

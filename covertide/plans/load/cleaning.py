@@ -3,11 +3,12 @@
 Every input row ends up in exactly one place: kept, rejected, or a repeat of a kept row.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from covertide.functions.identifiers import clean_ein, clean_email, email_domain
 from covertide.functions.measures import finite_or_null
@@ -16,9 +17,9 @@ from covertide.operators.joins import lookup_join, union_all
 from covertide.plans.load.cursors import CURSOR_HINTS
 from covertide.plans.load.enrichment import Enricher
 from covertide.schemas import ARRIVAL_COLUMNS
-from covertide.sources.csv_files import read_csv, write_csv
+from covertide.sources.csv_files import read_csv, typed, write_csv
 from covertide.sources.tables import Tables
-from covertide.storage.scratch import new_folder
+from covertide.storage.scratch import materialize, output_folder
 
 
 class Rule(NamedTuple):
@@ -58,14 +59,16 @@ def tidy_identifiers(rows: DataFrame) -> DataFrame:
     return rows.withColumn("company_domain", email_domain("email"))
 
 
-def tidy(rows: DataFrame) -> DataFrame:
+def tidy(rows: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Clean each field on its own: identifiers, times (to UTC, null if unreadable) and amounts."""
     types = dict(rows.dtypes)
-    fields = {name: to_instant(name, types[name]) for name in types if name in _INSTANT_COLUMNS}
+    fields = {x: to_instant(x, types[x], time_formats) for x in types if x in _INSTANT_COLUMNS}
     if types.get("end_date", "date") != "date":
-        fields["end_date"] = utc_date(to_instant("end_date", types["end_date"]))
+        fields["end_date"] = utc_date(to_instant("end_date", types["end_date"], time_formats))
     if "amount" in types:
-        fields["amount"] = finite_or_null(F.col("amount").try_cast("double"))
+        amount = F.col("amount")
+        amount = typed(amount, "double") if types["amount"] == "string" else amount.cast("double")
+        fields["amount"] = finite_or_null(amount)
     return tidy_identifiers(rows.withColumns(fields))
 
 
@@ -119,9 +122,17 @@ def failed_rules(checked: DataFrame, *identity: Column | str) -> DataFrame:
     return failures.where("failed").drop("failed")
 
 
+def row_id_text(rows: DataFrame, row_id: Column) -> Column:
+    """A `row_id` of these rows as text; one that is a place in a file reads `<file>:<position>`."""
+    kind = rows.schema["row_id"].dataType
+    if isinstance(kind, StructType):
+        return F.concat_ws(":", *[row_id[name] for name in kind.names])
+    return row_id.cast("string")
+
+
 def error_log(source: str, checked: DataFrame) -> DataFrame:
     """The failed rules of one source, each with the row it belongs to."""
-    row_id = F.col("row_id").cast("string").alias("row_id")
+    row_id = row_id_text(checked, F.col("row_id")).alias("row_id")
     return failed_rules(checked, F.lit(source).alias("source"), row_id)
 
 
@@ -140,7 +151,7 @@ def to_clean_layout(
     columns = [F.col(f"`{name}`") for name in data_columns(valid)]
     kept = (
         valid.groupBy(*columns, "company_domain")
-        .agg(F.min("row_id").cast("string").alias("__rowid__"))
+        .agg(row_id_text(valid, F.min("row_id")).alias("__rowid__"))
         .select(*columns, F.lit(source).alias("__source__"), "__rowid__", "company_domain")
     )
     if "email" not in valid.columns:
@@ -151,16 +162,16 @@ def to_clean_layout(
 def clean_source(
     source: str, raw: DataFrame, lookup: DataFrame | None = None, enricher: Enricher = Enricher()
 ) -> Cleaned:
-    """Clean, resolve, validate, deduplicate and enrich rows that carry a `row_id`."""
-    return clean_tidied(source, tidy(raw), lookup, enricher)
+    """Clean, resolve, validate, deduplicate and enrich rows that carry a `row_id`.
 
+    The source is read and checked once, into a scratch table from which both results come.
+    """
+    return clean_checked(source, materialize(check(tidy(raw), lookup)), enricher)
 
-def clean_tidied(
-    source: str, tidied: DataFrame, lookup: DataFrame | None, enricher: Enricher
-) -> Cleaned:
-    """The steps of `clean_source` that follow `tidy`."""
-    checked = check(tidied, lookup)
-    rows = to_clean_layout(source, accepted(checked), enricher, domains=tidied)
+
+def clean_checked(source: str, checked: DataFrame, enricher: Enricher) -> Cleaned:
+    """The steps of `clean_source` that follow `check`."""
+    rows = to_clean_layout(source, accepted(checked), enricher, domains=checked)
     return Cleaned(rows, error_log(source, checked))
 
 
@@ -181,7 +192,7 @@ def all_errors(sources: Mapping[str, DataFrame], lookup: DataFrame) -> DataFrame
 
 
 def _deliver(cleaned: Cleaned, output: str | None) -> DataFrame:
-    folder = output or new_folder(cleaned.rows.sparkSession, "cleaning")
+    folder = output_folder(cleaned.rows.sparkSession, output, "cleaning")
     write_csv(cleaned.errors, f"{folder}/validation_errors")
     return cleaned.rows
 
@@ -208,6 +219,6 @@ def validation_error_log(
 ) -> DataFrame:
     """Log every failed rule of the three sources as CSV under `output`, and return that log."""
     tables = Tables(spark, data_dir)
-    location = f"{output or new_folder(spark, 'validation')}/validation_errors"
+    location = f"{output_folder(spark, output, 'validation')}/validation_errors"
     write_csv(all_errors(tables.sources, tables.lookup), location)
     return read_csv(spark, location, ERROR_LOG_SCHEMA)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covertide.functions.text import strip
@@ -11,6 +11,9 @@ from covertide.operators.joins import lookup_join, union_all
 from covertide.plans.load import cleaning
 from covertide.plans.load.job import Intake
 from covertide.sources.tables import Tables
+from covertide.storage.scratch import materialize
+
+MAX_DAYS_AHEAD = 366
 
 
 def rule_flags(sources: Mapping[str, DataFrame], lookup: DataFrame) -> DataFrame:
@@ -45,21 +48,21 @@ def dropped_repeats(raw: DataFrame, lookup: DataFrame | None = None) -> DataFram
     """
     columns = cleaning.data_columns(raw)
     valid = cleaning.valid_rows(raw.withColumn("as_sent", F.struct(*columns)), lookup)
-    first = F.min(F.struct("row_id", "received_on", "as_sent"))
     repeated = (
         valid.groupBy(*columns)
-        .agg(first.alias("kept"), F.count("*").alias("copies"))
+        .agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return (
-        lookup_join(valid, repeated, columns, "inner", nulls_equal=True)
-        .where(F.col("row_id") != F.col("kept.row_id"))
-        .select(
-            "row_id",
-            F.col("kept.row_id").alias("kept_row_id"),
-            days_between("kept.received_on", "received_on").alias("days_apart"),
-            F.equal_null("as_sent", "kept.as_sent").alias("verbatim"),
-        )
+    details = ["row_id", "kept_row_id", "received_on", "as_sent"]
+    copies = lookup_join(valid, repeated, columns, "inner", nulls_equal=True)
+    copies = materialize(copies.select(*details))
+    is_kept = F.col("row_id") == F.col("kept_row_id")
+    kept = copies.where(is_kept).select("kept_row_id", F.struct(*details).alias("kept"))
+    return lookup_join(copies.where(~is_kept), kept, ["kept_row_id"], "inner").select(
+        "row_id",
+        "kept_row_id",
+        days_between("kept.received_on", "received_on").alias("days_apart"),
+        F.equal_null("as_sent", "kept.as_sent").alias("verbatim"),
     )
 
 
@@ -94,23 +97,26 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     )
 
 
-def far_ahead_cursors(sources: Mapping[str, DataFrame], max_days_ahead: int = 366) -> DataFrame:
+def far_ahead_cursors(
+    sources: Mapping[str, DataFrame], max_days_ahead: int = MAX_DAYS_AHEAD
+) -> DataFrame:
     """Rows whose cursor lies implausibly long after their arrival.
 
     One such row moves its source's high-water mark there, and the load then skips all that follow.
     """
-    cursor_at = F.timestamp_micros("_cursor")
-    return (
-        Intake.of(sources)
-        .rows.select(
-            F.col("__source__").alias("source"),
-            "row_id",
-            "received_on",
-            cursor_at.alias("cursor_at"),
-            days_between("received_on", utc_date(cursor_at)).alias("days_ahead"),
-        )
-        .where(F.col("days_ahead") > max_days_ahead)
-    )
+
+    def dated(source: str, raw: DataFrame) -> DataFrame:
+        cursor_at = Intake(source, raw).cursor_at().alias("cursor_at")
+        return raw.select("row_id", "received_on", cursor_at, days_ahead(source, raw))
+
+    rows = _by_source({source: dated(source, raw) for source, raw in sources.items()})
+    return rows.where(F.col("days_ahead") > max_days_ahead)
+
+
+def days_ahead(source: str, raw: DataFrame) -> Column:
+    """By how many days a row's cursor lies after its arrival."""
+    cursor_day = utc_date(Intake(source, raw).cursor_at())
+    return days_between("received_on", cursor_day).alias("days_ahead")
 
 
 def _by_source(parts: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,13 +9,14 @@ from covertide.plans.upkeep.arrivals import yearly_loads
 from covertide.sources.providers import Provider
 from covertide.sources.tables import Tables
 from covertide.storage.batches import BatchStore, Table
-from covertide.storage.scratch import materialize, new_folder
+from covertide.storage.scratch import materialize, output_folder
 
 # One row per domain ever asked for. A null answer means that all calls so far have failed.
 ANSWERS = Table(
     "provider_answers",
     "company_domain string, earlier_calls int, answer array<struct<key:string,value:string>>",
     key=["company_domain"],
+    bucket_by=["company_domain"],
 )
 
 
@@ -27,9 +28,8 @@ def refresh_answers(store: BatchStore, rows: DataFrame, provider: Provider) -> D
     """
     batch = store.begin()
     domains = rows.select("company_domain").where(F.isnotnull("company_domain")).distinct()
-    known = materialize(
-        domains.join(batch.read(ANSWERS), "company_domain", "left").fillna(0, ["earlier_calls"])
-    )
+    known = domains.join(batch.read(ANSWERS, domains), "company_domain", "left")
+    known = materialize(known.fillna(0, ["earlier_calls"]))
     requests = known.where(F.isnull("answer")).drop("answer")
     replies = materialize(provider.fetch(requests).join(requests, "company_domain"))
     total_calls = F.col("earlier_calls") + F.col("attempts")
@@ -54,7 +54,7 @@ def enrichment_cache_refresh(
 ) -> DataFrame:
     """Enrich each arrival year's email domains through a cache in `output`, and count the calls."""
     tables = Tables(spark, data_dir)
-    store = BatchStore(spark, output or new_folder(spark, "answer-cache"))
+    store = BatchStore(spark, output_folder(spark, output, "answer-cache"))
     loads = yearly_loads(tables.employees) or {None: tables.employees}
     runs = [
         refresh_answers(store, employee_domains(load), tables.provider).select(

@@ -1,5 +1,6 @@
 """Recovering the rows that the incremental load skipped because they came late or undated."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from covertide.plans.load.enrichment import Enricher
 from covertide.plans.load.job import CLEAN, ERRORS, Intake, load_sources, saved_marks
 from covertide.sources.tables import Tables
 from covertide.storage.batches import Batch, BatchStore
-from covertide.storage.scratch import new_folder
+from covertide.storage.scratch import output_folder, parked
 
 
 def append_unseen(batch: Batch, source: str, valid: DataFrame, enricher: Enricher) -> None:
@@ -30,6 +31,7 @@ def backfill(
     raw: DataFrame,
     lookup: DataFrame | None = None,
     enricher: Enricher = Enricher(),
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Commit a source's skipped rows as one more batch of the load, and return the added rows.
 
@@ -38,12 +40,12 @@ def backfill(
     and rows after it are left for the next run.
     """
     batch = store.begin()
-    intake = Intake.of({source: raw})
-    passed = intake.rows.where(~intake.is_new(saved_marks(batch)))
-    checked = cleaning.check(intake.part(source, passed), lookup)
-    errors = cleaning.error_log(source, checked)
-    batch.append(ERRORS, errors.join(batch.read(ERRORS), ["source", "row_id"], "left_anti"))
-    append_unseen(batch, source, cleaning.accepted(checked), enricher)
+    intake = Intake(source, raw, time_formats)
+    passed = raw.where(~intake.is_new(saved_marks(batch).get(source)))
+    with parked(store.spark, intake.checked(passed, lookup)) as checked:
+        errors = cleaning.error_log(source, checked)
+        batch.append(ERRORS, errors.join(batch.read(ERRORS), ["source", "row_id"], "left_anti"))
+        append_unseen(batch, source, cleaning.accepted(checked), enricher)
     batch.commit()
     return batch.written(CLEAN)
 
@@ -56,7 +58,7 @@ def late_claim_backfill(
 ) -> DataFrame:
     """Load claims into `output` as of each run date and of today, then recover what was skipped."""
     claims = Tables(spark, data_dir).claims
-    store = BatchStore(spark, output or new_folder(spark, "backfill"))
+    store = BatchStore(spark, output_folder(spark, output, "backfill"))
     for arrived in [claims.where(F.col("received_on") < day) for day in run_dates] + [claims]:
         load_sources(store, {"claims": arrived})
     return backfill(store, "claims", claims).select(

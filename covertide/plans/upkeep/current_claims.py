@@ -15,13 +15,14 @@ from covertide.plans.upkeep.arrivals import yearly_loads
 from covertide.plans.usable_rows import costed
 from covertide.sources.tables import Tables
 from covertide.storage.batches import BatchStore, Table
-from covertide.storage.scratch import new_folder
+from covertide.storage.scratch import output_folder
 
 CURRENT_CLAIMS = Table(
     "current_claims",
     "claim_id bigint, row_id bigint, company_ein string, service_date date, amount double, "
     "claim_type string, received_on date, first_received_on date",
     key=["claim_id"],
+    bucket_by=["claim_id"],
 )
 UNUSABLE_CLAIMS = Table("quarantine", schemas.ddl(schemas.raw_columns("claims")), key=["row_id"])
 
@@ -94,7 +95,7 @@ def claim_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
 
     The oldest year is merged once more at the end, as a redelivery would be; that changes nothing.
     """
-    store = BatchStore(spark, output or new_folder(spark, "current-claims"))
+    store = BatchStore(spark, output_folder(spark, output, "current-claims"))
     loads = list(yearly_loads(Tables(spark, data_dir).claims).values())
     for load in loads + loads[:1]:
         merge_claims(store, load)

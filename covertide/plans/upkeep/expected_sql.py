@@ -70,3 +70,28 @@ CACHE_RUNS = f"""
         greatest(least(needed, 3), 0)::INT AS calls, {sql.FACTS}
     FROM (SELECT * REPLACE (if(needed <= 3, answer, NULL) AS answer) FROM counted)
 """
+
+MARK_REPAIRS = f"""
+    WITH judged AS (
+        SELECT *, coalesce(cursor_at::DATE - received_on > 366, false) AS hazard,
+            bad_email OR no_ein AS rejected
+        FROM {sql.CHECKED_ROWS}
+    ), blocked AS (
+        SELECT *, received_on <= coalesce(
+            min(received_on) FILTER (hazard) OVER (PARTITION BY source), 'infinity'
+        ) AS seen
+        FROM judged
+    ), repaired AS (
+        SELECT *,
+            max(cursor_at) FILTER (seen AND NOT hazard) OVER (PARTITION BY source) AS reset_mark,
+            min(row_id) FILTER (seen) OVER copies AS first_kept,
+            min(row_id) FILTER (NOT hazard) OVER copies AS last_kept
+        FROM blocked WINDOW copies AS (PARTITION BY source, content)
+    )
+    SELECT source, row_id, CASE
+            WHEN hazard THEN if(NOT rejected AND row_id = first_kept, 'withdrawn', 'held')
+            WHEN rejected THEN 'rejected'
+            ELSE if(row_id = last_kept, 'recovered', 'duplicate')
+        END AS action, cursor_at, reset_mark
+    FROM repaired WHERE hazard OR reset_mark IS NULL OR cursor_at > reset_mark
+"""

@@ -11,13 +11,14 @@ from covertide.plans.load.cleaning import tidy_identifiers
 from covertide.plans.upkeep.arrivals import yearly_loads
 from covertide.sources.tables import Tables
 from covertide.storage.batches import BatchStore, Table
-from covertide.storage.scratch import new_folder
+from covertide.storage.scratch import output_folder
 
 HISTORY = Table(
     "employee_history",
     "person_id bigint, version_no int, company_ein string, email string, title string, "
     "valid_from date, valid_to date",
     key=["person_id", "version_no"],
+    bucket_by=["person_id"],
 )
 UNIDENTIFIED = Table("quarantine", schemas.ddl(schemas.raw_columns("employees")))
 
@@ -74,7 +75,7 @@ def merge_employees(store: BatchStore, load: DataFrame) -> None:
 
 def employee_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build every person's dated history in `output`, one arrival year at a time."""
-    store = BatchStore(spark, output or new_folder(spark, "employee-history"))
+    store = BatchStore(spark, output_folder(spark, output, "employee-history"))
     for load in yearly_loads(Tables(spark, data_dir).employees).values():
         merge_employees(store, load)
     return store.read(HISTORY)

@@ -12,7 +12,7 @@ from covertide.plans.upkeep.backfill import append_unseen
 from covertide.sources.lookup import domain_lookup
 from covertide.sources.tables import Tables
 from covertide.storage.batches import BatchStore, Table
-from covertide.storage.scratch import materialize, new_folder
+from covertide.storage.scratch import materialize, output_folder
 
 REJECTED = Table(
     "rejected_employees", schemas.ddl(schemas.raw_columns("employees")), key=["row_id"]
@@ -56,7 +56,7 @@ def rejected_employee_replay(
 ) -> DataFrame:
     """Admit employees into `output` by the lookup of an earlier day, then replay the rejects."""
     tables = Tables(spark, data_dir)
-    store = BatchStore(spark, output or new_folder(spark, "rejects"))
+    store = BatchStore(spark, output_folder(spark, output, "rejects"))
     early_files = tables.lookup_files.where(F.col("received_on") < first_lookup_before)
     admit_employees(store, tables.employees, domain_lookup(early_files))
     return replay_rejected(store, tables.lookup)

@@ -2,15 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from covertide import schemas
-from covertide.operators.joins import lookup_join
-from covertide.operators.series import before
+from covertide.functions.csv_text import split_fields
+from covertide.functions.text import matches
+from covertide.functions.times import parse_date
+from covertide.operators.hints import side_by_side, with_costly_column
+from covertide.sources.csv_records import split_files
 
 WRITE_OPTIONS = {
     "header": True,
@@ -29,6 +33,11 @@ READ_OPTIONS = {
     # A blank field is null either way. With a non-character here, `""` stays an empty string.
     "nullValue": "\ufdd0",
 }
+# In rows for the load: the record as it was written if it can't be used, otherwise null.
+UNREADABLE = "_unreadable"
+
+_NUMBER = r"(?i)[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|nan|inf|infinity)"
+_WHOLE_NUMBER = r"[+-]?[0-9]++\.0*+"
 
 
 def write_csv(rows: DataFrame, location: str, replace: bool = False) -> None:
@@ -42,64 +51,65 @@ def read_header(spark: SparkSession, location: str) -> list[str]:
 
 
 def read_csv(
-    spark: SparkSession,
-    location: str,
-    schema: StructType | str | None = None,
-    multiline: bool = True,
+    spark: SparkSession, location: str, schema: StructType | str | None = None
 ) -> DataFrame:
-    """Read strictly: a value or header that doesn't fit the schema fails the job.
+    """Read the part files of `write_csv`, one per task. A value that doesn't fit fails the job.
 
-    Without a schema, types are inferred in an extra pass. A file whose fields may hold line breaks
-    is read by one task; turn `multiline` off to split large files that have none.
+    Without a schema, types are inferred in an extra pass.
     """
-    reader = spark.read.options(**READ_OPTIONS).option("multiLine", multiline)
+    reader = spark.read.options(**READ_OPTIONS)
     return reader.csv(location, schema=schema, inferSchema=schema is None)
 
 
-def typing_plan(
-    columns: Mapping[str, str], missing_values: Sequence[str] = ()
-) -> tuple[str, dict[str, Column]]:
-    """The schema to read declared columns with, and the strict casts that complete their types.
+def typed(text: Column, kind: str) -> Column:
+    """Read a field as a date, an amount or an id such as `3` or `3.0`; null if it isn't one."""
+    text = F.trim(text)
+    if kind == "date":
+        return parse_date(text)
+    if kind == "double":
+        return F.when(matches(text, _NUMBER), text.try_cast(kind))
+    whole = F.when(matches(text, _WHOLE_NUMBER), F.substring_index(text, ".", 1))
+    return F.when(text.contains("."), whole).otherwise(text).try_cast(kind)
+
+
+def with_types(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Type text columns. A blank is null, and a date or amount that can't be read fails the job.
 
-    The CSV reader knows one missing value and one spelling of NaN, so columns that may hold others
-    are read as text and cast.
+    The values come out of a generator, so that no later filter can spare a row the check.
     """
 
-    def cast(name: str) -> Column:
-        text, kind = F.col(f"`{name}`"), columns[name]
+    def checked(name: str) -> Column:
+        text, kind = F.col(f"`{name}`"), types.get(name, "string")
+        if kind in ("string", "bigint"):
+            return text if kind == "string" else typed(text, kind)
         complaint = F.raise_error(F.concat(F.lit(f"Cannot read {name} as {kind}: "), text))
-        is_present = text.isNotNull() & ~text.isin(*missing_values)
-        return F.when(is_present, F.coalesce(text.try_cast(kind), complaint))
+        return F.coalesce(typed(text, kind), F.when(F.trim(text) != "", complaint))
 
-    casts = {name: cast(name) for name in columns if missing_values or columns[name] == "double"}
-    return schemas.ddl({**columns, **dict.fromkeys(casts, "string")}), casts
+    values = F.struct(*[checked(name).alias(name) for name in fields.columns])
+    return fields.select(F.inline(F.array(values)))
 
 
-def with_row_ids(scan: DataFrame) -> DataFrame:
-    """Number the rows of a CSV scan from 0 in `row_id`, by file name and position in the file.
+def for_load(source: str, header: Sequence[str], parsed: DataFrame) -> DataFrame:
+    """Rows as the load takes them, from the `fields` of each `record` and its `place` in the files.
 
-    Each task counts its own rows. Only one count per file split is brought together, to learn how
-    many rows lie before that split.
+    Ids are typed, while dates and amounts stay text for the load to make the best of. A short
+    record is padded with nulls. One with surplus fields or a bad id is marked as `UNREADABLE`.
     """
-    split = ["_file", "_offset"]
-    counted = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_offset"),
-        F.monotonically_increasing_id().alias("_counter"),
-    )
-    rows_before = F.coalesce(F.sum("rows").over(before(Window.orderBy(*split))), F.lit(0))
-    splits = (
-        counted.groupBy(*split)
-        .agg(F.count("*").alias("rows"), F.min("_counter").alias("first"))
-        .select(*split, F.struct("rows", "first", rows_before.alias("before")).alias("_split"))
-    )
-    position = F.col("_counter") - F.col("_split.first")
-    row_id = F.when(
-        position.between(0, F.col("_split.rows") - 1), F.col("_split.before") + position
-    ).otherwise(F.raise_error("The files were split differently while their rows were counted."))
-    numbered = lookup_join(counted, splits, split).select(row_id.alias("row_id"), "*")
-    return numbered.drop(*split, "_counter", "_split")
+    fields, record = F.col("fields"), F.col("record")
+    ids = [name for name in header if schemas.raw_columns(source).get(name) == "bigint"]
+    values = {x: typed(fields[x], "bigint") if x in ids else fields[x] for x in header}
+    unusable = fields[UNREADABLE].isNotNull() & (F.size(split_fields(record)) > len(header))
+    for name in ids:
+        unusable |= values[name].isNull() & (F.trim(fields[name]) != "")
+    values = {"row_id": F.col("place"), **values, UNREADABLE: F.when(unusable, record)}
+    return parsed.select(*[value.alias(name) for name, value in values.items()])
+
+
+def lenient_reading(header: Sequence[str]) -> tuple[str, dict[str, str]]:
+    """Schema and options that read all fields as text, and note a record of the wrong length."""
+    options = {name: READ_OPTIONS[name] for name in ("escape", "nullValue")}
+    options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNREADABLE}
+    return schemas.ddl(dict.fromkeys([*header, UNREADABLE], "string")), options
 
 
 @dataclass(frozen=True)
@@ -108,11 +118,10 @@ class RawFiles:
 
     The files of one source share a header, whose columns may come in any order. Declared columns
     get their declared type and others stay text. `missing_values` lists field contents, such as
-    `NA`, to read as null.
+    `NA`, to read as null. A large file is read by many tasks, line breaks in its fields or not.
     """
 
     locations: Mapping[str, str]
-    multiline: bool = True
     missing_values: Sequence[str] = ()
 
     @classmethod
@@ -121,28 +130,35 @@ class RawFiles:
         return cls({source: f"{folder}/{source}_raw.csv" for source in sources}, **options)
 
     def read(self, spark: SparkSession, source: str) -> DataFrame:
-        """Read a source for reporting: a date or number that can't be read fails the job."""
-        return self._read(spark, source, schemas.raw_columns(source), numbered=False)
+        """Read a source for reporting. A bad date, amount or record length on any row fails."""
+        files = split_files(spark, self.locations[source])
+        parsed = self._parse(files.records(numbered=False), files.header)
+        complaint = F.concat(F.lit("A record has too few or too many fields: "), "record")
+        fitting = F.assert_true(F.col("fields")[UNREADABLE].isNull(), complaint).isNull()
+        fields = parsed.where(fitting).select("fields.*").drop(UNREADABLE)
+        return with_types(fields, schemas.raw_columns(source))
 
     def read_for_load(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """Read all sources for the load, which gets dates and amounts as text to make the best of.
+        """Read all sources as `for_load` describes.
 
-        Files without a `row_id` column get one by position.
+        Without a `row_id` column, a row is identified by its file and its position in that file,
+        which stay the same when more files arrive.
         """
-        sources = {}
-        for source in self.locations:
-            declared = schemas.raw_columns(source)
-            ids = {name: kind for name, kind in declared.items() if kind == "bigint"}
-            sources[source] = self._read(spark, source, ids, numbered=True)
-        return sources
-
-    def _read(
-        self, spark: SparkSession, source: str, types: Mapping[str, str], numbered: bool
-    ) -> DataFrame:
-        location = self.locations[source]
-        columns = {name: types.get(name, "string") for name in read_header(spark, location)}
-        schema, casts = typing_plan(columns, self.missing_values)
-        rows = read_csv(spark, location, schema, self.multiline)
-        if numbered and "row_id" not in columns:
-            rows = with_row_ids(rows)
-        return rows.withColumns(casts)
+
+        def read(source: str) -> DataFrame:
+            files = split_files(spark, self.locations[source])
+            records = files.records(numbered="row_id" not in files.header)
+            if "file" in records.columns:
+                records = records.withColumn("place", F.struct("file", "record_no"))
+            return for_load(source, files.header, self._parse(records, files.header))
+
+        reads = [partial(read, source) for source in self.locations]
+        return dict(zip(self.locations, side_by_side(spark, *reads)))
+
+    def _parse(self, records: DataFrame, header: Sequence[str]) -> DataFrame:
+        parsed = with_costly_column(records, "fields", F.from_csv("record", *lenient_reading(header)))
+        fields = F.col("fields")
+        for name in header if self.missing_values else ():
+            text = F.col("fields")[name]
+            fields = fields.withField(f"`{name}`", F.when(~text.isin(*self.missing_values), text))
+        return parsed.withColumn("fields", fields)

@@ -1,5 +1,7 @@
 """Whole CSV files from senders whose headers drift, each read by its own header."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from covertide.functions.csv_text import (
 from covertide.functions.times import parse_date
 from covertide.operators.hints import with_costly_column
 from covertide.schemas import SOURCE_COLUMNS
+from covertide.storage.files import read_whole_files
 
 # The columns of all three sources together. Feeds must write start dates as plain dates.
 FEED_COLUMNS = {name: kind for columns in SOURCE_COLUMNS.values() for name, kind in columns.items()}
@@ -22,7 +25,12 @@ RECORDS_PER_BLOCK = 5_000
 
 def read_feed_files(spark: SparkSession, location: str, feed: str) -> DataFrame:
     """Read a sender's files as `(file_id, feed, csv_text)`, with the path as the id."""
-    return spark.read.text(location, wholetext=True).select(
+    return as_feed_files(read_whole_files(spark, location), feed)
+
+
+def as_feed_files(texts: DataFrame, feed: str) -> DataFrame:
+    """Name the columns of a scan of whole text files."""
+    return texts.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.lit(feed).alias("feed"),
         F.col("value").alias("csv_text"),
@@ -76,10 +84,12 @@ def field_named(name: Column | str) -> Column:
     return present(F.get("fields", F.array_position("header", name).cast("int") - 1))
 
 
-def typed_records(records: DataFrame, *extra: Column) -> DataFrame:
+def typed_records(
+    records: DataFrame, *extra: Column, parsers: Mapping[str, Callable] = PARSERS
+) -> DataFrame:
     """The well-formed records in the shared layout. A value of the wrong form becomes null."""
     values = [
-        (PARSERS[kind](field_named(name)) if kind in PARSERS else field_named(name)).alias(name)
+        (parsers[kind](field_named(name)) if kind in parsers else field_named(name)).alias(name)
         for name, kind in FEED_COLUMNS.items()
     ]
     return records.where("well_formed").select("file_id", "record_no", "feed", *values, *extra)

@@ -7,12 +7,14 @@ from covertide.functions.identifiers import clean_ein
 from covertide.functions.json_text import is_complete_object, json_object, object_entries
 from covertide.functions.text import strip
 from covertide.operators.ranking import latest_per_key
+from covertide.storage.files import read_whole_files
 
 
 def read_lookup_files(spark: SparkSession, location: str) -> DataFrame:
     """Read JSON files as `(file_id, json_text)`. The path is the id, so later names override."""
-    return spark.read.text(location, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("json_text")
+    return read_whole_files(spark, location).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.regexp_replace("value", "\\A\ufeff", "").alias("json_text"),
     )
 
 
@@ -37,8 +39,8 @@ def domain_lookup(files: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_lookup_files(files: DataFrame) -> DataFrame:
-    """The files that `domain_lookup` skips, each with its `problem`."""
+def unreadable_lookup_files(files: DataFrame, *extra: str) -> DataFrame:
+    """The files that `domain_lookup` skips, each with its `problem` and any `extra` columns."""
     text = F.coalesce(strip("json_text"), F.lit(""))
     problem = (
         F.when(text == "", "empty")
@@ -46,4 +48,4 @@ def unreadable_lookup_files(files: DataFrame) -> DataFrame:
         .otherwise("not_an_object")
     )
     skipped = files.where(~is_complete_object(json_object("json_text")))
-    return skipped.select("file_id", problem.alias("problem"))
+    return skipped.select("file_id", problem.alias("problem"), *extra)

@@ -1,32 +1,37 @@
 """Output folders to which a job adds several tables and its state in one step.
 
-    <root>/<table>/batch_id=<n>/attempt_id=<random>/part-...
+    <root>/<table>/batch_id=<n>/attempt_id=<random>/[bucket_id=<b>/]part-...
     <root>/commits/<n>.json
 
 A batch writes into folders of its own and then publishes one small commit record, which holds the
 job's state and names every folder that counts. Readers follow the latest record, so they never
 see a batch that stopped midway, and the retry of such a batch takes the same number. Nothing is
 overwritten or deleted. One job writes to a root at a time.
+
+Tables that batches merge into lie in hash buckets of their key. A batch reads, and now and then
+compacts, only the buckets that it touches.
 """
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covertide.operators.joins import lookup_join
 from covertide.operators.ranking import latest_per_key
 from covertide.schemas import ddl
 from covertide.sources import csv_files
-from covertide.storage.files import last_match, publish, read_text
+from covertide.storage.files import child_names, last_match, publish, read_text
 
-# Where allowed, a table is rewritten as one folder when it has gathered this many.
+# Where allowed, a table or bucket is rewritten as one folder when it has gathered this many.
 COMPACT_AT = 16
+DEFAULT_BUCKETS = 8
 
 
 class UnreadableState(RuntimeError):
@@ -39,7 +44,7 @@ class Table:
 
     Without a `schema`, the table has the columns of all its batches together. Keyed tables are
     compacted from time to time, and others if `compacted` says that it doesn't matter which batch
-    wrote a row.
+    wrote a row. `bucket_by` names the columns, part of any key, by which rows are looked up.
     """
 
     name: str
@@ -47,6 +52,7 @@ class Table:
     key: Sequence[str] = ()
     as_csv: bool = False
     compacted: bool = False
+    bucket_by: Sequence[str] = ()
 
 
 @dataclass
@@ -59,6 +65,7 @@ class Snapshot:
     state: dict[str, Any] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     tables: dict[str, Table] = field(default_factory=dict)
+    buckets: int = DEFAULT_BUCKETS
 
     def has(self, table: Table) -> bool:
         """Whether any batch has written to the table."""
@@ -67,13 +74,17 @@ class Snapshot:
     def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """The table's current rows; only those that match a row of `among`, if given.
 
-        For a keyed table, the columns of `among` must be part of the key.
+        For a keyed table, the columns of `among` must be part of the key. If they include
+        `bucket_by`, the other buckets aren't even listed.
         """
-        rows = self.read_batches(table)
+        folders = self.folders.get(table.name, [])
+        if among is not None and folders and self._bucket_by(table):
+            folders = self._touched(table, folders, among)
+        rows = self._scan(table, folders)
         if among is not None:
-            rows = lookup_join(rows, among.distinct(), among.columns, "left_semi")
+            rows = lookup_join(rows, among.distinct(), among.columns, "left_semi", nulls_equal=True)
         if table.key:
-            if len(self.folders.get(table.name, ())) > 1:
+            if len(folders) > len(set(map(_bucket_of, folders))):
                 rows = latest_per_key(rows, table.key, ["batch_id"])
             rows = rows.where(~F.col("_deleted")).drop("_deleted")
         return rows.drop("batch_id")
@@ -82,6 +93,20 @@ class Snapshot:
         """The rows as each batch wrote them, with that batch's number in `batch_id`."""
         return self._scan(table, self.folders.get(table.name, []))
 
+    def _bucket_by(self, table: Table) -> Sequence[str]:
+        """A table keeps the layout with which it was first written."""
+        return self.tables.get(table.name, table).bucket_by
+
+    def _bucket(self, table: Table) -> Column:
+        values = [F.col(name).cast("string") for name in self._bucket_by(table)]
+        return F.pmod(F.xxhash64(*values), F.lit(self.buckets)).cast("int")
+
+    def _touched(self, table: Table, folders: list[str], among: DataFrame) -> list[str]:
+        if not set(self._bucket_by(table)) <= set(among.columns):
+            return folders
+        touched = {str(row[0]) for row in among.select(self._bucket(table)).distinct().collect()}
+        return [folder for folder in folders if _bucket_of(folder) in touched]
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         columns = self.tables.get(table.name, table).schema
         if columns is None:
@@ -94,7 +119,8 @@ class Snapshot:
         reader = self.spark.read.schema(schema).option("basePath", base).format("parquet")
         if table.as_csv:
             reader = reader.options(**csv_files.READ_OPTIONS).format("csv")
-        return reader.load([f"{base}/{folder}" for folder in folders]).drop("attempt_id")
+        rows = reader.load([f"{base}/{folder}" for folder in folders])
+        return rows.drop("attempt_id", "bucket_id")
 
 
 @dataclass
@@ -137,6 +163,19 @@ class Batch(Snapshot):
         )
         self._add(table, differences)
 
+    def withdraw(self, table: Table, rows: DataFrame) -> None:
+        """Remove from a table without a key the rows that match one of `rows`.
+
+        Only the batches that hold any are written again, each under its old number.
+        """
+        found = lookup_join(self.read_batches(table), rows, rows.columns, "left_semi")
+        for (number,) in found.select("batch_id").distinct().collect():
+            folders = self.folders[table.name]
+            stale = [name for name in folders if name.startswith(f"batch_id={number}/")]
+            rest = lookup_join(self._scan(table, stale), rows, rows.columns, "left_anti")
+            fresh = self._write(table, rest.drop("batch_id"), number)
+            self.folders[table.name] = [name for name in folders if name not in stale] + fresh
+
     def written(self, table: Table) -> DataFrame:
         """The rows that this batch has written to a table."""
         own = f"batch_id={self.number}/"
@@ -154,42 +193,54 @@ class Batch(Snapshot):
             "notes": self.notes,
             "tables": [asdict(table) for table in self.tables.values()],
             "folders": self.folders,
+            "buckets": self.buckets,
         }
         location = f"{self.root}/commits/{self.number:010d}.json"
         publish(self.spark, location, json.dumps(record, indent=2))
 
     def _add(self, table: Table, rows: DataFrame) -> None:
         folders = self.folders.get(table.name, [])
-        if (table.key or table.compacted) and len(folders) >= COMPACT_AT:
-            current = self.read(table)
+        gathered = Counter(map(_bucket_of, folders))
+        due = [folder for folder in folders if gathered[_bucket_of(folder)] >= COMPACT_AT]
+        if due and (table.key or table.compacted):
+            current = replace(self, folders={table.name: due}).read(table)
             if table.key:
                 current = current.withColumn("_deleted", F.lit(False))
-            folders = [self._write(table, current, self.number - 1)]
-        self.folders[table.name] = [*folders, self._write(table, rows, self.number)]
-        self.tables[table.name] = table
+            folders = sorted({*folders} - {*due}) + self._write(table, current, self.number - 1)
+        self.folders[table.name] = folders + self._write(table, rows, self.number)
+        self.tables[table.name] = replace(table, bucket_by=self._bucket_by(table))
 
-    def _write(self, table: Table, rows: DataFrame, number: int) -> str:
+    def _write(self, table: Table, rows: DataFrame, number: int) -> list[str]:
         folder = f"batch_id={number}/attempt_id={uuid4()}"
         location = f"{self.root}/{table.name}/{folder}"
+        if self._bucket_by(table):
+            dealt = rows.withColumn("bucket_id", self._bucket(table)).hint("rebalance", "bucket_id")
+            dealt.write.partitionBy("bucket_id").parquet(location)
+            return [f"{folder}/{name}" for name in child_names(self.spark, location, "bucket_id=")]
         if table.as_csv:
             csv_files.write_csv(rows, location)
         else:
             rows.write.parquet(location)
-        return folder
+        return [folder]
 
 
 @dataclass(frozen=True)
 class BatchStore:
-    """The output root of one job."""
+    """The output root of one job.
+
+    The first commit fixes the number of `buckets`. Merges are cheapest when there are more buckets
+    than a batch has keys, and each still fills a file of a useful size.
+    """
 
     spark: SparkSession
     root: str
+    buckets: int = DEFAULT_BUCKETS
 
     def latest(self) -> Snapshot:
         """What the last commit left. No commit means a first run; a damaged one is an error."""
         location = last_match(self.spark, f"{self.root}/commits/*.json")
         if location is None:
-            return Snapshot(self.spark, self.root)
+            return Snapshot(self.spark, self.root, buckets=self.buckets)
         try:
             record = json.loads(read_text(self.spark, location))
             return Snapshot(
@@ -199,6 +250,7 @@ class BatchStore:
                 dict(record["state"]),
                 dict(record["folders"]),
                 {table["name"]: Table(**table) for table in record["tables"]},
+                int(record.get("buckets", self.buckets)),
             )
         except (Py4JJavaError, ValueError, KeyError, TypeError) as error:
             raise UnreadableState(f"Cannot read the commit record {location}.") from error
@@ -219,4 +271,9 @@ class BatchStore:
     def begin(self) -> Batch:
         """Start the batch that follows the last commit."""
         last = self.latest()
-        return Batch(self.spark, self.root, last.number + 1, last.state, last.folders, last.tables)
+        return Batch(**vars(replace(last, number=last.number + 1)))
+
+
+def _bucket_of(folder: str) -> str:
+    """The bucket that a folder belongs to; empty in a table without buckets."""
+    return folder.partition("/bucket_id=")[2]

@@ -1,8 +1,11 @@
-"""Small control files, reached through Hadoop so that every URI Spark can read works."""
+"""Small files, reached through Hadoop so that every URI Spark can read works."""
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_WHOLE_FILE_BYTES = 256 << 20
 
 
 def resolve(spark: SparkSession, location: str):
@@ -18,6 +21,13 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
+def child_names(spark: SparkSession, location: str, prefix: str) -> list[str]:
+    """The names in a folder that begin with a prefix."""
+    system, path = resolve(spark, location)
+    names = (status.getPath().getName() for status in system.listStatus(path))
+    return sorted(name for name in names if name.startswith(prefix))
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """Read one small UTF-8 file."""
     system, path = resolve(spark, location)
@@ -28,6 +38,16 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def read_whole_files(
+    spark: SparkSession, location: str, max_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
+    """Each text file as one `value`. A file too large for a task to hold is refused by name."""
+    sizes = spark.read.format("binaryFile").load(location).select("path", "length")
+    if large := sizes.where(F.col("length") > max_bytes).first():
+        raise ValueError(f"{large.path} has {large.length} bytes; the most is {max_bytes}.")
+    return spark.read.text(location, wholetext=True)
+
+
 def publish(spark: SparkSession, location: str, content: str | bytes) -> None:
     """Create a small file so that readers see all of it or nothing. It must not exist yet."""
     system, path = resolve(spark, location)

@@ -3,6 +3,7 @@
 They live under the shared folder that the cluster names in `spark.checkpoint.dir`.
 """
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -32,6 +33,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """Where a job's logs and stored tables go: the chosen folder, or a new one that is reported."""
+    if chosen:
+        return chosen
+    folder = new_folder(spark, purpose)
+    logging.getLogger("covertide").warning("No output folder was given; writing to %s", folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table and cut their lineage.
 
@@ -53,28 +63,22 @@ class Workspace:
         self._folder = new_folder(spark, "work")
 
     def __enter__(self) -> "Workspace":
+        self._cleanup_before = self.spark.conf.get(SHUFFLE_CLEANUP)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
         return self
 
     def __exit__(self, *_) -> None:
+        self.spark.conf.set(SHUFFLE_CLEANUP, self._cleanup_before)
         system, path = resolve(self.spark, self._folder)
         system.delete(path, True)
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Materialize rows until the block ends."""
-        return self._write(rows, f"{self._folder}/{uuid4().hex}")
+        return _write_and_read(self.spark, rows, f"{self._folder}/{uuid4().hex}")
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Materialize rows that outlive the block."""
-        return self._write(rows, new_folder(self.spark, "step"))
-
-    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
-        settings = rows.sparkSession.conf
-        before = settings.get(SHUFFLE_CLEANUP)
-        settings.set(SHUFFLE_CLEANUP, "true")
-        try:
-            return _write_and_read(self.spark, rows, folder)
-        finally:
-            settings.set(SHUFFLE_CLEANUP, before)
+        return materialize(rows)
 
 
 @contextmanager

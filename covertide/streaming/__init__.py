@@ -2,5 +2,6 @@
 
 Each takes one or more streams and a `BatchStore`, and returns the started query. By default it
 processes what has arrived and stops; started again, it resumes from its checkpoint. No job sets an
-event-time watermark, because claims and plans count however late they come.
+event-time watermark, because claims and plans count however late they come, and none keeps state
+in Spark: what a job remembers is its stored tables.
 """

@@ -8,6 +8,7 @@ from covertide.functions.measures import from_cents
 from covertide.plans.costs.rolling import WINDOW_DAYS, company_claims
 from covertide.plans.costs.spikes import SPIKE_LIMIT, find_spikes
 from covertide.storage.batches import Batch, BatchStore, Table
+from covertide.storage.scratch import parked
 from covertide.streaming.runner import start_job
 
 DAILY_TOTALS = Table(
@@ -15,37 +16,47 @@ DAILY_TOTALS = Table(
     "company_ein string, service_date date, cents bigint, claim_count bigint, "
     "last_received_on date",
     key=["company_ein", "service_date"],
+    bucket_by=["company_ein"],
 )
 SPIKE_ALERTS = Table(
     "spike_alerts",
     "company_ein string, company_name string, window_start date, window_end date, "
     "previous_cost double, current_cost double, pct_change double",
     key=["company_ein", "window_end"],
+    bucket_by=["company_ein"],
 )
 
 
-def _running_totals(claims: DataFrame) -> DataFrame:
-    """In update mode, this emits the new totals of just the days that a micro-batch touches."""
-    return (
-        company_claims(claims)
-        .groupBy(*DAILY_TOTALS.key)
-        .agg(
+def _costs(claims: DataFrame) -> DataFrame:
+    """Each usable claim as a total of its own."""
+    return company_claims(claims).select(
+        *DAILY_TOTALS.key,
+        "cents",
+        F.lit(1).alias("claim_count"),
+        F.col("received_on").alias("last_received_on"),
+    )
+
+
+def _add_to_totals(batch: Batch, costs: DataFrame) -> None:
+    """The stored table is the only state: the days that a micro-batch touches are read from it."""
+
+    def added_up(totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*DAILY_TOTALS.key).agg(
             F.sum("cents").alias("cents"),
-            F.count("*").alias("claim_count"),
-            F.max("received_on").alias("last_received_on"),
+            F.sum("claim_count").alias("claim_count"),
+            F.max("last_received_on").alias("last_received_on"),
         )
-    )
+
+    with parked(batch.spark, added_up(costs)) as added:
+        stored = batch.read(DAILY_TOTALS, added.select(*DAILY_TOTALS.key))
+        batch.upsert(DAILY_TOTALS, added_up(added.unionByName(stored)))
 
 
 def start_daily_costs(
     claims: DataFrame, store: BatchStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep `DAILY_TOTALS` equal to the daily totals of all claims so far."""
-
-    def handle(batch: Batch, changed_days: DataFrame) -> None:
-        batch.upsert(DAILY_TOTALS, changed_days)
-
-    return start_job(_running_totals(claims), store, handle, "update", every)
+    return start_job(_costs(claims), store, _add_to_totals, every)
 
 
 def daily_costs(store: BatchStore) -> DataFrame:
@@ -68,10 +79,10 @@ def start_spike_alerts(
     companies that a micro-batch touches are judged again, from daily totals and not from claims.
     """
 
-    def handle(batch: Batch, changed_days: DataFrame) -> None:
-        batch.upsert(DAILY_TOTALS, changed_days)
+    def handle(batch: Batch, costs: DataFrame) -> None:
+        _add_to_totals(batch, costs)
         touched = batch.written(DAILY_TOTALS).select("company_ein")
         spikes = find_spikes(batch.read(DAILY_TOTALS, touched), names, window_days, limit)
         batch.sync(SPIKE_ALERTS, spikes, touched)
 
-    return start_job(_running_totals(claims), store, handle, "update", every)
+    return start_job(_costs(claims), store, handle, every)

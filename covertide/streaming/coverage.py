@@ -20,18 +20,20 @@ from covertide.streaming.runner import interleave, separate, start_job
 _SPAN = [*LINE, "first_day", "last_day"]
 _SPAN_SCHEMA = "company_ein string, plan_type string, first_day int, last_day int"
 
-COVERED_SPANS = Table("covered_spans", _SPAN_SCHEMA, compacted=True)
+COVERED_SPANS = Table("covered_spans", _SPAN_SCHEMA, compacted=True, bucket_by=LINE)
 OPEN_GAPS = Table(
     "coverage_gaps",
     "company_ein string, plan_type string, gap_start date, gap_end date, gap_length_days bigint, "
     "company_name string",
     key=[*LINE, "gap_start"],
+    bucket_by=LINE,
 )
-KNOWN_PLANS = Table("known_plans", f"{_SPAN_SCHEMA}, known_on date", compacted=True)
+KNOWN_PLANS = Table("known_plans", f"{_SPAN_SCHEMA}, known_on date", compacted=True, bucket_by=LINE)
 HELD_CLAIMS = Table(
     "held_claims",
     "company_ein string, plan_type string, row_id bigint, day int, held_on date, cleared_on date",
     key=[*LINE, "row_id"],
+    bucket_by=LINE,
 )
 
 
@@ -54,7 +56,7 @@ def start_coverage_gaps(
         gaps = with_gap_dates(find_gaps(batch.read(COVERED_SPANS, touched), LINE, grace_days))
         batch.sync(OPEN_GAPS, with_company_name(gaps, names), touched)
 
-    return start_job(written_spans(plans).select(*_SPAN), store, handle, every=every)
+    return start_job(written_spans(plans).select(*_SPAN), store, handle, every)
 
 
 def start_coverage_check(
@@ -88,7 +90,7 @@ def start_coverage_check(
             checked = new["claims"].unionByName(waiting)
             covers = with_best_cover(
                 checked.groupBy(*service_day).agg(F.min("held_on").alias("first_claimed")),
-                batch.read(KNOWN_PLANS),
+                batch.read(KNOWN_PLANS, new["claims"].select(*LINE).union(replanned)),
                 LINE,
                 F.col("known_on"),
                 highest=False,
@@ -98,4 +100,4 @@ def start_coverage_check(
             held = held.where(is_uncovered_on("held_on")).withColumnRenamed("cover", "cleared_on")
             batch.sync(HELD_CLAIMS, held, replanned)
 
-    return start_job(arrivals, store, handle, every=every)
+    return start_job(arrivals, store, handle, every)

@@ -1,7 +1,6 @@
 """Cleaning and validation of rows as they arrive."""
 
-from collections.abc import Mapping
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from covertide import schemas
 from covertide.functions.times import utc_date
+from covertide.operators.joins import lookup_join
 from covertide.plans.load import cleaning
 from covertide.plans.load.enrichment import Enricher
 from covertide.plans.load.job import ERRORS, Intake, write_batch
@@ -17,7 +17,12 @@ from covertide.storage.batches import Batch, BatchStore, Table
 from covertide.storage.scratch import parked
 from covertide.streaming.runner import interleave, separate, start_job
 
-CLEAN_CLAIMS = Table("clean_claims", schemas.ddl(schemas.SOURCE_COLUMNS["claims"]))
+CLEAN_CLAIMS = Table(
+    "clean_claims",
+    schemas.ddl(schemas.SOURCE_COLUMNS["claims"]),
+    compacted=True,
+    bucket_by=["service_date"],
+)
 ERROR_COUNTS = Table(
     "error_counts",
     "source string, window_start date, input_rows bigint, email_errors bigint, "
@@ -32,6 +37,7 @@ def start_load(
     lookup: DataFrame | None = None,
     enricher: Enricher = Enricher(),
     apply_marks: bool = True,
+    time_formats: Sequence[str] = (),
     every: str | None = None,
 ) -> StreamingQuery:
     """Treat each micro-batch as one run of the incremental load, with the same tables and marks.
@@ -39,12 +45,12 @@ def start_load(
     The checkpoint already keeps files from being read twice. Turn `apply_marks` off to rely on
     that alone and keep late and undated rows.
     """
-    intake = Intake.of(sources)
 
     def handle(batch: Batch, rows: DataFrame) -> None:
-        write_batch(batch, replace(intake, rows=rows), lookup, enricher, apply_marks)
+        intakes = [Intake(source, own, time_formats) for source, own in separate(rows).items()]
+        write_batch(batch, intakes, lookup, enricher, apply_marks)
 
-    return start_job(intake.rows, store, handle, every=every)
+    return start_job(interleave(sources), store, handle, every)
 
 
 def start_clean_claims(
@@ -52,23 +58,18 @@ def start_clean_claims(
 ) -> StreamingQuery:
     """Append each distinct cleaned claim once, however late it or its repeats come; log rejects."""
     columns = list(schemas.SOURCE_COLUMNS["claims"])
-    checked = cleaning.check(cleaning.tidy(claims)).withColumns(
-        {
-            "service_date": utc_date("service_date"),
-            # The state store compares keys by their bytes; adding zero turns -0.0 into 0.0.
-            "amount": F.col("amount") + 0.0,
-            # Only rejected rows keep their id, so each is logged and none counts as a repeat.
-            "row_id": F.when(cleaning.is_rejected(), F.col("row_id")),
-        }
-    )
-    unseen = checked.select(*columns, "row_id", *cleaning.FLAGS).dropDuplicates()
+    checked = cleaning.check(cleaning.tidy(claims))
+    checked = checked.withColumn("service_date", utc_date("service_date"))
 
     def handle(batch: Batch, rows: DataFrame) -> None:
-        with parked(batch.spark, rows) as fresh:
-            batch.append(CLEAN_CLAIMS, cleaning.accepted(fresh).select(*columns))
-            batch.append(ERRORS, cleaning.error_log("claims", fresh))
+        with parked(batch.spark, rows) as arrived:
+            valid = cleaning.accepted(arrived).select(*columns)
+            stored = batch.read(CLEAN_CLAIMS, valid.select("service_date"))
+            unseen = lookup_join(valid.distinct(), stored, columns, "left_anti", nulls_equal=True)
+            batch.append(CLEAN_CLAIMS, unseen)
+            batch.append(ERRORS, cleaning.error_log("claims", arrived))
 
-    return start_job(unseen, store, handle, every=every)
+    return start_job(checked.select(*columns, "row_id", *cleaning.FLAGS), store, handle, every)
 
 
 def start_error_counts(
@@ -109,7 +110,7 @@ def start_error_counts(
             )
             batch.upsert(ERROR_COUNTS, totals)
 
-    return start_job(interleave(narrow), store, handle, every=every)
+    return start_job(interleave(narrow), store, handle, every)
 
 
 def error_rates(store: BatchStore) -> DataFrame:

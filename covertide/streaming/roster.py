@@ -8,14 +8,21 @@ from covertide.functions.measures import SeverityLimits
 from covertide.plans.roster.reconciliation import grade_headcounts, roster_members
 from covertide.sources.companies import Companies
 from covertide.storage.batches import Batch, BatchStore, Table
+from covertide.storage.scratch import parked
 from covertide.streaming.runner import start_job
 
-MEMBERS = Table("members", "company_ein string, email string, received_on date", compacted=True)
+MEMBERS = Table(
+    "members",
+    "company_ein string, email string, received_on date",
+    compacted=True,
+    bucket_by=["company_ein"],
+)
 ROSTER_STATUS = Table(
     "roster_status",
     "company_ein string, as_of date, expected int, observed bigint, previous_severity string, "
     "severity string",
     key=["company_ein"],
+    bucket_by=["company_ein"],
 )
 SEVERITY_CHANGES = Table("severity_changes", ROSTER_STATUS.schema)
 
@@ -36,16 +43,15 @@ def start_roster_status(
 
     def handle(batch: Batch, rows: DataFrame) -> None:
         seen = roster_members(rows, companies.domains).groupBy(*member)
-        seen = seen.agg(F.min("received_on").alias("received_on"))
-        known = batch.read(MEMBERS).select(*member, F.lit(True).alias("is_known"))
-        joiners = seen.join(known, member, "left").where(F.isnull("is_known")).drop("is_known")
-        batch.append(MEMBERS, joiners)
+        with parked(batch.spark, seen.agg(F.min("received_on").alias("received_on"))) as seen:
+            known = batch.read(MEMBERS, seen.select("company_ein"))
+            batch.append(MEMBERS, seen.join(known, member, "left_anti"))
 
+        joiners = batch.written(MEMBERS)
         counts = (
-            batch.written(MEMBERS)
-            .groupBy("company_ein")
+            joiners.groupBy("company_ein")
             .agg(F.count("*").alias("joined"), F.max("received_on").alias("latest"))
-            .join(batch.read(ROSTER_STATUS), "company_ein", "left")
+            .join(batch.read(ROSTER_STATUS, joiners.select("company_ein")), "company_ein", "left")
             .select(
                 "company_ein",
                 F.greatest("as_of", "latest").alias("as_of"),
@@ -58,4 +64,4 @@ def start_roster_status(
         has_changed = F.col("severity") != F.col("previous_severity")
         batch.append(SEVERITY_CHANGES, batch.written(ROSTER_STATUS).where(has_changed))
 
-    return start_job(employees.select(*member, "received_on"), store, handle, every=every)
+    return start_job(employees.select(*member, "received_on"), store, handle, every)

@@ -1,15 +1,16 @@
 """Reading arriving files, and committing each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from covertide import schemas
 from covertide.operators.joins import union_all
 from covertide.sources import csv_files
+from covertide.sources.feeds import as_feed_files
 from covertide.storage.batches import Batch, BatchStore, UnreadableState
 
 
@@ -21,14 +22,32 @@ def read_arrivals(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the raw rows of a source from the files that appear anywhere under a folder."""
-    columns = schemas.raw_columns(source)
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    columns, reader = schemas.raw_columns(source), _reader(spark, files_per_batch)
     if file_format == "parquet":
         return reader.schema(schemas.ddl(columns)).parquet(location)
-    schema, casts = csv_files.typing_plan(columns)
-    return reader.options(**csv_files.READ_OPTIONS).csv(location, schema).withColumns(casts)
+    as_text = schemas.ddl(dict.fromkeys(columns, "string"))
+    fields = reader.options(**csv_files.READ_OPTIONS).csv(location, as_text)
+    return csv_files.with_types(fields, columns)
+
+
+def read_sender_files(
+    spark: SparkSession, location: str, feeds: Sequence[str], files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the files that appear under `<location>/<feed>` as `(file_id, feed, csv_text)`.
+
+    They are taken as the senders wrote them, each with a header of its own. The path is the id.
+    """
+
+    def files_of(feed: str) -> DataFrame:
+        texts = _reader(spark, files_per_batch).text(f"{location}/{feed}", wholetext=True)
+        return as_feed_files(texts, feed)
+
+    return union_all(map(files_of, feeds))
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def interleave(streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -45,7 +64,6 @@ def start_job(
     stream: DataFrame,
     store: BatchStore,
     handle: Callable[[Batch, DataFrame], None],
-    output_mode: Literal["append", "update"] = "append",
     every: str | None = None,
 ) -> StreamingQuery:
     """Let `handle` write each micro-batch into a batch of the store, and commit that.
@@ -62,8 +80,6 @@ def start_job(
         if number < committed or batch.state.get("stream", query_id) != query_id:
             raise UnreadableState(f"The checkpoint in {store.root} doesn't belong to its tables.")
         if number == committed:
-            # Stateful operators only save their state when their output is consumed.
-            rows.write.format("noop").mode("append").save()
             return
         handle(batch, rows)
         batch.state.update(stream=query_id, micro_batch=number)
@@ -71,8 +87,7 @@ def start_job(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/checkpoint")
+        stream.writeStream.option("checkpointLocation", f"{store.root}/checkpoint")
         .trigger(**trigger)
         .foreachBatch(on_micro_batch)
         .start()

@@ -1,10 +1,12 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from covertide.session import build_session
 from covertide.storage.batches import BatchStore
 from tests.awkward_tables import write_tables
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +41,12 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """Tables with enough large companies to measure how often a test finds something."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"))
@@ -52,3 +60,16 @@ def each_dir(request):
 @pytest.fixture
 def store(spark, tmp_path):
     return BatchStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all Parquet writes during a test, which the plan of a result no longer shows."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

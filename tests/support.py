@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -111,10 +112,10 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_scalable_plan(result: DataFrame) -> None:
+def assert_scalable_plan(result: DataFrame, earlier_plans: Iterable[str] = ()) -> None:
     """No product of tables, no rows sent to Python and no step that gathers all rows in a task."""
     forbidden = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Exchange SinglePartition"
-    assert not re.findall(forbidden, physical_plan(result))
+    assert not re.findall(forbidden, "".join([*earlier_plans, physical_plan(result)]))
 
 
 @contextmanager

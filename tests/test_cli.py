@@ -6,6 +6,7 @@ import pytest
 
 from covertide.cli import main
 from covertide.plans.load import job
+from covertide.streaming.feeds import record_outcomes
 from tests.support import EIN_A, EIN_B, day, raw, rows_of
 
 
@@ -65,13 +66,15 @@ def test_load_and_backfill(spark, inputs, store):
     assert main(["backfill", *options, "--sources", "claims"], spark) == 0
 
     clean = store.read(job.CLEAN).where("enrich_industry = 'Sample'")
+    eins = {"claims": [EIN_A, EIN_B], "employees": [EIN_B, EIN_A], "plans": [EIN_A, EIN_A]}
     assert rows_of(clean, "__source__", "__rowid__", "company_ein") == [
-        *(("claims", "0", EIN_A), ("claims", "1", EIN_B)),
-        *(("employees", "0", EIN_B), ("employees", "1", EIN_A)),
-        *(("plans", "0", EIN_A), ("plans", "1", EIN_A)),
+        (source, f"file:{inputs}/{source}_raw.csv:{position}", ein)
+        for source in eins
+        for position, ein in enumerate(eins[source])
     ]
+    third = f"file:{inputs}/employees_raw.csv:2"
     errors = rows_of(store.read(job.ERRORS))
-    assert errors == [("employees", "2", "company_ein", "missing_ein_infer_failed")]
+    assert errors == [("employees", third, "company_ein", "missing_ein_infer_failed")]
 
 
 def test_stream(spark, small_dir, tmp_path, store):
@@ -85,6 +88,20 @@ def test_stream(spark, small_dir, tmp_path, store):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "gap_length_days") == [(45,)]
 
 
+def test_stream_of_files_as_their_senders_wrote_them(spark, small_dir, tmp_path, store):
+    command = f"stream sender_files --landing {tmp_path} --tables {small_dir} --output {store.root}"
+    deliveries = [
+        f"claim_id,company_ein,service_date,amount,claim_type\n1,{EIN_A},2024-02-02,9.5,Dental\n",
+        f"service_date,claim_id,company_ein\n2024-02-03,2,{EIN_A}\n2024-02-01,3,{EIN_A}\n",
+    ]
+    (tmp_path / "claims").mkdir()
+    for number, text in enumerate(deliveries):
+        (tmp_path / "claims" / f"{number}.csv").write_text(text)
+        assert main([*command.split(), "--sources", "claims"], spark) == 0
+    outcomes = rows_of(record_outcomes(store), "batch_id", "record_no", "outcome", "claim_id")
+    assert outcomes == [(1, 0, "clean", 1), (2, 0, "clean", 2), (2, 1, "late", None)]
+
+
 def test_marks(spark, store, capsys):
     assert main(["marks", "--store", store.root, "--set", "claims", "2024-07-01"], spark) == 0
     assert capsys.readouterr().out == "claims 2024-07-01T00:00:00+00:00\n"

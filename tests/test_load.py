@@ -1,11 +1,16 @@
 """Cleaning, high-water marks and recovery of the incremental load."""
 
+import re
+
 import pytest
 
+from covertide.functions.identifiers import EMAIL_PATTERN, STANDARD_EIN_PATTERN
+from covertide.functions.times import FINE_TIME_FORMATS
 from covertide.plans.load import cleaning, expected_sql, job
 from covertide.plans.load.cursors import choose_cursor
 from covertide.plans.load.enrichment import Enricher
 from covertide.plans.upkeep.backfill import backfill
+from covertide.plans.upkeep.mark_repair import MISDATED, repair_and_catch_up
 from covertide.sources.csv_files import RawFiles, write_csv
 from covertide.sources.tables import Tables
 from covertide.storage.batches import UnreadableState
@@ -16,7 +21,6 @@ from tests.support import (
     day,
     frame,
     midnight,
-    physical_plan,
     raw,
     rows_of,
     run_sql,
@@ -98,12 +102,19 @@ def test_only_rows_strictly_after_the_mark_are_loaded(spark, store):
     assert job.saved_marks(store.latest()) == {"claims": midnight(6), "plans": midnight(1)}
 
 
-def test_a_typed_cursor_is_filtered_at_the_scan(spark, small_dir, store):
-    everything = Tables(spark, small_dir).claims
-    assert job.unloaded(store, "claims", everything) is everything
+def test_a_typed_cursor_is_filtered_at_the_scan(spark, small_dir, store, written_plans):
     job.save_marks(store, {"claims": midnight(5).replace(hour=12)})
-    newer = job.unloaded(store, "claims", everything)
-    assert "GreaterThan(service_date,2024-01-06)" in physical_plan(newer)
+    job.load_sources(store, {"claims": Tables(spark, small_dir).claims})
+    assert "GreaterThan(service_date,2024-01-06)" in written_plans[0]
+
+
+def test_rows_behind_the_mark_are_not_cleaned(spark, tmp_path, store, written_plans):
+    job.save_marks(store, {"employees": midnight(5)})
+    (tmp_path / "employees_raw.csv").write_text("email,company_ein,start_date\n")
+    job.run_load(spark, RawFiles.in_folder(str(tmp_path), ["employees"]), store.root)
+    above, below = re.split(r"Filter .*_is_new", written_plans[0])
+    for pattern in (EMAIL_PATTERN, STANDARD_EIN_PATTERN):
+        assert pattern in above and pattern not in below
 
 
 def test_undated_rows_save_no_mark_and_rejected_rows_move_it(spark, store):
@@ -123,7 +134,62 @@ def test_an_added_column_can_be_the_cursor(spark, tmp_path, store):
     )
     job.run_load(spark, RawFiles.in_folder(str(tmp_path), ["claims"]), store.root)
     loaded = rows_of(store.read(job.CLEAN), "claim_id", "__rowid__", "service_date", "ref. no")
-    assert loaded == [(2, "1", None, "b")]
+    assert loaded == [(2, f"file:{tmp_path}/claims_raw.csv:1", None, "b")]
+
+
+@pytest.mark.parametrize(("formats", "ids"), [((), []), (FINE_TIME_FORMATS, [1, 2])])
+def test_more_cursor_formats_can_be_named(spark, store, formats, ids):
+    job.save_marks(store, {"claims": midnight(5)})
+    times = ["2024-01-06T01:00+01:00", "2024-01-06 10:00", "2024-01-06 10:00:00.123"]
+    rows = [(at, at, EIN_A, time) for at, time in enumerate(times)]
+    table = frame(spark, "row_id int, claim_id int, company_ein string, last_updated string", rows)
+    job.load_sources(store, {"claims": table}, time_formats=formats)
+    assert loaded_ids(store) == ids
+    moved = midnight(5).replace(hour=10, microsecond=123_000) if ids else midnight(5)
+    assert job.saved_marks(store.latest()) == {"claims": moved}
+
+
+def test_the_load_reads_or_sets_aside_dirty_records_and_carries_on(spark, tmp_path, store):
+    # The records are damaged on purpose.
+    unusable = [f"5,{EIN_A},2024-01-01,1,surplus", f"six,{EIN_A},2024-01-01,1"]
+    usable = [f"3.0,{EIN_A},2024-01-01,120d", f'"",{EIN_A},2024-01-01,2', f"4,{EIN_A}"]
+    lines = ["claim_id,company_ein,service_date,amount", *usable, *unusable]
+    (tmp_path / "claims_raw.csv").write_text("\n".join(lines))
+    for _ in range(2):
+        job.run_load(spark, RawFiles.in_folder(str(tmp_path), ["claims"]), store.root)
+    loaded = rows_of(store.read(job.CLEAN), "claim_id", "service_date", "amount")
+    assert loaded == [(3, midnight(0), None), (4, None, None), (None, midnight(0), 2.0)]
+    assert rows_of(store.read(job.UNREADABLE_RECORDS), "record") == [(x,) for x in unusable]
+
+
+def test_row_ids_stay_unique_and_fixed_as_files_arrive(spark, tmp_path, store):
+    files, expected = RawFiles({"claims": f"{tmp_path}/*.csv"}), []
+    for month, ids in [("jan", [1, 2]), ("feb", [3, 4])]:
+        records = "".join(f"{number},{EIN_A},{day(number)}\n" for number in ids)
+        (tmp_path / f"{month}.csv").write_text(f"claim_id,company_ein,service_date\n{records}")
+        job.run_load(spark, files, store.root)
+        expected += [(number, f"file:{tmp_path}/{month}.csv:{at}") for at, number in enumerate(ids)]
+        assert rows_of(store.read(job.CLEAN), "claim_id", "__rowid__") == expected
+
+
+def test_unreadable_lookup_files_are_recorded_and_stop_a_load_without_others(spark, tmp_path, store):
+    def run():
+        files = RawFiles.in_folder(str(tmp_path), ["employees"])
+        return job.run_load(spark, files, store.root, f"{tmp_path}/*.json")
+
+    (tmp_path / "employees_raw.csv").write_text("email,company_ein\nkim@shop.example,\n")
+    with pytest.raises(job.UnreadableLookup, match="no lookup files"):
+        run()
+    # This file is cut off on purpose.
+    (tmp_path / "cut.json").write_text('{"shop.example": "10-')
+    with pytest.raises(job.UnreadableLookup, match="complete JSON object"):
+        run()
+    assert store.latest().number == 0
+
+    (tmp_path / "marked.json").write_text(f'{{"shop.example": "{EIN_B}"}}', encoding="utf-8-sig")
+    skipped = rows_of(run().written(job.UNREADABLE_LOOKUPS))
+    assert skipped == [(f"file:{tmp_path}/cut.json", "broken_object")]
+    assert rows_of(store.read(job.CLEAN), "company_ein") == [(EIN_B,)]
 
 
 def test_a_run_that_stops_before_its_commit_can_be_started_again(spark, store):
@@ -137,7 +203,7 @@ def test_a_run_that_stops_before_its_commit_can_be_started_again(spark, store):
     assert job.saved_marks(store.latest()) == {"claims": midnight(1)}
 
     job.load_sources(store, claims(spark, 1, 2, 3))
-    assert rows_of(job.row_outcomes(store), "run_no", "row_id") == [(1, 0), (2, 1), (2, 2)]
+    assert rows_of(job.row_outcomes(store), "run_no", "row_id") == [(1, "0"), (2, "1"), (2, "2")]
 
 
 def test_an_unreadable_mark_fails_the_run(spark, store):
@@ -167,3 +233,20 @@ def test_backfill_adds_skipped_rows_once_and_keeps_the_mark(spark, store):
 
     job.load_sources(store, {"claims": everything})
     assert loaded_ids(store) == [0, 1, 2, 4]
+
+
+def test_a_misdated_row_is_withdrawn_and_the_load_catches_up(spark, store):
+    served = [(0, 1), (1, 9000), (1, 9000), (2, 2), (2, 2), (3, 0), (4, 3), (5, 9500)]
+    rows = [{"claim_id": number, "service_date": day(on)} for number, on in served]
+    rows[6]["company_ein"] = None
+    seen, everything = ({"claims": raw(spark, "claims", some)} for some in (rows[:3], rows))
+    job.load_sources(store, seen)
+    actions = repair_and_catch_up(store, seen, everything)
+    assert dict(rows_of(actions, "row_id", "action")) == {
+        **{1: "withdrawn", 2: "held", 7: "held"},
+        **{3: "recovered", 4: "duplicate", 6: "rejected"},
+    }
+    assert set(rows_of(actions, "reset_mark")) == {(midnight(1),)}
+    assert loaded_ids(store) == [0, 2]
+    assert job.saved_marks(store.latest()) == {"claims": midnight(3)}
+    assert '"claim_id":5' in dict(rows_of(store.read(MISDATED), "row_id", "as_sent"))[7]

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from covertide.functions.measures import SeverityLimits
+from covertide.operators.joins import union_all
 from covertide.plans.coverage.gaps import true_gaps
 from covertide.plans.reports.suite import (
     ReportFailed,
@@ -135,12 +136,35 @@ def test_reports_are_written_in_order_and_replaced(spark, small_dir, tmp_path):
     assert spikes == sorted(spikes)
     names = [row["company_name"] for row in records(output / "sql_roster")]
     assert names == sorted(names)
-    in_order = gap_report(tables.plans, tables.companies).collect()
-    gap_starts = [row["gap_start"] for row in records(output / "sql_gaps")]
-    assert gap_starts == [row.gap_start.isoformat() for row in in_order]
     assert spark.table("plans_raw").count() == tables.plans.count()
 
 
+def test_gaps_are_written_by_ein_type_and_start_with_nulls_last(spark, companies, tmp_path):
+    lines = [(None, "Dental"), (EIN_B, "Dental"), (EIN_A, None), (EIN_A, "Vision"), (EIN_A, "Dental")]
+    terms = union_all(
+        plans(spark, *[(start, start, f"{at}/{start}") for start in (40, 0, 20)], company_ein=ein, plan_type=kind)
+        for at, (ein, kind) in enumerate(lines)
+    )
+    files = RawFiles.in_folder(str(tmp_path))
+    write_csv(terms, files.locations["plans"])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run_reports(spark, files, companies, str(tmp_path), ["sql_gaps"])
+    ended = [row["previous_carrier"] for row in records(tmp_path / "sql_gaps")]
+    assert ended == "4/0 4/20 3/0 3/20 2/0 2/20 1/0 1/20 0/0 0/20".split()
+
+
+# Records that are unreadable on purpose, most of them on rows that the report would leave out.
+@pytest.mark.parametrize(
+    "record",
+    [",2024-01-01,ten", f"{EIN_A},,ten", ",2024-02-30,1", f"{EIN_A},2024-01-01,120d", ",2024-01-01"],
+)
+def test_an_unreadable_value_on_any_row_stops_the_report(spark, companies, tmp_path, record):
+    (tmp_path / "claims_raw.csv").write_text(f"company_ein,service_date,amount\n{record}\n")
+    with pytest.raises(ReportFailed) as failure:
+        run_reports(spark, RawFiles.in_folder(str(tmp_path)), companies, str(tmp_path), ["sql_spikes"])
+    assert "USER_RAISED_EXCEPTION" in str(failure.value.__cause__)
+
+
 # Values that are unreadable on purpose.
 @pytest.mark.parametrize("missing_values", [(), ("NA",)])
 @pytest.mark.parametrize("bad_values", ["2024-02-30,10", "2024-01-01,ten"])

@@ -1,14 +1,17 @@
 """CSV and JSON files in and out. File contents are made up, the broken ones on purpose."""
 
 import json
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from covertide.sources.companies import Companies
 from covertide.sources.csv_files import RawFiles, read_csv, write_csv
 from covertide.sources.lookup import domain_lookup, read_lookup_files, unreadable_lookup_files
 from covertide.sources.tables import Tables
 from covertide.sources.template import DEFAULT_TEMPLATE, read_template
+from covertide.storage.files import read_whole_files
 from tests.support import EIN_A, EIN_B, day, frame, rows_of, settings
 
 
@@ -55,14 +58,49 @@ def test_files_of_one_source_must_share_their_header(spark, tmp_path):
         RawFiles({"plans": str(tmp_path)}).read(spark, "plans").collect()
 
 
-@pytest.mark.parametrize("multiline", [False, True])
-def test_rows_are_numbered_by_position_across_files_and_splits(spark, tmp_path, multiline):
+def test_quoted_blanks_are_null_unless_they_are_text(spark, tmp_path):
+    (tmp_path / "claims_raw.csv").write_text(
+        '"claim_id","company_ein","service_date","amount"\n"","","",""\n"3.0","x","2024-01-01","1e2"\n'
+    )
+    claims = RawFiles.in_folder(str(tmp_path)).read(spark, "claims")
+    assert rows_of(claims) == [(3, "x", day(0), 100.0), (None, "", None, None)]
+
+
+def test_rows_are_numbered_by_position_within_their_file(spark, tmp_path):
     for name, numbers in [("a.csv", range(900)), ("b.csv", range(900, 1000))]:
         (tmp_path / name).write_text("claim_id,amount\n" + "".join(f"{n},1.0\n" for n in numbers))
-    files = RawFiles({"claims": str(tmp_path)}, multiline=multiline)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
-        claims = files.read_for_load(spark)["claims"].where("claim_id % 7 = 3")
-        assert rows_of(claims, "row_id", "claim_id") == [(n, n) for n in range(3, 1000, 7)]
+        claims = RawFiles({"claims": str(tmp_path)}).read_for_load(spark)["claims"]
+        places = claims.where("claim_id % 7 = 3").selectExpr("claim_id", "right(row_id.file, 5)", "row_id.record_no")
+        assert rows_of(places) == [(n, "ab"[n // 900] + ".csv", n % 900) for n in range(3, 1000, 7)]
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, ending):
+    chance = random.Random(1)
+    pieces = ["a", ",", '"', "\n", "\r\n", "\n\n", "é", "7,x\n", "person_id,notes\n"]
+    notes = ["".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(300)]
+    notes[100] = "a note longer than several splits\n" * 100
+    records = [f'{at},"{note.replace('"', '""')}"' for at, note in enumerate(notes)]
+    notes[7], records[7] = 'a 5" pipe', f'7,a 5" pipe{ending}'
+    (tmp_path / "employees_raw.csv").write_bytes(ending.join(["person_id,notes", *records]).encode())
+    files = RawFiles.in_folder(str(tmp_path), ["employees"])
+    small_steps = {
+        "spark.sql.files.maxPartitionBytes": "700",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with settings(spark, small_steps):
+        employees = files.read(spark, "employees")
+        assert employees.select(F.spark_partition_id()).distinct().count() > 8
+        assert rows_of(employees) == list(enumerate(notes))
+        numbered = files.read_for_load(spark)["employees"].select("row_id.record_no", "notes")
+        assert rows_of(numbered) == list(enumerate(notes))
+
+
+def test_a_file_too_large_to_hold_whole_is_refused_by_name(spark, tmp_path):
+    (tmp_path / "large.json").write_text("{}" + " " * 100)
+    with pytest.raises(ValueError, match="large.json has 102 bytes"):
+        read_whole_files(spark, str(tmp_path), max_bytes=100)
 
 
 def test_later_lookup_entries_win_and_broken_files_are_reported(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Commits, keyed tables and scratch space."""
 
+import re
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,7 +10,7 @@ import pytest
 
 from covertide.storage import batches
 from covertide.storage.batches import Table, UnreadableState
-from covertide.storage.scratch import parked, scratch_root
+from covertide.storage.scratch import SHUFFLE_CLEANUP, Workspace, output_folder, parked, scratch_root
 from tests.support import frame, rows_of
 
 LOG = Table("log", "id int, value string", as_csv=True)
@@ -61,6 +63,32 @@ def test_appended_rows_survive_compaction_and_tables_gain_columns(spark, store,
     assert list(store.latest().tables) == ["log", "growing"]
 
 
+def test_only_touched_buckets_are_read_and_compacted(spark, store, monkeypatch):
+    def buckets_in(paths) -> list[str]:
+        return sorted(re.search(r"bucket_id=(\d+)", path)[1] for path in paths)
+
+    monkeypatch.setattr(batches, "COMPACT_AT", 2)
+    table, expected = replace(KEYED, bucket_by=["id"]), dict.fromkeys(range(100), "old")
+    first = commit(store, "upsert", table, list(expected.items())).folders[table.name]
+    assert buckets_in(first) == list("01234567")
+    # The number of buckets was fixed by the first commit.
+    for value in ("new", "newer"):
+        commit(replace(store, buckets=3), "upsert", table, [(7, value)])
+
+    one = store.latest().read(table, frame(spark, "id bigint", [(7,)]))
+    assert rows_of(one) == [(7, "newer")] and len(set(buckets_in(one.inputFiles()))) == 1
+    assert len(set(first) & set(store.latest().folders[table.name])) == 7
+    assert dict(rows_of(store.read(table))) == expected | {7: "newer"}
+
+
+def test_a_workspace_leaves_only_its_results_and_the_settings_as_they_were(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    with Workspace(spark) as work:
+        step = work.table(spark.range(3))
+        file, result = Path(urlparse(step.inputFiles()[0]).path), work.result(step.distinct())
+    assert result.count() == 3 and not file.exists() and spark.conf.get(SHUFFLE_CLEANUP) == before
+
+
 def test_sync_writes_only_differences_within_its_scope(spark, store):
     commit(store, "upsert", KEYED, [(1, "same"), (2, "old"), (3, "gone"), (9, "outside")])
     scope = frame(spark, "id int", [(1,), (2,), (3,), (4,)])
@@ -86,6 +114,11 @@ def test_parked_rows_lie_in_the_scratch_folder_until_the_block_ends(spark):
     assert not file.parent.exists()
 
 
+def test_a_default_output_folder_is_reported(spark, caplog):
+    assert output_folder(spark, "chosen", "logs") == "chosen" and not caplog.text
+    assert output_folder(spark, None, "logs") in caplog.text
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -4,11 +4,13 @@ from pathlib import Path
 
 import pytest
 
+from covertide.functions.times import FINE_TIME_FORMATS
+from covertide.plans.feeds.load import QUARANTINE, RECORD_ERRORS
 from covertide.plans.load import job
 from covertide.sources.companies import Companies
 from covertide.sources.csv_files import write_csv
 from covertide.storage.batches import Batch
-from covertide.streaming import costs, coverage, load, roster
+from covertide.streaming import costs, coverage, feeds, load, roster
 from covertide.streaming.runner import read_arrivals
 from tests.support import EIN_A, day, frame, midnight, raw, rows_of
 
@@ -27,7 +29,9 @@ class Landing:
         for source, rows in sources.items():
             writer = raw(self.spark, source, rows).coalesce(1).write.mode("append")
             writer.parquet(str(self.folder / source))
-        start().awaitTermination()
+        query = start()
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
 
 
 @pytest.fixture
@@ -130,6 +134,34 @@ def test_the_streaming_load_applies_marks_on_request(spark, landing, store, appl
     assert job.saved_marks(store.latest()) == {"claims": midnight(6)}
 
 
+def test_every_record_of_a_sender_is_accounted_for(spark, store):
+    # The records are made up, and most are damaged on purpose.
+    header = "claim_id,company_ein,service_date,amount"
+    deliveries = [
+        {f"1,{EIN_A},soon,1": "clean", "2,,2024-01-06,1": "rejected"},
+        {
+            f"3.0,{EIN_A},2024-01-06 00:01": "clean",
+            f'3,{EIN_A},2024-01-06T00:00:00.5Z,""': "duplicate",
+            f"4,{EIN_A},2024-01-06,1": "late",
+            f"5,{EIN_A},2024-02-30,1": "undated",
+            f"6,{EIN_A},2030-01-01,1,surplus": "quarantined",
+        },
+    ]
+    for number, records in enumerate(deliveries):
+        texts = ["\n".join([header, *records]), f"claim_id,company_ein\n9,{EIN_A}", None]
+        rows = [(10 * number + at, "claims", text) for at, text in enumerate(texts)]
+        batch, files = store.begin(), frame(spark, "file_id int, feed string, csv_text string", rows)
+        feeds.load_new_records(batch, files, time_formats=FINE_TIME_FORMATS)
+        batch.commit()
+    outcomes = feeds.record_outcomes(store)
+    expected = [outcome for records in deliveries for outcome in (*records.values(), "clean")]
+    assert [row[2] for row in rows_of(outcomes, "file_id", "record_no", "outcome")] == expected
+    assert rows_of(outcomes.dropna(subset="claim_id"), "claim_id") == [(1,), (3,), (9,), (9,)]
+    assert job.saved_marks(store.latest()) == {"claims": midnight(5).replace(minute=1)}
+    assert rows_of(store.read(QUARANTINE), "file_id", "record_no") == [(10, 4)]
+    assert rows_of(store.read(RECORD_ERRORS), "file_id", "record_no") == [("0", 1)]
+
+
 def test_only_changes_of_severity_are_logged(spark, landing, store, names):
     companies = Companies.of(spark, names, expected=[(EIN_A, 4)])
 
