@@ -20,10 +20,11 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from covertide.llm.batches import Batches, map_batches, map_texts, text_bytes
+from covertide.llm.batches import map_texts, text_bytes
 from covertide.llm.bpe_model import BpeModel
 from covertide.llm.documents import whole_text
 from covertide.llm.memo import WordMemo
+from covertide.operators.python_steps import Batches, map_batches
 
 # The rule by which byte-level tokenizers split a text into words, within which they merge.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"

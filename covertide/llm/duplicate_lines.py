@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covertide.llm.batches import Batches, map_batches, map_buckets, map_texts, runs
+from covertide.llm.batches import map_buckets, map_texts
 from covertide.llm.buckets import split_crowded
 from covertide.llm.documents import KEY, KEY_SCHEMA, distinct_documents, document_key, whole_text
 from covertide.llm.groups import (
@@ -33,6 +33,7 @@ from covertide.llm.groups import (
 from covertide.llm.line_similarity import BITS, normal_form, simhashes, similar
 from covertide.operators.hints import with_costly_column
 from covertide.operators.joins import lookup_join
+from covertide.operators.python_steps import Batches, map_batches, runs
 from covertide.storage.scratch import Workspace
 
 PLACE = [*KEY, "line_no"]

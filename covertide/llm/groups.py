@@ -5,9 +5,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covertide.llm.batches import Batches, map_batches
 from covertide.operators.components import connected_components, links_by_shared_key
 from covertide.operators.joins import lookup_join
+from covertide.operators.python_steps import Batches, map_batches
 from covertide.storage.scratch import Workspace
 
 LINKS_PER_TASK = 200_000

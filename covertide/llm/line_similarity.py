@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from covertide.llm.batches import run_heads, runs, scramble, text_bytes
+from covertide.llm.batches import scramble, text_bytes
+from covertide.operators.python_steps import run_heads, runs
 
 BITS = 64
 GRAM_BYTES = 4

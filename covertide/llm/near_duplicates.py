@@ -26,10 +26,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from covertide.llm.batches import map_texts, run_heads, scramble
+from covertide.llm.batches import map_texts, scramble
 from covertide.llm.documents import KEY, KEY_SCHEMA, distinct_documents, document_key, whole_text
 from covertide.llm.groups import distinct_pairs, group_links, with_both, with_component
 from covertide.operators.joins import lookup_join
+from covertide.operators.python_steps import run_heads
 from covertide.storage.scratch import Workspace
 
 SHINGLES_PER_STEP = 2048

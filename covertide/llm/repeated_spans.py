@@ -24,11 +24,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covertide.llm.batches import expand, map_buckets, map_texts, run_heads, scramble, text_bytes
+from covertide.llm.batches import expand, map_buckets, map_texts, scramble, text_bytes
 from covertide.llm.buckets import split_crowded
 from covertide.llm.documents import KEY, KEY_SCHEMA, document_key, whole_text
 from covertide.llm.suffix_sort import sort_suffixes
 from covertide.operators.joins import lookup_join
+from covertide.operators.python_steps import run_heads
 from covertide.storage.scratch import Workspace
 
 WINDOWS_PER_STEP = 1 << 15

@@ -13,7 +13,8 @@ from itertools import count
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from covertide.llm.batches import expand, run_heads
+from covertide.llm.batches import expand
+from covertide.operators.python_steps import run_heads
 
 PRIME = 2**31 - 1
 
