@@ -1,24 +1,22 @@
 """Multiplicative factors whose fitted values match the actual totals along every dimension.
 
 This is iterative proportional fitting, known in insurance rating as the method of marginal totals
-(Bailey, 1963).
+(Bailey, 1963), sped up by extrapolating from its last steps (Anderson, 1965). The cells stay as
+they are. Each pass writes a small table of factors, and only a few sums reach the driver.
 """
 
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covertide.operators.joins import lookup_join
-from covertide.storage.scratch import materialize
+from covertide.storage.scratch import Workspace
 
-# Up to this many combinations of the narrow dimensions, their factors travel as a literal.
-MAX_LITERAL_COMBINATIONS = 2_000
-MAX_PASSES = 1_000
 _REMEMBERED_STEPS = 10
 _LONGEST_LEAP = 5.0
+_SHORTEST_SHARE = 1e-3
 
 
 def rake(
@@ -26,106 +24,102 @@ def rake(
     wide: str,
     narrow: Sequence[str],
     tolerance: float = 1e-7,
-    max_literal_combinations: int = MAX_LITERAL_COMBINATIONS,
+    max_passes: int = 1000,
 ) -> DataFrame:
     """Add `fitted`: each cell's `exposure` times one positive factor per dimension.
 
-    Cells are unique by the dimensions and have positive `exposure` and `actual`. The `wide`
-    dimension may have any number of values. If the `narrow` ones prove to have few combinations, a
-    pass is one scan without a shuffle of the cells; otherwise it joins once per dimension. Fitting
-    ends when all totals agree to the relative `tolerance`.
+    Cells are unique by the dimensions and have positive `exposure` and `actual`. Any dimension may
+    have any number of values. The factors of the `wide` one follow from the others, so it should be
+    the one with the most. Fitting ends when all totals agree to the relative `tolerance`.
     """
-    cells = materialize(cells)
-    combinations = cells.groupBy(*narrow).sum("actual").take(max_literal_combinations + 1)
-    if not combinations:
-        return cells.withColumn("fitted", F.col("actual").cast("double"))
-    if len(combinations) > max_literal_combinations:
-        return _rake_by_joins(cells, [wide, *narrow], tolerance)
-    return _rake_by_literal(cells, wide, narrow, sorted(map(tuple, combinations)), tolerance)
-
-
-def _rake_by_literal(
-    cells: DataFrame, wide: str, narrow: Sequence[str], combinations: list[tuple], tolerance: float
+    with Workspace(cells.sparkSession) as work:
+        cells = work.table(cells)
+        factors, best_loss, share = None, np.inf, 0.0
+        for _ in range(max_passes):
+            fitted = _fit(cells, wide, narrow, factors)
+            stepped = work.table(_with_step(fitted, narrow, factors))
+            longest, loss, products = _progress(stepped)
+            if longest < tolerance:
+                return work.result(fitted)
+            # A plain step never raises the loss, so a leap that does is shortened towards it.
+            if loss > best_loss + 1e-12 and share > _SHORTEST_SHARE:
+                share /= 4
+            else:
+                accepted, best_loss, leap = stepped, loss, _leap(products)
+                share = 1 / max(1.0, accepted.agg(F.max(F.abs(leap))).first()[0] / _LONGEST_LEAP)
+            factors = accepted.withColumn("log_factor", F.get("landings", 0) - share * leap)
+    raise ArithmeticError(f"The factors did not settle in {max_passes} passes.")
+
+
+def _level(narrow: Sequence[str], dimension: str) -> Column:
+    """A cell's value in one narrow dimension, in a type that all of them share."""
+    values = [F.when(F.lit(name == dimension), F.col(name)).alias(name) for name in narrow]
+    return F.struct(F.lit(dimension).alias("_dimension"), *values)
+
+
+def _fit(
+    cells: DataFrame, wide: str, narrow: Sequence[str], factors: DataFrame | None
 ) -> DataFrame:
-    """The wide factors follow from the narrow ones, so only those are iterated on.
-
-    `combinations` holds the narrow values and their actual total. A cell's `_slot` is its place in
-    that list, and each slot has one log factor: the sum of those of its values.
-    """
-    slots = F.array(*[F.struct(*map(F.lit, values)) for *values, _ in combinations])
-    slot_type = cells.select(F.array(F.struct(*narrow))).schema[0].dataType
-    slot = F.array_position(slots.cast(slot_type), F.struct(*narrow)).cast("int") - 1
-    slotted = cells.withColumn("_slot", slot)
-    *labels, totals = zip(*combinations)
-    levels = [np.unique(values, return_inverse=True)[1] for values in labels]
-    actual = np.array(totals, dtype=float)
-
-    def fit(rows: DataFrame, log_factors: np.ndarray) -> DataFrame:
-        own = Window.partitionBy(wide)
-        # As JSON, all factors reach the JVM in one call.
-        factors = F.from_json(F.lit(json.dumps(np.exp(log_factors).tolist())), "array<double>")
-        weighted = rows.withColumn("fitted", F.col("exposure") * F.get(factors, F.col("_slot")))
-        scale = F.sum("actual").over(own) / F.sum("fitted").over(own)
-        return weighted.withColumn("fitted", F.col("fitted") * scale)
-
-    grouped = slotted.select(wide, "_slot", "exposure", "actual").repartition(wide)
-    grouped = grouped.sortWithinPartitions(wide).persist()
-
-    def one_pass(log_factors: np.ndarray) -> tuple[np.ndarray, float]:
-        deviance = F.sum(F.col("actual") * F.log(F.col("actual") / F.col("fitted")))
-        sums = fit(grouped, log_factors).groupBy("_slot").agg(F.sum("fitted"), deviance)
-        _, fitted, deviances = np.array(sorted(sums.collect()), dtype=float).T
-        step = np.zeros_like(log_factors)
-        for level in levels:
-            ratio = np.bincount(level, actual) / np.bincount(level, fitted * np.exp(step))
-            step += np.log(ratio)[level]
-        return step, deviances.sum() / actual.sum()
-
-    try:
-        solution = _find_fixed_point(one_pass, np.sqrt(actual), tolerance)
-    finally:
-        grouped.unpersist()
-    return fit(slotted, solution).drop("_slot")
-
-
-def _find_fixed_point(
-    one_pass: Callable[[np.ndarray], tuple[np.ndarray, float]],
-    weights: np.ndarray,
-    tolerance: float,
-) -> np.ndarray:
-    """Follow steps from 0 until they vanish, extrapolating from the last ones (Anderson, 1965).
-
-    A plain step never raises the loss, so an extrapolation that does is shortened towards it.
-    """
-    point, steps, landings, best_loss = np.zeros_like(weights), [], [], np.inf
-    for _ in range(MAX_PASSES):
-        step, loss = one_pass(point)
-        if np.abs(step).max() < tolerance:
-            return point + step
-        if loss > best_loss + 1e-12 and np.abs(point - landings[-1]).max() > tolerance:
-            point = landings[-1] + (point - landings[-1]) / 4
-            continue
-        best_loss = loss
-        steps = [*steps[-_REMEMBERED_STEPS:], step * weights]
-        landings = [*landings[-_REMEMBERED_STEPS:], point + step]
-        mix = np.linalg.lstsq(np.diff(steps, axis=0).T, steps[-1], rcond=1e-10)[0]
-        leap = np.diff(landings, axis=0).T @ mix
-        point = landings[-1] - leap / max(1.0, np.abs(leap).max() / _LONGEST_LEAP)
-    raise ArithmeticError(f"The factors did not settle in {MAX_PASSES} passes.")
-
-
-def _rake_by_joins(cells: DataFrame, dimensions: Sequence[str], tolerance: float) -> DataFrame:
-    cells = cells.withColumn("fitted", F.col("exposure").cast("double"))
-    for _ in range(MAX_PASSES):
-        cells = cells.withColumn("_moved", F.lit(0.0))
-        for dimension in dimensions:
-            ratio = (F.sum("actual") / F.sum("fitted")).alias("_ratio")
-            joined = lookup_join(cells, cells.groupBy(dimension).agg(ratio), [dimension])
-            scaled = {
-                "fitted": F.col("fitted") * F.col("_ratio"),
-                "_moved": F.greatest("_moved", F.abs(F.log("_ratio"))),
-            }
-            cells = materialize(joined.withColumns(scaled).drop("_ratio"))
-        if cells.where(F.col("_moved") >= tolerance).isEmpty():
-            return cells.drop("_moved")
-    raise ArithmeticError(f"The factors did not settle in {MAX_PASSES} passes.")
+    fitted = cells.withColumn("fitted", F.col("exposure").cast("double"))
+    for dimension in narrow if factors is not None else ():
+        own = factors.where(F.col("level._dimension") == dimension)
+        own = own.select(F.col("level")[dimension].alias(dimension), "log_factor")
+        fitted = lookup_join(fitted, own, [dimension], nulls_equal=True)
+        fitted = fitted.withColumn("fitted", F.col("fitted") * F.exp("log_factor"))
+        fitted = fitted.drop("log_factor")
+    same = Window.partitionBy(wide)
+    scale = F.sum("actual").over(same) / F.sum("fitted").over(same)
+    return fitted.withColumn("fitted", F.col("fitted") * scale)
+
+
+def _with_step(fitted: DataFrame, narrow: Sequence[str], factors: DataFrame | None) -> DataFrame:
+    """Per level, newest first: the `steps` that would even out its total, and their `landings`."""
+    levels = F.explode(F.array(*[_level(narrow, dimension) for dimension in narrow]))
+    totals = (
+        fitted.select(levels.alias("level"), "actual", "fitted")
+        .groupBy("level")
+        .agg(
+            F.sum("actual").alias("actual"),
+            F.sum(F.col("actual") * F.log(F.col("actual") / F.col("fitted"))).alias("deviance"),
+            # All dimensions move at once, so each takes its share of the way.
+            (F.log(F.sum("actual") / F.sum("fitted")) / len(narrow)).alias("step"),
+        )
+    )
+    if factors is None:
+        return totals.withColumns({"steps": F.array("step"), "landings": F.array("step")})
+    newest = {"steps": F.col("step"), "landings": F.col("log_factor") + F.col("step")}
+    kept = _REMEMBERED_STEPS + 1
+    return totals.join(factors.select("level", "log_factor", *newest), "level").withColumns(
+        {name: F.slice(F.array_prepend(name, value), 1, kept) for name, value in newest.items()}
+    )
+
+
+def _changes(history: str) -> Column:
+    return F.array_compact(F.transform(history, lambda value, at: value - F.get(history, at + 1)))
+
+
+def _progress(stepped: DataFrame) -> tuple[float, float, np.ndarray]:
+    """The longest step, the loss, and the inner products of the step and its earlier changes."""
+    sums = (
+        stepped.withColumn("terms", F.array_prepend(_changes("steps"), F.col("step")))
+        .select("*", F.posexplode("terms").alias("row", "a"))
+        .select("*", F.posexplode("terms").alias("column", "b"))
+        .groupBy("row", "column")
+        .agg(
+            F.max(F.abs("step")),
+            F.sum("deviance") / F.sum("actual"),
+            F.sum(F.col("actual") * F.col("a") * F.col("b")),
+        )
+        .collect()
+    )
+    last, _, longest, loss, _ = max(sums, default=(-1, -1, 0.0, 0.0, 0.0))
+    return longest, loss, np.reshape([row[-1] for row in sorted(sums)], (last + 1, last + 1))
+
+
+def _leap(products: np.ndarray) -> Column:
+    """The mix of earlier moves whose changes of the step best cancel the step that is left."""
+    lengths = np.sqrt(np.diag(products)[1:]) + 1e-150
+    scaled = products[1:, 1:] / np.outer(lengths, lengths)
+    mix = np.linalg.lstsq(scaled, products[1:, 0] / lengths, rcond=1e-13)[0] / lengths
+    moves = _changes("landings")
+    return sum((float(weight) * F.get(moves, at) for at, weight in enumerate(mix)), F.lit(0.0))

@@ -155,7 +155,8 @@ CELL_SCHEMA = "firm int, kind string, year int, exposure int, actual double"
 
 def test_raking_recovers_factors_that_only_a_thin_chain_of_firms_connects(spark):
     rng = random.Random(4)
-    years, kinds = [rng.uniform(0.2, 5) for _ in range(9)], {"a": 1.0, "b": 30.0}
+    years = [rng.uniform(0.2, 5) for _ in range(9)]
+    kinds = {f"kind {number}": 1 + 29 * number / 249 for number in range(250)}
     cells = [
         (firm, kind, year, exposure, exposure * (firm + 1) * factor * years[year])
         for firm in range(8)
@@ -166,9 +167,7 @@ def test_raking_recovers_factors_that_only_a_thin_chain_of_firms_connects(spark)
     np.testing.assert_allclose(*zip(*rows_of(fitted, "fitted", "actual")), rtol=1e-4)
 
 
-def test_raking_by_joins_agrees_with_raking_by_literal(spark):
+def test_raking_matches_a_table_worked_by_hand(spark):
     cells = [(1, "a", 1, 2, 10.0), (1, "b", 1, 2, 50.0), (2, "a", 1, 1, 30.0), (2, "b", 1, 1, 10.0)]
-    table = frame(spark, CELL_SCHEMA, cells)
-    by_joins = rake(table, "firm", ["kind"], max_literal_combinations=1)
-    assert_same_rows(by_joins, rake(table, "firm", ["kind"]))
-    assert [row[-1] for row in rows_of(by_joins)] == pytest.approx([24, 36, 16, 24])
+    fitted = rake(frame(spark, CELL_SCHEMA, cells), "firm", ["kind"])
+    assert [row[-1] for row in rows_of(fitted)] == pytest.approx([24, 36, 16, 24])
