@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from covertide.functions.measures import from_cents
 from covertide.functions.text import fold_label
 from covertide.functions.times import month_number
+from covertide.operators.joins import union_all
 from covertide.operators.series import before, so_far
-from covertide.plans.usable_rows import costed
+from covertide.plans.usable_rows import costed, has_placeholder_date
 from covertide.sources.tables import Tables
 from covertide.storage.scratch import materialize
 
@@ -43,31 +44,40 @@ def lag_triangle(claims: DataFrame) -> DataFrame:
     )
 
 
-def outstanding_costs(claims: DataFrame) -> DataFrame:
+def outstanding_costs(claims: DataFrame, credible_months: float = 1.0) -> DataFrame:
     """Per claim type and service month, the cost known and that still to arrive, by chain ladder.
 
-    Each lag has a growth factor: what the months that are old enough had reached at that lag, over
-    what they had reached before it. A month's known cost is grown by the factors of all lags ahead
-    of it. The last arrival month counts as complete.
+    Each lag has a growth rate: what it added to the months that are old enough, over what these had
+    reached before it. A month's known cost grows by the rates of all lags ahead of it. The last
+    arrival month counts as complete.
+
+    Of service months before the first arrival only the stragglers are known, so they feed no rate.
+    That includes cost with the placeholder date, which has rows of its own marked `is_placeholder`.
+    A rate that rests on less cost than `credible_months` average months shrinks in proportion.
     """
     claim_type = F.coalesce(fold_label("claim_type"), F.lit("(none)")).alias("claim_type")
-    cells = materialize(arrivals_by_lag(claims, claim_type))
+    is_placeholder = has_placeholder_date().alias("is_placeholder")
+    cells = materialize(arrivals_by_lag(claims, claim_type, is_placeholder))
     served = month_number("service_month")
-    today = F.lit(cells.agg(F.max(served + F.col("lag_months"))).first()[0]).cast("int")
-    months = cells.groupBy("claim_type", "service_month", (today - served).alias("lag_months")).agg(
-        F.sum("cents").alias("known")
-    )
-    lags = cells.groupBy("claim_type", "lag_months").agg(F.sum("cents").alias("added"))
+    arrivals = cells.agg(*[edge(served + F.col("lag_months")) for edge in (F.min, F.max)]).first()
+    opening, today = (F.lit(month).cast("int") for month in arrivals)
+    feeding = F.sum(F.when(served >= opening, F.col("cents")))
+    months = cells.groupBy(
+        "claim_type", "service_month", "is_placeholder", (today - served).alias("lag_months")
+    ).agg(F.sum("cents").alias("known"), feeding.alias("reached"))
+    lags = cells.groupBy("claim_type", "lag_months").agg(feeding.alias("added"))
 
     # All that was added at earlier lags, less the months that are too young, is a lag's base.
-    series = Window.partitionBy("claim_type").orderBy("lag_months")
-    base = F.sum(F.col("added") - F.col("known")).over(before(series))
-    growth = F.when(F.col("base") > 0, F.log1p(F.try_divide("added", "base")))
-    ahead = F.sum(growth).over(series.rowsBetween(1, Window.unboundedFollowing))
+    one_type = Window.partitionBy("claim_type")
+    series = one_type.orderBy("lag_months", F.asc_nulls_first("service_month"))
+    base = F.sum(F.coalesce("added", -F.col("reached"))).over(before(series))
+    credible = credible_months * F.avg("reached").over(one_type)
+    growth = F.log1p(F.col("added") / F.greatest("base", "credible"))
+    ahead = F.sum("growth").over(series.rowsBetween(1, Window.unboundedFollowing))
     return (
-        lags.join(months, ["claim_type", "lag_months"], "full")
-        .fillna(0, ["added", "known"])
-        .withColumn("base", base)
+        union_all([lags, months])
+        .withColumns({"base": base, "credible": credible})
+        .withColumn("growth", F.when(F.col("base") > 0, growth))
         .withColumn("ahead", F.coalesce(ahead, F.lit(0.0)))
         .where(F.isnotnull("service_month"))
         .select(
@@ -77,6 +87,7 @@ def outstanding_costs(claims: DataFrame) -> DataFrame:
             from_cents("known").alias("known_cost"),
             (from_cents("known") * F.expm1("ahead")).alias("outstanding_cost"),
             F.exp(-F.col("ahead")).alias("completion"),
+            "is_placeholder",
         )
     )
 

@@ -123,19 +123,28 @@ OUTSTANDING_COSTS = f"""
     WITH claims AS (
         SELECT coalesce({sql.fold("claim_type")}, '(none)') AS kind, cents,
             date_trunc('month', service_date)::DATE AS service_month,
+            service_date <= DATE '1970-01-01' AS is_placeholder,
+            service_date >= date_trunc('month', min(received_on) OVER ()) AS seen_whole,
             date_diff('month', service_date, received_on) AS lag_months,
             date_diff('month', service_date, max(received_on) OVER ())::INT AS age_months
         FROM {sql.costed("claims_raw")} WHERE service_date <= received_on
+    ), sizes AS (
+        SELECT kind, sum(cents) / count(DISTINCT service_month) AS usual
+        FROM claims WHERE seen_whole GROUP BY kind
     ), factors AS (
         SELECT kind, step, sum(cents) FILTER (lag_months < step) AS base,
-            sum(cents) FILTER (lag_months <= step) / base AS factor
-        FROM (SELECT DISTINCT lag_months AS step FROM claims) JOIN claims ON age_months >= step
-        GROUP BY kind, step HAVING base > 0 AND factor > 0
+            1 + sum(cents) FILTER (lag_months = step) / greatest(base, usual) AS factor
+        FROM (SELECT DISTINCT lag_months AS step FROM claims)
+        JOIN claims ON seen_whole AND age_months >= step JOIN sizes USING (kind)
+        GROUP BY kind, step, usual HAVING base > 0 AND factor > 0
     ), months AS (
-        SELECT kind AS claim_type, service_month, age_months, sum(cents) / 100 AS known_cost
+        SELECT kind AS claim_type, service_month, age_months, sum(cents) / 100 AS known_cost,
+            is_placeholder
         FROM claims GROUP BY ALL
     )
-    SELECT months.*, known_cost * (coalesce(product(factor), 1) - 1) AS outstanding_cost,
-        1 / coalesce(product(factor), 1) AS completion
-    FROM months LEFT JOIN factors ON claim_type = kind AND step > age_months GROUP BY 1, 2, 3, 4
+    SELECT months.* EXCLUDE (is_placeholder),
+        known_cost * (coalesce(product(factor), 1) - 1) AS outstanding_cost,
+        1 / coalesce(product(factor), 1) AS completion, is_placeholder
+    FROM months LEFT JOIN factors ON claim_type = kind AND step > age_months
+    GROUP BY 1, 2, 3, 4, 7
 """

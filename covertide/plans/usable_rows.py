@@ -1,6 +1,8 @@
 """Which claim and plan rows the analyses use, and in what form."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covertide.functions.identifiers import standard_ein
@@ -11,6 +13,13 @@ from covertide.operators.intervals import to_spans
 
 # One line of coverage: what a company holds of one type. Claims are matched to plans by it.
 LINE = ("company_ein", "plan_type")
+# What senders' systems write for a service date that they don't know.
+PLACEHOLDER_DATE = date(1970, 1, 1)
+
+
+def has_placeholder_date() -> Column:
+    """Whether a claim is dated on the placeholder, or on an even earlier stand-in."""
+    return F.col("service_date") <= PLACEHOLDER_DATE
 
 
 def with_standard_ein(rows: DataFrame) -> DataFrame:
