@@ -33,10 +33,10 @@ def one_edit_keys(text: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.length(text) * 2), around_hole)
 
 
-def with_deletions(text: Column) -> Column:
-    """The text and each way of dropping one character. Texts one slip or swap apart share one."""
+def deletion_keys(text: Column) -> Column:
+    """Hashes of the text less any one character or none. Texts a slip or swap apart share one."""
 
     def without(position: Column) -> Column:
-        return F.concat(F.left(text, position), F.substr(text, position + 2))
+        return F.xxhash64(F.concat(F.left(text, position), F.substr(text, position + 2)))
 
     return F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(text)), without))

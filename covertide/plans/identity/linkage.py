@@ -6,17 +6,19 @@ with an equal key are one person, and so are chains of such rows. Keys replace t
 pairs, so a huge employer or a shared mailbox costs no more than its rows, and people behind a
 shared mailbox stay apart because their names differ.
 
-    same_id       the same id, and the same given or family name or no names that conflict
-    same_name     the same name in the same setting, ignoring case, accents and word order
-    similar_name  names one slip or swap of letters apart, in the same setting
-    initial       an initial and family name that fit just one given name in the setting
+    same_id        the same id and given or family name, unless the id has unrelated names
+    same_name      the same name in the same setting, ignoring case, accents and word order
+    same_email     the same address, if only one name is ever given with it
+    similar_email  the same name, addresses one slip apart, and no other employer or start day
+    similar_name   names one slip or swap apart in the same setting; short ones in all settings
+    initial        an initial and family name that fit just one given name in the setting
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covertide.functions.identifiers import standard_ein
-from covertide.functions.spelling import fold_letters, with_deletions
+from covertide.functions.spelling import deletion_keys, fold_letters
 from covertide.functions.text import empty_to_null
 from covertide.functions.times import parse_utc, utc_date
 from covertide.operators.joins import lookup_join, union_all
@@ -25,10 +27,9 @@ from covertide.sources.tables import Tables
 from covertide.storage.scratch import materialize
 
 # Strongest first.
-MATCH_RULES = ("same_id", "same_name", "similar_name", "initial")
-# Lengths at which names can be similar. In shorter ones a letter is too much of the difference
-# between two people, and longer text is no name.
-SIMILAR_LENGTHS = (8, 200)
+MATCH_RULES = ("same_id", "same_name", "same_email", "similar_email", "similar_name", "initial")
+# A key links nobody if its rows differ in one of these.
+_GUARDS = ("must_agree", "must_agree_too")
 
 _ADDRESS = r"(?s)\A(.*?)(?:@+| at )([a-z0-9.-]+)"
 
@@ -38,9 +39,10 @@ def _words(text: Column) -> Column:
 
 
 def person_profiles(employees: DataFrame) -> DataFrame:
-    """Per row: its `given` and `family` name and its `settings`.
+    """Per row: its `given` and `family` name, its `address`, `ein` and `start_day`.
 
-    A missing or abbreviated name is completed from an email of the form `given.family@`.
+    A missing or abbreviated name is completed from an email of the form `given.family@`. A name of
+    one word has an empty family name.
     """
     address = fold_letters("email")
     in_spoken_order = F.regexp_replace(fold_letters("full_name"), r"(?s)\A([^,]*),(.*)", "$2 $1")
@@ -61,78 +63,116 @@ def person_profiles(employees: DataFrame) -> DataFrame:
     given, family = first_and_last("written")
     mailed_given, mailed_family = first_and_last("mailed")
     is_abbreviated = (given == F.left(mailed_given, F.lit(1))) & (family == mailed_family)
-    settings = F.array(
-        F.concat(F.regexp_replace("mailbox", "[^a-z0-9]+", ""), F.lit("@"), "domain"),
-        F.concat("ein", F.lit(" since "), "start_day"),
-        F.concat("domain", F.lit(" since "), "start_day"),
-    )
+    only_word = F.get("written", 0)
+    given = F.coalesce(F.when(is_abbreviated, mailed_given), given, mailed_given, only_word)
+    bare_mailbox = F.regexp_replace("mailbox", r"[^\p{L}0-9]+", "")
     return parts.select(
         "row_id",
         "person_id",
-        F.coalesce(F.when(is_abbreviated, mailed_given), given, mailed_given).alias("given"),
-        F.coalesce(family, mailed_family).alias("family"),
-        settings.alias("settings"),
+        given.alias("given"),
+        F.coalesce(family, mailed_family, F.when(only_word.isNotNull(), "")).alias("family"),
+        F.concat(bare_mailbox, F.lit("@"), "domain").alias("address"),
+        "domain",
+        "ein",
+        "start_day",
     )
 
 
-def match_keys(profiles: DataFrame) -> DataFrame:
-    """Every `(rule, setting, part, rest)` key of every row: a name part and what goes with it.
-
-    A key links nobody if its rows differ in `must_agree`.
-    """
+def match_keys(profiles: DataFrame, short_name: int) -> DataFrame:
+    """Every key of every row: a `rule`, the `setting` that must be equal, and a hashed `detail`."""
 
-    def keys(rows: DataFrame, rule: str, rest: Column, *extra: Column) -> DataFrame:
+    def keys(rows: DataFrame, rule: str, setting: Column, detail: Column, *guards: Column):
+        guarded = [F.when(x.isNotNull(), F.xxhash64(x)).alias(as_) for x, as_ in zip(guards, _GUARDS)]
         strength = F.lit(MATCH_RULES.index(rule)).alias("rule")
-        return rows.select("row_id", strength, "setting", "part", rest.alias("rest"), *extra)
+        keyed = rows.where(setting.isNotNull())
+        return keyed.select("row_id", strength, setting.alias("setting"), detail.alias("detail"), *guarded)
 
+    part, rest, address = F.col("part"), F.col("rest"), F.col("address")
     either_way = [
-        F.struct(F.col(part).alias("part"), F.col(rest).alias("rest"))
-        for part, rest in [("given", "family"), ("family", "given")]
+        F.struct(F.col(first).alias("part"), F.col(second).alias("rest"))
+        for first, second in [("given", "family"), ("family", "given")]
     ]
-    halves = profiles.where(F.isnotnull("family")).select("*", F.inline(F.array(*either_way)))
-    person_id = F.col("person_id").cast("string")
-    by_id_alone = profiles.withColumns({"setting": person_id, "part": F.lit("")})
-    any_given = F.when(F.isnotnull("given"), F.xxhash64("given")).alias("must_agree")
-    placed = halves.withColumn("setting", F.explode("settings"))
-
-    # Loose keys are many, and only needed where one part occurs with differing rests.
-    part, rest = F.col("part"), F.col("rest")
-    contested = (
-        placed.groupBy("setting", "part")
-        .agg((F.min(F.xxhash64(rest)) != F.max(F.xxhash64(rest))).alias("differs"))
-        .where("differs")
+    name = _joined(F.least("given", "family"), F.greatest("given", "family"))
+    nothing = F.lit(0).cast("bigint")
+
+    trusted, person_id = _with_trusted_id(profiles), F.col("person_id").cast("string")
+    trusted_halves = trusted.select("*", F.inline(F.array(*either_way))).where(part != "")
+
+    everything = _joined(address, "ein", "start_day")
+    settings = F.array(everything, address, _joined("ein", "start_day"), _joined("domain", "start_day"))
+    placed = (
+        profiles.select("*", F.inline(F.array(*either_way)))
+        .select("*", F.posexplode(settings).alias("setting_no", "place"))
+        .withColumn("place", _joined("place", part))
     )
-    loose = materialize(lookup_join(placed, contested, ["setting", "part"], "left_semi"))
+    # Loose keys are many, and only needed where something equal comes with something that differs.
+    loose = _contested(placed, F.col("place"), rest)
     is_spelt_out = F.length(rest) > 1
-    name_length = F.length(part) + F.length(rest)
-    comparable = loose.where(is_spelt_out & name_length.between(*SIMILAR_LENGTHS))
-    full_given = F.when(is_spelt_out, F.xxhash64(rest)).alias("must_agree")
+    is_telling = (F.length(part) + F.length(rest) >= short_name) | (F.col("setting_no") == 0)
+    # Numbers tell namesakes' addresses apart, so they are no place for a slip.
+    namesakes = _joined(name, F.regexp_replace(address, "[^0-9]+", ""))
+    readdressed = _contested(profiles, namesakes, address)
+
+    place, slips = F.col("place"), lambda text: F.explode(deletion_keys(text))
+    initial, full_given = F.xxhash64(rest.substr(1, 1)), F.when(is_spelt_out, rest)
+    is_family = (part == F.col("family")) & (part != "")
     return union_all(
         [
-            keys(halves.withColumn("setting", person_id), "same_id", F.lit("")),
-            keys(by_id_alone, "same_id", F.lit(""), any_given),
-            keys(placed.where(part <= rest), "same_name", rest),
-            keys(comparable, "similar_name", F.explode(with_deletions(rest))),
-            keys(loose.where(part == F.col("family")), "initial", rest.substr(1, 1), full_given),
+            keys(trusted_halves, "same_id", person_id, F.xxhash64(part)),
+            keys(trusted, "same_id", person_id, nothing, F.col("given")),
+            keys(placed.where(part <= rest), "same_name", place, F.xxhash64(rest)),
+            keys(profiles, "same_email", address, nothing, name),
+            keys(readdressed, "similar_email", namesakes, slips(address), F.col("ein"), F.col("start_day")),
+            keys(loose.where(is_spelt_out & is_telling), "similar_name", place, slips(rest)),
+            keys(loose.where(is_family), "initial", place, initial, full_given),
         ]
-    ).where(F.isnotnull("setting"))
+    )
+
+
+def _joined(*parts: Column | str) -> Column:
+    """Several texts as one; null if any is."""
+    return F.concat(*[piece for part in parts for piece in (part, F.lit(" "))])
+
+
+def _contested(rows: DataFrame, same: Column, differing: Column) -> DataFrame:
+    """The rows of those values of `same` that come with more than one value of `differing`."""
+    rows, value = rows.withColumn("_same", same), F.xxhash64(differing)
+    varied = rows.groupBy("_same").agg((F.min(value) != F.max(value)).alias("varies"))
+    return materialize(lookup_join(rows, varied.where("varies"), ["_same"], "left_semi"))
+
+
+def _with_trusted_id(profiles: DataFrame) -> DataFrame:
+    """The rows of ids under which all names have an initial in common.
+
+    A person keeps one through a marriage or a typo. A placeholder id, given to many, doesn't.
+    """
+
+    def initial(half: str) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(half) % 64)
+        return F.when(F.col(half) == "", 0).otherwise(bit)
+
+    common = F.bit_and(initial("given").bitwiseOR(initial("family"))).alias("common")
+    placeholders = profiles.groupBy("person_id").agg(common).where(F.col("common") == 0)
+    return lookup_join(profiles, placeholders, ["person_id"], "left_anti")
 
 
-def link_people(employees: DataFrame) -> DataFrame:
+def link_people(employees: DataFrame, short_name: int = 8) -> DataFrame:
     """One row per input row: the person it belongs to and why.
 
     `person_key` is the person's lowest `row_id`; `person_rows` and `person_ids` count their rows
     and distinct ids. `matched_by` is the strongest rule that ties the row to another, else null.
+    In a name of fewer than `short_name` letters, one letter is much of the difference between two
+    people, so a slip is accepted only if address, employer and start day all agree.
     """
     profiles = materialize(person_profiles(employees))
-    keys = match_keys(profiles)
-    key = ["rule", "setting", "part", "rest"]
+    keys = materialize(match_keys(profiles, short_name))
+    key = ["rule", "setting", "detail"]
     shared = (
         keys.groupBy(*key)
         .agg(
             F.min("row_id").alias("anchor"),
             F.max("row_id").alias("largest"),
-            F.equal_null(F.min("must_agree"), F.max("must_agree")).alias("agrees"),
+            F.least(*[F.equal_null(F.min(x), F.max(x)) for x in _GUARDS]).alias("agrees"),
         )
         .where((F.col("anchor") != F.col("largest")) & F.col("agrees"))
     )

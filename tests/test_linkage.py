@@ -1,18 +1,32 @@
 """Fuzzy linkage of employee rows. The people here are made up."""
 
+from collections import Counter
 from math import comb
 
 from pyspark.sql import functions as F
 
+from covertide.functions.identifiers import clean_email
+from covertide.operators.ranking import latest_per_key
 from covertide.plans.identity.linkage import link_people
 from covertide.sources.tables import Tables
-from tests.support import EIN_B, raw, rows_of
+from tests.support import EIN_A, EIN_B, EIN_C, raw, rows_of
 
 
 def person(name, email=None, **fields):
     return {"full_name": name, "email": email, "start_date": "2020-05-04", **fields}
 
 
+def link_as_listed(spark, people: list[list[dict]]) -> list[str]:
+    """Check that each list of rows becomes one person, and return what matched each row."""
+    linked = link_people(raw(spark, "employees", [row for rows in people for row in rows]))
+    expected = []
+    for rows in people:
+        expected += [(len(expected), len(rows))] * len(rows)
+    found = sorted(rows_of(linked, "row_id", "person_key", "person_rows", "matched_by"))
+    assert [row[1:3] for row in found] == expected
+    return [row[3] for row in found]
+
+
 def test_variants_of_one_person_are_linked_and_lookalikes_are_not(spark):
     people = [
         [
@@ -36,18 +50,61 @@ def test_variants_of_one_person_are_linked_and_lookalikes_are_not(spark):
         [person(None, "office@shop.example")],
         [person(None, "office@shop.example")],
     ]
-    linked = link_people(raw(spark, "employees", [row for rows in people for row in rows]))
-    expected = []
-    for rows in people:
-        expected += [(len(expected), len(rows))] * len(rows)
-    found = sorted(rows_of(linked, "row_id", "person_key", "person_rows", "matched_by"))
-    assert [row[1:3] for row in found] == expected
-    assert [row[3] for row in found[:9]] == [
+    assert link_as_listed(spark, people)[:9] == [
         *("same_id", "same_name", "same_name", "similar_name", "similar_name"),
         *("initial", "same_name", "same_id", None),
     ]
 
 
+def test_short_names_misspelt_emails_and_placeholder_ids(spark):
+    link_as_listed(
+        spark,
+        [
+            [person("Ann Lee", "alee@shop.example"), person("Anne Lee", "alee@shop.example")],
+            [
+                person("Priya Raman", "priya.raman@shop.example"),
+                person("Priya Raman", "priya.ramna@shop.example", start_date=None),
+                person("Priya Raman", "priya.raman@shpo.example", start_date=None),
+            ],
+            [person("Priya Raman", "priya.raman2@shop.example", start_date=None)],
+            [person("Jo Keller", "jkeller@shop.example"), person(None, "jkeller@shop.example")],
+            [person("王伟", person_id=5), person("王伟", person_id=6)],
+            [person("王芳")],
+            [person("Maria Okafor", person_id=0, company_ein=EIN_A)],
+            [person("Maria Zhang", person_id=0, company_ein=EIN_B)],
+            [person("Wei Zhang", person_id=0, company_ein=EIN_C)],
+            [person("Lu " + "Abcdefg" * 40), person("Lu " + "Abcdefg" * 40 + "h")],
+        ],
+    )
+
+
+def test_planted_typos_are_linked_to_their_own_person_only(spark, sample_dir):
+    def mistyped(name: str):
+        return F.overlay(name, F.lit("q"), F.lit(3) + (F.col("row_id") % 2).cast("int"), 1)
+
+    originals = Tables(spark, sample_dir).employees.dropna(subset=["person_id", "full_name"])
+    originals = latest_per_key(originals.where(clean_email("email").isNotNull()), ["person_id"], ["row_id"])
+    in_name = F.col("row_id") % 4 < 2
+    retyped = originals.withColumns(
+        {
+            "row_id": -1 - F.col("row_id"),
+            "person_id": F.lit(None).cast("bigint"),
+            "full_name": F.when(in_name, mistyped("full_name")).otherwise(F.col("full_name")),
+            "email": F.when(in_name, F.col("email")).otherwise(mistyped("email")),
+            "start_date": F.lit(None).cast("string"),
+        }
+    )
+    truth = dict(rows_of(link_people(originals), "row_id", "person_key"))
+    found = dict(rows_of(link_people(originals.unionByName(retyped)), "row_id", "person_key"))
+    recall = sum(found[row] == found[-1 - row] for row in truth) / len(truth)
+
+    def pairs(labels) -> int:
+        return sum(comb(size, 2) for size in Counter(labels).values())
+
+    right = pairs((key, truth[max(row, -1 - row)]) for row, key in found.items())
+    assert recall > 0.95 and right / pairs(found.values()) > 0.99
+
+
 def test_hidden_ids_are_recovered_from_names_and_emails(spark, sample_dir):
     employees = Tables(spark, sample_dir).employees
     linked = link_people(employees.withColumn("person_id", F.lit(None).cast("bigint")))
