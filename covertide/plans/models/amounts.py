@@ -54,7 +54,7 @@ def unusually_large_claims(
         return F.sum(F.col("n") * value) / (F.sum("n") + extra_weight)
 
     def with_level(rows: DataFrame, key: str, level) -> DataFrame:
-        return lookup_join(rows, rows.groupBy(key).agg(level), [key], "inner")
+        return lookup_join(rows, materialize(rows.groupBy(key).agg(level)), [key], "inner")
 
     cells = with_level(cells, "claim_type", weighted_mean(F.col("mean")).alias("type_level"))
     excess = weighted_mean(F.col("mean") - F.col("type_level"), credibility)

@@ -1,12 +1,14 @@
 """A frequency-and-severity forecast of each company's claim cost, tested against what came.
 
-A company's expected cost is its monthly claim rate times its average claim, which is pulled
-towards the book's where it has few. Two factors come from the whole book: how busy the coming
-season was in earlier years, and how much dearer claims have lately become. Months with an outbreak
-of claims are left out of all learning, because they don't recur. The forecast is the median
-outcome and not the mean, since that has the least absolute error and costs are very skewed.
+All known claims count, each less the older it is. A company's expected cost is its monthly claim
+rate times its average claim, which is pulled towards the book's where it has few. Two factors come
+from the whole book: how busy the coming season was in earlier years, and how much dearer claims
+have lately become. Outbreaks and very large claims seldom recur, so they weigh less. The forecast
+is the median outcome and not the mean, since that has the least absolute error.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,75 +20,104 @@ from covertide.sources.tables import Tables
 from covertide.storage.scratch import materialize
 
 HORIZON_DAYS = 90
-HISTORY_MONTHS = 36
-# For learning, a claim counts as at most this many average claims.
-LARGE_CLAIM = 15
-# Own experience weighs as much as the general assumption when it rests on this many claims.
-CREDIBLE_CLAIMS = 30
 
 _MONTH_DAYS = 365.25 / 12
 
 
+@dataclass(frozen=True)
+class Weighting:
+    """How much each known claim counts.
+
+    Its weight halves every `half_life_months`. Beyond `large_claim` average claims, it also falls
+    in proportion to the amount. A company's own experience weighs as much as the book's when it
+    rests on `credible_claims`.
+    """
+
+    half_life_months: float = 24.0
+    large_claim: float = 15.0
+    credible_claims: float = 30.0
+
+
 def _total(value: Column, condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
 
 
-def company_experience(known: DataFrame, cutoff: date) -> DataFrame:
-    """Whole-number totals per company over its ordinary months, counted back from the cutoff."""
-    size, count = known.agg(F.sum(F.abs("cents")), F.count("*")).first()
-    limit = LARGE_CLAIM * size // count if count else 0
-    limited = F.greatest(F.least("cents", F.lit(limit)), F.lit(-limit))
-    months_back = F.floor((F.datediff(F.lit(cutoff), "service_date") - 1) / _MONTH_DAYS)
+def _exact_sum(value: Column) -> Column:
+    """Decimals add up the same in any order, which keeps the forecast repeatable to the cent."""
+    return F.coalesce(F.sum(value.cast("decimal(38,6)")).cast("double"), F.lit(0.0))
+
+
+def company_experience(known: DataFrame, cutoff: date, weighting: Weighting) -> DataFrame:
+    """Weighted totals per company over all its months, which are counted back from the cutoff."""
+
+    def months_back(day: Column | str) -> Column:
+        return F.floor((F.datediff(F.lit(cutoff), day) - 1) / _MONTH_DAYS)
+
+    size, count, book_age = known.agg(
+        F.sum(F.abs("cents")), F.count("*"), months_back(F.min("received_on"))
+    ).first()
+    large = int(weighting.large_claim * size / count) if count else 0
+    tempered = (F.signum("cents") * F.least(F.abs("cents"), F.lit(large))).cast("bigint")
     age, claims, cents = F.col("age"), F.col("claims"), F.col("cents")
     company = Window.partitionBy("company_ein")
+    # A claim can't be from the future, and stragglers from before the book don't lengthen it.
+    watched = F.least(F.max(age).over(company), F.lit(book_age or 0)) + 1
     monthly = (
-        known.withColumn("age", months_back)
-        .where(age.between(0, HISTORY_MONTHS - 1))
+        known.withColumn("age", months_back(F.least("service_date", "received_on")))
         .groupBy("company_ein", "age")
         .agg(
             F.count("*").alias("claims"),
-            F.sum(limited).alias("cents"),
-            F.sum(limited.cast("decimal(18,0)") * limited).alias("squares"),
+            F.sum(tempered).alias("cents"),
+            F.sum(tempered.cast("decimal(18,0)") * tempered).alias("squares"),
         )
-        .withColumn("span", F.greatest(F.max(age).over(company) + 1, F.lit(3)))
+        .withColumn("span", F.greatest(watched, F.lit(3)))
         .withColumn("usual", F.sum(claims).over(company) / F.col("span"))
     )
 
-    # Half as many again as usual, and four standard deviations of a Poisson count on top.
-    ordinary = claims <= 1.5 * F.col("usual") + 4 * F.sqrt("usual") + 1
-    # The last three months of each year back are those that now lie ahead.
-    in_season, span = age % 12 >= 9, F.max("span")
-    season_months = F.floor(span / 12) * 3 + F.greatest(span % 12 - 9, F.lit(0))
+    def decay(months: Column) -> Column:
+        return F.pow(0.5, months / weighting.half_life_months)
+
+    def in_season(months: Column) -> Column:
+        """1 in the last three months of each year back, which are those that now lie ahead."""
+        return (months % 12 >= 9).cast("int")
+
+    def over_span(value: Callable[[Column], Column]) -> Column:
+        months = F.sequence(F.lit(0), F.max("span") - 1)
+        return F.aggregate(months, F.lit(0.0), lambda so_far, month: so_far + value(month))
+
+    # An outbreak: half as many again as usual, and four standard deviations of a Poisson count.
+    ordinary = 1.5 * F.col("usual") + 4 * F.sqrt("usual") + 1
+    weight = decay(age) * F.least(ordinary / claims, F.lit(1.0)) ** 4
+    discounted = F.when(age < F.col("span"), decay(age) - weight)
+    recent = (age < 12).cast("int")
+    season_months = over_span(lambda month: decay(month) * in_season(month))
     return monthly.groupBy("company_ein").agg(
-        (span - F.count_if(~ordinary)).alias("months"),
-        _total(claims, ordinary).alias("claims"),
-        _total(cents, ordinary).alias("cents"),
-        _total(F.col("squares"), ordinary).alias("squares"),
-        (season_months - F.count_if(in_season & ~ordinary)).alias("season_months"),
-        _total(claims, ordinary & in_season).alias("season_claims"),
-        _total(claims, ordinary & (age < 12)).alias("recent_claims"),
-        _total(cents, ordinary & (age < 12)).alias("recent_cents"),
+        (over_span(decay) - _exact_sum(discounted)).alias("months"),
+        _exact_sum(weight * claims).alias("claims"),
+        _exact_sum(weight * cents).alias("cents"),
+        _exact_sum(weight * F.col("squares")).alias("squares"),
+        (season_months - _exact_sum(discounted * in_season(age))).alias("season_months"),
+        _exact_sum(weight * in_season(age) * claims).alias("season_claims"),
+        _exact_sum(weight * recent * claims).alias("recent_claims"),
+        _exact_sum(weight * recent * cents).alias("recent_cents"),
     )
 
 
-def predict_costs(known: DataFrame, cutoff: date) -> DataFrame:
+def predict_costs(known: DataFrame, cutoff: date, weighting: Weighting = Weighting()) -> DataFrame:
     """`predicted_cost` per company for the horizon from the cutoff, from costed claims."""
-    companies = materialize(company_experience(known, cutoff))
-    rate = F.col("claims") / F.col("months")
-    # Decimals add up the same in any order, which keeps the forecast repeatable to the cent.
-    even_season = (rate * F.col("season_months")).cast("decimal(24,6)")
-    book = companies.withColumn("even_season", even_season).drop("company_ein")
-    totals = book.agg(*map(F.sum, book.columns)).first()
-    total = {name: float(value or 0) for name, value in zip(book.columns, totals)}
+    companies = materialize(company_experience(known, cutoff, weighting))
+    rate, credible = F.col("claims") / F.col("months"), weighting.credible_claims
+    book = companies.withColumn("even_season", rate * F.col("season_months")).drop("company_ein")
+    total = book.agg(*[_exact_sum(F.col(name)).alias(name) for name in book.columns]).first()
     if total["cents"] <= 0:
         return companies.select("company_ein", F.lit(0.0).alias("predicted_cost"))
 
     mean_claim = total["cents"] / total["claims"]
 
     def credible_mean(cents, claims):
-        return (cents + CREDIBLE_CLAIMS * mean_claim) / (claims + CREDIBLE_CLAIMS)
+        return (cents + credible * mean_claim) / (claims + credible)
 
-    season = (total["season_claims"] + CREDIBLE_CLAIMS) / (total["even_season"] + CREDIBLE_CLAIMS)
+    season = (total["season_claims"] + credible) / (total["even_season"] + credible)
     inflation = credible_mean(total["recent_cents"], total["recent_claims"]) / mean_claim
     expected_claims = rate * (season * HORIZON_DAYS / _MONTH_DAYS)
     mean = expected_claims * credible_mean(F.col("cents"), F.col("claims")) * inflation
@@ -97,7 +128,7 @@ def predict_costs(known: DataFrame, cutoff: date) -> DataFrame:
     return companies.select("company_ein", predicted.alias("predicted_cost"))
 
 
-def forecast_costs(claims: DataFrame, cutoff: date) -> DataFrame:
+def forecast_costs(claims: DataFrame, cutoff: date, weighting: Weighting = Weighting()) -> DataFrame:
     """Per company known at the cutoff: cost just before it, cost from it on, and the forecast.
 
     The forecast sees only claims that were received before the cutoff.
@@ -115,7 +146,7 @@ def forecast_costs(claims: DataFrame, cutoff: date) -> DataFrame:
     return (
         outcomes.where("is_known")
         .drop("is_known")
-        .join(predict_costs(rows.where(is_known), cutoff), "company_ein", "left")
+        .join(predict_costs(rows.where(is_known), cutoff, weighting), "company_ein", "left")
         .fillna(0.0, ["predicted_cost"])
     )
 

@@ -19,9 +19,6 @@ from covertide.storage.scratch import materialize, parked
 # Band edges in days: for the length of a plan, and for its distance from the plan before.
 TERM_BANDS = (0, 45, 135, 270, 450)
 ENTRY_BANDS = (-100, 1, 2, GRACE_DAYS + 1)
-# A plan that ended fewer days than this before the cutoff is only known if it was renewed
-# promptly, so learning from it would understate the risk.
-SETTLING_DAYS = 60
 
 # A fixed pull of every effect towards 0, which matters only for rare categories.
 _PRIOR_PRECISION = 2.0
@@ -33,6 +30,7 @@ _FEATURES = [
     "is_nested",
     "has_switched",
     "company_record",
+    "ended_lately",
 ]
 
 
@@ -75,18 +73,21 @@ def lapse_examples(plans: DataFrame) -> DataFrame:
     )
 
 
-def score_lapse_risk(plans: DataFrame, cutoff: date) -> DataFrame:
+def score_lapse_risk(plans: DataFrame, cutoff: date, settling_days: int = 60) -> DataFrame:
     """Learn from plans whose successor began before the cutoff, and score all the others.
 
     The model is a logistic regression. Its features take few values, so it is fitted to counts of
     equal examples; they are hashed, so its size doesn't grow with the number of carriers.
+
+    A plan that ended within `settling_days` of the cutoff is only known if it was renewed promptly.
+    Such examples get an effect of their own, which keeps that bias out of the scores.
     """
-    examples = lapse_examples(plans)
-    is_settled = F.col("next.start_date") < cutoff
-    is_training = is_settled & (F.datediff(F.lit(cutoff), "end_date") > SETTLING_DAYS)
+    is_training = F.col("next.start_date") < cutoff
+    ended_lately = is_training & (F.datediff(F.lit(cutoff), "end_date") <= settling_days)
+    examples = lapse_examples(plans).withColumn("ended_lately", ended_lately)
     label = F.col("lapsed").cast("double").alias("label")
     counts = examples.where(is_training).groupBy(*_FEATURES, label).count()
-    scored, probability = examples.where(~is_settled), F.lit(0.5)
+    scored, probability = examples.where(~is_training), F.lit(0.5)
     # A fitted model carries its session to the executors, and a session that has ever observed
     # metrics can't be serialised, so the fit gets a fresh one.
     with parked(plans.sparkSession.newSession(), counts) as training:

@@ -1,25 +1,24 @@
-"""Slow movements in a company's monthly claim cost: steady trends and lasting shifts."""
+"""Steady trends in a company's monthly claim cost."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covertide.functions.measures import from_cents, relative_change
+from covertide.functions.measures import from_cents
 from covertide.functions.times import month_number, month_start
 from covertide.plans.usable_rows import costed, with_standard_ein
 from covertide.sources.tables import Tables
-from covertide.storage.scratch import materialize
 
 # A claim served longer than this before it arrived, or after it, is taken to be misdated.
 MAX_DELAY_DAYS = 730
 
 
 def monthly_costs(claims: DataFrame) -> DataFrame:
-    """`cents` and `claim_count` per company and numbered service `month`, of well-dated claims."""
+    """`cents` per company and numbered service `month`, of well-dated claims."""
     plausible = claims.where(F.datediff("received_on", "service_date").between(0, MAX_DELAY_DAYS))
     return (
         costed(with_standard_ein(plausible))
         .groupBy("company_ein", month_number("service_date").alias("month"))
-        .agg(F.sum("cents").alias("cents"), F.count("*").alias("claim_count"))
+        .agg(F.sum("cents").alias("cents"))
     )
 
 
@@ -58,108 +57,6 @@ def fit_trends(claims: DataFrame, min_months: int = 3) -> DataFrame:
     )
 
 
-def market_adjusted_costs(claims: DataFrame) -> DataFrame:
-    """Each company's `cost` for every month from its first on, with the market's swings taken out.
-
-    The market level of a month is how the other companies' costs stand to their own averages then.
-    That covers the season, inflation and recent months whose claims are still arriving. Weights
-    and ratios are limited, so that neither a huge employer nor a huge claim sets the level.
-    """
-    full_weight, highest_ratio = 10.0, 4.0
-    monthly = materialize(monthly_costs(claims))
-    last_month = F.lit(monthly.agg(F.max("month")).first()[0]).cast("int")
-    company = Window.partitionBy("company_ein")
-    until = F.coalesce(F.lead("month").over(company.orderBy("month")) - 1, last_month)
-    has_claims = F.col("filled") == F.col("month")
-    filled = (
-        monthly.withColumn("until", until)
-        .withColumn("filled", F.explode(F.sequence("month", "until")))
-        .select(
-            "company_ein",
-            F.col("filled").alias("month"),
-            F.greatest(F.when(has_claims, from_cents("cents")), F.lit(0.0)).alias("cost"),
-            F.when(has_claims, F.col("claim_count")).otherwise(0).alias("claim_count"),
-        )
-    )
-    ratio = F.coalesce(F.try_divide("cost", F.avg("cost").over(company)), F.lit(1.0))
-    votes = filled.withColumn(
-        "weight", F.least(F.avg("claim_count").over(company), F.lit(full_weight))
-    ).withColumn("vote", F.col("weight") * F.least(ratio, F.lit(highest_ratio)))
-    market = votes.groupBy("month").agg(
-        F.sum("vote").alias("votes"), F.sum("weight").alias("weights")
-    )
-    level = (F.col("votes") - F.col("vote") + full_weight) / (
-        F.col("weights") - F.col("weight") + full_weight
-    )
-    # The market has one row per calendar month, however large the book is.
-    return votes.join(F.broadcast(market), "month").select(
-        "company_ein", "month", (F.col("cost") / level).alias("cost")
-    )
-
-
-def find_level_shifts(
-    claims: DataFrame,
-    lasting_months: int = 6,
-    compared_months: int = 12,
-    min_score: float = 5.0,
-    min_factor: float = 1.5,
-) -> DataFrame:
-    """Months in which a company's market-adjusted cost moved to a level at which it then stayed.
-
-    This is a moving-sum test (Eichinger and Kirch, 2018). Each month splits the series into up to
-    `compared_months` before and from it on, at least `lasting_months` of each. `score` is Welch's
-    t between the two, on cube roots to tame the long tail. A brief spike widens the spread of its
-    side as much as it lifts the mean, so it can't score high. A shift is a month that scores best
-    in its neighbourhood and across which the median monthly cost changes by `min_factor`.
-    """
-    series = Window.partitionBy("company_ein").orderBy("month")
-    root = F.cbrt("cost")
-
-    def side(first: int, last: int):
-        frame = series.rowsBetween(first, last)
-        return F.struct(
-            F.count("*").over(frame).alias("months"),
-            F.avg(root).over(frame).alias("mean"),
-            F.var_samp(root).over(frame).alias("variance"),
-            F.collect_list("cost").over(frame).alias("costs"),
-        )
-
-    def median(costs):
-        ordered, size = F.array_sort(costs), F.array_size(costs)
-        middle = (size / 2).cast("int")
-        return (F.get(ordered, middle) + F.get(ordered, size - 1 - middle)) / 2
-
-    before, after = F.col("before"), F.col("after")
-    noise = before["variance"] / before["months"] + after["variance"] / after["months"]
-    # The floor keeps the score of a noiseless series finite.
-    floor = (before["mean"] + after["mean"]) * 1e-3
-    score = F.try_divide(F.abs(after["mean"] - before["mean"]), F.greatest(F.sqrt(noise), floor))
-    nearby = series.rangeBetween(1 - lasting_months, lasting_months - 1)
-    levels = ("level_before", "level_after")
-    return (
-        market_adjusted_costs(claims)
-        .withColumns({"before": side(-compared_months, -1), "after": side(0, compared_months - 1)})
-        .where(F.least(before["months"], after["months"]) >= lasting_months)
-        .withColumn("score", score)
-        .withColumn("best", F.max(F.struct("score", "month")).over(nearby))
-        .where((F.col("score") >= min_score) & (F.col("month") == F.col("best.month")))
-        .select(
-            "company_ein",
-            month_start("month").alias("change_date"),
-            median(before["costs"]).alias("level_before"),
-            median(after["costs"]).alias("level_after"),
-            "score",
-        )
-        .where(F.greatest(*levels) > F.least(*levels) * min_factor)
-        .withColumn("pct_change", relative_change(F.col("level_after"), F.col("level_before")))
-    )
-
-
 def company_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a line to each company's monthly cost, to find growth that never triggers a spike."""
     return fit_trends(Tables(spark, data_dir).claims)
-
-
-def cost_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find when a company's claim cost shifted to a lasting new level."""
-    return find_level_shifts(Tables(spark, data_dir).claims)

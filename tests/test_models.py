@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from covertide.plans import sql_fragments as sql
 from covertide.plans.coverage.expected_sql import PLAN_HANDOVERS
 from covertide.plans.models import amounts, forecast, lapses, relativities, segments, trends
+from covertide.plans.models.level_shifts import find_level_shifts
 from covertide.plans.quality.domains import frequent_unknown_domains, heavy_unknown_domains
 from covertide.plans.quality.expected_sql import UNKNOWN_DOMAIN_ROWS
 from covertide.plans.roster import sketches
 from covertide.plans.roster.expected_sql import EXACT_HEADCOUNTS
+from covertide.plans.usable_rows import with_standard_ein
 from covertide.schemas import COMPANY_DOMAINS
 from covertide.sources.tables import Tables
 from tests.support import EIN_A, EIN_B, assert_same_rows, day, frame, raw, rows_of, run_sql
@@ -132,6 +134,16 @@ def test_forecast_beats_the_baseline_and_ignores_later_claims(spark, sample_dir)
     assert rows_of(blind, *columns) == rows_of(result, *columns)
 
 
+def test_forecast_learns_from_old_claims_too_but_less(spark):
+    def forecast_with(cheap_from: int) -> float:
+        amounts = {back: 10.0 if back >= cheap_from else 100.0 for back in range(1, 1800, 10)}
+        rows = [{"service_date": day(-n), "received_on": day(-n), "amount": x} for n, x in amounts.items()]
+        return forecast.forecast_costs(raw(spark, "claims", rows), day(0)).first().predicted_cost
+
+    # The cheap claims are over three years old, and a third of all.
+    assert 0.75 < forecast_with(1200) / forecast_with(1800) < 0.98
+
+
 def test_lapse_risk_ranks_and_is_calibrated_on_held_out_plans(spark, sample_dir):
     result = lapses.coverage_lapse_risk(spark, sample_dir).toArrow()
     held_out = f"""
@@ -200,10 +212,32 @@ def test_level_shifts_are_told_from_spikes_and_the_season(spark):
             served = date(2023 + month // 12, month % 12 + 1, 15)
             dated = {"company_ein": f"{company:09d}", "service_date": served, "received_on": served}
             rows += [{**dated, "amount": level * rng.uniform(50, 150)} for _ in range(5) if level]
-    shifts = rows_of(trends.find_level_shifts(raw(spark, "claims", rows)))
+    shifts = rows_of(find_level_shifts(raw(spark, "claims", rows)))
     assert [(int(ein[-1]), when, after > before) for ein, when, before, after, *_ in shifts] == [
         (0, date(2024, 7, 1), True),
         (1, date(2024, 9, 1), False),
         (2, date(2024, 1, 1), True),
         (2, date(2025, 1, 1), False),
     ]
+    assert [row[-1] for row in shifts] == ["claim_size", "stopped", "claim_size", "claim_size"]
+
+
+def test_shifts_planted_in_the_sample_claims_are_found_and_spikes_are_not(spark, large_dir):
+    claims = with_standard_ein(Tables(spark, large_dir).claims)
+    claims = claims.withColumn("role", F.pmod(F.hash("company_ein"), F.lit(5)))
+    shifted = (F.col("role") == 0) & (F.col("service_date") >= date(2024, 7, 1))
+    spiking = (F.col("role") == 1) & F.col("service_date").between(date(2024, 7, 1), date(2024, 8, 31))
+    dearer = F.col("amount") * F.when(shifted, 3).when(spiking, 10).otherwise(1)
+    busier = F.explode(F.sequence(F.lit(1), F.when(spiking, 4).otherwise(1)))
+    shifts = find_level_shifts(claims.withColumn("amount", dearer).withColumn("copy", busier))
+
+    companies = claims.groupBy("company_ein", "role").count()
+    in_time = F.col("change_date").between(date(2024, 5, 1), date(2024, 9, 1))
+    found = shifts.groupBy("company_ein").agg(F.bool_or(in_time & (F.col("pct_change") > 1)).alias("hit"))
+    rows = companies.join(found, "company_ein", "left").toPandas()
+    judged = rows[rows["count"] >= 180]
+    assert judged[judged.role == 0].hit.eq(True).mean() >= 0.8
+
+    alarms = shifts.where("kind != 'stopped'").select("company_ein").distinct()
+    rows["alarmed"] = rows.company_ein.isin([ein for (ein,) in alarms.collect()])
+    assert rows[rows.role > 0].groupby(rows.role == 1).alarmed.mean().max() <= 0.02
