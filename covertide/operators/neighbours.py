@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from covertide.storage.scratch import materialize
+
 
 def with_neighbours(
     rows: DataFrame,
@@ -26,33 +28,20 @@ def with_neighbours(
     ordering = [F.asc_nulls_last(name) for name in order]
     if slice_by is None:
         # The input partition breaks ties, so that even identical rows can be cut apart.
-        rows = (
-            rows.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(*keys, *ordering, "_origin")
-            .drop("_origin")
-        )
-        slice_by = F.spark_partition_id()
+        rows = rows.withColumn("_slice", F.spark_partition_id())
+        rows, slice_by = rows.repartitionByRange(*keys, *ordering, "_slice"), F.spark_partition_id()
 
     value = F.struct(*carry)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*ordering)
-    sliced = rows.withColumn("_slice", slice_by).withColumns(
-        {"previous": F.lag(value).over(in_slice), "next": F.lead(value).over(in_slice)}
-    )
+    adjacent = {"previous": F.lag(value).over(in_slice), "next": F.lead(value).over(in_slice)}
+    near = materialize(rows.withColumn("_slice", slice_by).withColumns(adjacent))
 
-    seams = Window.partitionBy(*keys, "_inside_of").orderBy("_slice", "_after_first")
     is_inside = F.isnotnull("previous") & F.isnotnull("next")
-    return (
-        sliced.withColumns(
-            {
-                "_inside_of": F.when(is_inside, F.col("_slice")),
-                "_after_first": F.isnotnull("previous"),
-            }
-        )
-        .withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag(value).over(seams)),
-                "next": F.coalesce("next", F.lead(value).over(seams)),
-            }
-        )
-        .drop("_slice", "_inside_of", "_after_first")
+    seams = Window.partitionBy(*keys).orderBy("_slice", F.isnotnull("previous"))
+    ends = near.where(~is_inside).withColumns(
+        {
+            "previous": F.coalesce("previous", F.lag(value).over(seams)),
+            "next": F.coalesce("next", F.lead(value).over(seams)),
+        }
     )
+    return near.where(is_inside).unionByName(ends).drop("_slice")

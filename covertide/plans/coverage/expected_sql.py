@@ -173,3 +173,24 @@ PERIODS_RUNNING_OUT = f"""
     FROM periods this, (SELECT max(received_on) AS today FROM plans_raw)
     WHERE today BETWEEN period_start AND period_end AND period_end <= today + 60
 """
+
+EXPOSED_EMPLOYEE_DAYS = f"""
+    WITH periods AS ({UNBROKEN_PERIODS}), staff AS (
+        SELECT company_ein, email, min(coalesce(start_date::DATE, '-infinity')) AS since
+        FROM {sql.CHECKED_EMPLOYEES} WHERE email IS NOT NULL AND company_ein IS NOT NULL
+        GROUP BY ALL
+    ), exposed AS (
+        SELECT company_ein, plan_type, DATE '2023-01-01' + step::INT AS day
+        FROM (SELECT DISTINCT company_ein, plan_type FROM staff LEFT JOIN periods USING (company_ein))
+            judged, range(1096) steps (step)
+        WHERE NOT EXISTS (
+            FROM periods p WHERE (p.company_ein, p.plan_type) = (judged.company_ein, judged.plan_type)
+                AND DATE '2023-01-01' + step::INT
+                    BETWEEN period_start AND coalesce(period_end, 'infinity')
+        )
+    )
+    SELECT company_ein, coalesce(plan_type, '(none)') AS plan_type,
+        date_trunc('month', day)::DATE AS month, count(DISTINCT day)::INT AS exposed_days,
+        count(DISTINCT email) AS employees, count(*) AS employee_days
+    FROM exposed JOIN staff USING (company_ein) WHERE since <= day GROUP BY ALL
+"""

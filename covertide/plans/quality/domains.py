@@ -16,7 +16,7 @@ from covertide.plans.usable_rows import with_standard_ein
 from covertide.sources.csv_files import write_csv
 from covertide.sources.lookup import unreadable_lookup_files
 from covertide.sources.tables import Tables
-from covertide.storage.scratch import new_folder
+from covertide.storage.scratch import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -157,7 +157,7 @@ def compare_domain_lists(employees: DataFrame, domains: DataFrame, lookup: DataF
 def domain_lookup_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the JSON lookup files as one table; unreadable ones are listed under `output`."""
     tables = Tables(spark, data_dir)
-    location = f"{output or new_folder(spark, 'lookup')}/unreadable_files"
+    location = f"{output_folder(spark, output, 'lookup')}/unreadable_files"
     skipped = Observation()
     unreadable = unreadable_lookup_files(tables.lookup_files)
     write_csv(unreadable.observe(skipped, F.count("*").alias("files")), location)

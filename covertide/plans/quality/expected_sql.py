@@ -143,3 +143,23 @@ FAR_AHEAD_CURSORS = f"""
     SELECT source, row_id, received_on, cursor_at, cursor_at::DATE - received_on AS days_ahead
     FROM {sql.CHECKED_ROWS} WHERE days_ahead > 366
 """
+
+LOOKUP_FILE_WEIGHTS = f"""
+    WITH entries AS (FROM {sql.lookup()}), needy AS (
+        SELECT company_domain, entries.company_ein, file_id AS winner
+        FROM {sql.TIDY_EMPLOYEES} e LEFT JOIN entries USING (company_domain)
+        WHERE email IS NOT NULL AND e.company_ein IS NULL
+    ), files AS (
+        SELECT *, {sql.json_object("json_text")} IS NOT NULL AS readable FROM lookup_files
+    )
+    SELECT file_id, readable,
+        (SELECT count(*) FROM entries WHERE entries.file_id = files.file_id) AS domains_in_force,
+        (SELECT count(company_ein) FROM needy WHERE winner = file_id) AS inferred_rows,
+        (
+            SELECT count(*) FROM needy WHERE NOT readable AND company_ein IS NULL AND contains(
+                ' ' || lower(regexp_replace(json_text, '[^A-Za-z0-9.-]', ' ', 'g')) || ' ',
+                ' ' || company_domain || ' '
+            )
+        ) AS rows_at_stake
+    FROM files
+"""

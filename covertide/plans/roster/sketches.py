@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from covertide.plans.roster.reconciliation import roster_members
 from covertide.sources.tables import Tables
-from covertide.storage.scratch import new_folder
+from covertide.storage.scratch import output_folder
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -37,7 +37,7 @@ def estimate_headcounts(sketches: DataFrame) -> DataFrame:
 def approx_headcount(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate distinct employees per company and year, from sketches stored in `output`."""
     tables = Tables(spark, data_dir)
-    location = f"{output or new_folder(spark, 'headcount')}/sketches"
+    location = f"{output_folder(spark, output, 'headcount')}/sketches"
     sketches = yearly_sketches(tables.employees, tables.company_domains)
     sketches.write.parquet(location)
     return estimate_headcounts(spark.read.schema(sketches.schema).parquet(location))

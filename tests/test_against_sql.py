@@ -4,7 +4,7 @@ import pytest
 
 from covertide.plans.costs import benchmarks, development, rolling, spikes
 from covertide.plans.costs import expected_sql as costs_sql
-from covertide.plans.coverage import carriers, exposure, gaps, periods
+from covertide.plans.coverage import carriers, employees, exposure, gaps, periods
 from covertide.plans.coverage import expected_sql as coverage_sql
 from covertide.plans.identity import expected_sql as identity_sql
 from covertide.plans.identity import families, people
@@ -12,13 +12,20 @@ from covertide.plans.load import cleaning, enrichment
 from covertide.plans.load import expected_sql as load_sql
 from covertide.plans.models import amounts, trends
 from covertide.plans.models import expected_sql as models_sql
-from covertide.plans.quality import deliveries, domains, employers, fields
+from covertide.plans.quality import deliveries, domains, employers, fields, preflight
 from covertide.plans.quality import expected_sql as quality_sql
 from covertide.plans.reports import expected_sql as reports_sql
 from covertide.plans.reports import scorecard, suite
 from covertide.plans.roster import expected_sql as roster_sql
 from covertide.plans.roster import reconciliation
-from covertide.plans.upkeep import answer_cache, backfill, current_claims, history, rejects
+from covertide.plans.upkeep import (
+    answer_cache,
+    backfill,
+    current_claims,
+    history,
+    mark_repair,
+    rejects,
+)
 from covertide.plans.upkeep import expected_sql as upkeep_sql
 from covertide.sources.tables import Tables
 from tests.support import assert_same_rows, assert_scalable_plan, run_sql
@@ -37,6 +44,7 @@ EXPECTED = {
     carriers.carrier_switches: coverage_sql.CARRIER_FLOWS,
     carriers.carrier_monthly_cost: coverage_sql.COST_BY_CARRIER,
     carriers.cost_around_carrier_switch: coverage_sql.COST_AROUND_SWITCHES,
+    employees.uncovered_employee_days: coverage_sql.EXPOSED_EMPLOYEE_DAYS,
     exposure.claims_outside_coverage: coverage_sql.UNCOVERED_CLAIMS,
     exposure.gap_claim_exposure: coverage_sql.GAP_COSTS,
     gaps.plan_sequence: coverage_sql.PLAN_SEQUENCE,
@@ -67,6 +75,7 @@ EXPECTED = {
     employers.unregistered_eins: quality_sql.UNKNOWN_EMPLOYERS,
     fields.employee_field_cleaning: quality_sql.IDENTIFIER_FORMS,
     fields.start_date_parsing: quality_sql.PARSED_START_DATES,
+    preflight.lookup_preflight: quality_sql.LOOKUP_FILE_WEIGHTS,
     scorecard.company_scorecard: reports_sql.SCORECARD,
     reconciliation.headcount_sources_compared: roster_sql.HEADCOUNTS_BY_SOURCE,
     answer_cache.enrichment_cache_refresh: upkeep_sql.CACHE_RUNS,
@@ -74,6 +83,7 @@ EXPECTED = {
     current_claims.claim_upsert: upkeep_sql.CURRENT_CLAIMS,
     current_claims.double_billing_suspects: upkeep_sql.REPEATED_BILLINGS,
     history.employee_history: upkeep_sql.EMPLOYEE_VERSIONS,
+    mark_repair.high_water_repair: upkeep_sql.MARK_REPAIRS,
     rejects.rejected_employee_replay: upkeep_sql.REPLAYED_REJECTS,
 }
 EXPECTED_REPORTS = {
@@ -84,15 +94,15 @@ EXPECTED_REPORTS = {
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, each_dir, query):
+def test_query_matches_its_sql(spark, each_dir, query, written_plans):
     result = query(spark, each_dir)
-    assert_scalable_plan(result)
+    assert_scalable_plan(result, written_plans)
     assert_same_rows(result, run_sql(EXPECTED[query], each_dir))
 
 
 @pytest.mark.parametrize("name", EXPECTED_REPORTS)
-def test_report_matches_its_sql(spark, each_dir, name):
+def test_report_matches_its_sql(spark, each_dir, name, written_plans):
     tables, report = Tables(spark, each_dir), suite.REPORTS[name]
     result = report.build(tables.raw(report.source), tables.companies)
-    assert_scalable_plan(result)
+    assert_scalable_plan(result, written_plans)
     assert_same_rows(result, run_sql(EXPECTED_REPORTS[name], each_dir))
