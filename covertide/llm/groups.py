@@ -45,13 +45,14 @@ def group_links(links: DataFrame, work: Workspace) -> DataFrame:
         yield [nodes, list(map(sets.find, nodes))]
 
     links = work.table(links)
-    shares = links.repartitionByRange(links.count() // LINKS_PER_TASK + 1, "a", "b")
-    pieces = work.table(map_batches(shares, contract, "node bigint, component bigint"))
-    seams = links_by_shared_key(pieces, "component", ["node"])
-    if not seams.isEmpty():
-        whole = connected_components(seams).select("node", "component")
-        pieces = with_component(pieces.toDF("node", "piece"), whole, "piece").drop("piece")
-    return work.table(pieces.distinct())
+    shares = links.count() // LINKS_PER_TASK + 1
+    pieces = map_batches(links.repartition(shares), contract, "node bigint, component bigint")
+    pieces = work.table(pieces)
+    if shares == 1:
+        return pieces
+    whole = connected_components(links_by_shared_key(pieces, "component", ["node"])).drop("size")
+    joined = with_component(pieces.toDF("node", "piece"), whole, "piece")
+    return work.table(joined.drop("piece").distinct())
 
 
 def with_component(rows: DataFrame, groups: DataFrame, node: str = "node") -> DataFrame:
