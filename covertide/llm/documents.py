@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covertide.operators.joins import lookup_join
 from covertide.operators.ranking import top_per_group
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -41,6 +42,15 @@ def packed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *columns)
 
 
+def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join texts by `KEY` to a table with at most one row per document.
+
+    Findings grow with the corpus, so they aren't broadcast. Each task hashes its share of them,
+    which spares the texts a sort.
+    """
+    return lookup_join(docs, findings.hint("shuffle_hash"), KEY, how)
+
+
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One `row` per document, with its key. The other columns decide which of several it is."""
     others = F.to_json(F.col("row").dropFields("text"))

@@ -21,6 +21,7 @@ from covertide.llm.documents import (
     WORD,
     count_matches,
     document_key,
+    join_findings,
     packed,
     whole_text,
 )
@@ -97,8 +98,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 def filter_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that `assess_quality` keeps, unchanged."""
     rejected = assess_quality(docs, rules).where(~F.col("kept")).select(*KEY).distinct()
-    rows = packed(docs, *document_key(*GROUP))
-    return lookup_join(rows, materialize(rejected), KEY, "left_anti").select("row.*")
+    return join_findings(packed(docs, *document_key(*GROUP)), rejected, "left_anti").select("row.*")
 
 
 def measure(docs: DataFrame) -> DataFrame:
