@@ -179,15 +179,12 @@ EXPOSED_EMPLOYEE_DAYS = f"""
         SELECT company_ein, email, min(coalesce(start_date::DATE, '-infinity')) AS since
         FROM {sql.CHECKED_EMPLOYEES} WHERE email IS NOT NULL AND company_ein IS NOT NULL
         GROUP BY ALL
+    ), judged AS (
+        SELECT DISTINCT company_ein, plan_type FROM staff LEFT JOIN periods USING (company_ein)
     ), exposed AS (
-        SELECT company_ein, plan_type, DATE '2023-01-01' + step::INT AS day
-        FROM (SELECT DISTINCT company_ein, plan_type FROM staff LEFT JOIN periods USING (company_ein))
-            judged, range(1096) steps (step)
-        WHERE NOT EXISTS (
-            FROM periods p WHERE (p.company_ein, p.plan_type) = (judged.company_ein, judged.plan_type)
-                AND DATE '2023-01-01' + step::INT
-                    BETWEEN period_start AND coalesce(period_end, 'infinity')
-        )
+        FROM (SELECT judged.*, DATE '2023-01-01' + range::INT AS day FROM judged, range(1096)) d
+        ANTI JOIN periods p ON p.company_ein = d.company_ein AND p.plan_type = d.plan_type
+            AND day BETWEEN period_start AND coalesce(period_end, 'infinity')
     )
     SELECT company_ein, coalesce(plan_type, '(none)') AS plan_type,
         date_trunc('month', day)::DATE AS month, count(DISTINCT day)::INT AS exposed_days,

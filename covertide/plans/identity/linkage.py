@@ -80,62 +80,79 @@ def person_profiles(employees: DataFrame) -> DataFrame:
 
 def match_keys(profiles: DataFrame, short_name: int) -> DataFrame:
     """Every key of every row: a `rule`, the `setting` that must be equal, and a hashed `detail`."""
+    families = [_id_keys(profiles), _name_keys(profiles, short_name), _mail_keys(profiles)]
+    return union_all(keys for family in families for keys in family)
 
-    def keys(rows: DataFrame, rule: str, setting: Column, detail: Column, *guards: Column):
-        guarded = [F.when(x.isNotNull(), F.xxhash64(x)).alias(as_) for x, as_ in zip(guards, _GUARDS)]
-        strength = F.lit(MATCH_RULES.index(rule)).alias("rule")
-        keyed = rows.where(setting.isNotNull())
-        return keyed.select("row_id", strength, setting.alias("setting"), detail.alias("detail"), *guarded)
 
-    part, rest, address = F.col("part"), F.col("rest"), F.col("address")
-    either_way = [
-        F.struct(F.col(first).alias("part"), F.col(second).alias("rest"))
-        for first, second in [("given", "family"), ("family", "given")]
+def _id_keys(profiles: DataFrame) -> list[DataFrame]:
+    trusted, person_id = _with_trusted_id(profiles), F.col("person_id").cast("string")
+    return [
+        _keys(_halves(trusted).where("part != ''"), "same_id", person_id, F.xxhash64("part")),
+        _keys(trusted, "same_id", person_id, F.lit(0), "given"),
     ]
-    name = _joined(F.least("given", "family"), F.greatest("given", "family"))
-    nothing = F.lit(0).cast("bigint")
 
-    trusted, person_id = _with_trusted_id(profiles), F.col("person_id").cast("string")
-    trusted_halves = trusted.select("*", F.inline(F.array(*either_way))).where(part != "")
-
-    everything = _joined(address, "ein", "start_day")
-    settings = F.array(everything, address, _joined("ein", "start_day"), _joined("domain", "start_day"))
-    placed = (
-        profiles.select("*", F.inline(F.array(*either_way)))
-        .select("*", F.posexplode(settings).alias("setting_no", "place"))
-        .withColumn("place", _joined("place", part))
-    )
-    # Loose keys are many, and only needed where something equal comes with something that differs.
-    loose = _contested(placed, F.col("place"), rest)
-    is_spelt_out = F.length(rest) > 1
-    is_telling = (F.length(part) + F.length(rest) >= short_name) | (F.col("setting_no") == 0)
+
+def _name_keys(profiles: DataFrame, short_name: int) -> list[DataFrame]:
+    part, rest, place = F.col("part"), F.col("rest"), F.col("place")
+    settings = [["address", "ein", "start_day"], ["address"], ["ein", "start_day"]]
+    places = [_joined(*setting, part) for setting in [*settings, ["domain", "start_day"]]]
+    placed = _halves(profiles).select("*", F.posexplode(F.array(*places)).alias("number", "place"))
+    loose = _contested(placed, place, rest)
+    is_spelt_out, has_all_settings = F.length(rest) > 1, F.col("number") == 0
+    is_telling = (F.length(part) + F.length(rest) >= short_name) | has_all_settings
+    telling = loose.where(is_spelt_out & is_telling)
+    families = loose.where((part == F.col("family")) & (part != ""))
+    initial = F.xxhash64(rest.substr(1, 1))
+    return [
+        _keys(placed.where(part <= rest), "same_name", place, F.xxhash64(rest)),
+        _keys(telling, "similar_name", place, F.explode(deletion_keys(rest))),
+        _keys(families, "initial", place, initial, F.when(is_spelt_out, rest)),
+    ]
+
+
+def _mail_keys(profiles: DataFrame) -> list[DataFrame]:
+    address = F.col("address")
+    name = _joined(F.least("given", "family"), F.greatest("given", "family"))
     # Numbers tell namesakes' addresses apart, so they are no place for a slip.
     namesakes = _joined(name, F.regexp_replace(address, "[^0-9]+", ""))
-    readdressed = _contested(profiles, namesakes, address)
-
-    place, slips = F.col("place"), lambda text: F.explode(deletion_keys(text))
-    initial, full_given = F.xxhash64(rest.substr(1, 1)), F.when(is_spelt_out, rest)
-    is_family = (part == F.col("family")) & (part != "")
-    return union_all(
-        [
-            keys(trusted_halves, "same_id", person_id, F.xxhash64(part)),
-            keys(trusted, "same_id", person_id, nothing, F.col("given")),
-            keys(placed.where(part <= rest), "same_name", place, F.xxhash64(rest)),
-            keys(profiles, "same_email", address, nothing, name),
-            keys(readdressed, "similar_email", namesakes, slips(address), F.col("ein"), F.col("start_day")),
-            keys(loose.where(is_spelt_out & is_telling), "similar_name", place, slips(rest)),
-            keys(loose.where(is_family), "initial", place, initial, full_given),
-        ]
+    loose, slips = _contested(profiles, namesakes, address), F.explode(deletion_keys(address))
+    return [
+        _keys(profiles, "same_email", address, F.lit(0), name),
+        _keys(loose, "similar_email", namesakes, slips, "ein", "start_day"),
+    ]
+
+
+def _keys(
+    rows: DataFrame, rule: str, setting: Column, detail: Column, *guards: Column | str
+) -> DataFrame:
+    return rows.where(setting.isNotNull()).select(
+        "row_id",
+        F.lit(MATCH_RULES.index(rule)).alias("rule"),
+        setting.alias("setting"),
+        detail.alias("detail"),
+        *[F.when(F.isnotnull(x), F.xxhash64(x)).alias(name) for x, name in zip(guards, _GUARDS)],
     )
 
 
+def _halves(profiles: DataFrame) -> DataFrame:
+    """Each name both ways round, as one `part` and the `rest`."""
+    either_way = [
+        F.struct(F.col(part).alias("part"), F.col(rest).alias("rest"))
+        for part, rest in [("given", "family"), ("family", "given")]
+    ]
+    return profiles.select("*", F.inline(F.array(*either_way)))
+
+
 def _joined(*parts: Column | str) -> Column:
     """Several texts as one; null if any is."""
     return F.concat(*[piece for part in parts for piece in (part, F.lit(" "))])
 
 
 def _contested(rows: DataFrame, same: Column, differing: Column) -> DataFrame:
-    """The rows of those values of `same` that come with more than one value of `differing`."""
+    """The rows of those values of `same` that come with more than one value of `differing`.
+
+    Keys for slips are many, and only these rows need them.
+    """
     rows, value = rows.withColumn("_same", same), F.xxhash64(differing)
     varied = rows.groupBy("_same").agg((F.min(value) != F.max(value)).alias("varies"))
     return materialize(lookup_join(rows, varied.where("varies"), ["_same"], "left_semi"))

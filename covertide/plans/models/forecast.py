@@ -128,7 +128,9 @@ def predict_costs(known: DataFrame, cutoff: date, weighting: Weighting = Weighti
     return companies.select("company_ein", predicted.alias("predicted_cost"))
 
 
-def forecast_costs(claims: DataFrame, cutoff: date, weighting: Weighting = Weighting()) -> DataFrame:
+def forecast_costs(
+    claims: DataFrame, cutoff: date, weighting: Weighting = Weighting()
+) -> DataFrame:
     """Per company known at the cutoff: cost just before it, cost from it on, and the forecast.
 
     The forecast sees only claims that were received before the cutoff.

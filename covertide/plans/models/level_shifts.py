@@ -41,9 +41,10 @@ def find_level_shifts(
     with Workspace(claims.sparkSession) as work:
         cells = work.table(_cells(claims))
         series = _claim_counts(cells).unionByName(_claim_sizes(cells))
-        series, cuts = work.table(series.withColumn("score", F.lit(None).cast("double"))), -1
-        while cuts < (cuts := series.where(F.isnotnull("score")).count()):
+        series, cuts, cuts_before = series.withColumn("score", F.lit(None).cast("double")), 0, None
+        while cuts != cuts_before:
             series = work.table(_cut_once(series, lasting_months, min_score, min_factor))
+            cuts, cuts_before = series.where(F.isnotnull("score")).count(), cuts
         return work.result(_shifts(series))
 
 
@@ -124,6 +125,7 @@ def _claim_sizes(cells: DataFrame) -> DataFrame:
     )
     company = Window.partitionBy("company_ein")
     base = F.sum("expected").over(company) / F.sum(sized).over(company)
+    variance = F.try_divide(F.sum("scatter").over(company), F.sum("freedom").over(company))
     return months.select(
         "company_ein",
         F.lit("claim_size").alias("measure"),
@@ -131,7 +133,7 @@ def _claim_sizes(cells: DataFrame) -> DataFrame:
         (base + F.col("excess") / sized).alias("value"),
         # A month with an outbreak of claims mustn't outweigh the ordinary ones around it.
         F.least(sized, 2 * F.median(sized).over(company)).alias("weight"),
-        F.try_divide(F.sum("scatter").over(company), F.sum("freedom").over(company)).alias("variance"),
+        variance.alias("variance"),
     )
 
 
@@ -178,8 +180,8 @@ def _cut_once(series: DataFrame, lasting: int, min_score: float, min_factor: flo
     noise = sum(F.greatest(x["spread"], "chance", F.lit(1e-6)) / x["weight"] for x in (old, new))
     levels = _level(old["mean"]), _level(new["mean"])
     eligible = F.least(old["months"], new["months"]) >= lasting
-    scored = _segmented(series).withColumns(sides)
-    scored = scored.withColumn("t", F.when(eligible, F.abs(new["mean"] - old["mean"]) / F.sqrt(noise)))
+    welch = F.when(eligible, F.abs(new["mean"] - old["mean"]) / F.sqrt(noise))
+    scored = _segmented(series).withColumns(sides).withColumn("t", welch)
     is_cut = (
         (F.max(F.struct("t", "month")).over(segment)["month"] == F.col("month"))
         & (F.col("t") >= min_score)

@@ -40,11 +40,11 @@ def repair_marks(
     values as JSON. A mark goes back to the latest cursor of the other rows that the load has
     `seen`, if it has seen a misdated one at all.
     """
-    batch = store.begin()
+    batch, as_sent = store.begin(), F.to_json(F.struct("*")).alias("as_sent")
     misdated = union_all(
-        _dated(source, raw.where(is_misdated(source, raw, max_days_ahead)), F.to_json(F.struct("*")))
+        _dated(source, raw.where(is_misdated(source, raw, max_days_ahead)), as_sent)
         for source, raw in sources.items()
-    ).toDF(*_ROW, "cursor_at", "as_sent")
+    )
     unknown = misdated.join(batch.read(MISDATED), _ROW, "left_anti")
     loaded = _lineage(batch.read(job.CLEAN)).withColumn("was_loaded", F.lit(True))
     batch.append(MISDATED, unknown.join(loaded, _ROW, "left").fillna({"was_loaded": False}))
@@ -75,7 +75,7 @@ def repair_and_catch_up(
     recovered, rejected or a duplicate. `reset_mark` is the mark from which its source caught up.
     """
     marks = repair_marks(store, seen, sources, max_days_ahead)
-    sound = {name: raw.where(~is_misdated(name, raw, max_days_ahead)) for name, raw in sources.items()}
+    sound = {x: raw.where(~is_misdated(x, raw, max_days_ahead)) for x, raw in sources.items()}
     batch = job.load_sources(store, sound, lookup, enricher)
 
     processed = union_all(
@@ -83,10 +83,8 @@ def repair_and_catch_up(
         for source, raw in sound.items()
     )
     rejected = batch.written(job.ERRORS).select("source", F.col("row_id").cast("bigint")).distinct()
-    outcomes = union_all(
-        rows.withColumn("action", F.lit(action))
-        for action, rows in [("recovered", _lineage(batch.written(job.CLEAN))), ("rejected", rejected)]
-    )
+    written = {"recovered": _lineage(batch.written(job.CLEAN)), "rejected": rejected}
+    outcomes = union_all(rows.withColumn("action", F.lit(name)) for name, rows in written.items())
     caught_up = lookup_join(processed, outcomes, _ROW).fillna({"action": "duplicate"})
     action = F.when(F.col("was_loaded"), "withdrawn").otherwise("held").alias("action")
     set_aside = batch.read(MISDATED).select(*_ROW, "cursor_at", action)

@@ -105,7 +105,7 @@ def for_load(source: str, header: Sequence[str], parsed: DataFrame) -> DataFrame
     return parsed.select(*[value.alias(name) for name, value in values.items()])
 
 
-def lenient_reading(header: Sequence[str]) -> tuple[str, dict[str, str]]:
+def _lenient_reading(header: Sequence[str]) -> tuple[str, dict[str, str]]:
     """Schema and options that read all fields as text, and note a record of the wrong length."""
     options = {name: READ_OPTIONS[name] for name in ("escape", "nullValue")}
     options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNREADABLE}
@@ -156,7 +156,8 @@ class RawFiles:
         return dict(zip(self.locations, side_by_side(spark, *reads)))
 
     def _parse(self, records: DataFrame, header: Sequence[str]) -> DataFrame:
-        parsed = with_costly_column(records, "fields", F.from_csv("record", *lenient_reading(header)))
+        as_text = F.from_csv("record", *_lenient_reading(header))
+        parsed = with_costly_column(records, "fields", as_text)
         fields = F.col("fields")
         for name in header if self.missing_values else ():
             text = F.col("fields")[name]

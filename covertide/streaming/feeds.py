@@ -55,7 +55,8 @@ def load_new_records(
     marks = saved_marks(batch)
     fits = F.array_size("fields") <= F.array_size("header")
     records = records_with_cursor(files, time_formats).where(F.isnotnull("record_no"))
-    records = records.withColumns({"well_formed": fits, "cursor_at": F.when(fits, F.col("cursor_at"))})
+    cursor_at = F.when(fits, F.col("cursor_at"))
+    records = records.withColumns({"well_formed": fits, "cursor_at": cursor_at})
     with Workspace(batch.spark) as work:
         records = work.table(records.withColumn("outcome", _reason_to_skip(marks)))
         new = records.where(F.isnull("outcome"))

@@ -53,13 +53,17 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
-def raw(spark: SparkSession, source: str, rows: list[dict]) -> DataFrame:
-    """A raw table from partial rows, numbered in order and filled up with plain valid values."""
-    filled = [
+def raw_rows(source: str, rows: list[dict]) -> list[dict]:
+    """Partial rows of a source, numbered in order and filled up with plain valid values."""
+    return [
         {"row_id": position, "received_on": day(0), **_DEFAULTS[source], **row}
         for position, row in enumerate(rows)
     ]
-    return frame(spark, schemas.ddl(schemas.raw_columns(source)), filled)
+
+
+def raw(spark: SparkSession, source: str, rows: list[dict]) -> DataFrame:
+    """A raw table from partial rows."""
+    return frame(spark, schemas.ddl(schemas.raw_columns(source)), raw_rows(source, rows))
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -22,7 +22,8 @@ def test_a_triangle_worked_by_hand(spark):
         for (served, came), cost in arrived.items()
     ]
     rows.append({"service_date": PLACEHOLDER_DATE, "received_on": date(2024, 2, 1)})
-    claims, shown = raw(spark, "claims", rows), ("service_month", "is_placeholder", "outstanding_cost")
+    claims = raw(spark, "claims", rows)
+    shown = "service_month", "is_placeholder", "outstanding_cost"
 
     # Lag 1 adds 180 to 300, or 60%. Lag 2 adds 15 to 150, or 10%.
     plain = rows_of(outstanding_costs(claims, credible_months=0), *shown)

@@ -83,7 +83,8 @@ def test_planted_typos_are_linked_to_their_own_person_only(spark, sample_dir):
         return F.overlay(name, F.lit("q"), F.lit(3) + (F.col("row_id") % 2).cast("int"), 1)
 
     originals = Tables(spark, sample_dir).employees.dropna(subset=["person_id", "full_name"])
-    originals = latest_per_key(originals.where(clean_email("email").isNotNull()), ["person_id"], ["row_id"])
+    originals = originals.where(clean_email("email").isNotNull())
+    originals = latest_per_key(originals, ["person_id"], ["row_id"])
     in_name = F.col("row_id") % 4 < 2
     retyped = originals.withColumns(
         {

@@ -172,7 +172,7 @@ def test_row_ids_stay_unique_and_fixed_as_files_arrive(spark, tmp_path, store):
         assert rows_of(store.read(job.CLEAN), "claim_id", "__rowid__") == expected
 
 
-def test_unreadable_lookup_files_are_recorded_and_stop_a_load_without_others(spark, tmp_path, store):
+def test_unreadable_lookups_are_recorded_and_alone_stop_the_load(spark, tmp_path, store):
     def run():
         files = RawFiles.in_folder(str(tmp_path), ["employees"])
         return job.run_load(spark, files, store.root, f"{tmp_path}/*.json")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from covertide.functions.times import month_number
 from covertide.plans import sql_fragments as sql
 from covertide.plans.coverage.expected_sql import PLAN_HANDOVERS
 from covertide.plans.models import amounts, forecast, lapses, relativities, segments, trends
@@ -137,7 +138,10 @@ def test_forecast_beats_the_baseline_and_ignores_later_claims(spark, sample_dir)
 def test_forecast_learns_from_old_claims_too_but_less(spark):
     def forecast_with(cheap_from: int) -> float:
         amounts = {back: 10.0 if back >= cheap_from else 100.0 for back in range(1, 1800, 10)}
-        rows = [{"service_date": day(-n), "received_on": day(-n), "amount": x} for n, x in amounts.items()]
+        rows = [
+            {"service_date": day(-back), "received_on": day(-back), "amount": amount}
+            for back, amount in amounts.items()
+        ]
         return forecast.forecast_costs(raw(spark, "claims", rows), day(0)).first().predicted_cost
 
     # The cheap claims are over three years old, and a third of all.
@@ -226,14 +230,17 @@ def test_shifts_planted_in_the_sample_claims_are_found_and_spikes_are_not(spark,
     claims = with_standard_ein(Tables(spark, large_dir).claims)
     claims = claims.withColumn("role", F.pmod(F.hash("company_ein"), F.lit(5)))
     shifted = (F.col("role") == 0) & (F.col("service_date") >= date(2024, 7, 1))
-    spiking = (F.col("role") == 1) & F.col("service_date").between(date(2024, 7, 1), date(2024, 8, 31))
+    # Each company spikes in two months of its own; in the same two, it would be the market.
+    since_spike = month_number("service_date") % 36 - F.pmod(F.xxhash64("company_ein"), F.lit(35))
+    spiking = (F.col("role") == 1) & since_spike.between(0, 1)
     dearer = F.col("amount") * F.when(shifted, 3).when(spiking, 10).otherwise(1)
     busier = F.explode(F.sequence(F.lit(1), F.when(spiking, 4).otherwise(1)))
     shifts = find_level_shifts(claims.withColumn("amount", dearer).withColumn("copy", busier))
 
     companies = claims.groupBy("company_ein", "role").count()
     in_time = F.col("change_date").between(date(2024, 5, 1), date(2024, 9, 1))
-    found = shifts.groupBy("company_ein").agg(F.bool_or(in_time & (F.col("pct_change") > 1)).alias("hit"))
+    hit = F.bool_or(in_time & (F.col("pct_change") > 1)).alias("hit")
+    found = shifts.groupBy("company_ein").agg(hit)
     rows = companies.join(found, "company_ein", "left").toPandas()
     judged = rows[rows["count"] >= 180]
     assert judged[judged.role == 0].hit.eq(True).mean() >= 0.8

@@ -140,9 +140,9 @@ def test_reports_are_written_in_order_and_replaced(spark, small_dir, tmp_path):
 
 
 def test_gaps_are_written_by_ein_type_and_start_with_nulls_last(spark, companies, tmp_path):
-    lines = [(None, "Dental"), (EIN_B, "Dental"), (EIN_A, None), (EIN_A, "Vision"), (EIN_A, "Dental")]
+    lines = [(None, "Dental"), (EIN_B, "Dental"), *[(EIN_A, x) for x in (None, "Vision", "Dental")]]
     terms = union_all(
-        plans(spark, *[(start, start, f"{at}/{start}") for start in (40, 0, 20)], company_ein=ein, plan_type=kind)
+        plans(spark, *[(x, x, f"{at}/{x}") for x in (40, 0, 20)], company_ein=ein, plan_type=kind)
         for at, (ein, kind) in enumerate(lines)
     )
     files = RawFiles.in_folder(str(tmp_path))
@@ -156,12 +156,13 @@ def test_gaps_are_written_by_ein_type_and_start_with_nulls_last(spark, companies
 # Records that are unreadable on purpose, most of them on rows that the report would leave out.
 @pytest.mark.parametrize(
     "record",
-    [",2024-01-01,ten", f"{EIN_A},,ten", ",2024-02-30,1", f"{EIN_A},2024-01-01,120d", ",2024-01-01"],
+    [",2024-01-01,ten", f"{EIN_A},,ten", ",2024-02-30,1", f"{EIN_A},2024-01-01,120d", "short"],
 )
 def test_an_unreadable_value_on_any_row_stops_the_report(spark, companies, tmp_path, record):
     (tmp_path / "claims_raw.csv").write_text(f"company_ein,service_date,amount\n{record}\n")
+    files = RawFiles.in_folder(str(tmp_path))
     with pytest.raises(ReportFailed) as failure:
-        run_reports(spark, RawFiles.in_folder(str(tmp_path)), companies, str(tmp_path), ["sql_spikes"])
+        run_reports(spark, files, companies, str(tmp_path), ["sql_spikes"])
     assert "USER_RAISED_EXCEPTION" in str(failure.value.__cause__)
 
 

@@ -60,7 +60,8 @@ def test_files_of_one_source_must_share_their_header(spark, tmp_path):
 
 def test_quoted_blanks_are_null_unless_they_are_text(spark, tmp_path):
     (tmp_path / "claims_raw.csv").write_text(
-        '"claim_id","company_ein","service_date","amount"\n"","","",""\n"3.0","x","2024-01-01","1e2"\n'
+        '"claim_id","company_ein","service_date","amount"\n'
+        '"","","",""\n"3.0","x","2024-01-01","1e2"\n'
     )
     claims = RawFiles.in_folder(str(tmp_path)).read(spark, "claims")
     assert rows_of(claims) == [(3, "x", day(0), 100.0), (None, "", None, None)]
@@ -71,7 +72,8 @@ def test_rows_are_numbered_by_position_within_their_file(spark, tmp_path):
         (tmp_path / name).write_text("claim_id,amount\n" + "".join(f"{n},1.0\n" for n in numbers))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
         claims = RawFiles({"claims": str(tmp_path)}).read_for_load(spark)["claims"]
-        places = claims.where("claim_id % 7 = 3").selectExpr("claim_id", "right(row_id.file, 5)", "row_id.record_no")
+        some = claims.where("claim_id % 7 = 3")
+        places = some.selectExpr("claim_id", "right(row_id.file, 5)", "row_id.record_no")
         assert rows_of(places) == [(n, "ab"[n // 900] + ".csv", n % 900) for n in range(3, 1000, 7)]
 
 
@@ -83,7 +85,8 @@ def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path,
     notes[100] = "a note longer than several splits\n" * 100
     records = [f'{at},"{note.replace('"', '""')}"' for at, note in enumerate(notes)]
     notes[7], records[7] = 'a 5" pipe', f'7,a 5" pipe{ending}'
-    (tmp_path / "employees_raw.csv").write_bytes(ending.join(["person_id,notes", *records]).encode())
+    text = ending.join(["person_id,notes", *records])
+    (tmp_path / "employees_raw.csv").write_bytes(text.encode())
     files = RawFiles.in_folder(str(tmp_path), ["employees"])
     small_steps = {
         "spark.sql.files.maxPartitionBytes": "700",

@@ -10,7 +10,13 @@ import pytest
 
 from covertide.storage import batches
 from covertide.storage.batches import Table, UnreadableState
-from covertide.storage.scratch import SHUFFLE_CLEANUP, Workspace, output_folder, parked, scratch_root
+from covertide.storage.scratch import (
+    SHUFFLE_CLEANUP,
+    Workspace,
+    output_folder,
+    parked,
+    scratch_root,
+)
 from tests.support import frame, rows_of
 
 LOG = Table("log", "id int, value string", as_csv=True)

@@ -150,7 +150,8 @@ def test_every_record_of_a_sender_is_accounted_for(spark, store):
     for number, records in enumerate(deliveries):
         texts = ["\n".join([header, *records]), f"claim_id,company_ein\n9,{EIN_A}", None]
         rows = [(10 * number + at, "claims", text) for at, text in enumerate(texts)]
-        batch, files = store.begin(), frame(spark, "file_id int, feed string, csv_text string", rows)
+        files = frame(spark, "file_id int, feed string, csv_text string", rows)
+        batch = store.begin()
         feeds.load_new_records(batch, files, time_formats=FINE_TIME_FORMATS)
         batch.commit()
     outcomes = feeds.record_outcomes(store)
