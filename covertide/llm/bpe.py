@@ -190,7 +190,8 @@ def _packed(ids: list[int]) -> bytes:
 
 def _word_pattern(punctuation: str) -> regex.Pattern:
     """The splitting rule, with some letters and digits, in rising order, taken as punctuation."""
-    stretches = [list(run) for _, run in groupby(enumerate(punctuation), lambda x: ord(x[1]) - x[0])]
+    consecutive = groupby(enumerate(punctuation), lambda entry: ord(entry[1]) - entry[0])
+    stretches = [list(run) for _, run in consecutive]
     ranges = "".join(f"{run[0][1]}-{run[-1][1]}" for run in stretches)
     classes = {x: rf"[\p{{{x}}}--[{ranges}]]" if ranges else rf"\p{{{x}}}" for x in "LN"}
     return regex.compile(WORD_PATTERN.format(**classes), regex.VERSION1)

@@ -54,7 +54,8 @@ def scan_licenses(docs: DataFrame, rules: LicenseRules = LicenseRules()) -> Data
     if not phrases or min(map(len, phrases)) < 2 or rules.rare_words < 2:
         raise ValueError("Postings are intersected: every template needs two indexed words.")
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    rows = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(LICENSE_WORD), 0).alias("words"))
+    own_words = F.regexp_extract_all(lowered, F.lit(LICENSE_WORD), 0)
+    rows = docs.select("doc_id", own_words.alias("words"))
     idf = _inverse_document_frequencies(rows, sorted({w for words in phrases for w in words}))
 
     votes = _votes(_postings(phrases, idf, rules.rare_words), len(phrases))

@@ -27,7 +27,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covertide.llm.batches import map_texts, scramble
-from covertide.llm.documents import KEY, KEY_SCHEMA, distinct_documents, document_key, whole_text
+from covertide.llm.documents import (
+    KEY,
+    KEY_SCHEMA,
+    distinct_documents,
+    document_key,
+    join_findings,
+    whole_text,
+)
 from covertide.llm.groups import distinct_pairs, group_links, with_both, with_component
 from covertide.operators.joins import lookup_join
 from covertide.operators.python_steps import run_heads
@@ -111,12 +118,13 @@ def find_near_duplicates(docs: DataFrame, method: MinMaxHash = MinMaxHash()) ->
     texts = docs.select(
         docs["doc_id"].cast("bigint"), *document_key(), whole_text().cast("binary").alias("text")
     )
+    own = F.struct(*KEY, "doc_id")
     with Workspace(docs.sparkSession) as work:
         signed = work.table(_signed(texts, method))
         nodes = work.table(
             signed.where(F.col("n_shingles") > 0)
             .groupBy("digest")
-            .agg(F.min(F.struct(*KEY, "doc_id")).alias("first"), F.first("buckets").alias("buckets"))
+            .agg(F.min(own).alias("first"), F.first("buckets").alias("buckets"))
             .withColumn("node", F.monotonically_increasing_id())
         )
         members = _bucket_members(nodes, work)
@@ -132,7 +140,6 @@ def find_near_duplicates(docs: DataFrame, method: MinMaxHash = MinMaxHash()) ->
         grouped = with_component(nodes.select("node", "digest", "first"), groups)
         leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
         led = lookup_join(grouped, leaders, ["component"]).select("digest", "leader")
-        own = F.struct(*KEY, "doc_id")
         leader = F.coalesce("leader", own)
         return work.result(
             lookup_join(signed, led, ["digest"]).select(
@@ -183,8 +190,8 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, method: MinMaxHash) -> DataFr
         return [batch["node"], list(map(method.shingles, batch["text"].to_pylist()))]
 
     wanted = nodes.select("node", "first.*").drop("doc_id")
-    chosen = lookup_join(texts, wanted, KEY, "inner").select("node", "text")
-    return map_texts(chosen.dropDuplicates(["node"]), shingle, "node bigint, shingles array<bigint>")
+    chosen = join_findings(texts, wanted, "inner").select("node", "text").dropDuplicates(["node"])
+    return map_texts(chosen, shingle, "node bigint, shingles array<bigint>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, method: MinMaxHash) -> DataFrame:
@@ -210,14 +217,14 @@ def _pairs_across_groups(sets: DataFrame, method: MinMaxHash, work: Workspace) -
     """
     size, left = F.col("size"), F.col("left")
     entries = sets.select(
-        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+        "node",
+        "component",
+        F.size("shingles").alias("size"),
+        F.explode("shingles").alias("shingle"),
     )
     # A shingle that only one group has can't be common to two, and so ranks first without a count.
-    crossing = (
-        entries.groupBy("shingle")
-        .agg(F.count("*").alias("sets"), (F.min("component") != F.max("component")).alias("crosses"))
-        .where("crosses")
-    )
+    crosses = (F.min("component") != F.max("component")).alias("crosses")
+    crossing = entries.groupBy("shingle").agg(F.count("*").alias("sets"), crosses).where("crosses")
     from_the_end = Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")
     prefixes = work.table(
         lookup_join(entries, crossing, ["shingle"], "inner")

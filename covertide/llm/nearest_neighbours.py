@@ -27,6 +27,7 @@ from covertide.operators.ranking import top_per_group
 from covertide.storage.scratch import Workspace
 
 PROBES_PER_STEP = 256
+NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 MATCHES = "probe bigint, point bigint, vec_id bigint, score double"
 
 
@@ -70,7 +71,7 @@ def nearest_neighbours(
         probes = items.where("is_probe")
         sample = probes.orderBy("digest").limit(search.sample_queries).toArrow()
         if not len(sample):
-            return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+            return spark.createDataFrame([], NEIGHBOURS)
         sample = sample.combine_chunks().to_batches()[0]
 
         curves = Curves.around(_units(sample), search.curves, search.dimensions, search.seed)
@@ -99,9 +100,11 @@ def _items(vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame:
 
     Copies of a vector tie, so those beyond the `count` smallest ids can be in no answer.
     """
-    points = top_per_group(vectors, ["digest"], ["vec_id"], count).withColumn("is_probe", F.lit(False))
-    probes = top_per_group(queries, ["digest"], ["vec_id"], 1).withColumn("is_probe", F.lit(True))
-    return points.unionByName(probes).drop("rank").withColumn("item", F.monotonically_increasing_id())
+    by_id = ["vec_id"]
+    points = top_per_group(vectors.withColumn("is_probe", F.lit(False)), ["digest"], by_id, count)
+    probes = top_per_group(queries.withColumn("is_probe", F.lit(True)), ["digest"], by_id, 1)
+    items = points.unionByName(probes).drop("rank")
+    return items.withColumn("item", F.monotonically_increasing_id())
 
 
 def _places(items: DataFrame, curves: Curves, work: Workspace) -> DataFrame:
@@ -186,7 +189,11 @@ def _in_window(
 
 
 def _top_matches(
-    probes: pa.RecordBatch, points: pa.RecordBatch, units: np.ndarray, allowed: np.ndarray, count: int
+    probes: pa.RecordBatch,
+    points: pa.RecordBatch,
+    units: np.ndarray,
+    allowed: np.ndarray,
+    count: int,
 ) -> list:
     """The `count` best allowed points of each probe, and any that tie with the last of them.
 

@@ -130,7 +130,8 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of BPE tokens, and digests of their ids and of the decoded text."""
     model = BpeModel.from_file(tokenizer_file(BPE_FILE, tokenizer_dir))
-    return with_digests(encode_and_decode(read_documents(spark, data_dir), model)).drop("packed_ids")
+    encoded = encode_and_decode(read_documents(spark, data_dir), model)
+    return with_digests(encoded).drop("packed_ids")
 
 
 def with_digests(encoded: DataFrame) -> DataFrame:

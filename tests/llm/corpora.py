@@ -21,7 +21,8 @@ ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "x", "\n\n", "é€😀    İ K", "
 def prose(seed: int, words: int, line_words: int = 0) -> str:
     """Random words, which no other seed repeats."""
     chance = random.Random(seed)
-    made = ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 7))) for _ in range(words)]
+    letters = string.ascii_lowercase
+    made = ["".join(chance.choices(letters, k=chance.randint(3, 7))) for _ in range(words)]
     step = line_words or max(words, 1)
     return "\n".join(" ".join(made[at : at + step]) for at in range(0, words, step))
 

@@ -63,7 +63,7 @@ def test_any_step_gives_the_same_ids(encoders, library, text):
 
 
 def test_characters_of_all_planes_split_as_in_the_library(encoders, library):
-    text = "".join(f"{chr(code)}'s" for code in range(0, 0x40000, 11) if not 0xD800 <= code < 0xE000)
+    text = "".join(f"{chr(x)}'s" for x in range(0, 0x40000, 11) if not 0xD800 <= x < 0xE000)
     assert ids_of(encoders[-1].encode(text)) == library.encode(text, add_special_tokens=False).ids
 
 
@@ -109,7 +109,8 @@ def test_round_trip_with_odd_ids_and_clashing_columns(spark, model):
 
 
 def test_null_ids_and_empty_table(spark, model):
-    ids = spark.createDataFrame([(1, None), (2, [None, 64, -1])], "doc_id int, token_ids array<int>")
+    rows = [(1, None), (2, [None, 64, -1])]
+    ids = spark.createDataFrame(rows, "doc_id int, token_ids array<int>")
     assert rows_of(decode(ids, model)) == [(1, ""), (2, "a")]
     assert encode_and_decode(corpus(spark, []), model).isEmpty()
 

@@ -49,7 +49,8 @@ def test_recall_holds_for_queries_outside_the_fitted_sample(spark):
     vectors += chance.normal(size=vectors.shape)
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
     search = CurveSearch(curves=12, sample_queries=60, block_rows=500)
-    assert recall(nearest_neighbours(table, table.where("vec_id % 50 = 0"), 5, search), vectors) >= 0.9
+    result = nearest_neighbours(table, table.where("vec_id % 50 = 0"), 5, search)
+    assert recall(result, vectors) >= 0.9
 
 
 def test_ties_and_unusable_rows(spark):
@@ -57,8 +58,9 @@ def test_ties_and_unusable_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 0.0], [1.0, 0.0, 0.0]]
     rows = [(100 + at, vector) for at, vector in enumerate(unusable)]
     rows += [(at, [3.0, 0.0]) for at in range(10, 60)]
-    rows += [(1, [1e300, 0.0]), (2, [0.0, 1.0]), (2, [0.0, 1.0]), (3, [0.0, 2.0]), (None, [1.0, 0.0])]
-    table = spark.createDataFrame(rows, SCHEMA).withColumns(dict.fromkeys(["rank", "digest"], F.lit(0)))
+    rows += [(1, [1e300, 0.0]), (None, [1.0, 0.0])]
+    rows += [(2, [0.0, 1.0]), (2, [0.0, 1.0]), (3, [0.0, 2.0])]
+    table = spark.createDataFrame(rows, SCHEMA).withColumns({"rank": F.lit(0), "digest": F.lit(0)})
     result = nearest_neighbours(table, table.where("vec_id IN (2, 11, 50) OR vec_id >= 100"), 3)
     assert rows_of(result) == [
         *[(2, 1, 3, 1.0), (2, 2, 1, 0.0), (2, 3, 10, 0.0)],

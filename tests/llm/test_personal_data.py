@@ -57,7 +57,8 @@ def test_base_spans_match_brute_force(spark, sample_dir, tmp_path):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS]
         expected.append((at, *counts, sha256(listed.encode()).hexdigest(), listed))
-    assert rows_of(personal_data_spans(spark, as_folder(corpus(spark, texts), tmp_path))) == expected
+    folder = as_folder(corpus(spark, texts), tmp_path)
+    assert rows_of(personal_data_spans(spark, folder)) == expected
 
 
 def test_checksums_and_context_decide(spark):

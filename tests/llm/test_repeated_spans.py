@@ -37,7 +37,11 @@ def brute_force(texts: list, length: int) -> list[tuple]:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 2), min_size=12, max_size=120), st.integers(1, 12), st.integers(1, 99))
+@given(
+    letters=st.lists(st.integers(0, 2), min_size=12, max_size=120),
+    depth=st.integers(1, 12),
+    group_size=st.integers(1, 99),
+)
 def test_suffixes_are_sorted_stably_within_groups(letters, depth, group_size):
     text, starts = np.array(letters, np.uint8), np.arange(len(letters) - depth + 1)
     order, repeats = sort_suffixes(text, starts, starts // group_size, depth)
