@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
 from importlib.resources.abc import Traversable
 from itertools import pairwise
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -15,19 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from covertide.storage.files import publish
+from covertide.storage.files import publish, resolve
 from covertide.storage.scratch import new_folder
 
 Batches = Iterable[pa.RecordBatch]
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
+_shipping = Lock()
 
 
 def map_batches(
     rows: DataFrame, steps: Callable[[Batches], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields lists of columns, in the order of `schema`."""
-    _ship_package(rows.sparkSession)
+    with _shipping:
+        _ship_package(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -66,5 +69,6 @@ def _ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         add(resources.files("covertide"), "covertide")
     publish(spark, location, content.getvalue())
-    spark.sparkContext.addPyFile(location)
+    system, path = resolve(spark, location)
+    spark.sparkContext.addPyFile(system.makeQualified(path).toString())
     _shipped_to.add(spark.sparkContext)

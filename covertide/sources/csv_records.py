@@ -27,6 +27,10 @@ _ENDS_INSIDE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 # Flags of a line: it ends inside a field if it starts outside one, or inside one; it is blank.
 _OPENS, _STAYS, _BLANK = 1, 2, 4
 _PIECES = "file string, record_no bigint, record string, offset bigint"
+_SPLIT_ANEW = (
+    "The files changed between two passes, or were split differently. If the number of executors "
+    "varies, set spark.sql.files.minPartitionNum."
+)
 
 
 class Split(NamedTuple):
@@ -94,22 +98,21 @@ def split_files(spark: SparkSession, location: str) -> SplitFiles:
 
 
 def _lines(spark: SparkSession, location: str) -> DataFrame:
-    value, line = F.col("value"), F.col("line")
+    line = F.col("value")
     file, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    has_mark = (offset == 0) & value.startswith("﻿")
     opens, stays = (text.rlike(_ENDS_INSIDE) for text in (line, F.concat(F.lit('"'), line)))
     flags = (
         F.when(line.contains('"'), opens.cast("int") * _OPENS + stays.cast("int") * _STAYS)
         .when(line.isin("", "\r"), _STAYS | _BLANK)
         .otherwise(_STAYS)
     )
-    lines = spark.read.text(location, lineSep="\n").select(
+    return spark.read.text(location, lineSep="\n").select(
         F.xxhash64(file, offset).alias("split"),
         file.alias("file"),
         offset.alias("offset"),
-        F.when(has_mark, F.substr(value, F.lit(2))).otherwise(value).alias("line"),
+        line.alias("line"),
+        flags.alias("flags"),
     )
-    return lines.withColumn("flags", flags)
 
 
 def _without_return(text: Column) -> Column:
@@ -162,13 +165,14 @@ def _pieces(lines: DataFrame, splits: Mapping[int, Split], whole: bool) -> DataF
             yield number, pc.binary_join(pa.ListArray.from_arrays(bounds, held), "\n"), True
             number, held = number + len(bounds) - 1, held[bounds[-1] :]
         if seen != split.lines:
-            raise RuntimeError(f"{split.file} changed, or was split anew, while it was read.")
+            raise RuntimeError(_SPLIT_ANEW)
         if len(held):
             yield number, pa.array(["\n".join(held.to_pylist())]), not inside
 
     def steps(batches: Batches) -> Iterator[list]:
         for key, parts in _by_split(batches):
-            split = splits[key]
+            if (split := splits.get(key)) is None:
+                raise RuntimeError(_SPLIT_ANEW)
             for first, records, ended in assemble(split, parts):
                 numbers = np.arange(first, first + len(records))
                 wanted = ((numbers >= split.first_record) & ended) == whole
