@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from covertide.llm.batches import map_texts, text_bytes
 from covertide.llm.bpe_model import BpeModel
-from covertide.llm.documents import whole_text
+from covertide.llm.documents import ids_and_texts
 from covertide.llm.memo import WordMemo
 from covertide.operators.python_steps import Batches, map_batches
 
@@ -135,7 +135,7 @@ def encode(docs: DataFrame, model: BpeModel) -> DataFrame:
     def step(batch: pa.RecordBatch) -> list:
         return [batch["doc_id"], [np.frombuffer(ids, "<i4") for ids in _encoded(batch, shared)]]
 
-    return map_texts(_texts(docs), step, "doc_id bigint, token_ids array<int>")
+    return map_texts(ids_and_texts(docs), step, "doc_id bigint, token_ids array<int>")
 
 
 def decode(encoded: DataFrame, model: BpeModel) -> DataFrame:
@@ -166,11 +166,7 @@ def encode_and_decode(docs: DataFrame, model: BpeModel) -> DataFrame:
         return [batch["doc_id"], [len(ids) // TOKEN_ID.itemsize for ids in packed], packed, decoded]
 
     schema = "doc_id bigint, n_tokens bigint, packed_ids binary, decoded string"
-    return map_texts(_texts(docs), step, schema)
-
-
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(docs["doc_id"].cast("bigint"), whole_text().alias("text"))
+    return map_texts(ids_and_texts(docs), step, schema)
 
 
 def _encoded(batch: pa.RecordBatch, model: Broadcast) -> list[bytes]:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
 
+import numpy as np
 import regex
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -84,6 +85,7 @@ def _byte_alphabet() -> dict[str, int]:
 @cache
 def _late_characters() -> str:
     splitter = ByteLevel(add_prefix_space=False)
-    alphanumeric = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    alphanumeric = regex.sub(r"[^\p{L}\p{N}]+", "", everything)
     recent = (x for x in alphanumeric if unicodedata.category(x) == "Cn")
     return "".join(x for x in recent if len(splitter.pre_tokenize_str(f"!{x}")) == 1)

@@ -17,6 +17,16 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """`whole_text` with U+FFFD for bytes that aren't UTF-8, which Python would refuse."""
+    return F.make_valid_utf8(whole_text())
+
+
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """What an operator needs that works on each row by itself."""
+    return docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
+
+
 def count_matches(pattern: str) -> Column:
     """How often a pattern occurs in the document's text."""
     return F.regexp_count(whole_text(), F.lit(pattern)).cast("bigint")

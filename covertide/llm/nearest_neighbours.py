@@ -195,7 +195,7 @@ def _top_matches(
     allowed: np.ndarray,
     count: int,
 ) -> list:
-    """The `count` best allowed points of each probe, and any that tie with the last of them.
+    """The `count` best allowed points of each probe.
 
     A matrix product rounds differently from block to block, so it only draws up a short list. The
     scores are summed pair by pair, and are the same wherever a pair meets.
@@ -205,8 +205,13 @@ def _top_matches(
     last = -min(count, len(points))
     bar = np.partition(rough, last, axis=1)[:, [last]] - 1e-12
     probe, point = np.nonzero(allowed & (rough >= bar))
-    scores = np.clip((asked[probe] * units[point]).sum(axis=1), -1.0, 1.0)
-    return [probes["item"].take(probe), *points.select(["item", "vec_id"]).take(point), scores]
+    scores = np.zeros(len(probe))
+    for start, end in runs(probe):
+        scores[start:end] = (units[point[start:end]] * asked[probe[start]]).sum(axis=1).clip(-1, 1)
+    order = np.lexsort([points["vec_id"].to_numpy()[point], -scores, probe])
+    best = order[np.arange(len(probe)) - np.searchsorted(probe, probe) < count]
+    found = points.select(["item", "vec_id"]).take(point[best])
+    return [probes["item"].take(probe[best]), *found.columns, scores[best]]
 
 
 def _units(batch: pa.RecordBatch) -> np.ndarray:

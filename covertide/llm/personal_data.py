@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from covertide.llm.batches import map_texts
-from covertide.llm.documents import whole_text
+from covertide.llm.documents import ids_and_texts
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
 CONTEXT_CHARACTERS = 40
@@ -200,8 +200,8 @@ def find_personal_data(
         ]
         return [batch["doc_id"], spans, *([list(map(_masked, texts, spans))] if mask else [])]
 
-    rows = docs.select(docs["doc_id"].cast("bigint"), whole_text().alias("text"))
-    return map_texts(rows, scan, f"doc_id bigint, spans {SPANS}" + ", masked_text string" * mask)
+    schema = f"doc_id bigint, spans {SPANS}{', masked_text string' if mask else ''}"
+    return map_texts(ids_and_texts(docs), scan, schema)
 
 
 def _masked(text: str, spans: list[Span]) -> str:

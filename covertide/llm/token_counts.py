@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from covertide.llm.batches import map_texts
-from covertide.llm.documents import whole_text
+from covertide.llm.documents import ids_and_texts
 from covertide.llm.memo import WordMemo
 
 # SentencePiece's sign for a space, and how far an unknown character scores below the worst piece.
@@ -119,8 +119,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     def count(batch: pa.RecordBatch) -> list:
         return [batch["doc_id"], list(map(_counter(shared).count, batch["text"].to_pylist()))]
 
-    rows = docs.select(docs["doc_id"].cast("bigint"), whole_text().alias("text"))
-    return map_texts(rows, count, "doc_id bigint, n_tokens bigint")
+    return map_texts(ids_and_texts(docs), count, "doc_id bigint, n_tokens bigint")
 
 
 @lru_cache(maxsize=1)

@@ -15,7 +15,7 @@ CLASHING = (
     "row rank key size kept slice bucket node component digest lines words duplicates copies "
     "n_words doc_order doc_variant quality target spans matches lone a.b"
 ).split()
-ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "x", "\n\n", "é€😀    İ K", "\x00\x1c a\x85b"]
+ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "x", "\n\n", "é€😀 \u00a0\u2028 İ K", "\x00\x1c a\x85b"]
 
 
 def prose(seed: int, words: int, line_words: int = 0) -> str:

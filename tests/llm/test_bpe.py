@@ -22,7 +22,7 @@ from tests.llm.corpora import (
 )
 from tests.support import rows_of
 
-FRAGMENTS = [*"  \n\t'lsrea1é!😀\x1c\x85 ࢏", "'ll", " the", "<|endoftext|>", "<|end"]
+FRAGMENTS = [*"  \n\t'lsrea1é!😀\x1c\x85\u00a0\u088f", "'ll", " the", "<|endoftext|>", "<|end"]
 
 
 @pytest.fixture(scope="module")

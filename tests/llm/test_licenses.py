@@ -41,7 +41,7 @@ def test_base_places_match_brute_force(spark, sample_dir, tmp_path):
         *stored_texts(sample_dir),
         "UNDER_the\nMit--license; cc-by-nc, Apache License (Version 2) CC BY NC",
         "mit license",
-        "under a mit license, under the MİT license, under the mit licenses, cc by nc",
+        "under a mit license, under the MİT license, under the mit licenses, cc by\u00a0nc",
         "apache license version 20 cc by",
         "cc by nc " * 5000 + prose(1, 50_000) + " under the mit license",
     ]
