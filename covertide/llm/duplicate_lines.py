@@ -5,9 +5,9 @@ their edit similarity is high. Of each connected group of lines, the earliest oc
 
 If fingerprints differ in at most k bits, one of any k + 1 blocks of bits is equal, so they meet in
 that block's bucket. The same holds for the bits outside that block, by which a crowded bucket is
-split without losing a pair. Lines travel as digests and fingerprints; only those with a candidate
-partner are fetched as text. A spanning forest of the candidates is verified first, and then only
-the candidates whose lines are still in different groups.
+split without losing a pair. Lines travel as 64-bit digests and fingerprints; only those with a
+candidate partner are fetched as text. A spanning forest of the candidates is verified first, and
+then only the candidates whose lines are still in different groups.
 """
 
 from collections.abc import Iterator
@@ -20,9 +20,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covertide.llm.batches import map_buckets, map_texts
+from covertide.llm.batches import expand, map_buckets, map_texts
 from covertide.llm.buckets import split_crowded
-from covertide.llm.documents import KEY, KEY_SCHEMA, distinct_documents, document_key, whole_text
+from covertide.llm.documents import (
+    KEY,
+    KEY_SCHEMA,
+    document_key,
+    join_findings,
+    packed,
+    whole_text,
+)
 from covertide.llm.groups import (
     DisjointSets,
     distinct_pairs,
@@ -30,7 +37,7 @@ from covertide.llm.groups import (
     with_both,
     with_component,
 )
-from covertide.llm.line_similarity import BITS, normal_form, simhashes, similar
+from covertide.llm.line_similarity import BITS, normal_forms, simhashes, similar
 from covertide.operators.hints import with_costly_column
 from covertide.operators.joins import lookup_join
 from covertide.operators.python_steps import Batches, map_batches, runs
@@ -52,27 +59,27 @@ class LineRules:
 
 
 def deduplicate_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
-    """Per document: `doc_id`, its `n_lines`, the `n_removed` of them, and the `text` that is left.
+    """Per input row: `doc_id`, its `n_lines`, the `n_removed` of them, and the `text` that is left.
 
     Lines end at a line feed, and the earliest is the first of the document with the smallest id.
     Lines without a letter or digit are layout and always stay. A null text has no lines and stays
-    null. Rows that agree in id and text are one document and give one row; see `document_key` for
-    null and reused ids. An empty table gives an empty result.
+    null. Repeated rows are one document and each gets its result; see `document_key` for null and
+    reused ids. An empty table gives an empty result.
     """
     rows = _without_duplicates(docs.select("doc_id", "text"), rules)
     return rows.select("row.doc_id", "n_lines", "n_removed", "row.text")
 
 
 def drop_duplicate_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
-    """The documents with the text of `deduplicate_lines`, less those reduced to mere layout."""
+    """The rows with the text of `deduplicate_lines`, less those reduced to mere layout."""
     has_content = F.col("row.text").rlike(r"[\p{L}\p{M}\p{N}]")
     rows = _without_duplicates(docs, rules)
     return rows.where((F.col("n_removed") == 0) | has_content).select("row.*")
 
 
 def _without_duplicates(docs: DataFrame, rules: LineRules) -> DataFrame:
-    texts = docs.select(*document_key(), whole_text().alias("text"))
-    rows = distinct_documents(docs).join(_duplicates(texts, rules), KEY, "left")
+    texts = docs.select(*document_key(), whole_text().cast("binary").alias("text"))
+    rows = join_findings(packed(docs, *document_key()), _duplicates(texts, rules))
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "duplicates")
     rewritten = F.concat_ws("\n", F.transform(staying, lambda number: F.get("lines", number)))
@@ -87,57 +94,45 @@ def _without_duplicates(docs: DataFrame, rules: LineRules) -> DataFrame:
 def _duplicates(texts: DataFrame, rules: LineRules) -> DataFrame:
     """Per document, the numbers of its lines that aren't the first of their group."""
     with Workspace(texts.sparkSession) as work:
-        schema = f"{KEY_SCHEMA}, line_no int, digest binary, simhash bigint"
+        schema = f"{KEY_SCHEMA}, line_no int, node bigint, simhash bigint"
         lines = work.table(map_texts(texts, _fingerprints, schema))
-        forms = work.table(
-            lines.groupBy("simhash", "digest")
-            .agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        linked = lookup_join(forms, _similar_forms(texts, forms, rules, work), ["node"])
-        repeated = linked.where((F.col("copies") > 1) | F.col("component").isNotNull()).select(
-            "digest", "first", F.coalesce("component", "node").alias("component")
-        )
-        repeated = work.table(repeated)
-        keepers = repeated.groupBy("component").agg(F.min("first").alias("keeper"))
-        decided = lookup_join(repeated, keepers, ["component"]).select("digest", "keeper")
-        surplus = lookup_join(lines, decided, ["digest"], "inner").where(
-            F.struct(*PLACE) != F.col("keeper")
-        )
+        prints = lines.groupBy("simhash").agg(F.min("node").alias("head"), F.count("*").alias("n"))
+        prints = work.table(prints)
+        forest = work.table(_near_fingerprints(prints.drop("n"), rules, work, spanning=True))
+
+        # A fingerprint with any neighbour is in the forest, so all other lines are unique.
+        ends = forest.select("a", "label_a").union(forest.select("b", "label_b"))
+        involved = prints.where(F.col("n") > 1).drop("n").union(ends).distinct()
+        suspects = work.table(lookup_join(lines, involved, ["simhash"], "inner"))
+        likely = suspects.select("node", "head").union(forest.select("label_a", "label_b"))
+        groups = _similar_forms(texts, suspects, work.table(distinct_pairs(likely)), rules, work)
+
+        grouped, place = with_component(suspects, groups), F.struct(*PLACE)
+        keepers = grouped.groupBy("component").agg(F.min(place).alias("keeper"))
+        surplus = lookup_join(grouped, keepers, ["component"]).where(place != F.col("keeper"))
         return work.result(surplus.groupBy(*KEY).agg(F.collect_set("line_no").alias("duplicates")))
 
 
 def _fingerprints(batch: pa.RecordBatch) -> list:
-    rows, numbers, forms = [], [], []
-    for row, text in enumerate(batch["text"].to_pylist()):
-        for number, form in enumerate(map(normal_form, text.split("\n"))):
-            if form:
-                rows.append(row)
-                numbers.append(number)
-                forms.append(form)
-    keys = batch.select(KEY).take(np.array(rows, np.int64)).columns
-    return [*keys, numbers, list(map(xxhash.xxh3_128_digest, forms)), simhashes(forms)]
+    """Each line with content: its place, its normal form's digest as `node`, and its SimHash."""
+    texts = batch["text"].to_pylist()
+    row, number = expand(np.array([text.count(b"\n") + 1 for text in texts]))
+    forms = normal_forms(b"\n".join(texts))
+    filled, forms = np.fromiter(map(bool, forms), bool), list(filter(None, forms))
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, forms), np.uint64).view(np.int64)
+    return [*batch.select(KEY).take(row[filled]), number[filled], digests, simhashes(forms)]
 
 
 def _similar_forms(
-    texts: DataFrame, forms: DataFrame, rules: LineRules, work: Workspace
+    texts: DataFrame, lines: DataFrame, likely: DataFrame, rules: LineRules, work: Workspace
 ) -> DataFrame:
-    """The `component` of each distinct normal form that is linked to another."""
-    prints = work.table(
-        forms.groupBy("simhash").agg(F.min("node").alias("head"), F.count("*").alias("forms"))
-    )
-    same_print = lookup_join(forms, prints.where(F.col("forms") > 1), ["simhash"], "inner")
-    forest = _near_fingerprints(prints.select("simhash", "head"), rules, work, spanning=True)
-    likely = same_print.select("node", "head").union(forest.select("label_a", "label_b"))
-    likely = work.table(distinct_pairs(likely))
-
-    # A form with any candidate at all is in the forest, so these are all that can ever be linked.
+    """The `component` of each normal form that is linked to another."""
     ends = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    candidates = work.table(lookup_join(forms, ends, ["node"], "left_semi"))
-    spelt = work.table(_spelt_out(texts, candidates))
+    forms = work.table(lookup_join(lines, ends, ["node"], "left_semi").dropDuplicates(["node"]))
+    spelt = work.table(_spelt_out(texts, forms))
     groups = group_links(_verified(likely, spelt, rules), work)
 
-    grouped = work.table(with_component(candidates.select("simhash", "node"), groups))
+    grouped = work.table(with_component(forms.select("simhash", "node"), groups))
     possible = _pairs_across_groups(grouped, rules, work)
     return group_links(_verified(possible, spelt, rules).union(groups), work)
 
@@ -167,7 +162,8 @@ def _near_fingerprints(
     while width := min(bits // blocks, BITS // 2):
         levels.append(partial(_by_block, blocks=blocks, width=width))
         bits -= width
-    rows = prints.toDF("simhash", "label").withColumns({"bucket": F.lit(0), "rest": F.col("simhash")})
+    unsplit = {"bucket": F.lit(0), "rest": F.col("simhash")}
+    rows = prints.toDF("simhash", "label").withColumns(unsplit)
     rows = split_crowded(levels[0](rows), levels[1:], rules.bucket_rows, work).drop("rest")
     compare = partial(_compare_in_buckets, max_distance=rules.max_distance, spanning=spanning)
     return map_buckets(
@@ -192,15 +188,14 @@ def _by_block(rows: DataFrame, blocks: int, width: int) -> DataFrame:
 
 def _compare_in_buckets(batch: pa.RecordBatch, max_distance: int, spanning: bool) -> list:
     prints, labels = batch["simhash"].to_numpy().view(np.uint64), batch["label"]
-    # Nodes aren't negative, so each null gets a label that equals no other.
-    labels = np.where(labels.is_null(), ~np.arange(len(batch)), labels.fill_null(0))
+    unlabelled, labels = np.asarray(labels.is_null()), labels.fill_null(0).to_numpy()
     pairs, connected = [], DisjointSets()
     for start, end in runs(batch["bucket"].to_numpy()):
         if end - start > 1:
             near = np.bitwise_count(prints[start:end, None] ^ prints[start:end]) <= max_distance
             if np.count_nonzero(near) > end - start:
                 a, b = np.add(np.divmod(np.flatnonzero(near), end - start), start)
-                wanted = (a < b) & (labels[a] != labels[b])
+                wanted = (a < b) & ((labels[a] != labels[b]) | unlabelled[a] | unlabelled[b])
                 found = zip(a[wanted].tolist(), b[wanted].tolist())
                 pairs += [pair for pair in found if not spanning or connected.join(*pair)]
     ends = np.array(pairs, np.int64).reshape(-1, 2).T
@@ -213,14 +208,14 @@ def _spelt_out(texts: DataFrame, forms: DataFrame) -> DataFrame:
     def spell(batch: pa.RecordBatch) -> list:
         nodes, spelt = [], []
         for text, entries in zip(batch["text"].to_pylist(), batch["wanted"].to_pylist()):
-            lines = text.split("\n")
+            lines = normal_forms(text)
             nodes += [entry["node"] for entry in entries]
-            spelt += [normal_form(lines[entry["line_no"]]) for entry in entries]
+            spelt += [lines[entry["line_no"]] for entry in entries]
         return [nodes, spelt]
 
     listed = F.collect_list(F.struct("node", "line_no")).alias("wanted")
-    wanted = forms.select("node", "first.*").groupBy(*KEY).agg(listed)
-    holders = lookup_join(texts, wanted, KEY, "inner").select("text", "wanted")
+    wanted = forms.groupBy(*KEY).agg(listed)
+    holders = join_findings(texts, wanted, "inner").select("text", "wanted")
     return map_texts(holders, spell, "node bigint, form string").dropDuplicates(["node"])
 
 

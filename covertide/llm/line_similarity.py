@@ -1,10 +1,11 @@
 """When two lines count as the same: their normal form, their SimHash, and their edit distance."""
 
+import re
 from math import floor
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 from covertide.llm.batches import scramble, text_bytes
 from covertide.operators.python_steps import run_heads, runs
@@ -12,23 +13,21 @@ from covertide.operators.python_steps import run_heads, runs
 BITS = 64
 GRAM_BYTES = 4
 BYTES_PER_STEP = 1 << 16
+# The quick alignment trusts a match of this length, and gives up after this many edits without one.
+TRUSTED_MATCH, LONGEST_DETOUR = 16, 32
 
-_ASCII_FORMS = bytes(
-    byte if byte > 127 or chr(byte).isalpha() else ord("0" if chr(byte).isdigit() else " ")
-    for byte in range(256)
-)
 _ASCII = bytes(range(128))
-_SEPARATORS = regex.compile(r"[^\p{L}\p{M}\p{N}\x00-\x7F]")
-_NUMBERS = regex.compile(rb"00+")
+_ASCII_FORMS = re.sub(rb"[^a-z0\n\x80-\xff]", b" ", re.sub(rb"[0-9]", b"0", bytes(range(256))))
 
 
-def normal_form(line: str) -> bytes:
-    """A line's words in lower case and UTF-8, one space apart, with each run of 0-9 as one `0`."""
-    data = line.lower().encode()
-    if not line.isascii() and not data.translate(None, _ASCII).decode().isalpha():
-        data = _SEPARATORS.sub(" ", line.lower()).encode()
-    data = b" ".join(data.translate(_ASCII_FORMS).split())
-    return _NUMBERS.sub(b"0", data) if b"00" in data else data
+def normal_forms(text: bytes) -> list[bytes]:
+    """Each line's words in lower case, one space apart, with each run of 0-9 as one `0`."""
+    lowered = pc.utf8_lower(pa.array([text], pa.binary()).view(pa.string()))
+    if not text.isascii() and not text.translate(None, _ASCII).decode().isalpha():
+        lowered = pc.replace_substring_regex(lowered, r"[^\p{L}\p{M}\p{N}\x00-\x7F]", " ")
+    data = np.frombuffer(lowered[0].as_buffer().to_pybytes().translate(_ASCII_FORMS), np.uint8)
+    kept = run_heads(data) | ((data != ord(" ")) & (data != ord("0")))
+    return [line.strip() for line in data[kept].tobytes().split(b"\n")]
 
 
 def simhashes(lines: list[bytes]) -> np.ndarray:
@@ -80,23 +79,50 @@ def _bit_counts(values: np.ndarray, heads: np.ndarray) -> np.ndarray:
 
 
 def similar(a: str, b: str, threshold: float) -> bool:
-    """Whether 1 - Levenshtein distance / the longer length is at least `threshold`.
-
-    Follows each diagonal as far as it gets with 0, 1, 2, ... edits (Ukkonen, 1985), so the time
-    goes with the square of the distance rather than that of the length.
-    """
+    """Whether 1 - Levenshtein distance / the longer length is at least `threshold`."""
     allowed = floor(round((1 - threshold) * max(len(a), len(b)), 9))
-    goal, furthest = len(b) - len(a), {0: -1}
-    for edits in range(allowed + 1):
-        spare, before, furthest = allowed - edits, furthest.get, {}
-        low, high = max(-edits, goal - spare, -len(a)), min(edits, goal + spare, len(b))
-        for shift in range(low, high + 1):
+    if abs(len(a) - len(b)) > allowed:
+        return False
+    return _aligns_quickly(a, b, allowed) or edit_distance(a, b) <= allowed
+
+
+def edit_distance(a: str, b: str) -> int:
+    """The Levenshtein distance, with a whole column of its table in two integers (Myers, 1999)."""
+    codes = np.frombuffer(a.encode("utf-32-le"), "<u4")
+    places = {
+        letter: int.from_bytes(np.packbits(codes == ord(letter), bitorder="little"), "little")
+        for letter in set(b)
+    }
+    column = (1 << len(a)) - 1
+    rises, falls = column, 0
+    for letter in b:
+        matches = places[letter] | falls
+        level = ((matches & rises) + rises ^ rises | matches) & column
+        gains, losses = (falls | column ^ (level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (losses | ~(level | gains)) & column, level & gains
+    return len(b) + rises.bit_count() - falls.bit_count()
+
+
+def _aligns_quickly(a: str, b: str, allowed: int) -> bool:
+    """Look for an alignment within `allowed` edits in linear time. Finding none proves nothing.
+
+    Each diagonal is followed as far as it gets with 0, 1, 2, ... edits (Ukkonen, 1985), but once
+    one runs through a long match the others are dropped.
+    """
+    furthest = {0: _common_prefix(a, 0, b, 0)}
+    for _ in range(allowed):
+        if furthest.get(len(b) - len(a)) == len(a) or len(furthest) > 2 * LONGEST_DETOUR:
+            break
+        shifts = range(max(min(furthest) - 1, -len(a)), min(max(furthest) + 1, len(b)) + 1)
+        before, furthest = furthest.get, {}
+        for shift in shifts:
             at = max(before(shift, -1) + 1, before(shift + 1, -1) + 1, before(shift - 1, -1))
             at = min(at, len(a), len(b) - shift)
             furthest[shift] = at + _common_prefix(a, at, b, at + shift)
-        if furthest.get(goal) == len(a):
-            return True
-    return False
+            if furthest[shift] - at >= TRUSTED_MATCH:
+                furthest = {shift: furthest[shift]}
+                break
+    return furthest.get(len(b) - len(a)) == len(a)
 
 
 def _common_prefix(a: str, i: int, b: str, j: int) -> int:

@@ -1,11 +1,12 @@
 import random
 
 import numpy as np
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from covertide.llm.duplicate_lines import LineRules, deduplicate_lines, drop_duplicate_lines
-from covertide.llm.line_similarity import normal_form, simhashes, similar
+from covertide.llm.line_similarity import edit_distance, normal_forms, simhashes, similar
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_columns_untouched,
@@ -18,6 +19,8 @@ from tests.llm.corpora import (
 )
 from tests.support import rows_of
 
+REPETITIVE = st.lists(st.sampled_from(["a", "bc", "ab" * 9, prose(1, 4)]), max_size=6).map("".join)
+
 
 def levenshtein(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
@@ -28,6 +31,11 @@ def levenshtein(a: str, b: str) -> int:
     return row[-1]
 
 
+def normal_form(line: str) -> bytes:
+    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", line.replace("İ", "i").lower())
+    return regex.sub("[0-9]+", "0", " ".join(words)).encode()
+
+
 def distances(first: list[str], second: list[str]) -> np.ndarray:
     a, b = (simhashes(list(map(normal_form, lines))).view(np.uint64) for lines in (first, second))
     return np.bitwise_count(a ^ b)
@@ -53,15 +61,23 @@ def brute_force(texts: list, rules: LineRules) -> list[tuple]:
 
 
 def test_normal_form():
-    assert normal_form("  Posted on 12/03/2021 — by ÉMILE!\r") == "posted on 0 0 0 by émile".encode()
-    assert normal_form("--- *** … \t") == b""
+    text = "  Posted on 12/03/2021 — by ÉMILE!\r\n--- *** … \t\n"
+    assert normal_forms(text.encode()) == ["posted on 0 0 0 by émile".encode(), b"", b""]
 
 
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.text("abé", max_size=14), st.text("abé", max_size=14), st.integers(0, 10))
 def test_edit_similarity_matches_the_full_table(a, b, tenths):
     expected = 10 * levenshtein(a, b) <= (10 - tenths) * max(len(a), len(b))
-    assert similar(a, b, tenths / 10) == expected
+    assert similar(a, b, tenths / 10) == expected and edit_distance(a, b) == levenshtein(a, b)
+
+
+@settings(deadline=None, database=None)
+@given(REPETITIVE, REPETITIVE)
+def test_long_matches_do_not_mislead_the_similarity(a, b):
+    longer, distance = max(len(a), len(b), 1), levenshtein(a, b)
+    assert similar(a, b, 1 - distance / longer)
+    assert not distance or not similar(a, b, 1 - (distance - 1) / longer)
 
 
 def test_simhash_keeps_typos_near_and_other_lines_far():
@@ -69,11 +85,13 @@ def test_simhash_keeps_typos_near_and_other_lines_far():
     retyped = [with_typos(line, seed, 1) for seed, line in enumerate(lines)]
     assert (distances(lines, retyped) <= 3).mean() > 0.85
     assert distances(lines[1:], lines[:-1]).min() > 12
-    assert [simhashes([x.encode()])[0] for x in lines] == list(simhashes([x.encode() for x in lines]))
+    forms = [line.encode() for line in lines]
+    assert [simhashes([form])[0] for form in forms] == list(simhashes(forms))
 
 
 def test_matches_brute_force_with_buckets_split(spark, small_dir):
-    chance, banner, parts = random.Random(1), prose(1, 40), [f"{prose(at, 6)} the" for at in range(5)]
+    chance, banner = random.Random(1), prose(1, 40)
+    parts = [f"{prose(at, 6)} the" for at in range(5)]
     texts = [
         *ODD_TEXTS,
         *stored_texts(small_dir),
@@ -95,7 +113,7 @@ def test_filter_handles_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(None, "a\nc"), (5, "a\nb"), (5, "a\nb"), (5, "d"), (6, "B!\n--"), (7, None), (8, "")]
     docs = with_clashing_columns(corpus(spark, rows))
     kept = drop_duplicate_lines(docs)
-    expected = [(5, "a\nb"), (5, "d"), (8, ""), (7, None), (None, "c")]
+    expected = [(5, "a\nb"), (5, "a\nb"), (5, "d"), (8, ""), (7, None), (None, "c")]
     assert rows_of(kept, "doc_id", "text") == expected
     assert_columns_untouched(kept, docs)
 
