@@ -7,12 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from covertide.llm.batches import scramble, text_bytes
-from covertide.operators.python_steps import run_heads, runs
+from covertide.llm.batches import scramble
+from covertide.operators.python_steps import run_heads
 
 BITS = 64
 GRAM_BYTES = 4
-BYTES_PER_STEP = 1 << 16
+LINES_PER_STEP = 256
 # The quick alignment trusts a match of this length, and gives up after this many edits without one.
 TRUSTED_MATCH, LONGEST_DETOUR = 16, 32
 
@@ -37,33 +37,32 @@ def simhashes(lines: list[bytes]) -> np.ndarray:
     ordinary votes. The few grams of an edit then matter to few bits. A typo in 200 characters
     flips under two on average, where equal weights would flip four.
     """
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    steps = runs(np.cumsum(sizes) // BYTES_PER_STEP)
-    parts = [_simhashes(lines[start:end]) for start, end in steps]
+    starts = range(0, len(lines), LINES_PER_STEP)
+    parts = [_simhashes(lines[start : start + LINES_PER_STEP]) for start in starts]
     return np.concatenate([np.zeros(0, np.int64), *parts])
 
 
 def _simhashes(lines: list[bytes]) -> np.ndarray:
+    """A feature has 8 bits of line number, then a gram's hash as strong bit (6) and vote (18)."""
     padding = b" " * (GRAM_BYTES - 1)
-    data, bounds = text_bytes(pa.array([line + padding for line in lines], pa.binary()))
-    grams = np.ndarray(len(data) - len(padding), "<u4", data, strides=1)
-    owners = np.repeat(np.arange(len(lines), dtype=np.uint64) << 32, np.diff(bounds))
-    inside = np.ones(len(data), bool)
-    inside[bounds[1:, None] - np.arange(1, GRAM_BYTES)] = False
-    features = np.sort((owners[: len(grams)] | grams)[inside[: len(grams)]])
+    data = padding.join([b"", *lines, b""])
+    hashes = np.ndarray(len(data) - len(padding), "<u4", data, strides=1) * np.uint32(0x9E3779B1)
+    hashes ^= hashes >> 15
+    hashes *= np.uint32(0x85EBCA6B)
+    sizes = np.fromiter(map(len, lines), np.int64) + len(padding)
+    features = np.sort(np.repeat(np.arange(len(lines), dtype=np.uint32) << 24, sizes) | hashes >> 8)
     features = features[run_heads(features)]
-    line, hashes = (features >> 32).view(np.int64), scramble(features & 0xFFFFFFFF)
 
-    strong_bit = (hashes & BITS - 1).view(np.int64)
-    votes = np.bincount(line * BITS + strong_bit, hashes.view(np.int64) >> 40, len(lines) * BITS)
-    votes = votes.reshape(-1, BITS)
+    strong = (features & 2**18 - 1) - (2**17 - 0.5)
+    votes = np.bincount(features >> 18, strong, len(lines) * BITS).reshape(-1, BITS)
     # Ordinary votes decide only the bits without a strong one, which few long lines have.
-    short = (votes == 0).any(axis=1)[line]
+    short = (votes == 0).any(axis=1)
     if short.any():
-        line, hashes = line[short], scramble(hashes[short])
-        heads = np.flatnonzero(run_heads(line))
-        ordinary = 2 * _bit_counts(hashes, heads) - np.diff(heads, append=len(line))[:, None]
-        votes[line[heads]] = np.where(votes[line[heads]] == 0, ordinary, votes[line[heads]])
+        counts = np.diff(np.flatnonzero(run_heads(features >> 24)), append=len(features))
+        ballots = scramble((features[np.repeat(short, counts)] & 2**24 - 1).astype(np.uint64))
+        counts = counts[short]
+        ordinary = 2 * _bit_counts(ballots, np.cumsum(counts) - counts) - counts[:, None]
+        votes[short] = np.where(votes[short] == 0, ordinary, votes[short])
     return np.packbits(votes > 0, axis=1).view("<i8").ravel()
 
 
