@@ -28,7 +28,7 @@ from covertide.llm.documents import (
     document_key,
     join_findings,
     packed,
-    whole_text,
+    valid_text,
 )
 from covertide.llm.groups import (
     DisjointSets,
@@ -78,7 +78,7 @@ def drop_duplicate_lines(docs: DataFrame, rules: LineRules = LineRules()) -> Dat
 
 
 def _without_duplicates(docs: DataFrame, rules: LineRules) -> DataFrame:
-    texts = docs.select(*document_key(), whole_text().cast("binary").alias("text"))
+    texts = docs.select(*document_key(), valid_text().cast("binary").alias("text"))
     rows = join_findings(packed(docs, *document_key()), _duplicates(texts, rules))
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "duplicates")
