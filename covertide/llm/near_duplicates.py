@@ -133,9 +133,10 @@ def find_near_duplicates(docs: DataFrame, method: MinMaxHash = MinMaxHash()) ->
 
         likely = distinct_pairs(members.select("node", "centre"))
         groups = group_links(_confirmed(likely, sets, method), work)
-        doubtful = lookup_join(sets, _unsettled(members, groups), ["node"], "inner")
-        possible = _pairs_across_groups(doubtful, method, work)
-        groups = group_links(_confirmed(possible, sets, method).union(groups), work)
+        doubtful = work.table(lookup_join(sets, _unsettled(members, groups), ["node"], "inner"))
+        if not doubtful.isEmpty():
+            possible = _pairs_across_groups(doubtful, method, work)
+            groups = group_links(_confirmed(possible, sets, method).union(groups), work)
 
         grouped = with_component(nodes.select("node", "digest", "first"), groups)
         leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
@@ -237,6 +238,8 @@ def _pairs_across_groups(sets: DataFrame, method: MinMaxHash, work: Workspace) -
     tallies = prefixes.groupBy("shingle", "component").count().groupBy("shingle")
     main = tallies.agg(F.max(F.struct("count", "component"))["component"].alias("main"))
     outsiders = lookup_join(prefixes, main, ["shingle"]).where(F.col("component") != F.col("main"))
+    # Two joins in a row on the same key would keep Spark from splitting a common shingle's rows.
+    outsiders = work.table(outsiders)
     partners = prefixes.toDF("partner", "partner_component", "partner_size", "shingle", "after")
     kind = ["shingle", "partner_size", "after"]
     probes = lookup_join(outsiders, partners.select(*kind).distinct(), ["shingle"], "inner").where(
