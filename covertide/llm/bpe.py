@@ -7,12 +7,13 @@ processed where they are read, and nothing is shuffled.
 """
 
 import codecs
-import heapq
 import re
 import struct
+import sys
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import groupby, pairwise
+from functools import cache, lru_cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from covertide.llm.batches import map_texts, text_bytes
-from covertide.llm.bpe_model import BpeModel
+from covertide.llm.bpe_model import BpeModel, characters_up_to
 from covertide.llm.documents import ids_and_texts
 from covertide.llm.memo import WordMemo
 from covertide.operators.python_steps import Batches, map_batches
 
 # The rule by which byte-level tokenizers split a text into words, within which they merge.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
+# L, N and S stand for Unicode's letters, numbers and white space.
+WORD_PATTERN = "'(?:s|t|re|ve|m|ll|d)| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 TOKEN_ID = np.dtype("<u4")
 
 
@@ -36,21 +38,23 @@ class Encoder:
 
     def __init__(self, model: BpeModel, step: int = 8192):
         self._step, self._lookahead = step, model.lookahead()
-        self._tokens, self._merges = model.tokens, model.merges
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(model.merges)}
+        self._tokens, self._results = model.tokens, [merged for _, _, merged in model.merges]
+        self._ranks = [{} for _ in model.tokens]
+        for rank, (left, right, _) in enumerate(model.merges):
+            self._ranks[left][right] = rank
         self._byte_ids = {x[0]: number for number, x in enumerate(model.tokens) if len(x) == 1}
         self._special = model.special
         longest_first = sorted(map(re.escape, model.special), key=len, reverse=True)
         self._find_special = re.compile("|".join(longest_first) or "(?!)").finditer
-        self._late = frozenset(model.late_characters)
-        self._plain_words = _word_pattern("")
-        self._careful_words = _word_pattern(model.late_characters)
+        # Character classes are several times faster if they end with the basic plane.
+        self._basic_words = _word_pattern(model.late_characters, 0xFFFF)
+        self._all_words = _word_pattern(model.late_characters, sys.maxunicode)
         self._known = WordMemo(lambda word: b"".join(self.transduce([word.encode()])))
 
     def encode(self, text: str) -> Iterator[bytes]:
         """The ids of a text, in portions. The string of a special token becomes that token."""
-        plain = text.isascii() or self._late.isdisjoint(text)
-        words, done = self._plain_words if plain else self._careful_words, 0
+        is_basic = len(text.encode("utf-16-le")) == 2 * len(text)
+        words, done = self._basic_words if is_basic else self._all_words, 0
         for special in self._find_special(text):
             yield from self._encode_words(words, text, done, special.start())
             yield _packed([self._special[special.group()]])
@@ -64,13 +68,13 @@ class Encoder:
             pending += portion
             if (settled := len(pending) - self._lookahead) > 0:
                 ids = self._merged(pending)
-                ends = np.cumsum([0, *(len(self._tokens[token]) for token in ids)])
-                stable = np.searchsorted(ends, settled, "right") - 1
+                ends = list(accumulate((len(self._tokens[token]) for token in ids), initial=0))
+                stable = bisect_right(ends, settled) - 1
                 yield _packed(ids[:stable])
                 pending = pending[ends[stable] :]
         yield _packed(self._merged(pending))
 
-    def _encode_words(self, words: regex.Pattern, text: str, at: int, end: int) -> Iterator[bytes]:
+    def _encode_words(self, words: re.Pattern, text: str, at: int, end: int) -> Iterator[bytes]:
         while at < end:
             stop = min(at + self._step, end)
             found = words.findall(text, at, stop)
@@ -82,27 +86,24 @@ class Encoder:
                 yield b"".join(map(self._known.__getitem__, found))
             else:
                 stop = words.match(text, at, end).end()
-                cuts = range(at, stop, self._step)
+                cuts = range(at, stop, min(self._step, self._lookahead + 1))
                 yield from self.transduce(text[i : min(i + cuts.step, stop)].encode() for i in cuts)
             at = stop
 
     def _merged(self, data: bytes) -> list[int]:
         """Apply the merges by rank, and equal ones from left to right."""
-        ids = [None, *map(self._byte_ids.__getitem__, data), None]
-        before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
-        ranks = self._ranks
-        queue = sorted((ranks[pair], at) for at, pair in enumerate(pairwise(ids)) if pair in ranks)
-        while queue:
-            rank, at = heapq.heappop(queue)
-            left, right, merged = self._merges[rank]
-            if ids[at] == left and ids[after[at]] == right:
-                ids[at], ids[after[at]] = merged, None
-                after[at] = after[after[at]]
-                before[after[at]] = at
-                for start in (before[at], at):
-                    if (pair := (ids[start], ids[after[start]])) in ranks:
-                        heapq.heappush(queue, (ranks[pair], start))
-        return [token for token in ids if token is not None]
+        ids, ranks = list(map(self._byte_ids.__getitem__, data)), self._ranks
+        never = len(self._results)
+        due = [*[ranks[left].get(right, never) for left, right in pairwise(ids)], never]
+        while (rank := min(due)) < never:
+            at = due.index(rank)
+            del ids[at], due[at]
+            merged = ids[at] = self._results[rank]
+            if at:
+                due[at - 1] = ranks[ids[at - 1]].get(merged, never)
+            if at + 1 < len(ids):
+                due[at] = ranks[merged].get(ids[at + 1], never)
+        return ids
 
 
 class Decoder:
@@ -184,10 +185,12 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _word_pattern(punctuation: str) -> regex.Pattern:
-    """The splitting rule, with some letters and digits, in rising order, taken as punctuation."""
-    consecutive = groupby(enumerate(punctuation), lambda entry: ord(entry[1]) - entry[0])
-    stretches = [list(run) for _, run in consecutive]
-    ranges = "".join(f"{run[0][1]}-{run[-1][1]}" for run in stretches)
-    classes = {x: rf"[\p{{{x}}}--[{ranges}]]" if ranges else rf"\p{{{x}}}" for x in "LN"}
-    return regex.compile(WORD_PATTERN.format(**classes), regex.VERSION1)
+@cache
+def _word_pattern(punctuation: str, last_code: int) -> re.Pattern:
+    """The splitting rule for characters up to a code, with some taken as punctuation."""
+    characters = characters_up_to(last_code).translate(dict.fromkeys(map(ord, punctuation), "!"))
+    ranges = {
+        name: "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(f"{kind}+", characters))
+        for name, kind in {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}.items()
+    }
+    return re.compile(WORD_PATTERN.format(**ranges))

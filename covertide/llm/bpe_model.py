@@ -59,6 +59,11 @@ class BpeModel:
         return max(reach.values(), default=0)
 
 
+def characters_up_to(last_code: int) -> str:
+    """All characters in the order of their codes, with U+FFFD in place of the surrogates."""
+    return np.arange(last_code + 1, dtype="<u4").tobytes().decode("utf-32-le", "replace")
+
+
 def _check_supported(config: dict) -> None:
     model, splitter = config["model"], config["pre_tokenizer"] or {}
     options = [
@@ -85,7 +90,6 @@ def _byte_alphabet() -> dict[str, int]:
 @cache
 def _late_characters() -> str:
     splitter = ByteLevel(add_prefix_space=False)
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    alphanumeric = regex.sub(r"[^\p{L}\p{N}]+", "", everything)
+    alphanumeric = regex.sub(r"[^\p{L}\p{N}]+", "", characters_up_to(sys.maxunicode))
     recent = (x for x in alphanumeric if unicodedata.category(x) == "Cn")
     return "".join(x for x in recent if len(splitter.pre_tokenize_str(f"!{x}")) == 1)
