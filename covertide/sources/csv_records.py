@@ -5,8 +5,8 @@ whether it is inside a quoted field. Here a first pass works out, for each split
 for both possibilities, how many records begin in it and whether it ends inside a field. Chaining
 those few numbers tells every split how it really starts and what its first record's number is.
 
-If no record has a line break and no numbers are wanted, the lines are the records and the second
-pass stays in the JVM. Only the records that straddle two splits are ever shuffled.
+If no record has a line break and no numbers are wanted, the lines are the records and both
+passes stay in the JVM. Only the records that straddle two splits are ever shuffled.
 """
 
 import csv
@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from covertide.operators.python_steps import Batches, map_batches, runs
@@ -78,25 +78,44 @@ class SplitFiles(NamedTuple):
 def split_files(spark: SparkSession, location: str) -> SplitFiles:
     """Make the first pass over a file, folder or glob."""
     lines = _lines(spark, location)
-    first_lines = F.when(F.col("offset") == 0, F.col("line")).alias("line")
-    summaries = map_batches(
-        lines.select("split", "file", "offset", "flags", first_lines),
-        _summarise,
-        "file string, offset bigint, split bigint, lines bigint, header string, "
-        "outcomes array<struct<records: bigint, ends_inside: boolean, breaks: boolean>>",
-    )
+    summaries = _summaries_of_plain_files(lines) or _summaries(lines)
     splits, headers, has_line_breaks = {}, set(), False
-    for _, own in groupby(sorted(summaries.collect()), lambda summary: summary.file):
+    for _, own in groupby(sorted(summaries), lambda summary: summary.file):
         number, inside = -1, False
         for file, offset, key, count, header, outcomes in own:
-            outcome = outcomes[inside]
-            splits[key] = Split(file, offset, number, inside, outcome.ends_inside, count)
-            number, inside = number + outcome.records, outcome.ends_inside
-            has_line_breaks |= outcome.breaks
+            records, ends_inside, breaks = outcomes[inside]
+            splits[key] = Split(file, offset, number, inside, ends_inside, count)
+            number, inside = number + records, ends_inside
+            has_line_breaks |= breaks
             headers.add(header)
     return SplitFiles(lines, sorted(headers - {None}), splits, has_line_breaks)
 
 
+def _summaries_of_plain_files(lines: DataFrame) -> list[Row] | None:
+    """Summarise in the JVM, if all files begin with the same line and no line opens a field."""
+    line, is_filled = _without_return(F.col("line")), F.col("flags").bitwiseAND(_BLANK) == 0
+    at_start = is_filled & (F.col("offset") == 0)
+    (header,) = lines.where(at_start).select(line).first() or [""]
+    starts_alike = F.first(F.when(at_start, line == header), ignorenulls=True)
+    is_odd = F.bool_or(F.col("flags").bitwiseAND(_OPENS) > 0) | starts_alike.eqNullSafe(False)
+    outcome = F.struct(F.count_if(is_filled), F.lit(False), is_odd.alias("is_odd"))
+    summaries = lines.groupBy("file", "offset", "split").agg(
+        F.count("*"), F.when(starts_alike, header), F.array(outcome).alias("outcomes")
+    )
+    summaries = summaries.collect()
+    return None if any(summary.outcomes[0].is_odd for summary in summaries) else summaries
+
+
+def _summaries(lines: DataFrame) -> list[Row]:
+    first_lines = F.when(F.col("offset") == 0, F.col("line")).alias("line")
+    return map_batches(
+        lines.select("split", "file", "offset", "flags", first_lines),
+        _summarise,
+        "file string, offset bigint, split bigint, lines bigint, header string, "
+        "outcomes array<struct<records: bigint, ends_inside: boolean, breaks: boolean>>",
+    ).collect()
+
+
 def _lines(spark: SparkSession, location: str) -> DataFrame:
     line = F.col("value")
     file, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
