@@ -2,7 +2,7 @@
 
 This is iterative proportional fitting, known in insurance rating as the method of marginal totals
 (Bailey, 1963), sped up by extrapolating from its last steps (Anderson, 1965). The cells stay as
-they are. Each pass writes a small table of factors, and only a few sums reach the driver.
+they are. Each pass writes a small table of factors, and only a few sums are collected.
 """
 
 from collections.abc import Sequence

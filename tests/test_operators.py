@@ -88,7 +88,9 @@ def test_neighbours_match_a_plain_window(spark, by_value):
 
 def test_neighbours_spread_one_group_of_identical_rows(spark):
     copies = spark.range(0, 40_000, 1, 16).selectExpr("id * 0 AS key", "id % 1 AS value")
-    with settings(spark, {**UNCOALESCED, "spark.sql.shuffle.partitions": "32"}):
+    # Each sorting task writes one file, and each file is to be read back by a task of its own.
+    one_file_each = {"spark.sql.files.maxPartitionBytes": "1m"}
+    with settings(spark, {**UNCOALESCED, **one_file_each, "spark.sql.shuffle.partitions": "32"}):
         found = with_neighbours(copies, ["key"], ["value"], ["value"])
         found = found.withColumn("task", F.spark_partition_id())
         inner = found.where(F.isnotnull("previous") & F.isnotnull("next"))
