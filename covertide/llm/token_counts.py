@@ -5,11 +5,13 @@ Viterbi pass carries only the best score and its number of pieces to each positi
 lattice and no way back. Texts are counted where they are read, and nothing is shuffled.
 """
 
+import heapq
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from math import log
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
@@ -66,8 +68,9 @@ class PieceCounter:
     def __init__(self, model: UnigramModel):
         self._automaton = ahocorasick.Automaton()
         for piece, score in model.pieces:
-            self._automaton.add_word(piece, (len(piece), score))
+            self._automaton.add_word(piece, (len(piece), score, 1))
         self._automaton.make_automaton()
+        self._known = {piece for piece, _ in model.pieces if len(piece) == 1}
         self._window = max(len(piece) for piece, _ in model.pieces) + 1
         self._unknown_score = min(score for _, score in model.pieces) - UNKNOWN_PENALTY
         self._byte_fallback = model.byte_fallback
@@ -87,25 +90,28 @@ class PieceCounter:
 
         Matches with the same end come longest first, so only a strictly better one replaces it.
         """
-        window = self._window
+        window, reached, best, unknown_until = self._window, -1, 0.0, None
         scores, counts = [0.0] * window, [0] * window
-        matches = self._automaton.iter(word)
-        match, in_unknown_run = next(matches, None), False
-        for end, character in enumerate(word, 1):
-            best = count = length = None
-            while match and match[0] < end:
-                length, score = match[1]
-                start = (end - length) % window
-                if best is None or scores[start] + score > best:
-                    best, count = scores[start] + score, counts[start] + 1
-                match = next(matches, None)
-            start = (end - 1) % window
-            unknown = length != 1 and (best is None or scores[start] + self._unknown_score > best)
-            if unknown:
-                tokens = len(character.encode()) if self._byte_fallback else not in_unknown_run
-                best, count = scores[start] + self._unknown_score, counts[start] + tokens
-            scores[end % window], counts[end % window], in_unknown_run = best, count, unknown
-        return counts[len(word) % window]
+        for last, (length, score, tokens) in self._matches(word):
+            total = scores[(last - length) % window] + score
+            if last != reached or total > best:
+                if tokens is None:
+                    tokens, unknown_until = int(unknown_until != last - 1), last
+                reached, best = last, total
+                scores[last % window] = total
+                counts[last % window] = counts[(last - length) % window] + tokens
+        return counts[reached % window]
+
+    def _matches(self, word: str) -> Iterator[tuple[int, tuple]]:
+        """The last position of each piece or unknown character, its length, score and tokens."""
+        if self._known.issuperset(word):
+            return self._automaton.iter(word)
+        unknown = (
+            (at, (1, self._unknown_score, len(character.encode()) if self._byte_fallback else None))
+            for at, character in enumerate(word)
+            if character not in self._known
+        )
+        return heapq.merge(self._automaton.iter(word), unknown, key=itemgetter(0))
 
 
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
