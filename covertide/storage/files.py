@@ -48,6 +48,16 @@ def read_whole_files(
     return spark.read.text(location, wholetext=True)
 
 
+def refusing_large_files(scan: DataFrame, max_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
+    """Make a batch or streaming scan fail, naming the file, if one has more than `max_bytes`.
+
+    The condition needs only the listing, so Spark tests it before any task opens the file.
+    """
+    path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    complaint = F.format_string(f"%s has %d bytes; the most is {max_bytes}.", path, size)
+    return scan.where(F.assert_true(size <= max_bytes, complaint).isNull())
+
+
 def publish(spark: SparkSession, location: str, content: str | bytes) -> None:
     """Create a small file so that readers see all of it or nothing. It must not exist yet."""
     system, path = resolve(spark, location)

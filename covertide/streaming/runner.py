@@ -12,6 +12,7 @@ from covertide.operators.joins import union_all
 from covertide.sources import csv_files
 from covertide.sources.feeds import as_feed_files
 from covertide.storage.batches import Batch, BatchStore, UnreadableState
+from covertide.storage.files import MAX_WHOLE_FILE_BYTES, refusing_large_files
 
 
 def read_arrivals(
@@ -31,16 +32,21 @@ def read_arrivals(
 
 
 def read_sender_files(
-    spark: SparkSession, location: str, feeds: Sequence[str], files_per_batch: int | None = None
+    spark: SparkSession,
+    location: str,
+    feeds: Sequence[str],
+    files_per_batch: int | None = None,
+    max_bytes: int = MAX_WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Stream the files that appear under `<location>/<feed>` as `(file_id, feed, csv_text)`.
 
     They are taken as the senders wrote them, each with a header of its own. The path is the id.
+    A file of more than `max_bytes` stops the stream before it is read, and no record is skipped.
     """
 
     def files_of(feed: str) -> DataFrame:
         texts = _reader(spark, files_per_batch).text(f"{location}/{feed}", wholetext=True)
-        return as_feed_files(texts, feed)
+        return as_feed_files(refusing_large_files(texts, max_bytes), feed)
 
     return union_all(map(files_of, feeds))
 
