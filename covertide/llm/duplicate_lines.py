@@ -30,17 +30,12 @@ from covertide.llm.documents import (
     packed,
     valid_text,
 )
-from covertide.llm.groups import (
-    DisjointSets,
-    distinct_pairs,
-    group_links,
-    with_both,
-    with_component,
-)
+from covertide.llm.groups import distinct_pairs, group_links, with_both, with_component
+from covertide.llm.hamming import near_pairs, spanning_forest
 from covertide.llm.line_similarity import BITS, normal_forms, simhashes, similar
 from covertide.operators.hints import with_costly_column
 from covertide.operators.joins import lookup_join
-from covertide.operators.python_steps import Batches, map_batches, runs
+from covertide.operators.python_steps import Batches, map_batches
 from covertide.storage.scratch import Workspace
 
 PLACE = [*KEY, "line_no"]
@@ -189,16 +184,10 @@ def _by_block(rows: DataFrame, blocks: int, width: int) -> DataFrame:
 def _compare_in_buckets(batch: pa.RecordBatch, max_distance: int, spanning: bool) -> list:
     prints, labels = batch["simhash"].to_numpy().view(np.uint64), batch["label"]
     unlabelled, labels = np.asarray(labels.is_null()), labels.fill_null(0).to_numpy()
-    pairs, connected = [], DisjointSets()
-    for start, end in runs(batch["bucket"].to_numpy()):
-        if end - start > 1:
-            near = np.bitwise_count(prints[start:end, None] ^ prints[start:end]) <= max_distance
-            if np.count_nonzero(near) > end - start:
-                a, b = np.add(np.divmod(np.flatnonzero(near), end - start), start)
-                wanted = (a < b) & ((labels[a] != labels[b]) | unlabelled[a] | unlabelled[b])
-                found = zip(a[wanted].tolist(), b[wanted].tolist())
-                pairs += [pair for pair in found if not spanning or connected.join(*pair)]
-    ends = np.array(pairs, np.int64).reshape(-1, 2).T
+    a, b = ends = near_pairs(batch["bucket"].to_numpy(), prints, max_distance)
+    ends = ends.compress((labels[a] != labels[b]) | unlabelled[a] | unlabelled[b], axis=1)
+    if spanning:
+        ends = spanning_forest(ends)
     return [column for end in ends for column in batch.select(["simhash", "label"]).take(end)]
 
 

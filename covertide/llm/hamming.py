@@ -1,0 +1,47 @@
+"""Finding the fingerprints of a bucket that differ in few bits, for many buckets at once."""
+
+import numpy as np
+
+from covertide.operators.python_steps import run_heads
+
+COMPARISONS_PER_STEP = 1 << 16
+
+
+def near_pairs(buckets: np.ndarray, prints: np.ndarray, max_distance: int) -> np.ndarray:
+    """The pairs of rows that share a bucket and differ in at most `max_distance` bits.
+
+    Rows must be grouped by bucket. Each column of the result is a pair, the earlier row on top.
+    Buckets of the same size are stacked and compared together, so that the cost follows the number
+    of comparisons and not the number of buckets.
+    """
+    starts = np.flatnonzero(run_heads(buckets))
+    sizes = np.diff(starts, append=len(buckets))
+    pairs = [np.zeros((2, 0), np.int64)]
+    for size in np.unique(sizes[sizes > 1]).tolist():
+        alike, per_step = starts[sizes == size], max(1, COMPARISONS_PER_STEP // size**2)
+        for first in range(0, len(alike), per_step):
+            stacked = alike[first : first + per_step]
+            stack = prints[stacked[:, None] + np.arange(size)]
+            near = np.bitwise_count(stack[:, :, None] ^ stack[:, None, :]) <= max_distance
+            layer, a, b = np.unravel_index(np.flatnonzero(near), near.shape)
+            pairs.append((stacked[layer] + [a, b]).compress(a < b, axis=1))
+    return np.concatenate(pairs, axis=1)
+
+
+def spanning_forest(pairs: np.ndarray) -> np.ndarray:
+    """The fewest of the pairs that connect the same rows as all of them.
+
+    In each pass, every tree is hung below the lowest tree that one of its pairs leads to.
+    """
+    root = np.arange(pairs.max(initial=-1) + 1)
+    forest = [pairs[:, :0]]
+    while pairs.size:
+        low, high = np.minimum(*root[pairs]), np.maximum(*root[pairs])
+        np.minimum.at(root, high, low)
+        lowest = np.flatnonzero(root[high] == low)
+        _, one_per_tree = np.unique(high[lowest], return_index=True)
+        forest.append(pairs[:, lowest[one_per_tree]])
+        while (root != root[root]).any():
+            root = root[root]
+        pairs = pairs[:, root[pairs[0]] != root[pairs[1]]]
+    return np.concatenate(forest, axis=1)

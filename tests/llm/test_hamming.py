@@ -1,0 +1,38 @@
+from itertools import combinations
+
+import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from covertide.llm.hamming import near_pairs, spanning_forest
+from tests.llm.corpora import smallest_reachable
+
+ROWS = st.lists(st.tuples(st.integers(0, 5), st.integers(0, 63)), max_size=60).map(sorted)
+LINKS = st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29)).filter(lambda x: x[0] != x[1]))
+
+
+@settings(deadline=None, database=None)
+@given(ROWS, st.integers(0, 3))
+def test_near_pairs_match_brute_force(rows, distance):
+    buckets, prints = np.array(rows, np.uint64).reshape(-1, 2).T
+    expected = [
+        [i, j]
+        for (i, a), (j, b) in combinations(enumerate(rows), 2)
+        if a[0] == b[0] and (a[1] ^ b[1]).bit_count() <= distance
+    ]
+    assert sorted(near_pairs(buckets, prints << 58, distance).T.tolist()) == expected
+
+
+def test_more_buckets_of_one_size_than_a_step_holds():
+    buckets, prints = np.divmod(np.arange(40_000, dtype=np.uint64), 100)
+    assert near_pairs(buckets, prints // 2, 0).T.ravel().tolist() == list(range(40_000))
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(LINKS)
+def test_a_forest_connects_the_same_rows_without_a_spare_pair(links):
+    forest = spanning_forest(np.array(links, np.int64).reshape(-1, 2).T).T.tolist()
+    groups = smallest_reachable(range(30), links)
+    assert smallest_reachable(range(30), forest) == groups
+    assert len(forest) == 30 - len(set(groups.values()))
+    assert set(map(tuple, forest)) <= set(links)
