@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from covertide import schemas
 from covertide.functions.csv_text import split_fields
-from covertide.functions.text import matches
+from covertide.functions.text import empty_to_null, matches
 from covertide.functions.times import parse_date
 from covertide.operators.hints import side_by_side, with_costly_column
 from covertide.sources.csv_records import split_files
@@ -105,11 +105,21 @@ def for_load(source: str, header: Sequence[str], parsed: DataFrame) -> DataFrame
     return parsed.select(*[value.alias(name) for name, value in values.items()])
 
 
-def _lenient_reading(header: Sequence[str]) -> tuple[str, dict[str, str]]:
-    """Schema and options that read all fields as text, and note a record of the wrong length."""
+def text_fields(record: Column, parts: Column, header: Sequence[str]) -> Column:
+    """A record's fields as text, and in `UNREADABLE` the record if it has too few or too many.
+
+    `parts` is the record cut at every comma. Without quotes those are its fields, which spares most
+    records the CSV parser.
+    """
     options = {name: READ_OPTIONS[name] for name in ("escape", "nullValue")}
     options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNREADABLE}
-    return schemas.ddl(dict.fromkeys([*header, UNREADABLE], "string")), options
+    schema = schemas.ddl(dict.fromkeys([*header, UNREADABLE], "string"))
+    is_plain = ~record.contains('"') & (F.size(parts) == len(header))
+    plain = F.struct(
+        *[empty_to_null(F.get(parts, at)).alias(name) for at, name in enumerate(header)],
+        F.lit(None).cast("string").alias(UNREADABLE),
+    )
+    return F.when(is_plain, plain).otherwise(F.from_csv(record, schema, options))
 
 
 @dataclass(frozen=True)
@@ -156,8 +166,9 @@ class RawFiles:
         return dict(zip(self.locations, side_by_side(spark, *reads)))
 
     def _parse(self, records: DataFrame, header: Sequence[str]) -> DataFrame:
-        as_text = F.from_csv("record", *_lenient_reading(header))
-        parsed = with_costly_column(records, "fields", as_text)
+        cut = records.withColumn("parts", F.split("record", ","))
+        as_text = text_fields(F.col("record"), F.col("parts"), header)
+        parsed = with_costly_column(cut, "fields", as_text).drop("parts")
         fields = F.col("fields")
         for name in header if self.missing_values else ():
             text = F.col("fields")[name]

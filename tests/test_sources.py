@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from covertide.sources.companies import Companies
-from covertide.sources.csv_files import RawFiles, read_csv, write_csv
+from covertide.sources.csv_files import RawFiles, read_csv, text_fields, write_csv
 from covertide.sources.lookup import domain_lookup, read_lookup_files, unreadable_lookup_files
 from covertide.sources.tables import Tables
 from covertide.sources.template import DEFAULT_TEMPLATE, read_template
@@ -100,6 +100,16 @@ def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path,
         assert rows_of(numbered) == list(enumerate(notes))
 
 
+def test_cutting_at_commas_agrees_with_the_csv_parser(spark):
+    chance, pieces = random.Random(1), [*",,,,", *'a é\t\r\\#\'"\0', "NA", "\ufeff"]
+    records = {"".join(chance.choices(pieces, k=chance.randint(1, 8))) for _ in range(5000)}
+    record, header = F.col("record"), ["first", "se.cond", "third"]
+    cut = text_fields(record, F.split(record, ","), header)
+    parsed = text_fields(record, F.array().cast("array<string>"), header)
+    rows = frame(spark, "record string", [(text,) for text in records])
+    assert rows.where(~cut.eqNullSafe(parsed)).collect() == []
+
+
 def test_a_file_too_large_to_hold_whole_is_refused_by_name(spark, tmp_path):
     (tmp_path / "large.json").write_text("{}" + " " * 100)
     with pytest.raises(ValueError, match="large.json has 102 bytes"):
