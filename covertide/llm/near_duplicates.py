@@ -36,6 +36,7 @@ from covertide.llm.documents import (
     whole_text,
 )
 from covertide.llm.groups import distinct_pairs, group_links, with_both, with_component
+from covertide.llm.shingles import shingle_sets
 from covertide.operators.joins import lookup_join
 from covertide.operators.python_steps import run_heads
 from covertide.storage.scratch import Workspace
@@ -72,15 +73,9 @@ class MinMaxHash:
         shape = (ceil(self.bands * self.band_values / 2), 1)
         return np.random.default_rng(self.seed).integers(2**32, size=shape, dtype=np.uint32) | 1
 
-    def shingles(self, text: bytes) -> np.ndarray:
-        """The sorted 64-bit hashes of a text's distinct shingles. Only A-Z are lower-cased."""
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
-        width = min(self.shingle_words, len(words))
-        hashes = words[: len(words) - width + 1]
-        for offset in range(1, width):
-            hashes = scramble(hashes) + words[offset : offset + len(hashes)]
-        hashes = np.sort(scramble(hashes).view(np.int64))
-        return hashes[run_heads(hashes)]
+    def shingles(self, texts: pa.Array) -> list[np.ndarray]:
+        """Per text, the sorted 64-bit hashes of its distinct shingles."""
+        return shingle_sets(texts.to_pylist(), self.shingle_words)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """The minimum of a non-empty set under each permutation, and then each maximum."""
@@ -161,7 +156,7 @@ def drop_near_duplicates(docs: DataFrame, method: MinMaxHash = MinMaxHash()) ->
 
 def _signed(texts: DataFrame, method: MinMaxHash) -> DataFrame:
     def sign(batch: pa.RecordBatch) -> list:
-        sets = list(map(method.shingles, batch["text"].to_pylist()))
+        sets = method.shingles(batch["text"])
         summaries = (len, xxhash.xxh3_128_digest, method.buckets)
         return [*batch.select(["doc_id", *KEY]).columns, *(list(map(f, sets)) for f in summaries)]
 
@@ -188,7 +183,7 @@ def _bucket_members(nodes: DataFrame, work: Workspace) -> DataFrame:
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, method: MinMaxHash) -> DataFrame:
     def shingle(batch: pa.RecordBatch) -> list:
-        return [batch["node"], list(map(method.shingles, batch["text"].to_pylist()))]
+        return [batch["node"], method.shingles(batch["text"])]
 
     wanted = nodes.select("node", "first.*").drop("doc_id")
     chosen = join_findings(texts, wanted, "inner").select("node", "text").dropDuplicates(["node"])
