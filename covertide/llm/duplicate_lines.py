@@ -1,13 +1,11 @@
 """Removing lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Two lines are linked if their normal forms are equal, or if their SimHashes differ in few bits and
-their edit similarity is high. Of each connected group of lines, the earliest occurrence stays.
-
-If fingerprints differ in at most k bits, one of any k + 1 blocks of bits is equal, so they meet in
-that block's bucket. The same holds for the bits outside that block, by which a crowded bucket is
-split without losing a pair. Lines travel as 64-bit digests and fingerprints; only those with a
-candidate partner are fetched as text. A spanning forest of the candidates is verified first, and
-then only the candidates whose lines are still in different groups.
+Two lines are linked if the edit similarity of their normal forms is high. Of each connected group
+of lines, the earliest occurrence stays.
+
+Candidates meet in the buckets of MinHash bands, whose number follows from the similarity, and each
+is verified by edit distance. Where many lines are all candidates of each other, a spanning forest
+is verified first, and then only the candidates whose lines are still in different groups.
 """
 
 from collections.abc import Iterator
@@ -17,11 +15,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covertide.llm.batches import expand, map_buckets, map_texts
-from covertide.llm.buckets import split_crowded
+from covertide.llm.batches import expand, map_buckets, map_texts, text_bytes
 from covertide.llm.documents import (
     KEY,
     KEY_SCHEMA,
@@ -31,25 +28,42 @@ from covertide.llm.documents import (
     valid_text,
 )
 from covertide.llm.groups import distinct_pairs, group_links, with_both, with_component
-from covertide.llm.hamming import near_pairs, spanning_forest
-from covertide.llm.line_similarity import BITS, normal_forms, simhashes, similar
+from covertide.llm.line_bands import (
+    PLACE_BITS,
+    SKETCH_PICKS,
+    aligned_pairs,
+    band_marks,
+    bands_needed,
+    matches_needed,
+    sketches,
+    spanning_forest,
+)
+from covertide.llm.line_similarity import normal_forms, similar
 from covertide.operators.hints import with_costly_column
-from covertide.operators.joins import lookup_join
+from covertide.operators.joins import lookup_join, union_all
 from covertide.operators.python_steps import Batches, map_batches
 from covertide.storage.scratch import Workspace
 
 PLACE = [*KEY, "line_no"]
+# Bands are shuffled a few at a time, which bounds the disk.
+BANDS_PER_PASS = 16
+# A line with more candidates than this in one bucket is part of a crowd.
+CROWD = 8
+# The sizes of buckets are estimated from this many rows of a full one.
+ROWS_PER_ESTIMATE = 16
 
 
 @dataclass(frozen=True)
 class LineRules:
-    """Lines link within `max_distance` bits and from `min_similarity` on.
+    """Lines link from `min_similarity` on.
 
-    `bucket_rows` is how many fingerprints are compared in one go. It affects only the cost.
+    `miss_rate` is about how often a pair is missed that lies right at the threshold, with single
+    letters edited at random places. Closer pairs and changed words are missed far less often.
+    `bucket_rows` is about how many lines are compared in one go. It affects only the cost.
     """
 
-    max_distance: int = 3
     min_similarity: float = 0.9
+    miss_rate: float = 0.01
     bucket_rows: int = 1024
 
 
@@ -89,130 +103,139 @@ def _without_duplicates(docs: DataFrame, rules: LineRules) -> DataFrame:
 def _duplicates(texts: DataFrame, rules: LineRules) -> DataFrame:
     """Per document, the numbers of its lines that aren't the first of their group."""
     with Workspace(texts.sparkSession) as work:
-        schema = f"{KEY_SCHEMA}, line_no int, node bigint, simhash bigint"
-        lines = work.table(map_texts(texts, _fingerprints, schema))
-        prints = lines.groupBy("simhash").agg(F.min("node").alias("head"), F.count("*").alias("n"))
-        prints = work.table(prints)
-        forest = work.table(_near_fingerprints(prints.drop("n"), rules, work, spanning=True))
-
-        # A fingerprint with any neighbour is in the forest, so all other lines are unique.
-        ends = forest.select("a", "label_a").union(forest.select("b", "label_b"))
-        involved = prints.where(F.col("n") > 1).drop("n").union(ends).distinct()
-        suspects = work.table(lookup_join(lines, involved, ["simhash"], "inner"))
-        likely = suspects.select("node", "head").union(forest.select("label_a", "label_b"))
-        groups = _similar_forms(texts, suspects, work.table(distinct_pairs(likely)), rules, work)
+        lines = work.table(map_texts(texts, _places, f"{KEY_SCHEMA}, line_no int, node bigint"))
+        forms = map_texts(texts.select("text"), _forms, "node bigint, text string")
+        groups = _similar_forms(work.table(forms.distinct()), rules, work)
 
+        repeated = lines.groupBy("node").count().where(F.col("count") > 1)
+        involved = repeated.select("node").union(groups.select("node"))
+        suspects = work.table(lookup_join(lines, involved, ["node"], "left_semi"))
         grouped, place = with_component(suspects, groups), F.struct(*PLACE)
         keepers = grouped.groupBy("component").agg(F.min(place).alias("keeper"))
         surplus = lookup_join(grouped, keepers, ["component"]).where(place != F.col("keeper"))
         return work.result(surplus.groupBy(*KEY).agg(F.collect_set("line_no").alias("duplicates")))
 
 
-def _fingerprints(batch: pa.RecordBatch) -> list:
-    """Each line with content: its place, its normal form's digest as `node`, and its SimHash."""
+def _places(batch: pa.RecordBatch) -> list:
+    """Each line with content: its place, and its normal form's digest as `node`."""
     texts = batch["text"].to_pylist()
     row, number = expand(np.array([text.count(b"\n") + 1 for text in texts]))
     forms = normal_forms(b"\n".join(texts))
     filled, forms = np.fromiter(map(bool, forms), bool), list(filter(None, forms))
-    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, forms), np.uint64).view(np.int64)
-    return [*batch.select(KEY).take(row[filled]), number[filled], digests, simhashes(forms)]
-
-
-def _similar_forms(
-    texts: DataFrame, lines: DataFrame, likely: DataFrame, rules: LineRules, work: Workspace
-) -> DataFrame:
-    """The `component` of each normal form that is linked to another."""
-    ends = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    forms = work.table(lookup_join(lines, ends, ["node"], "left_semi").dropDuplicates(["node"]))
-    spelt = work.table(_spelt_out(texts, forms))
-    groups = group_links(_verified(likely, spelt, rules), work)
-
-    grouped = work.table(with_component(forms.select("simhash", "node"), groups))
-    possible = _pairs_across_groups(grouped, rules, work)
-    return group_links(_verified(possible, spelt, rules).union(groups), work)
-
-
-def _pairs_across_groups(forms: DataFrame, rules: LineRules, work: Workspace) -> DataFrame:
-    """Every pair of forms that have near fingerprints and are in different groups."""
-    unanimous = F.when(F.min("component") == F.max("component"), F.min("component"))
-    prints = forms.groupBy("simhash").agg(unanimous.alias("label"))
-    divided = prints.where(F.col("label").isNull()).select("simhash", "simhash")
-    near = _near_fingerprints(prints, rules, work, spanning=False).select("a", "b")
-    present = forms.select("simhash", "component").distinct()
-    pairs = with_both(near.union(divided).distinct(), present).where(F.col("of_a") != F.col("of_b"))
-    for end in ("a", "b"):
-        members = forms.select("simhash", "component", "node").toDF(end, f"of_{end}", f"node_{end}")
-        pairs = lookup_join(pairs, members, [end, f"of_{end}"], "inner")
-    return distinct_pairs(pairs.select("node_a", "node_b"))
-
-
-def _near_fingerprints(
-    prints: DataFrame, rules: LineRules, work: Workspace, spanning: bool
-) -> DataFrame:
-    """Pairs of distinct, labelled fingerprints within the distance, unless their labels are equal.
+    return [*batch.select(KEY).take(row[filled]), number[filled], _digests(forms)]
 
-    With `spanning`, each bucket gives only as many pairs as it takes to connect what it can.
-    """
-    blocks, bits, levels = rules.max_distance + 1, BITS, []
-    while width := min(bits // blocks, BITS // 2):
-        levels.append(partial(_by_block, blocks=blocks, width=width))
-        bits -= width
-    unsplit = {"bucket": F.lit(0), "rest": F.col("simhash")}
-    rows = prints.toDF("simhash", "label").withColumns(unsplit)
-    rows = split_crowded(levels[0](rows), levels[1:], rules.bucket_rows, work).drop("rest")
-    compare = partial(_compare_in_buckets, max_distance=rules.max_distance, spanning=spanning)
-    return map_buckets(
-        rows, ["simhash"], compare, "a bigint, label_a bigint, b bigint, label_b bigint"
-    )
 
+def _forms(batch: pa.RecordBatch) -> list:
+    forms = list(filter(None, normal_forms(b"\n".join(batch["text"].to_pylist()))))
+    return [_digests(forms), forms]
 
-def _by_block(rows: DataFrame, blocks: int, width: int) -> DataFrame:
-    """Copy each row into one bucket per block of `rest`, and take that block out of `rest`."""
 
-    def copy(block: int) -> Column:
-        rest, below = F.col("rest"), block * width
-        value = F.shiftrightunsigned(rest, below).bitwiseAND((1 << width) - 1)
-        above = F.shiftleft(F.shiftrightunsigned(F.shiftrightunsigned(rest, below), width), below)
-        return F.struct(
-            F.xxhash64("bucket", F.lit(block), value).alias("bucket"),
-            above.bitwiseOR(rest.bitwiseAND((1 << below) - 1)).alias("rest"),
-        )
+def _digests(forms: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, forms), np.uint64).view(np.int64)
 
-    return rows.select("simhash", "label", F.inline(F.array(*map(copy, range(blocks)))))
 
+def _similar_forms(forms: DataFrame, rules: LineRules, work: Workspace) -> DataFrame:
+    """The `component` of each normal form that is linked to another."""
+    bands = range(bands_needed(rules.min_similarity, rules.miss_rate))
+    large = work.table(_large_buckets(forms, bands, rules.bucket_rows))
+    found = union_all(
+        work.table(_candidates(_banded(forms, bands[at : at + BANDS_PER_PASS]), large, rules))
+        for at in bands[::BANDS_PER_PASS]
+    )
+    likely = _with_like_sketches(distinct_pairs(found.select("a", "b")), forms, rules, work)
+    groups = group_links(_verified(likely, forms, rules, work), work)
+
+    crowds = found.where("spanning").select(F.explode(F.array("a", "b")).alias("node"))
+    if crowds.isEmpty():
+        return groups
+    forms = work.table(lookup_join(forms, work.table(crowds.distinct()), ["node"], "left_semi"))
+    across = _candidates(with_component(_banded(forms, bands), groups), large, rules)
+    links = _verified(distinct_pairs(across.select("a", "b")), forms, rules, work)
+    return group_links(links.union(groups), work)
+
+
+def _banded(forms: DataFrame, bands: range) -> DataFrame:
+    """One row per form and band: its `bucket`, and the `places` of the grams that chose it."""
+
+    def mark(batch: pa.RecordBatch) -> list:
+        lines = batch["text"].to_pylist()
+        offsets = np.arange(len(lines) + 1, dtype=np.int32) * len(bands)
+        marks = pa.ListArray.from_arrays(offsets, band_marks(lines, bands).ravel())
+        return [batch["node"], list(map(len, lines)), marks]
+
+    schema = "node bigint, size int, marks array<bigint>"
+    marked = map_texts(forms, mark, schema)
+    return marked.withColumn("mark", F.explode("marks")).select(
+        F.shiftright("mark", PLACE_BITS).alias("bucket"),
+        "node",
+        "size",
+        F.col("mark").bitwiseAND((1 << PLACE_BITS) - 1).cast("int").alias("places"),
+    )
 
-def _compare_in_buckets(batch: pa.RecordBatch, max_distance: int, spanning: bool) -> list:
-    prints, labels = batch["simhash"].to_numpy().view(np.uint64), batch["label"]
-    unlabelled, labels = np.asarray(labels.is_null()), labels.fill_null(0).to_numpy()
-    a, b = ends = near_pairs(batch["bucket"].to_numpy(), prints, max_distance)
-    ends = ends.compress((labels[a] != labels[b]) | unlabelled[a] | unlabelled[b], axis=1)
-    if spanning:
-        ends = spanning_forest(ends)
-    return [column for end in ends for column in batch.select(["simhash", "label"]).take(end)]
 
+def _large_buckets(forms: DataFrame, bands: range, bucket_rows: int) -> DataFrame:
+    """Into how many `slices` to cut each large bucket. The estimate affects only the cost."""
+    one_in = max(1, bucket_rows // ROWS_PER_ESTIMATE)
+    counted = _banded(forms.where(F.col("node") % one_in == 0), bands).groupBy("bucket").count()
+    slices = F.ceil(F.col("count") * one_in / bucket_rows).alias("slices")
+    return counted.select("bucket", slices).where(F.col("slices") > 1)
+
+
+def _candidates(rows: DataFrame, large: DataFrame, rules: LineRules) -> DataFrame:
+    """Pairs that may be similar. Every two slices of a large bucket meet in one of their own."""
+    rows = lookup_join(rows, large, ["bucket"])
+    rows = rows.withColumn("other", F.explode_outer(F.sequence(F.lit(0), F.col("slices") - 1)))
+    own = F.pmod("node", "slices")
+    tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
+    rows = rows.where(F.isnull("slices") | (own != F.col("other"))).withColumn("bucket", tile)
+    compare = partial(_compare_in_buckets, min_similarity=rules.min_similarity)
+    schema = "a bigint, b bigint, spanning boolean"
+    return map_buckets(rows.drop("slices", "other"), ["size"], compare, schema)
+
+
+def _compare_in_buckets(batch: pa.RecordBatch, min_similarity: float) -> list:
+    """Rows with a `component` give all pairs across groups. Otherwise a crowd gives a forest."""
+    columns = [batch[name].to_numpy() for name in ("bucket", "size", "places")]
+    steps = aligned_pairs(*columns, min_similarity)
+    if "component" in batch.schema.names:
+        groups = batch["component"].to_numpy()
+        pairs = np.hstack([step[:, groups[step[0]] != groups[step[1]]] for step in steps])
+        forest = pairs[:, :0]
+    else:
+        pairs = np.hstack(list(steps))
+        in_crowd = (np.bincount(pairs.ravel())[pairs] > CROWD).all(axis=0)
+        pairs, forest = pairs[:, ~in_crowd], spanning_forest(pairs[:, in_crowd])
+    a, b = batch["node"].to_numpy()[np.hstack([pairs, forest])]
+    return [a, b, np.arange(len(a)) >= pairs.shape[1]]
+
+
+def _with_like_sketches(
+    pairs: DataFrame, forms: DataFrame, rules: LineRules, work: Workspace
+) -> DataFrame:
+    """The pairs whose texts are worth fetching."""
+    needed = matches_needed(rules.min_similarity, rules.miss_rate)
 
-def _spelt_out(texts: DataFrame, forms: DataFrame) -> DataFrame:
-    """The text of some normal forms, from the documents in which they first occur."""
+    def sketch(batch: pa.RecordBatch) -> list:
+        return [batch["node"], sketches(batch["text"].to_pylist())]
 
-    def spell(batch: pa.RecordBatch) -> list:
-        nodes, spelt = [], []
-        for text, entries in zip(batch["text"].to_pylist(), batch["wanted"].to_pylist()):
-            lines = normal_forms(text)
-            nodes += [entry["node"] for entry in entries]
-            spelt += [lines[entry["line_no"]] for entry in entries]
-        return [nodes, spelt]
+    def compare(batches: Batches) -> Iterator[list]:
+        for batch in batches:
+            equal = text_bytes(batch["of_a"])[0] == text_bytes(batch["of_b"])[0]
+            passed = equal.reshape(-1, SKETCH_PICKS).sum(axis=1) >= needed
+            yield batch.select(["a", "b"]).filter(pa.array(passed)).columns
 
-    listed = F.collect_list(F.struct("node", "line_no")).alias("wanted")
-    wanted = forms.groupBy(*KEY).agg(listed)
-    holders = join_findings(texts, wanted, "inner").select("text", "wanted")
-    return map_texts(holders, spell, "node bigint, form string").dropDuplicates(["node"])
+    sketched = work.table(map_texts(forms, sketch, "node bigint, sketch binary"))
+    return map_batches(with_both(pairs, sketched), compare, "a bigint, b bigint")
 
 
-def _verified(pairs: DataFrame, spelt: DataFrame, rules: LineRules) -> DataFrame:
+def _verified(pairs: DataFrame, forms: DataFrame, rules: LineRules, work: Workspace) -> DataFrame:
     def verify(batches: Batches) -> Iterator[list]:
         for batch in batches:
             lines = zip(batch["of_a"], batch["of_b"])
             passed = [similar(a.as_py(), b.as_py(), rules.min_similarity) for a, b in lines]
             yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_())).columns
 
-    return map_batches(with_both(pairs, spelt), verify, "a bigint, b bigint")
+    pairs = work.table(pairs)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    forms = lookup_join(forms, ends, ["node"], "left_semi").hint("shuffle_hash")
+    return map_batches(with_both(pairs, forms), verify, "a bigint, b bigint")

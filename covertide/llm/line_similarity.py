@@ -1,4 +1,4 @@
-"""When two lines count as the same: their normal form, their SimHash, and their edit distance."""
+"""When two lines count as the same: their normal form, their grams, and their edit distance."""
 
 import re
 from math import floor
@@ -7,12 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from covertide.llm.batches import scramble
 from covertide.operators.python_steps import run_heads
 
-BITS = 64
-GRAM_BYTES = 4
-LINES_PER_STEP = 256
+GRAM = 5
 # The quick alignment trusts a match of this length, and gives up after this many edits without one.
 TRUSTED_MATCH, LONGEST_DETOUR = 16, 32
 
@@ -30,61 +27,35 @@ def normal_forms(text: bytes) -> list[bytes]:
     return [line.strip() for line in data[kept].tobytes().split(b"\n")]
 
 
-def simhashes(lines: list[bytes]) -> np.ndarray:
-    """The 64-bit SimHash of each line's distinct byte 4-grams. No line may be empty.
-
-    Each gram votes on every bit, but its vote on one bit, chosen by its hash, outweighs all
-    ordinary votes. The few grams of an edit then matter to few bits. A typo in 200 characters
-    flips under two on average, where equal weights would flip four.
-    """
-    starts = range(0, len(lines), LINES_PER_STEP)
-    parts = [_simhashes(lines[start : start + LINES_PER_STEP]) for start in starts]
-    return np.concatenate([np.zeros(0, np.int64), *parts])
-
-
-def _simhashes(lines: list[bytes]) -> np.ndarray:
-    """A feature has 8 bits of line number, then a gram's hash as strong bit (6) and vote (18)."""
-    padding = b" " * (GRAM_BYTES - 1)
-    data = padding.join([b"", *lines, b""])
-    hashes = np.ndarray(len(data) - len(padding), "<u4", data, strides=1) * np.uint32(0x9E3779B1)
+def gram_hashes(text: str) -> np.ndarray:
+    """A 32-bit hash of each run of `GRAM` characters."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    hashes = np.zeros(max(len(codes) - GRAM + 1, 0), np.uint32)
+    for at in range(GRAM):
+        hashes += codes[at : at + len(hashes)]
+        hashes *= 0x9E3779B1
     hashes ^= hashes >> 15
-    hashes *= np.uint32(0x85EBCA6B)
-    sizes = np.fromiter(map(len, lines), np.int64) + len(padding)
-    features = np.sort(np.repeat(np.arange(len(lines), dtype=np.uint32) << 24, sizes) | hashes >> 8)
-    features = features[run_heads(features)]
-
-    strong = (features & 2**18 - 1) - (2**17 - 0.5)
-    votes = np.bincount(features >> 18, strong, len(lines) * BITS).reshape(-1, BITS)
-    # Ordinary votes decide only the bits without a strong one, which few long lines have.
-    short = (votes == 0).any(axis=1)
-    if short.any():
-        counts = np.diff(np.flatnonzero(run_heads(features >> 24)), append=len(features))
-        ballots = scramble((features[np.repeat(short, counts)] & 2**24 - 1).astype(np.uint64))
-        counts = counts[short]
-        ordinary = 2 * _bit_counts(ballots, np.cumsum(counts) - counts) - counts[:, None]
-        votes[short] = np.where(votes[short] == 0, ordinary, votes[short])
-    return np.packbits(votes > 0, axis=1).view("<i8").ravel()
-
-
-def _bit_counts(values: np.ndarray, heads: np.ndarray) -> np.ndarray:
-    """How often each bit is set in the runs that begin at `heads`.
-
-    Eight counters share a machine word, so runs are summed in parts of under 256 values.
-    """
-    parts = np.union1d(heads, np.arange(0, len(values), 255))
-    lanes = [np.add.reduceat(values >> bit & 0x0101010101010101, parts) for bit in range(8)]
-    counts = np.stack(lanes, axis=1).astype("<u8").view(np.uint8)
-    return np.add.reduceat(counts, np.searchsorted(parts, heads), dtype=np.int64)
+    hashes *= 0x85EBCA6B
+    return hashes
 
 
 def similar(a: str, b: str, threshold: float) -> bool:
     """Whether 1 - Levenshtein distance / the longer length is at least `threshold`."""
     allowed = floor(round((1 - threshold) * max(len(a), len(b)), 9))
-    if abs(len(a) - len(b)) > allowed:
+    if abs(len(a) - len(b)) > allowed or _lost_grams(a, b) > GRAM * allowed:
         return False
     return _aligns_quickly(a, b, allowed) or edit_distance(a, b) <= allowed
 
 
+def _lost_grams(a: str, b: str) -> int:
+    """How many of the grams of `a` occur nowhere in `b`. An edit costs at most `GRAM` of them."""
+    if min(len(a), len(b)) < GRAM:
+        return 0
+    hashes = gram_hashes(a + b)
+    own, other = np.sort(hashes[: len(a) - GRAM + 1]), np.sort(hashes[len(a) :])
+    return np.count_nonzero(other.take(other.searchsorted(own), mode="clip") != own)
+
+
 def edit_distance(a: str, b: str) -> int:
     """The Levenshtein distance, with a whole column of its table in two integers (Myers, 1999)."""
     codes = np.frombuffer(a.encode("utf-32-le"), "<u4")

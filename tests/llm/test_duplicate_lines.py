@@ -1,12 +1,12 @@
 import random
+from itertools import combinations
 
-import numpy as np
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from covertide.llm.duplicate_lines import LineRules, deduplicate_lines, drop_duplicate_lines
-from covertide.llm.line_similarity import edit_distance, normal_forms, simhashes, similar
+from covertide.llm.line_similarity import edit_distance, normal_forms, similar
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_columns_untouched,
@@ -36,17 +36,10 @@ def normal_form(line: str) -> bytes:
     return regex.sub("[0-9]+", "0", " ".join(words)).encode()
 
 
-def distances(first: list[str], second: list[str]) -> np.ndarray:
-    a, b = (simhashes(list(map(normal_form, lines))).view(np.uint64) for lines in (first, second))
-    return np.bitwise_count(a ^ b)
-
-
 def brute_force(texts: list, rules: LineRules) -> list[tuple]:
     documents = [[] if text is None else text.split("\n") for text in texts]
     forms = sorted({normal_form(line) for lines in documents for line in lines} - {b""})
-    prints = simhashes(forms).view(np.uint64)
-    near = np.argwhere(np.triu(np.bitwise_count(prints[:, None] ^ prints) <= rules.max_distance, 1))
-    pairs = [(forms[i], forms[j]) for i, j in near]
+    pairs = combinations(forms, 2)
     links = [(a, b) for a, b in pairs if similar(a.decode(), b.decode(), rules.min_similarity)]
     group, seen, results = smallest_reachable(forms, links), set(), []
     for at, lines in enumerate(documents):
@@ -80,15 +73,6 @@ def test_long_matches_do_not_mislead_the_similarity(a, b):
     assert not distance or not similar(a, b, 1 - (distance - 1) / longer)
 
 
-def test_simhash_keeps_typos_near_and_other_lines_far():
-    lines = [prose(seed, 35) for seed in range(500)]
-    retyped = [with_typos(line, seed, 1) for seed, line in enumerate(lines)]
-    assert (distances(lines, retyped) <= 3).mean() > 0.85
-    assert distances(lines[1:], lines[:-1]).min() > 12
-    forms = [line.encode() for line in lines]
-    assert [simhashes([form])[0] for form in forms] == list(simhashes(forms))
-
-
 def test_matches_brute_force_with_buckets_split(spark, small_dir):
     chance, banner = random.Random(1), prose(1, 40)
     parts = [f"{prose(at, 6)} the" for at in range(5)]
@@ -109,6 +93,21 @@ def test_matches_brute_force_with_buckets_split(spark, small_dir):
     assert result.where(f"doc_id = {len(texts) - 1}").first().n_removed == 1
 
 
+def test_edited_lines_go_down_to_the_threshold_and_no_further(spark):
+    lines = [prose(seed, 14 + seed % 50) for seed in range(200)]
+    reworded = [
+        " ".join("xxxx" if at % 15 == 13 else word for at, word in enumerate(line.split()))
+        for line in lines[:100]
+    ]
+    retyped = [with_typos(line, 1, len(line) // 15) for line in lines[100:150]]
+    too_far = [with_typos(line, 1, len(line) // 8) for line in lines[150:]]
+    short = [prose(seed, 3) for seed in range(300, 350)]
+    texts = [*lines, *short, *reworded, *retyped, *too_far, *(with_typos(x, 1, 1) for x in short)]
+    result = sorted(rows_of(deduplicate_lines(corpus(spark, texts))))
+    assert result == brute_force(texts, LineRules())
+    assert sum(removed for _, _, removed, _ in result) == 200
+
+
 def test_filter_handles_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(None, "a\nc"), (5, "a\nb"), (5, "a\nb"), (5, "d"), (6, "B!\n--"), (7, None), (8, "")]
     docs = with_clashing_columns(corpus(spark, rows))
