@@ -49,6 +49,20 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     ]
 
 
+def test_a_copy_with_a_word_changed_in_some_lines_disappears_wholly(spark):
+    def edited(text: str) -> str:
+        lines = [line.split() for line in text.split("\n")]
+        for words in lines[::2]:
+            words[7] = "other"
+        return "\n".join(map(" ".join, lines))
+
+    originals = [(at, prose(at, 120, 20)) for at in range(20)]
+    docs = documents(spark, [*originals, *((100 + at, edited(text)) for at, text in originals)])
+    for stage in (corpus_pipeline.line_dedup, corpus_pipeline.near_dedup):
+        docs = materialize(stage(spark, docs, ""))
+    assert rows_of(docs, "doc_id", "text") == originals
+
+
 def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path):
     result = corpus_pipeline.run(spark, as_folder(documents(spark, ODD_TEXTS), tmp_path))
     assert result.isEmpty() and "n_tokens" in result.columns
