@@ -5,12 +5,11 @@ of lines, the earliest occurrence stays.
 
 Candidates meet in the buckets of MinHash bands, whose number follows from the similarity, and each
 is verified by edit distance. Where many lines are all candidates of each other, a spanning forest
-is verified first, and then only the candidates whose lines are still in different groups.
+is verified first, and then only lines that are still in different groups are compared.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covertide.llm.batches import expand, map_buckets, map_texts, text_bytes
+from covertide.llm.batches import expand, map_texts, text_bytes, text_steps
 from covertide.llm.documents import (
     KEY,
     KEY_SCHEMA,
@@ -28,29 +27,18 @@ from covertide.llm.documents import (
     valid_text,
 )
 from covertide.llm.groups import distinct_pairs, group_links, with_both, with_component
-from covertide.llm.line_bands import (
-    PLACE_BITS,
-    SKETCH_PICKS,
-    aligned_pairs,
-    band_marks,
-    bands_needed,
-    matches_needed,
-    sketches,
-    spanning_forest,
-)
-from covertide.llm.line_similarity import normal_forms, similar
+from covertide.llm.line_bands import SKETCH_PICKS, bands_needed, matches_needed, sketches
+from covertide.llm.line_candidates import candidate_pairs
+from covertide.llm.line_crowds import links_in_crowds
+from covertide.llm.line_similarity import LinePool, normal_forms
 from covertide.operators.hints import with_costly_column
-from covertide.operators.joins import lookup_join, union_all
+from covertide.operators.joins import lookup_join
 from covertide.operators.python_steps import Batches, map_batches
 from covertide.storage.scratch import Workspace
 
 PLACE = [*KEY, "line_no"]
-# Bands are shuffled a few at a time, which bounds the disk.
-BANDS_PER_PASS = 16
-# A line with more candidates than this in one bucket is part of a crowd.
-CROWD = 8
-# The sizes of buckets are estimated from this many rows of a full one.
-ROWS_PER_ESTIMATE = 16
+# A shard of band entries holds no texts, and so this many times the rows of a bucket.
+BUCKETS_PER_SHARD = 64
 
 
 @dataclass(frozen=True)
@@ -137,86 +125,32 @@ def _digests(forms: list[bytes]) -> np.ndarray:
 def _similar_forms(forms: DataFrame, rules: LineRules, work: Workspace) -> DataFrame:
     """The `component` of each normal form that is linked to another."""
     bands = range(bands_needed(rules.min_similarity, rules.miss_rate))
-    large = work.table(_large_buckets(forms, bands, rules.bucket_rows))
-    found = union_all(
-        work.table(_candidates(_banded(forms, bands[at : at + BANDS_PER_PASS]), large, rules))
-        for at in bands[::BANDS_PER_PASS]
-    )
-    likely = _with_like_sketches(distinct_pairs(found.select("a", "b")), forms, rules, work)
-    groups = group_links(_verified(likely, forms, rules, work), work)
+    needed = matches_needed(rules.min_similarity, rules.miss_rate)
+    shard_rows = rules.bucket_rows * BUCKETS_PER_SHARD
+    found = candidate_pairs(forms, bands, rules.min_similarity, shard_rows, work)
+    pairs = work.table(distinct_pairs(found.select("a", "b")))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    forms = lookup_join(forms, ends.hint("shuffle_hash"), ["node"], "left_semi")
+    forms = work.table(map_texts(forms, _sketched, "node bigint, text string, sketch binary"))
+    groups = group_links(_verified(_with_like_sketches(pairs, forms, needed), forms, rules), work)
 
-    crowds = found.where("spanning").select(F.explode(F.array("a", "b")).alias("node"))
-    if crowds.isEmpty():
+    spanning = found.where("spanning").select("a", "b")
+    if spanning.isEmpty():
         return groups
-    forms = work.table(lookup_join(forms, work.table(crowds.distinct()), ["node"], "left_semi"))
-    across = _candidates(with_component(_banded(forms, bands), groups), large, rules)
-    links = _verified(distinct_pairs(across.select("a", "b")), forms, rules, work)
-    return group_links(links.union(groups), work)
-
-
-def _banded(forms: DataFrame, bands: range) -> DataFrame:
-    """One row per form and band: its `bucket`, and the `places` of the grams that chose it."""
-
-    def mark(batch: pa.RecordBatch) -> list:
-        lines = batch["text"].to_pylist()
-        offsets = np.arange(len(lines) + 1, dtype=np.int32) * len(bands)
-        marks = pa.ListArray.from_arrays(offsets, band_marks(lines, bands).ravel())
-        return [batch["node"], list(map(len, lines)), marks]
-
-    schema = "node bigint, size int, marks array<bigint>"
-    marked = map_texts(forms, mark, schema)
-    return marked.withColumn("mark", F.explode("marks")).select(
-        F.shiftright("mark", PLACE_BITS).alias("bucket"),
-        "node",
-        "size",
-        F.col("mark").bitwiseAND((1 << PLACE_BITS) - 1).cast("int").alias("places"),
+    crowds = group_links(distinct_pairs(spanning), work).withColumnRenamed("component", "bucket")
+    members = with_component(crowds, groups)
+    links = links_in_crowds(
+        members, forms, bands, rules.min_similarity, needed, rules.bucket_rows, work
     )
+    return groups if links is None else group_links(links.union(groups), work)
 
 
-def _large_buckets(forms: DataFrame, bands: range, bucket_rows: int) -> DataFrame:
-    """Into how many `slices` to cut each large bucket. The estimate affects only the cost."""
-    one_in = max(1, bucket_rows // ROWS_PER_ESTIMATE)
-    counted = _banded(forms.where(F.col("node") % one_in == 0), bands).groupBy("bucket").count()
-    slices = F.ceil(F.col("count") * one_in / bucket_rows).alias("slices")
-    return counted.select("bucket", slices).where(F.col("slices") > 1)
-
-
-def _candidates(rows: DataFrame, large: DataFrame, rules: LineRules) -> DataFrame:
-    """Pairs that may be similar. Every two slices of a large bucket meet in one of their own."""
-    rows = lookup_join(rows, large, ["bucket"])
-    rows = rows.withColumn("other", F.explode_outer(F.sequence(F.lit(0), F.col("slices") - 1)))
-    own = F.pmod("node", "slices")
-    tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    rows = rows.where(F.isnull("slices") | (own != F.col("other"))).withColumn("bucket", tile)
-    compare = partial(_compare_in_buckets, min_similarity=rules.min_similarity)
-    schema = "a bigint, b bigint, spanning boolean"
-    return map_buckets(rows.drop("slices", "other"), ["size"], compare, schema)
-
-
-def _compare_in_buckets(batch: pa.RecordBatch, min_similarity: float) -> list:
-    """Rows with a `component` give all pairs across groups. Otherwise a crowd gives a forest."""
-    columns = [batch[name].to_numpy() for name in ("bucket", "size", "places")]
-    steps = aligned_pairs(*columns, min_similarity)
-    if "component" in batch.schema.names:
-        groups = batch["component"].to_numpy()
-        pairs = np.hstack([step[:, groups[step[0]] != groups[step[1]]] for step in steps])
-        forest = pairs[:, :0]
-    else:
-        pairs = np.hstack(list(steps))
-        in_crowd = (np.bincount(pairs.ravel())[pairs] > CROWD).all(axis=0)
-        pairs, forest = pairs[:, ~in_crowd], spanning_forest(pairs[:, in_crowd])
-    a, b = batch["node"].to_numpy()[np.hstack([pairs, forest])]
-    return [a, b, np.arange(len(a)) >= pairs.shape[1]]
-
-
-def _with_like_sketches(
-    pairs: DataFrame, forms: DataFrame, rules: LineRules, work: Workspace
-) -> DataFrame:
-    """The pairs whose texts are worth fetching."""
-    needed = matches_needed(rules.min_similarity, rules.miss_rate)
+def _sketched(batch: pa.RecordBatch) -> list:
+    return [batch["node"], batch["text"], sketches(batch["text"].to_pylist())]
 
-    def sketch(batch: pa.RecordBatch) -> list:
-        return [batch["node"], sketches(batch["text"].to_pylist())]
+
+def _with_like_sketches(pairs: DataFrame, forms: DataFrame, needed: int) -> DataFrame:
+    """The pairs whose texts are worth fetching."""
 
     def compare(batches: Batches) -> Iterator[list]:
         for batch in batches:
@@ -224,18 +158,18 @@ def _with_like_sketches(
             passed = equal.reshape(-1, SKETCH_PICKS).sum(axis=1) >= needed
             yield batch.select(["a", "b"]).filter(pa.array(passed)).columns
 
-    sketched = work.table(map_texts(forms, sketch, "node bigint, sketch binary"))
-    return map_batches(with_both(pairs, sketched), compare, "a bigint, b bigint")
+    sketched = with_both(pairs, forms.select("node", "sketch"))
+    return map_batches(sketched, compare, "a bigint, b bigint")
 
 
-def _verified(pairs: DataFrame, forms: DataFrame, rules: LineRules, work: Workspace) -> DataFrame:
+def _verified(pairs: DataFrame, forms: DataFrame, rules: LineRules) -> DataFrame:
     def verify(batches: Batches) -> Iterator[list]:
-        for batch in batches:
-            lines = zip(batch["of_a"], batch["of_b"])
-            passed = [similar(a.as_py(), b.as_py(), rules.min_similarity) for a, b in lines]
-            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_())).columns
+        for batch in text_steps(batches):
+            pool = LinePool(batch["text"].to_pylist() + batch["of_b"].to_pylist())
+            passed = pool.similar(np.arange(2 * len(batch)).reshape(2, -1), rules.min_similarity)
+            yield batch.select(["a", "b"]).filter(pa.array(passed)).columns
 
-    pairs = work.table(pairs)
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    forms = lookup_join(forms, ends, ["node"], "left_semi").hint("shuffle_hash")
-    return map_batches(with_both(pairs, forms), verify, "a bigint, b bigint")
+    with_texts = with_both(pairs, forms.select("node", "text").hint("shuffle_hash"))
+    # Pairs of like length are the ones that can be compared side by side.
+    by_size = with_texts.withColumnRenamed("of_a", "text").withColumn("size", F.length("text"))
+    return map_batches(by_size.sortWithinPartitions("size"), verify, "a bigint, b bigint")

@@ -1,11 +1,13 @@
 """Finding the lines that may be within an edit similarity, for many lines at once.
 
-A band picks a few of a line's character grams by MinHash. Two lines are candidates if, in any
-band, they pick the same grams at places that the allowed edits can bring together. A sketch of
-further picks then tells apart lines that merely have a word or two in common.
+A band picks, by MinHash, one character gram from each of a few regions of a line. Two lines are
+candidates if, in any band, they pick the same grams at places that the allowed edits can bring
+together, and the band's witness, a few bits of further picks, bears that out. Lines that merely
+have common words in common are thus told apart before they ever become a pair.
 """
 
 from collections.abc import Iterator
+from itertools import combinations
 from math import ceil, comb, log
 
 import numpy as np
@@ -14,27 +16,58 @@ from covertide.llm.batches import expand, scramble
 from covertide.llm.line_similarity import GRAM, gram_hashes
 from covertide.operators.python_steps import run_heads, runs
 
-PICKS, SKETCH_PICKS = 3, 64
+PICKS, WITNESS_PICKS, SKETCH_PICKS = 3, 16, 64
+# Edits that shift a line cost a region of this width fewer grams than scattered ones do.
+# Regions overlap by a few grams, so that this holds in short lines too.
+REGIONS, OVERLAP = 2 * PICKS, 2
+# The share of its meetings that a witness may cost a pair at the threshold. Bands make up for it.
+WITNESS_LOSS = 0.1
 # A mark holds a bucket and, below it, one byte per pick: its place in 256ths of the line.
 PLACE_BITS = 8 * PICKS
 GRAMS_PER_STEP = COMPARISONS_PER_STEP = 1 << 16
 
+# One ranking of the grams serves two bands. These are the ways to share the regions between them.
+_SHARINGS = np.array(
+    [
+        [*own, *sorted({*range(REGIONS)} - {*own})]
+        for own in combinations(range(REGIONS), PICKS)
+        if 0 in own
+    ]
+)
+
 
 def bands_needed(min_similarity: float, miss_rate: float) -> int:
-    """How many bands find a pair right at the threshold whose edits are scattered at random."""
+    """How many bands find a pair right at the threshold whose edits are scattered at random.
+
+    Half of `miss_rate` is left for the grams that edits move into another region.
+    """
     if not (0 < min_similarity <= 1 and 0 < miss_rate < 1):
         raise ValueError("min_similarity must be in (0, 1] and miss_rate in (0, 1).")
-    meeting = _agreement(min_similarity) ** PICKS
-    return 1 if meeting == 1 else ceil(log(miss_rate) / log(1 - meeting))
+    refuted = _witness_chances(min_similarity)[: witnesses_needed(min_similarity)].sum()
+    meeting = _agreement(min_similarity) ** PICKS * (1 - refuted)
+    return 1 if meeting == 1 else ceil(log(miss_rate / 2) / log(1 - meeting))
+
+
+def witnesses_needed(min_similarity: float) -> int:
+    """In how many picks the witnesses of such a pair agree, but for `WITNESS_LOSS`."""
+    return int(np.searchsorted(np.cumsum(_witness_chances(min_similarity)), WITNESS_LOSS))
 
 
 def matches_needed(min_similarity: float, miss_rate: float) -> int:
     """In how many picks the sketches of such a pair agree, but for a hundredth of `miss_rate`."""
-    p, n = _agreement(min_similarity), SKETCH_PICKS
-    chances = [comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)]
+    chances = _binomial(SKETCH_PICKS, _agreement(min_similarity))
     return int(np.searchsorted(np.cumsum(chances), miss_rate / 100))
 
 
+def _witness_chances(similarity: float) -> np.ndarray:
+    """The four bits of two different picks are equal once in 16 times."""
+    return _binomial(WITNESS_PICKS, 1 - (1 - _agreement(similarity)) * 15 / 16)
+
+
+def _binomial(n: int, p: float) -> np.ndarray:
+    return np.array([comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)])
+
+
 def _agreement(similarity: float) -> float:
     """How often two lines pick the same gram: the Jaccard similarity of their grams."""
     intact = similarity**GRAM
@@ -43,69 +76,128 @@ def _agreement(similarity: float) -> float:
 
 def band_marks(lines: list[str], bands: range) -> np.ndarray:
     """The mark of each line (row) in each band (column)."""
-    seeds = range(SKETCH_PICKS + bands.start * PICKS, SKETCH_PICKS + bands.stop * PICKS)
-    picks = _picks(lines, seeds).astype(np.uint64)
-    buckets, places = np.array(bands, np.uint64)[:, None] << 32, 0
+    return witnessed_marks(lines, bands)[0]
+
+
+def witnessed_marks(lines: list[str], bands: range) -> tuple[np.ndarray, np.ndarray]:
+    """`band_marks`, and for each its witness: four bits of each pick that follows the band's."""
+    first, count = bands.start * PICKS, len(bands) * PICKS
+    rankings = np.arange(first // REGIONS, ceil((first + count + WITNESS_PICKS) / REGIONS))
+    picks = _picks(lines, SKETCH_PICKS + rankings, REGIONS)
+    picks = picks[np.arange(len(rankings))[:, None], :, _SHARINGS[rankings % len(_SHARINGS)]]
+    picks = np.concatenate(picks)[first % REGIONS :].astype(np.uint64)
+    buckets, places, witnesses = np.array(bands, np.uint64)[:, None] << 32, 0, 0
     for pick in range(PICKS):
-        buckets = scramble(buckets ^ picks[pick::PICKS] >> 8)
-        places = places << 8 | picks[pick::PICKS] & 255
-    return (buckets << PLACE_BITS | places).T.view(np.int64)
+        buckets = scramble(buckets ^ picks[pick:count:PICKS] >> 8)
+        places = places << 8 | picks[pick:count:PICKS] & 255
+    digits = picks[PICKS:] >> 9 & 15
+    for pick in range(WITNESS_PICKS):
+        witnesses = witnesses << 4 | digits[pick::PICKS][: len(bands)]
+    return (buckets << PLACE_BITS | places).T.view(np.int64), witnesses.T
+
+
+def agreeing_picks(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many picks each two witnesses agree."""
+    differing = a ^ b
+    differing |= differing >> 2
+    differing |= differing >> 1
+    return WITNESS_PICKS - np.bitwise_count(differing & 0x1111111111111111)
 
 
 def sketches(lines: list[str]) -> list[bytes]:
     """For each line, one byte of each of `SKETCH_PICKS` picks that no band uses."""
-    picks = (_picks(lines, range(SKETCH_PICKS)) >> 9).astype(np.uint8)
+    picks = (_picks(lines, np.arange(SKETCH_PICKS), 1)[:, :, 0] >> 9).astype(np.uint8)
     return [sketch.tobytes() for sketch in picks.T]
 
 
-def _picks(lines: list[str], seeds: range) -> np.ndarray:
-    """Per seed (row) and line (column), the lowest rank of a gram (24 bits) and its place (8)."""
-    factors = scramble(np.array(seeds, np.uint64) + 1).astype(np.uint32) | 1
-    picks, padding = np.empty((len(seeds), len(lines)), np.uint32), "\n" * (GRAM - 1)
+def _picks(lines: list[str], seeds: np.ndarray, regions: int) -> np.ndarray:
+    """Per seed, line and region, the lowest rank of a gram (24 bits) and its place (8).
+
+    A gram ranks differently in each region, or a common one would be picked in all of them.
+    """
+    factors = scramble(seeds.astype(np.uint64) + 1).astype(np.uint32) | 1
+    picks, padding = np.empty((len(seeds), len(lines) * regions), np.uint32), "\n" * (GRAM - 1)
     grams = np.fromiter(map(len, lines), np.int64) + len(padding)
+    bounds = grams[:, None] * np.arange(regions + 1) // regions
+    firsts = np.maximum(bounds[:, :-1] - OVERLAP, 0).ravel()
+    widths = np.minimum(bounds[:, 1:] + OVERLAP, grams[:, None]).ravel() - firsts
+    spans, strides = widths.reshape(-1, regions).sum(axis=1), ((1 << 32) // grams).astype(np.uint32)
+    salts = np.tile(scramble(np.arange(regions, dtype=np.uint64)).astype(np.uint32), len(lines))
     for start, end in runs(np.cumsum(grams) // GRAMS_PER_STEP):
-        hashes = (gram_hashes(padding.join(["", *lines[start:end], ""])) >> 8 | 1) << 8
-        line, number = expand(grams[start:end])
-        places = (number * 256 / grams[start + line]).astype(np.uint32)
-        heads, ranks = np.flatnonzero(number == 0), np.empty_like(hashes)
+        some, own = slice(start, end), slice(start * regions, end * regions)
+        heads = np.cumsum(widths[own]) - widths[own]
+        places = np.arange(spans[some].sum(), dtype=np.uint32)
+        places -= np.repeat((heads - firsts[own]).astype(np.uint32), widths[own])
+        sources = np.repeat(np.cumsum(grams[some]) - grams[some], spans[some])
+        sources += places
+        hashes = gram_hashes(padding.join(["", *lines[some], ""])).take(sources)
+        hashes ^= np.repeat(salts[own], widths[own])
+        hashes &= 0xFFFFFF00
+        hashes |= 0x100
+        places *= np.repeat(strides[some], spans[some])
+        places >>= 24
+        ranks = np.empty_like(hashes)
         for at, factor in enumerate(factors):
             np.multiply(hashes, factor, out=ranks)
             ranks |= places
-            picks[at, start:end] = np.minimum.reduceat(ranks, heads)
-    return picks
+            np.minimum.reduceat(ranks, heads, out=picks[at, own])
+    return picks.reshape(len(seeds), len(lines), regions)
 
 
 def aligned_pairs(
-    buckets: np.ndarray, sizes: np.ndarray, marks: np.ndarray, min_similarity: float
+    buckets: np.ndarray,
+    sizes: np.ndarray,
+    marks: np.ndarray,
+    min_similarity: float,
+    exempt: np.ndarray | None = None,
 ) -> Iterator[np.ndarray]:
-    """The pairs of rows of a bucket whose lengths and places allow the similarity, in steps.
+    """Those of `pairs_of_like_size` whose places allow the similarity too.
 
-    Rows must be grouped by bucket and sorted by size. Each column of a step is a pair. Matching a
-    gram takes as many edits as the lengths before it and the lengths after it differ.
+    Matching a gram takes as many edits as the lengths before it and the lengths after it differ.
     """
-    bucket, sizes = np.cumsum(run_heads(buckets)) << 36, sizes.astype(np.int64)
-    longest = (sizes / min_similarity + 1e-6).astype(np.int64)
-    beyond = np.searchsorted(bucket + sizes, bucket + longest, "right")
-    partners = beyond - np.arange(len(sizes)) - 1
     unit = (sizes + GRAM - 1) / 256
     off_centre = [2 * unit * (marks >> 8 * pick & 255) - sizes for pick in range(PICKS)]
     leeway = (1 - min_similarity) * sizes + 2 * unit
-    for start, end in runs(np.cumsum(partners) // COMPARISONS_PER_STEP):
-        a, number = expand(partners[start:end])
-        a += start
-        b = a + number + 1
+    for a, b in pairs_of_like_size(buckets, sizes, min_similarity, exempt):
         for place in off_centre:
             near = np.flatnonzero(np.abs(place[a] - place[b]) <= leeway[b])
             a, b = a[near], b[near]
         yield np.stack([a, b])
 
 
-def spanning_forest(pairs: np.ndarray) -> np.ndarray:
+def pairs_of_like_size(
+    buckets: np.ndarray, sizes: np.ndarray, min_similarity: float, exempt: np.ndarray | None = None
+) -> Iterator[np.ndarray]:
+    """The pairs of rows of a bucket whose lengths allow the similarity, in steps.
+
+    Rows must be grouped by bucket and sorted by size. Each column of a step is a pair. Two rows
+    that are both `exempt` are no pair and cost nothing.
+    """
+    bucket, sizes = np.cumsum(run_heads(buckets)) << 36, sizes.astype(np.int64)
+    longest = (sizes / min_similarity + 1e-6).astype(np.int64)
+    beyond = np.searchsorted(bucket + sizes, bucket + longest, "right")
+    choices = np.arange(len(sizes))
+    first = choices + 1
+    if exempt is not None:
+        # An exempt row takes its partners from a second list, which holds only the other rows.
+        choices, passed = np.append(choices, choices[~exempt]), len(sizes) + np.cumsum(~exempt)
+        first, beyond = (np.where(exempt, passed[row - 1], row) for row in (first, beyond))
+    partners = beyond - first
+    for start, end in runs(np.cumsum(partners) // COMPARISONS_PER_STEP):
+        a, number = expand(partners[start:end])
+        a += start
+        yield np.stack([a, choices[first[a] + number]])
+
+
+def spanning_forest(pairs: np.ndarray, root: np.ndarray | None = None) -> np.ndarray:
     """The fewest of the pairs that connect the same rows as all of them.
 
-    In each pass, every tree is hung below the lowest tree that one of its pairs leads to.
+    In each pass, every tree is hung below the lowest tree that one of its pairs leads to. To grow
+    a forest further, give the `root` of each row's tree, which is then kept up to date.
     """
-    root = np.arange(pairs.max(initial=-1) + 1)
+    if root is None:
+        root = np.arange(pairs.max(initial=-1) + 1)
+    pairs = pairs[:, root[pairs[0]] != root[pairs[1]]]
     forest = [pairs[:, :0]]
     while pairs.size:
         low, high = np.minimum(*root[pairs]), np.maximum(*root[pairs])

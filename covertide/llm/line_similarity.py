@@ -1,7 +1,8 @@
 """When two lines count as the same: their normal form, their grams, and their edit distance."""
 
 import re
-from math import floor
+from functools import cached_property
+from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,10 @@ from covertide.operators.python_steps import run_heads
 GRAM = 5
 # The quick alignment trusts a match of this length, and gives up after this many edits without one.
 TRUSTED_MATCH, LONGEST_DETOUR = 16, 32
+# Pairs are compared side by side if there are enough of them and their bands aren't very wide.
+FEWEST_PAIRS, PAIRS_PER_STEP, MOST_WORDS = 48, 1 << 12, 16
+# A word of this many bits can be read from any bit on with one load, and leaves room for a carry.
+WORD_BITS, DIGIT_BITS = 56, 6
 
 _ASCII = bytes(range(128))
 _ASCII_FORMS = re.sub(rb"[^a-z0\n\x80-\xff]", b" ", re.sub(rb"[0-9]", b"0", bytes(range(256))))
@@ -47,6 +52,83 @@ def similar(a: str, b: str, threshold: float) -> bool:
     return _aligns_quickly(a, b, allowed) or edit_distance(a, b) <= allowed
 
 
+class LinePool:
+    """Lines of which many pairs are to be compared."""
+
+    def __init__(self, lines: list[str]):
+        self.lines, self.sizes = lines, np.fromiter(map(len, lines), np.int64)
+
+    def similar(self, pairs: np.ndarray, threshold: float) -> np.ndarray:
+        """`similar` for each column of `pairs`, which holds two line numbers."""
+        a, b = np.where(self.sizes[pairs[0]] <= self.sizes[pairs[1]], pairs, pairs[::-1])
+        allowed = np.floor(np.round((1 - threshold) * self.sizes[b], 9)).astype(np.int64)
+        passed, words = self.sizes[b] - self.sizes[a] <= allowed, allowed // WORD_BITS + 1
+        for count in np.unique(words[passed]):
+            alike = np.flatnonzero(passed & (words == count))
+            if len(alike) < FEWEST_PAIRS or count > MOST_WORDS:
+                lines = ((self.lines[a[at]], self.lines[b[at]]) for at in alike)
+                passed[alike] = [similar(*pair, threshold) for pair in lines]
+                continue
+            for step in np.array_split(alike, ceil(len(alike) / PAIRS_PER_STEP)):
+                passed[step] = self._within(a[step], b[step], allowed[step], count)
+        return passed
+
+    @cached_property
+    def _letters(self) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """Where each line starts among all letters, and bitmaps of where each letter stands.
+
+        Letters are numbered and mapped digit by digit, which keeps a large alphabet small. Per
+        digit, this gives the offset of each letter's bitmap and the 64 bits from every offset on.
+        """
+        margin = " " * (MOST_WORDS + 2) * WORD_BITS
+        codes = np.frombuffer("".join([margin, *self.lines, margin]).encode("utf-32-le"), "<u4")
+        numbers, digits = (np.cumsum(np.bincount(codes) > 0, dtype=np.int32) - 1)[codes], []
+        for shift in range(0, max(1, int(numbers.max()).bit_length()), DIGIT_BITS):
+            digit = (numbers >> shift & (1 << DIGIT_BITS) - 1).astype(np.uint8)
+            maps = [np.packbits(digit == x, bitorder="little") for x in range(digit.max() + 1)]
+            data = np.concatenate(maps)
+            offsets = digit.astype(np.int64) * len(maps[0])
+            digits.append((offsets, np.ndarray(len(data) - 7, "<i8", data, strides=1)))
+        return np.cumsum(self.sizes) - self.sizes + len(margin), digits
+
+    def _within(self, a: np.ndarray, b: np.ndarray, allowed: np.ndarray, words: int) -> np.ndarray:
+        """`edit_distance` on the band of diagonals that `allowed` edits reach (Hyyrö, 2003).
+
+        `a` is the shorter line. Distances never fall along the diagonal that ends in the corner,
+        so a pair is given up once it has no edit to spare there.
+        """
+        (starts, digits), full = self._letters, (1 << WORD_BITS) - 1
+        columns, surplus = self.sizes[b], self.sizes[b] - self.sizes[a]
+        spare, lowest = allowed - surplus, np.arange(words)[:, None] * WORD_BITS
+
+        def bits_below(bit: np.ndarray) -> np.ndarray:
+            return (1 << (bit - lowest).clip(0, WORD_BITS)) - 1
+
+        above = surplus + spare // 2
+        corner = bits_below(spare // 2 + 1) ^ bits_below(spare // 2)
+        rises, falls = full ^ bits_below(above), bits_below(above)
+        top, left = starts[a] - above, starts[b]
+        passed, live, done = np.zeros(len(a), bool), np.arange(len(a)), 0
+        while len(live):
+            for column in range(done, done := done + 16):
+                row, letter, matches = top + column, left + column, full
+                for offsets, bits in digits:
+                    matches &= bits[offsets[letter] + (row >> 3) + lowest // 8] >> (row & 7)
+                total = (matches & rises) + rises
+                for word in range(1, words):
+                    total[word] += total[word - 1] >> WORD_BITS
+                level = (total ^ rises | matches | falls) & full
+                spare -= ~(level & corner).any(axis=0) & (column < columns)
+                gains, losses, below = falls | ~(level | rises), rises & level, level >> 1
+                below[:-1] |= (level[1:] & 1) << WORD_BITS - 1
+                rises, falls = (losses | ~(below | gains)) & full, below & gains
+            passed[live] = spare >= 0
+            going = np.flatnonzero((spare >= 0) & (done < columns))
+            live, spare, columns, top, left = (x[going] for x in (live, spare, columns, top, left))
+            rises, falls, corner = (x.take(going, axis=1) for x in (rises, falls, corner))
+        return passed
+
+
 def _lost_grams(a: str, b: str) -> int:
     """How many of the grams of `a` occur nowhere in `b`. An edit costs at most `GRAM` of them."""
     if min(len(a), len(b)) < GRAM:
