@@ -31,6 +31,9 @@ def suggest_domains(employees: DataFrame, domains: DataFrame) -> DataFrame:
     """
     registered = domains.select(F.col("company_domain").alias("suggested_domain"), "company_ein")
     longest = registered.agg(F.max(F.length("suggested_domain"))).first()[0] or 0
+    # The register grows with the companies, and each domain has dozens of keys. Spark would judge
+    # both by the size of the register's files and gather them on one machine to broadcast them.
+    registered = registered.hint("merge")
     unknown_domain, suggested_domain = F.col("unknown_domain"), F.col("suggested_domain")
     unknown = (
         employee_domains(employees)
