@@ -38,6 +38,7 @@ FLAGS = tuple(rule.flag for rule in RULES)
 ERROR_LOG_SCHEMA = "source string, row_id string, field string, error_reason string"
 
 _INSTANT_COLUMNS = {name for hints in CURSOR_HINTS.values() for name in hints} - {"end_date"}
+_RECORD_BITS = 40
 
 
 class Cleaned(NamedTuple):
@@ -149,16 +150,36 @@ def to_clean_layout(
     `domains` is as for `Enricher.attach`.
     """
     columns = [F.col(f"`{name}`") for name in data_columns(valid)]
-    kept = (
-        valid.groupBy(*columns, "company_domain")
-        .agg(row_id_text(valid, F.min("row_id")).alias("__rowid__"))
-        .select(*columns, F.lit(source).alias("__source__"), "__rowid__", "company_domain")
-    )
+    firsts = _first_of_repeats(valid, [*columns, F.col("company_domain")])
+    row_id = row_id_text(valid, F.col("row_id")).alias("__rowid__")
+    kept = firsts.select(*columns, F.lit(source).alias("__source__"), row_id, "company_domain")
     if "email" not in valid.columns:
         return Enricher(template=enricher.template).attach(kept)
     return enricher.attach(kept, valid if domains is None else domains)
 
 
+def _first_of_repeats(rows: DataFrame, content: Sequence[Column]) -> DataFrame:
+    """Each distinct `content` with its lowest `row_id`.
+
+    A place in a file is compared as one number: Spark would sort all rows, each with its path, to
+    find the lowest of a struct. The paths are few, as Spark's own listing of the files holds them.
+    """
+    kind, lowest = rows.schema["row_id"].dataType, F.min("row_id").alias("row_id")
+    if not isinstance(kind, StructType) or kind.names != ["file", "record_no"]:
+        return rows.groupBy(*content).agg(lowest)
+    paths = sorted(path for (path,) in rows.select("row_id.file").distinct().collect())
+    paths = F.lit(paths).cast("array<string>")
+    files = rows.sparkSession.range(1).select(F.posexplode(paths).alias("_file_no", "_path"))
+    numbered = rows.join(F.broadcast(files), F.col("row_id.file") == F.col("_path"))
+    number = F.shiftleft(F.col("_file_no").cast("bigint"), _RECORD_BITS) + F.col("row_id.record_no")
+    place = F.struct(
+        F.get(paths, F.shiftright("row_id", _RECORD_BITS).cast("int")).alias("file"),
+        F.col("row_id").bitwiseAND((1 << _RECORD_BITS) - 1).alias("record_no"),
+    )
+    firsts = numbered.withColumn("row_id", number).groupBy(*content).agg(lowest)
+    return firsts.withColumn("row_id", place)
+
+
 def clean_source(
     source: str, raw: DataFrame, lookup: DataFrame | None = None, enricher: Enricher = Enricher()
 ) -> Cleaned:

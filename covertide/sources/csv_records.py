@@ -26,7 +26,7 @@ from covertide.operators.python_steps import Batches, map_batches, runs
 _ENDS_INSIDE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 # Flags of a line: it ends inside a field if it starts outside one, or inside one; it is blank.
 _OPENS, _STAYS, _BLANK = 1, 2, 4
-_PIECES = "file string, record_no bigint, record string, offset bigint"
+_PIECES = "file bigint, record_no bigint, record string, offset bigint"
 _SPLIT_ANEW = (
     "The files changed between two passes, or were split differently. If the number of executors "
     "varies, set spark.sql.files.minPartitionNum."
@@ -51,6 +51,7 @@ class SplitFiles(NamedTuple):
     header_lines: list[str]
     splits: Mapping[int, Split]
     has_line_breaks: bool
+    records_per_file: Mapping[str, int]
 
     @property
     def header(self) -> list[str]:
@@ -65,22 +66,24 @@ class SplitFiles(NamedTuple):
         if not numbered and not self.has_line_breaks:
             rows = self.lines.select(_without_return(F.col("line")).alias("record"))
             return rows.where(~F.col("record").isin("", *self.header_lines))
-        rows = _pieces(self.lines, self.splits, whole=True).drop("offset")
+        files = {file: number for number, file in enumerate(self.records_per_file)}
+        rows = _pieces(self.lines, self.splits, files, whole=True).drop("offset")
         if cut := {key: x for key, x in self.splits.items() if x.starts_inside or x.ends_inside}:
-            pieces = _pieces(self.lines.where(F.col("split").isin(*cut)), cut, whole=False)
+            pieces = _pieces(self.lines.where(F.col("split").isin(*cut)), cut, files, whole=False)
             in_order = F.sort_array(F.collect_list(F.struct("offset", "record")))["record"]
             joined = pieces.groupBy("file", "record_no").agg(F.concat_ws("\n", in_order))
             rows = rows.union(joined)
         rows = rows.where(F.col("record_no") >= 0)
-        return rows.withColumn("record", _without_return(F.col("record")))
+        file = F.get(F.lit(list(files)).cast("array<string>"), F.col("file").cast("int"))
+        return rows.withColumns({"file": file, "record": _without_return(F.col("record"))})
 
 
 def split_files(spark: SparkSession, location: str) -> SplitFiles:
     """Make the first pass over a file, folder or glob."""
     lines = _lines(spark, location)
     summaries = _summaries_of_plain_files(lines) or _summaries(lines)
-    splits, headers, has_line_breaks = {}, set(), False
-    for _, own in groupby(sorted(summaries), lambda summary: summary.file):
+    splits, headers, has_line_breaks, counts = {}, set(), False, {}
+    for name, own in groupby(sorted(summaries), lambda summary: summary.file):
         number, inside = -1, False
         for file, offset, key, count, header, outcomes in own:
             records, ends_inside, breaks = outcomes[inside]
@@ -88,7 +91,8 @@ def split_files(spark: SparkSession, location: str) -> SplitFiles:
             number, inside = number + records, ends_inside
             has_line_breaks |= breaks
             headers.add(header)
-    return SplitFiles(lines, sorted(headers - {None}), splits, has_line_breaks)
+        counts[name] = max(number, 0)
+    return SplitFiles(lines, sorted(headers - {None}), splits, has_line_breaks, counts)
 
 
 def _summaries_of_plain_files(lines: DataFrame) -> list[Row] | None:
@@ -169,8 +173,13 @@ def _summarise(batches: Batches) -> Iterator[list]:
         yield [*part.select(["file", "offset", "split"])[:1].columns, [count], [header], [outcomes]]
 
 
-def _pieces(lines: DataFrame, splits: Mapping[int, Split], whole: bool) -> DataFrame:
-    """The records that lie wholly in one split, or else the parts of those that don't."""
+def _pieces(
+    lines: DataFrame, splits: Mapping[int, Split], files: Mapping[str, int], whole: bool
+) -> DataFrame:
+    """The records that lie wholly in one split, or else the parts of those that don't.
+
+    A `file` is given by its number in `files`, because a path is often longer than a record.
+    """
 
     def assemble(split: Split, parts: Batches) -> Iterator[tuple[int, pa.Array, bool]]:
         """Runs of records with the number of the first, and whether they end within the split."""
@@ -195,7 +204,8 @@ def _pieces(lines: DataFrame, splits: Mapping[int, Split], whole: bool) -> DataF
             for first, records, ended in assemble(split, parts):
                 numbers = np.arange(first, first + len(records))
                 wanted = ((numbers >= split.first_record) & ended) == whole
-                file, offset = (pa.repeat(x, wanted.sum()) for x in (split.file, split.offset))
+                place = files[split.file], split.offset
+                file, offset = (pa.repeat(x, wanted.sum()) for x in place)
                 yield [file, numbers[wanted], records.filter(wanted), offset]
 
     return map_batches(lines.select("split", "flags", "line"), steps, _PIECES)
