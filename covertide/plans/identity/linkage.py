@@ -79,13 +79,13 @@ def person_profiles(employees: DataFrame) -> DataFrame:
 
 
 def match_keys(profiles: DataFrame, short_name: int) -> DataFrame:
-    """Every key of every row: a `rule`, the `setting` that must be equal, and a hashed `detail`."""
+    """Every key of every row: a `rule`, and hashes of the `setting` and of a `detail`."""
     families = [_id_keys(profiles), _name_keys(profiles, short_name), _mail_keys(profiles)]
     return union_all(keys for family in families for keys in family)
 
 
 def _id_keys(profiles: DataFrame) -> list[DataFrame]:
-    trusted, person_id = _with_trusted_id(profiles), F.col("person_id").cast("string")
+    trusted, person_id = _with_trusted_id(profiles), _digest("person_id")
     return [
         _keys(_halves(trusted).where("part != ''"), "same_id", person_id, F.xxhash64("part")),
         _keys(trusted, "same_id", person_id, F.lit(0), "given"),
@@ -97,16 +97,23 @@ def _name_keys(profiles: DataFrame, short_name: int) -> list[DataFrame]:
     settings = [["address", "ein", "start_day"], ["address"], ["ein", "start_day"]]
     places = [_joined(*setting, part) for setting in [*settings, ["domain", "start_day"]]]
     placed = _halves(profiles).select("*", F.posexplode(F.array(*places)).alias("number", "place"))
-    loose = _contested(placed, place, rest)
-    is_spelt_out, has_all_settings = F.length(rest) > 1, F.col("number") == 0
-    is_telling = (F.length(part) + F.length(rest) >= short_name) | has_all_settings
-    telling = loose.where(is_spelt_out & is_telling)
-    families = loose.where((part == F.col("family")) & (part != ""))
-    initial = F.xxhash64(rest.substr(1, 1))
+    is_telling = (F.length(part) + F.length(rest) >= short_name) | (F.col("number") == 0)
+    placed = placed.select(
+        "row_id",
+        "rest",
+        _digest(place).alias("setting"),
+        (part <= rest).alias("is_in_order"),
+        is_telling.alias("is_telling"),
+        ((part == F.col("family")) & (part != "")).alias("is_family"),
+    )
+    shared, is_spelt_out = _in_shared_settings(placed, "rest"), F.length(rest) > 1
+    telling = shared.where("is_contested AND is_telling").where(is_spelt_out)
+    families = shared.where("is_contested AND is_family")
+    setting, initial = F.col("setting"), F.xxhash64(rest.substr(1, 1))
     return [
-        _keys(placed.where(part <= rest), "same_name", place, F.xxhash64(rest)),
-        _keys(telling, "similar_name", place, F.explode(deletion_keys(rest))),
-        _keys(families, "initial", place, initial, F.when(is_spelt_out, rest)),
+        _keys(shared.where("is_in_order"), "same_name", setting, F.xxhash64(rest)),
+        _keys(telling, "similar_name", setting, F.explode(deletion_keys(rest))),
+        _keys(families, "initial", setting, initial, F.when(is_spelt_out, rest)),
     ]
 
 
@@ -114,11 +121,13 @@ def _mail_keys(profiles: DataFrame) -> list[DataFrame]:
     address = F.col("address")
     name = _joined(F.least("given", "family"), F.greatest("given", "family"))
     # Numbers tell namesakes' addresses apart, so they are no place for a slip.
-    namesakes = _joined(name, F.regexp_replace(address, "[^0-9]+", ""))
-    loose, slips = _contested(profiles, namesakes, address), F.explode(deletion_keys(address))
+    namesakes = _digest(_joined(name, F.regexp_replace(address, "[^0-9]+", "")))
+    named = profiles.select("row_id", "address", "ein", "start_day", namesakes.alias("setting"))
+    loose = _in_shared_settings(named, "address").where("is_contested")
+    slips = F.explode(deletion_keys(address))
     return [
-        _keys(profiles, "same_email", address, F.lit(0), name),
-        _keys(loose, "similar_email", namesakes, slips, "ein", "start_day"),
+        _keys(profiles, "same_email", _digest(address), F.lit(0), name),
+        _keys(loose, "similar_email", F.col("setting"), slips, "ein", "start_day"),
     ]
 
 
@@ -130,10 +139,15 @@ def _keys(
         F.lit(MATCH_RULES.index(rule)).alias("rule"),
         setting.alias("setting"),
         detail.alias("detail"),
-        *[F.when(F.isnotnull(x), F.xxhash64(x)).alias(name) for x, name in zip(guards, _GUARDS)],
+        *[_digest(guard).alias(name) for guard, name in zip(guards, _GUARDS)],
     )
 
 
+def _digest(value: Column | str) -> Column:
+    """Eight bytes that stand for a value wherever it is only compared; null for null."""
+    return F.when(F.isnotnull(value), F.xxhash64(value))
+
+
 def _halves(profiles: DataFrame) -> DataFrame:
     """Each name both ways round, as one `part` and the `rest`."""
     either_way = [
@@ -148,14 +162,18 @@ def _joined(*parts: Column | str) -> Column:
     return F.concat(*[piece for part in parts for piece in (part, F.lit(" "))])
 
 
-def _contested(rows: DataFrame, same: Column, differing: Column) -> DataFrame:
-    """The rows of those values of `same` that come with more than one value of `differing`.
+def _in_shared_settings(rows: DataFrame, differing: str) -> DataFrame:
+    """The rows that aren't alone in their `setting`, as only those can be linked in it.
 
-    Keys for slips are many, and only these rows need them.
+    A setting `is_contested` if it comes with more than one value of `differing`. Keys for slips are
+    many, and only those rows need them.
     """
-    rows, value = rows.withColumn("_same", same), F.xxhash64(differing)
-    varied = rows.groupBy("_same").agg((F.min(value) != F.max(value)).alias("varies"))
-    return materialize(lookup_join(rows, varied.where("varies"), ["_same"], "left_semi"))
+    value = F.xxhash64(differing)
+    settings = rows.groupBy("setting").agg(
+        F.count("*").alias("rows"), (F.min(value) != F.max(value)).alias("is_contested")
+    )
+    shared = settings.where(F.col("rows") > 1).drop("rows")
+    return materialize(lookup_join(rows.dropna(subset="setting"), shared, ["setting"], "inner"))
 
 
 def _with_trusted_id(profiles: DataFrame) -> DataFrame:
