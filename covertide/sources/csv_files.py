@@ -40,9 +40,10 @@ _NUMBER = r"(?i)[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|nan|in
 _WHOLE_NUMBER = r"[+-]?[0-9]++\.0*+"
 
 
-def write_csv(rows: DataFrame, location: str, replace: bool = False) -> None:
+def write_csv(rows: DataFrame, location: str, replace: bool = False, **options) -> None:
     """Write a folder of CSV files that keeps values exactly, and the header even without rows."""
-    rows.write.options(**WRITE_OPTIONS).csv(location, mode="overwrite" if replace else "error")
+    writer = rows.write.options(**WRITE_OPTIONS, **options)
+    writer.csv(location, mode="overwrite" if replace else "error")
 
 
 def read_header(spark: SparkSession, location: str) -> list[str]:

@@ -220,7 +220,7 @@ class Batch(Snapshot):
         if table.as_csv:
             csv_files.write_csv(rows, location)
         else:
-            rows.write.parquet(location)
+            rows.write.parquet(location, compression="zstd")
         return [folder]
 
 
