@@ -1,7 +1,8 @@
 """The current version of every claim, and claims that look billed twice."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from covertide import schemas
 from covertide.functions.identifiers import clean_ein
@@ -15,7 +16,7 @@ from covertide.plans.upkeep.arrivals import yearly_loads
 from covertide.plans.usable_rows import costed
 from covertide.sources.tables import Tables
 from covertide.storage.batches import BatchStore, Table
-from covertide.storage.scratch import output_folder
+from covertide.storage.scratch import output_folder, parked
 
 CURRENT_CLAIMS = Table(
     "current_claims",
@@ -27,6 +28,7 @@ CURRENT_CLAIMS = Table(
 UNUSABLE_CLAIMS = Table("quarantine", schemas.ddl(schemas.raw_columns("claims")), key=["row_id"])
 
 _NEWEST = ["received_on", "row_id"]
+_CONTENT = ["company_ein", "service_date", "amount", "claim_type"]
 
 
 def _is_usable() -> Column:
@@ -51,22 +53,31 @@ def merge_claims(store: BatchStore, load: DataFrame) -> None:
     """
     batch = store.begin()
     incoming = _versions(load).withColumn("first_received_on", F.col("received_on"))
-    stored = batch.read(CURRENT_CLAIMS, among=load.select("claim_id"))
+    # Which version wins doesn't depend on its content, so that of the stored ones stays on disk.
+    stored = batch.read(CURRENT_CLAIMS, among=load.select("claim_id"), without=_CONTENT)
     merged = latest_per_key(
         union_all([incoming, stored.withColumn("is_stored", F.lit(True))]),
         ["claim_id"],
         [*_NEWEST, "is_stored"],
         F.min("first_received_on").alias("earliest"),
     )
-    changed = (
-        merged.where(F.isnull("is_stored") | (F.col("earliest") < F.col("first_received_on")))
-        .withColumn("first_received_on", F.col("earliest"))
-        .select(*stored.columns)
-    )
+    is_backdated = F.col("is_stored") & (F.col("earliest") < F.col("first_received_on"))
+
+    def upsert(rows: DataFrame) -> None:
+        rows = rows.withColumn("first_received_on", F.col("earliest"))
+        batch.upsert(CURRENT_CLAIMS, rows.select(StructType.fromDDL(CURRENT_CLAIMS.schema).names))
+
+    def write_changes() -> None:
+        seen = Observation()
+        counted = merged.observe(seen, F.count_if(is_backdated).alias("backdated"))
+        upsert(counted.where(F.isnull("is_stored")))
+        if seen.get["backdated"]:
+            days = merged.where(is_backdated).select("claim_id", "earliest")
+            with parked(store.spark, days) as days:
+                upsert(batch.read(CURRENT_CLAIMS, days.select("claim_id")).join(days, "claim_id"))
+
     side_by_side(
-        store.spark,
-        lambda: batch.upsert(CURRENT_CLAIMS, changed),
-        lambda: batch.upsert(UNUSABLE_CLAIMS, load.where(~_is_usable())),
+        store.spark, write_changes, lambda: batch.upsert(UNUSABLE_CLAIMS, load.where(~_is_usable()))
     )
     batch.commit()
 

@@ -32,6 +32,8 @@ from covertide.storage.files import child_names, last_match, publish, read_text
 # Where allowed, a table or bucket is rewritten as one folder when it has gathered this many.
 COMPACT_AT = 16
 DEFAULT_BUCKETS = 8
+# A task writes a file for each of up to this many buckets. With more, rows are shuffled to theirs.
+FILES_PER_TASK = 8
 
 
 class UnreadableState(RuntimeError):
@@ -71,23 +73,22 @@ class Snapshot:
         """Whether any batch has written to the table."""
         return table.name in self.folders
 
-    def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, table: Table, among: DataFrame | None = None, without: Sequence[str] = ()
+    ) -> DataFrame:
         """The table's current rows; only those that match a row of `among`, if given.
 
         For a keyed table, the columns of `among` must be part of the key. If they include
-        `bucket_by`, the other buckets aren't even listed.
+        `bucket_by`, the other buckets aren't even listed. The columns named in `without` are
+        neither read nor shuffled.
         """
         folders = self.folders.get(table.name, [])
         if among is not None and folders and self._bucket_by(table):
             folders = self._touched(table, folders, among)
-        rows = self._scan(table, folders)
+        rows = self._scan(table, folders).drop(*without)
         if among is not None:
             rows = lookup_join(rows, among.distinct(), among.columns, "left_semi", nulls_equal=True)
-        if table.key:
-            if len(folders) > len(set(map(_bucket_of, folders))):
-                rows = latest_per_key(rows, table.key, ["batch_id"])
-            rows = rows.where(~F.col("_deleted")).drop("_deleted")
-        return rows.drop("batch_id")
+        return _current(table, folders, rows)
 
     def read_batches(self, table: Table) -> DataFrame:
         """The rows as each batch wrote them, with that batch's number in `batch_id`."""
@@ -214,8 +215,10 @@ class Batch(Snapshot):
         folder = f"batch_id={number}/attempt_id={uuid4()}"
         location = f"{self.root}/{table.name}/{folder}"
         if self._bucket_by(table):
-            dealt = rows.withColumn("bucket_id", self._bucket(table)).hint("rebalance", "bucket_id")
-            dealt.write.partitionBy("bucket_id").parquet(location)
+            dealt = rows.withColumn("bucket_id", self._bucket(table))
+            if self.buckets > FILES_PER_TASK:
+                dealt = dealt.hint("rebalance", "bucket_id")
+            dealt.write.partitionBy("bucket_id").parquet(location, compression="zstd")
             return [f"{folder}/{name}" for name in child_names(self.spark, location, "bucket_id=")]
         if table.as_csv:
             csv_files.write_csv(rows, location)
@@ -274,6 +277,15 @@ class BatchStore:
         return Batch(**vars(replace(last, number=last.number + 1)))
 
 
+def _current(table: Table, folders: list[str], rows: DataFrame) -> DataFrame:
+    """Of the rows read from these folders, those that no later batch has replaced or deleted."""
+    if table.key:
+        if len(folders) > len(set(map(_bucket_of, folders))):
+            rows = latest_per_key(rows, table.key, ["batch_id"])
+        rows = rows.where(~F.col("_deleted")).drop("_deleted")
+    return rows.drop("batch_id")
+
+
 def _bucket_of(folder: str) -> str:
     """The bucket that a folder belongs to; empty in a table without buckets."""
     return folder.partition("/bucket_id=")[2]
