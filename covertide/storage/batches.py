@@ -90,6 +90,19 @@ class Snapshot:
             rows = lookup_join(rows, among.distinct(), among.columns, "left_semi", nulls_equal=True)
         return _current(table, folders, rows)
 
+    def read_groups(self, table: Table, groups: DataFrame) -> DataFrame:
+        """Like `read` with `among`, for groups that each fit a task. A null matches nothing.
+
+        One shuffle by the columns of `groups` serves to find the rows, to pick their current
+        versions, and for any window or aggregate per group that follows.
+        """
+        folders = self.folders.get(table.name, [])
+        if folders and self._bucket_by(table):
+            folders = self._touched(table, folders, groups)
+        rows = self._scan(table, folders).repartition(*groups.columns)
+        found = rows.join(groups.distinct().hint("merge"), groups.columns).select(*rows.columns)
+        return _current(table, folders, found)
+
     def read_batches(self, table: Table) -> DataFrame:
         """The rows as each batch wrote them, with that batch's number in `batch_id`."""
         return self._scan(table, self.folders.get(table.name, []))

@@ -48,7 +48,7 @@ def _add_to_totals(batch: Batch, costs: DataFrame) -> None:
         )
 
     with parked(batch.spark, added_up(costs)) as added:
-        stored = batch.read(DAILY_TOTALS, added.select(*DAILY_TOTALS.key))
+        stored = batch.read_groups(DAILY_TOTALS, added.select(*DAILY_TOTALS.key))
         batch.upsert(DAILY_TOTALS, added_up(added.unionByName(stored)))
 
 
@@ -82,7 +82,7 @@ def start_spike_alerts(
     def handle(batch: Batch, costs: DataFrame) -> None:
         _add_to_totals(batch, costs)
         touched = batch.written(DAILY_TOTALS).select("company_ein")
-        spikes = find_spikes(batch.read(DAILY_TOTALS, touched), names, window_days, limit)
+        spikes = find_spikes(batch.read_groups(DAILY_TOTALS, touched), names, window_days, limit)
         batch.sync(SPIKE_ALERTS, spikes, touched)
 
     return start_job(_costs(claims), store, handle, every)
