@@ -54,6 +54,15 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return item, np.arange(len(item)) - (np.cumsum(counts) - counts)[item]
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of numbers from 0 to 2**32 - 1, by a far faster sort of plain values."""
+    keys = values.astype(np.uint64) << 32
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    keys &= 0xFFFFFFFF
+    return keys.view(np.int64)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, end to end, and the offsets that bound each text."""
     texts = texts.cast(pa.large_binary())

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from covertide.llm.batches import expand, map_texts, text_bytes, text_steps
@@ -26,7 +27,7 @@ from covertide.llm.documents import (
     packed,
     valid_text,
 )
-from covertide.llm.groups import distinct_pairs, group_links, with_both, with_component
+from covertide.llm.groups import group_links, with_both, with_component
 from covertide.llm.line_bands import SKETCH_PICKS, bands_needed, matches_needed, sketches
 from covertide.llm.line_candidates import candidate_pairs
 from covertide.llm.line_crowds import links_in_crowds
@@ -37,8 +38,11 @@ from covertide.operators.python_steps import Batches, map_batches
 from covertide.storage.scratch import Workspace
 
 PLACE = [*KEY, "line_no"]
+FORM_SCHEMA = f"{KEY_SCHEMA}, line_no int, node bigint, size int, text string"
 # A shard of band entries holds no texts, and so this many times the rows of a bucket.
 BUCKETS_PER_SHARD = 64
+# A task remembers this many forms as sent. One that it has forgotten is merely sent again.
+FORMS_REMEMBERED = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -91,31 +95,58 @@ def _without_duplicates(docs: DataFrame, rules: LineRules) -> DataFrame:
 def _duplicates(texts: DataFrame, rules: LineRules) -> DataFrame:
     """Per document, the numbers of its lines that aren't the first of their group."""
     with Workspace(texts.sparkSession) as work:
-        lines = work.table(map_texts(texts, _places, f"{KEY_SCHEMA}, line_no int, node bigint"))
-        forms = map_texts(texts.select("text"), _forms, "node bigint, text string")
-        groups = _similar_forms(work.table(forms.distinct()), rules, work)
-
-        repeated = lines.groupBy("node").count().where(F.col("count") > 1)
-        involved = repeated.select("node").union(groups.select("node"))
-        suspects = work.table(lookup_join(lines, involved, ["node"], "left_semi"))
-        grouped, place = with_component(suspects, groups), F.struct(*PLACE)
+        lines, place = work.table(_firsts_and_repeats(texts)), F.struct(*PLACE)
+        grouped = work.table(_similar_forms(lines.where("is_first").drop("is_first"), rules, work))
         keepers = grouped.groupBy("component").agg(F.min(place).alias("keeper"))
         surplus = lookup_join(grouped, keepers, ["component"]).where(place != F.col("keeper"))
+        surplus = surplus.select(*PLACE).union(lines.where(~F.col("is_first")).select(*PLACE))
         return work.result(surplus.groupBy(*KEY).agg(F.collect_set("line_no").alias("duplicates")))
 
 
-def _places(batch: pa.RecordBatch) -> list:
-    """Each line with content: its place, and its normal form's digest as `node`."""
-    texts = batch["text"].to_pylist()
-    row, number = expand(np.array([text.count(b"\n") + 1 for text in texts]))
-    forms = normal_forms(b"\n".join(texts))
-    filled, forms = np.fromiter(map(bool, forms), bool), list(filter(None, forms))
-    return [*batch.select(KEY).take(row[filled]), number[filled], _digests(forms)]
+def _firsts_and_repeats(texts: DataFrame) -> DataFrame:
+    """Each line with content. The earliest of a normal form `is_first` and has it as `text`.
+
+    Lines known to repeat are spread by document, so a very common form fills no window. The
+    windows leave the rows in order of `size`, which lets a reader skip the sizes it doesn't need.
+    """
+    lines = map_batches(texts, _lines, f"{FORM_SCHEMA}, repeats boolean")
+    lines = lines.withColumn("spread", F.when(F.col("repeats"), F.col("doc_order")))
+    rivals = Window.partitionBy("size", "node", "spread").orderBy(*PLACE)
+    all_rivals = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first = ~F.col("repeats") & (F.row_number().over(rivals) == 1)
+    lines = lines.withColumns(
+        {
+            "text": F.when(is_first, F.first("text", ignorenulls=True).over(all_rivals)),
+            "is_first": is_first,
+            # A row that comes twice has its lines twice in one place, which is no repeat.
+            "is_later": F.col("repeats") | (F.rank().over(rivals) > 1),
+        }
+    )
+    return lines.where("is_first or is_later").select(*PLACE, "node", "size", "text", "is_first")
 
 
-def _forms(batch: pa.RecordBatch) -> list:
-    forms = list(filter(None, normal_forms(b"\n".join(batch["text"].to_pylist()))))
-    return [_digests(forms), forms]
+def _lines(batches: Batches) -> Iterator[list]:
+    """Per line with content: its place, its form's digest and size and, once per task, that form.
+
+    A line `repeats` if its own step holds the form in an earlier place.
+    """
+    sent = set()
+    for batch in text_steps(batches):
+        texts = batch["text"].to_pylist()
+        row, number = expand(np.array([text.count(b"\n") + 1 for text in texts]))
+        forms = normal_forms(b"\n".join(texts))
+        filled, forms = np.fromiter(map(bool, forms), bool), list(filter(None, forms))
+        places = np.stack([*(batch[name].to_numpy()[row] for name in KEY), number])[:, filled]
+        nodes, order = _digests(forms), np.lexsort(places[::-1])
+        distinct, firsts = np.unique(nodes[order], return_index=True)
+        repeats = (places != places[:, order[firsts[distinct.searchsorted(nodes)]]]).any(axis=0)
+        if len(sent) > FORMS_REMEMBERED:
+            sent.clear()
+        unsent = np.zeros(len(nodes), bool)
+        unsent[order[firsts]] = [node not in sent for node in distinct.tolist()]
+        sent.update(distinct.tolist())
+        forms = pa.array(forms, pa.binary()).view(pa.string())
+        yield [*places, nodes, pc.utf8_length(forms), pc.if_else(unsent, forms, None), repeats]
 
 
 def _digests(forms: list[bytes]) -> np.ndarray:
@@ -123,30 +154,32 @@ def _digests(forms: list[bytes]) -> np.ndarray:
 
 
 def _similar_forms(forms: DataFrame, rules: LineRules, work: Workspace) -> DataFrame:
-    """The `component` of each normal form that is linked to another."""
+    """The place and `component` of each normal form that is linked to another."""
     bands = range(bands_needed(rules.min_similarity, rules.miss_rate))
     needed = matches_needed(rules.min_similarity, rules.miss_rate)
     shard_rows = rules.bucket_rows * BUCKETS_PER_SHARD
     found = candidate_pairs(forms, bands, rules.min_similarity, shard_rows, work)
-    pairs = work.table(distinct_pairs(found.select("a", "b")))
+    by_pair = found.where("a != b").groupBy(F.least("a", "b"), F.greatest("a", "b"))
+    found = work.table(by_pair.agg(F.max("spanning")).toDF("a", "b", "spanning"))
+    pairs = found.select("a", "b")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     forms = lookup_join(forms, ends.hint("shuffle_hash"), ["node"], "left_semi")
-    forms = work.table(map_texts(forms, _sketched, "node bigint, text string, sketch binary"))
+    forms = work.table(map_texts(forms, _sketched, f"{FORM_SCHEMA}, sketch binary"))
     groups = group_links(_verified(_with_like_sketches(pairs, forms, needed), forms, rules), work)
 
     spanning = found.where("spanning").select("a", "b")
-    if spanning.isEmpty():
-        return groups
-    crowds = group_links(distinct_pairs(spanning), work).withColumnRenamed("component", "bucket")
-    members = with_component(crowds, groups)
-    links = links_in_crowds(
-        members, forms, bands, rules.min_similarity, needed, rules.bucket_rows, work
-    )
-    return groups if links is None else group_links(links.union(groups), work)
+    if not spanning.isEmpty():
+        crowds = group_links(spanning, work)
+        members = with_component(crowds.withColumnRenamed("component", "bucket"), groups)
+        links = links_in_crowds(
+            members, forms, bands, rules.min_similarity, needed, rules.bucket_rows, work
+        )
+        groups = groups if links is None else group_links(links.union(groups), work)
+    return lookup_join(forms.select("node", *PLACE), groups, ["node"], "inner")
 
 
 def _sketched(batch: pa.RecordBatch) -> list:
-    return [batch["node"], batch["text"], sketches(batch["text"].to_pylist())]
+    return [*batch.columns, sketches(batch["text"].to_pylist())]
 
 
 def _with_like_sketches(pairs: DataFrame, forms: DataFrame, needed: int) -> DataFrame:

@@ -12,7 +12,7 @@ from math import ceil, comb, log
 
 import numpy as np
 
-from covertide.llm.batches import expand, scramble
+from covertide.llm.batches import expand, scramble, stable_order
 from covertide.llm.line_similarity import GRAM, gram_hashes
 from covertide.operators.python_steps import run_heads, runs
 
@@ -24,7 +24,8 @@ REGIONS, OVERLAP = 2 * PICKS, 2
 WITNESS_LOSS = 0.1
 # A mark holds a bucket and, below it, one byte per pick: its place in 256ths of the line.
 PLACE_BITS = 8 * PICKS
-GRAMS_PER_STEP = COMPARISONS_PER_STEP = 1 << 16
+GRAMS_PER_STEP, COMPARISONS_PER_STEP = 1 << 15, 1 << 16
+FEWEST_REGIONS, CACHE_LINE = 64, 64
 
 # One ranking of the grams serves two bands. These are the ways to share the regions between them.
 _SHARINGS = np.array(
@@ -84,15 +85,17 @@ def witnessed_marks(lines: list[str], bands: range) -> tuple[np.ndarray, np.ndar
     first, count = bands.start * PICKS, len(bands) * PICKS
     rankings = np.arange(first // REGIONS, ceil((first + count + WITNESS_PICKS) / REGIONS))
     picks = _picks(lines, SKETCH_PICKS + rankings, REGIONS)
-    picks = picks[np.arange(len(rankings))[:, None], :, _SHARINGS[rankings % len(_SHARINGS)]]
-    picks = np.concatenate(picks)[first % REGIONS :].astype(np.uint64)
-    buckets, places, witnesses = np.array(bands, np.uint64)[:, None] << 32, 0, 0
+    picks = picks[np.arange(len(rankings))[:, None], _SHARINGS[rankings % len(_SHARINGS)]]
+    picks = np.concatenate(picks)[first % REGIONS :]
+    buckets, places = np.array(bands, np.uint64)[:, None] << 32, 0
     for pick in range(PICKS):
         buckets = scramble(buckets ^ picks[pick:count:PICKS] >> 8)
         places = places << 8 | picks[pick:count:PICKS] & 255
-    digits = picks[PICKS:] >> 9 & 15
-    for pick in range(WITNESS_PICKS):
-        witnesses = witnesses << 4 | digits[pick::PICKS][: len(bands)]
+    digits = (picks[PICKS:] >> 9).astype(np.uint8) & 15
+    couples, witnesses = digits[:-1] * 16 | digits[1:], np.zeros_like(buckets)
+    for pick in range(0, WITNESS_PICKS, 2):
+        witnesses <<= 8
+        witnesses |= couples[pick::PICKS][: len(bands)]
     return (buckets << PLACE_BITS | places).T.view(np.int64), witnesses.T
 
 
@@ -106,42 +109,58 @@ def agreeing_picks(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def sketches(lines: list[str]) -> list[bytes]:
     """For each line, one byte of each of `SKETCH_PICKS` picks that no band uses."""
-    picks = (_picks(lines, np.arange(SKETCH_PICKS), 1)[:, :, 0] >> 9).astype(np.uint8)
+    picks = (_picks(lines, np.arange(SKETCH_PICKS), 1)[:, 0] >> 9).astype(np.uint8)
     return [sketch.tobytes() for sketch in picks.T]
 
 
 def _picks(lines: list[str], seeds: np.ndarray, regions: int) -> np.ndarray:
-    """Per seed, line and region, the lowest rank of a gram (24 bits) and its place (8).
+    """Per seed, region and line, the lowest rank of a gram (24 bits) and its place (8).
 
     A gram ranks differently in each region, or a common one would be picked in all of them.
+    Regions of like width are ranked side by side, the shorter ones repeating their last gram.
     """
     factors = scramble(seeds.astype(np.uint64) + 1).astype(np.uint32) | 1
-    picks, padding = np.empty((len(seeds), len(lines) * regions), np.uint32), "\n" * (GRAM - 1)
+    padding = "\n" * (GRAM - 1)
+    all_hashes = gram_hashes(padding.join(["", *lines, ""]))
     grams = np.fromiter(map(len, lines), np.int64) + len(padding)
-    bounds = grams[:, None] * np.arange(regions + 1) // regions
-    firsts = np.maximum(bounds[:, :-1] - OVERLAP, 0).ravel()
-    widths = np.minimum(bounds[:, 1:] + OVERLAP, grams[:, None]).ravel() - firsts
-    spans, strides = widths.reshape(-1, regions).sum(axis=1), ((1 << 32) // grams).astype(np.uint32)
-    salts = np.tile(scramble(np.arange(regions, dtype=np.uint64)).astype(np.uint32), len(lines))
-    for start, end in runs(np.cumsum(grams) // GRAMS_PER_STEP):
-        some, own = slice(start, end), slice(start * regions, end * regions)
-        heads = np.cumsum(widths[own]) - widths[own]
-        places = np.arange(spans[some].sum(), dtype=np.uint32)
-        places -= np.repeat((heads - firsts[own]).astype(np.uint32), widths[own])
-        sources = np.repeat(np.cumsum(grams[some]) - grams[some], spans[some])
-        sources += places
-        hashes = gram_hashes(padding.join(["", *lines[some], ""])).take(sources)
-        hashes ^= np.repeat(salts[own], widths[own])
+    sources, strides = np.cumsum(grams) - grams, ((1 << 32) // grams).astype(np.uint32)
+    salts = scramble(np.arange(regions, dtype=np.uint64)).astype(np.uint32)
+    bounds = grams * np.arange(regions + 1)[:, None] // regions
+    firsts = np.maximum(bounds[:-1] - OVERLAP, 0).ravel().astype(np.uint32)
+    lasts = np.minimum(bounds[1:] + OVERLAP, grams).ravel().astype(np.uint32) - 1
+    order = stable_order(lasts - firsts)
+    widths = (lasts - firsts + 1)[order].astype(np.int64)
+    (region, line), firsts, lasts = np.divmod(order, len(lines)), firsts[order], lasts[order]
+    sources, strides, salts = sources[line], strides[line], salts[region]
+    picks = np.empty((len(seeds), len(order)), np.uint32)
+    for start, end in runs(np.cumsum(widths) // GRAMS_PER_STEP + np.frexp(widths)[1]):
+        own, narrowest, widest = slice(start, end), widths[start], widths[end - 1]
+        hashes, places, ranks = (_empty_grams(widest, end - start) for _ in range(3))
+        np.add(np.arange(widest, dtype=np.uint32)[:, None], firsts[own], out=places)
+        np.minimum(places[narrowest:], lasts[own], out=places[narrowest:])
+        shape = len(all_hashes) - narrowest + 1, narrowest
+        windows = np.ndarray(shape, np.uint32, all_hashes, strides=all_hashes.strides * 2)
+        hashes[:narrowest] = windows[sources[own] + firsts[own]].T
+        hashes[narrowest:] = all_hashes.take(sources[own] + places[narrowest:])
+        hashes ^= salts[own]
         hashes &= 0xFFFFFF00
         hashes |= 0x100
-        places *= np.repeat(strides[some], spans[some])
+        places *= strides[own]
         places >>= 24
-        ranks = np.empty_like(hashes)
-        for at, factor in enumerate(factors):
+        for factor, lowest in zip(factors, picks[:, own]):
             np.multiply(hashes, factor, out=ranks)
             ranks |= places
-            np.minimum.reduceat(ranks, heads, out=picks[at, own])
-    return picks.reshape(len(seeds), len(lines), regions)
+            np.minimum.reduce(ranks, out=lowest)
+    positions = np.empty_like(order)
+    positions[order] = np.arange(len(order))
+    return picks.take(positions, axis=1).reshape(len(seeds), regions, len(lines))
+
+
+def _empty_grams(width: int, regions: int) -> np.ndarray:
+    """A column per region. Numpy is fastest on long runs of memory that start a cache line."""
+    memory = np.empty(4 * width * regions + CACHE_LINE, np.uint8)
+    offset, order = -memory.ctypes.data % CACHE_LINE, "C" if regions >= FEWEST_REGIONS else "F"
+    return np.ndarray((width, regions), np.uint32, memory, offset, order=order)
 
 
 def aligned_pairs(

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covertide.llm.batches import map_buckets, map_texts, text_bytes, text_steps
+from covertide.llm.batches import map_buckets, map_texts, stable_order, text_bytes, text_steps
 from covertide.llm.line_bands import (
     PLACE_BITS,
     agreeing_picks,
@@ -27,8 +27,10 @@ from covertide.operators.joins import union_all
 from covertide.operators.python_steps import Batches, map_batches, run_heads, runs
 from covertide.storage.scratch import Workspace
 
-# Bands are shuffled a few at a time, which bounds the disk.
+# A pass shuffles about as many entries as all lines have in this many bands, which bounds the disk.
 BANDS_PER_PASS = 16
+# Passes take a range of sizes each, unless more than this share of lines would lie in two.
+SIZE_RANGES, MOST_OVERLAP = 3, 0.2
 # A line with more candidates than this in one bucket is part of a crowd.
 CROWD = 8
 # The sizes of buckets are estimated from this many rows of a full one.
@@ -41,19 +43,52 @@ ENTRY = np.dtype([("mark", "<i8"), ("node", "<i8"), ("witness", "<u8"), ("size",
 def candidate_pairs(
     forms: DataFrame, bands: range, min_similarity: float, shard_rows: int, work: Workspace
 ) -> DataFrame:
-    """Nodes `a` and `b` that may be similar, once for each band in which they meet.
+    """Nodes `a` and `b` that may be similar, at least once for each band in which they meet.
 
     A crowd doesn't give all its pairs, only some that connect it, which are marked `spanning`. A
     bucket of more than about `shard_rows` is dealt out over several shards and counts as a crowd:
     each of its lines is paired with the bucket's own number, which is no line's node.
+
+    `forms` has each `node` with its `text`. A stored `size`, the text's length, spares reading.
     """
-    width = ceil(len(bands) / ceil(len(bands) / BANDS_PER_PASS))
-    shards = max(FEWEST_SHARDS, forms.count() * width // shard_rows)
+    if "size" not in forms.columns:
+        forms = forms.withColumn("size", F.length("text"))
+    tally = np.array(sorted(forms.groupBy("size").count().collect()) or [(0, 1)])
     large = _large_buckets(forms, bands, shard_rows)
     compare = partial(_compare_in_shards, large=large, min_similarity=min_similarity)
-    passes = (_sharded(forms, bands[at : at + width], shards, large) for at in bands[::width])
-    schema = "a bigint, b bigint, spanning boolean"
-    return union_all(work.table(map_buckets(entries, [], compare, schema)) for entries in passes)
+    schema, found = "a bigint, b bigint, spanning boolean", []
+    for shortest, longest, lines, own in plan_passes(*tally.T, bands, min_similarity):
+        some = forms.where(F.col("size").between(shortest, longest))
+        entries = _sharded(some, own, max(FEWEST_SHARDS, lines * len(own) // shard_rows), large)
+        found.append(work.table(map_buckets(entries, [], compare, schema)))
+    return union_all(found)
+
+
+def plan_passes(
+    sizes: np.ndarray, counts: np.ndarray, bands: range, min_similarity: float
+) -> Iterator[tuple[int, int, int, range]]:
+    """Per pass: its shortest and longest size, its lines and its bands. `sizes` must be sorted.
+
+    Each pass hashes its lines anew, so few lines in many bands cost less than all lines in a few.
+    A range of sizes includes the longer lines that may be similar to its own, and with those all
+    ranges hold about equally many.
+    """
+    before = np.append(0, np.cumsum(counts))
+    total, longest = before[-1], (sizes / min_similarity + 1e-6).astype(np.int64)
+    reach, shares = before[sizes.searchsorted(longest, "right")], np.arange(1, SIZE_RANGES)
+    overlaps = (reach - before[1:])[before[1:].searchsorted(shares * total / SIZE_RANGES)]
+    cuts = np.sort(shares * (total + overlaps.sum()) / SIZE_RANGES - np.cumsum(overlaps))
+    firsts = np.flatnonzero(run_heads(cuts.searchsorted(before[:-1])))
+    lasts = np.roll(firsts, -1) - 1
+    lines = reach[lasts] - before[firsts]
+    ranges = np.stack([sizes[firsts], longest[lasts], lines], axis=1)
+    room = max(total * BANDS_PER_PASS, ENTRIES_HELD)
+    if lines.sum() > (1 + MOST_OVERLAP) * total or total * len(bands) <= SIZE_RANGES * room:
+        ranges = np.array([[sizes[0], sizes[-1], total]])
+    for low, high, count in ranges.tolist():
+        width = ceil(len(bands) / ceil(len(bands) / (room // count)))
+        for at in range(0, len(bands), width):
+            yield low, high, count, bands[at : at + width]
 
 
 def band_buckets(forms: DataFrame, bands: range) -> DataFrame:
@@ -77,12 +112,17 @@ def _large_buckets(forms: DataFrame, bands: range, shard_rows: int) -> np.ndarra
 def _sharded(forms: DataFrame, bands: range, shards: int, large: np.ndarray) -> DataFrame:
     """The `entries` of the forms, with the number of their shard as `bucket`."""
 
+    def shard_of(entries: np.ndarray) -> np.ndarray:
+        buckets = entries["mark"] >> PLACE_BITS
+        dealt_out = np.flatnonzero(np.isin(buckets, large))
+        buckets[dealt_out] += entries["node"][dealt_out]
+        return (buckets - buckets // shards * shards).astype(np.min_scalar_type(shards))
+
     def by_shard(held: list[np.ndarray]) -> list:
         entries = np.concatenate([part.view(np.uint8) for part in held]).view(ENTRY)
-        buckets = entries["mark"] >> PLACE_BITS
-        shard = (buckets + entries["node"] * np.isin(buckets, large)) % shards
-        order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-        entries, shard = entries.take(order).view(np.uint8), shard[order]
+        shard = np.concatenate(list(map(shard_of, held)))
+        order = np.argsort(shard, kind="stable")
+        entries, shard = entries.take(order).view(np.uint8), shard.take(order)
         heads = np.flatnonzero(run_heads(shard))
         offsets = (np.append(heads, len(shard)) * ENTRY.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries)]
@@ -98,15 +138,15 @@ def _sharded(forms: DataFrame, bands: range, shards: int, large: np.ndarray) ->
         if held:
             yield by_shard(held)
 
-    return map_batches(forms, steps, "bucket bigint, entries binary")
+    return map_batches(forms.select("node", "text"), steps, "bucket bigint, entries binary")
 
 
 def _entries(forms: pa.RecordBatch, bands: range) -> np.ndarray:
     lines = forms["text"].to_numpy(zero_copy_only=False).tolist()
-    entries = np.empty((len(lines), len(bands)), ENTRY)
-    entries["mark"], entries["witness"] = witnessed_marks(lines, bands)
-    entries["node"] = forms["node"].to_numpy()[:, None]
-    entries["size"] = np.fromiter(map(len, lines), np.int32)[:, None]
+    entries = np.empty((len(bands), len(lines)), ENTRY)
+    entries.T["mark"], entries.T["witness"] = witnessed_marks(lines, bands)
+    entries["node"] = forms["node"].to_numpy()
+    entries["size"] = np.fromiter(map(len, lines), np.int32)
     return entries.ravel()
 
 
@@ -124,14 +164,11 @@ def _meetings(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The plain and the spanning pairs of nodes in whole shards."""
     buckets = entries["mark"] >> PLACE_BITS
-    is_dealt_out = np.isin(buckets, large)
-    ties = np.stack([entries["node"][is_dealt_out], buckets[is_dealt_out]])
-    order = np.argsort(buckets)
-    heads = run_heads(buckets[order])
-    order = order[~(heads & np.roll(heads, -1))]
-    order = order[np.lexsort((entries["node"][order], entries["size"][order], buckets[order]))]
-    buckets = buckets[order]
-    marks, nodes, witnesses, sizes = (entries[name][order] for name in ENTRY.names)
+    dealt_out = np.flatnonzero(np.isin(buckets, large))
+    ties = np.stack([entries["node"][dealt_out], buckets[dealt_out]])
+    entries = _in_order(entries.take(_in_company(buckets)))
+    marks, nodes, witnesses, sizes = (entries[name].copy() for name in ENTRY.names)
+    buckets = marks >> PLACE_BITS
 
     needed = witnesses_needed(min_similarity)
     dense = _amid_likes(buckets, witnesses, needed)
@@ -141,13 +178,29 @@ def _meetings(
     crowded = dense | (np.bincount(pairs.ravel(), minlength=len(nodes)) > CROWD)
     in_crowd = crowded[pairs].all(axis=0)
     spanning = [ties, nodes[spanning_forest(pairs[:, in_crowd])]]
-    members = nodes[dense]
-    for start, end in runs(buckets[dense]):
-        crowd = members[start:end]
-        spanning.append(np.stack([crowd, np.full_like(crowd, crowd.min())]))
+    members, heads = nodes[dense], run_heads(buckets[dense])
+    centres = np.minimum.reduceat(members, np.flatnonzero(heads))
+    spanning.append(np.stack([members, centres[np.cumsum(heads) - 1]]))
     return nodes[pairs[:, ~in_crowd]], np.hstack(spanning)
 
 
+def _in_company(buckets: np.ndarray) -> np.ndarray:
+    """The rows that share their bucket, and the very few that share only its upper 32 bits."""
+    upper = (buckets >> 32 - PLACE_BITS).astype(np.uint32)
+    order = stable_order(upper)
+    heads = run_heads(upper.take(order))
+    return order.compress(~(heads & np.roll(heads, -1)))
+
+
+def _in_order(entries: np.ndarray) -> np.ndarray:
+    """The entries by bucket, size and node."""
+    order = np.argsort(entries["node"])
+    _, bucket_numbers = np.unique(entries["mark"] >> PLACE_BITS, return_inverse=True)
+    for key in (entries["size"], bucket_numbers):
+        order = order[stable_order(key[order])]
+    return entries.take(order)
+
+
 def _amid_likes(buckets: np.ndarray, witnesses: np.ndarray, needed: int) -> np.ndarray:
     """The rows whose nearest neighbours in the bucket already show them to be in a crowd."""
     likes = np.zeros(len(buckets), np.int8)

@@ -2,21 +2,20 @@
 
 import re
 from functools import cached_property
-from math import ceil, floor
+from math import floor
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from covertide.operators.python_steps import run_heads
+from covertide.operators.python_steps import run_heads, runs
 
 GRAM = 5
 # The quick alignment trusts a match of this length, and gives up after this many edits without one.
 TRUSTED_MATCH, LONGEST_DETOUR = 16, 32
-# Pairs are compared side by side if there are enough of them and their bands aren't very wide.
-FEWEST_PAIRS, PAIRS_PER_STEP, MOST_WORDS = 48, 1 << 12, 16
-# A word of this many bits can be read from any bit on with one load, and leaves room for a carry.
-WORD_BITS, DIGIT_BITS = 56, 6
+# A pair that is allowed more edits than this first gets the tests that take linear time.
+MANY_EDITS = 1 << 12
+PAIRS_PER_STEP, LETTERS_PER_STEP = 1 << 12, 1 << 15
 
 _ASCII = bytes(range(128))
 _ASCII_FORMS = re.sub(rb"[^a-z0\n\x80-\xff]", b" ", re.sub(rb"[0-9]", b"0", bytes(range(256))))
@@ -36,11 +35,13 @@ def gram_hashes(text: str) -> np.ndarray:
     """A 32-bit hash of each run of `GRAM` characters."""
     codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
     hashes = np.zeros(max(len(codes) - GRAM + 1, 0), np.uint32)
-    for at in range(GRAM):
-        hashes += codes[at : at + len(hashes)]
-        hashes *= 0x9E3779B1
-    hashes ^= hashes >> 15
-    hashes *= 0x85EBCA6B
+    for start in range(0, len(hashes), LETTERS_PER_STEP):
+        some = hashes[start : start + LETTERS_PER_STEP]
+        for at in range(start, start + GRAM):
+            some += codes[at : at + len(some)]
+            some *= 0x9E3779B1
+        some ^= some >> 15
+        some *= 0x85EBCA6B
     return hashes
 
 
@@ -62,71 +63,72 @@ class LinePool:
         """`similar` for each column of `pairs`, which holds two line numbers."""
         a, b = np.where(self.sizes[pairs[0]] <= self.sizes[pairs[1]], pairs, pairs[::-1])
         allowed = np.floor(np.round((1 - threshold) * self.sizes[b], 9)).astype(np.int64)
-        passed, words = self.sizes[b] - self.sizes[a] <= allowed, allowed // WORD_BITS + 1
-        for count in np.unique(words[passed]):
-            alike = np.flatnonzero(passed & (words == count))
-            if len(alike) < FEWEST_PAIRS or count > MOST_WORDS:
-                lines = ((self.lines[a[at]], self.lines[b[at]]) for at in alike)
-                passed[alike] = [similar(*pair, threshold) for pair in lines]
-                continue
-            for step in np.array_split(alike, ceil(len(alike) / PAIRS_PER_STEP)):
-                passed[step] = self._within(a[step], b[step], allowed[step], count)
+        passed = self.sizes[b] - self.sizes[a] <= allowed
+        is_open = passed.copy()
+        for at in np.flatnonzero(passed & (allowed > MANY_EDITS)):
+            pair, edits = (self.lines[a[at]], self.lines[b[at]]), int(allowed[at])
+            passed[at] = _lost_grams(*pair) <= GRAM * edits
+            is_open[at] = passed[at] and not _aligns_quickly(*pair, edits)
+        order = np.flatnonzero(is_open)[np.argsort(allowed[is_open])]
+        for start, end in runs(np.cumsum(allowed[order] + 1) // LETTERS_PER_STEP):
+            step = order[start:end]
+            passed[step] = self._within(a[step], b[step], allowed[step])
         return passed
 
     @cached_property
-    def _letters(self) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        """Where each line starts among all letters, and bitmaps of where each letter stands.
+    def _letters(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each line starts among all letters, and those letters."""
+        codes = np.frombuffer("".join([*self.lines, "\n"]).encode("utf-32-le"), "<u4")
+        return np.cumsum(self.sizes) - self.sizes, codes.astype(np.min_scalar_type(codes.max()))
 
-        Letters are numbered and mapped digit by digit, which keeps a large alphabet small. Per
-        digit, this gives the offset of each letter's bitmap and the 64 bits from every offset on.
-        """
-        margin = " " * (MOST_WORDS + 2) * WORD_BITS
-        codes = np.frombuffer("".join([margin, *self.lines, margin]).encode("utf-32-le"), "<u4")
-        numbers, digits = (np.cumsum(np.bincount(codes) > 0, dtype=np.int32) - 1)[codes], []
-        for shift in range(0, max(1, int(numbers.max()).bit_length()), DIGIT_BITS):
-            digit = (numbers >> shift & (1 << DIGIT_BITS) - 1).astype(np.uint8)
-            maps = [np.packbits(digit == x, bitorder="little") for x in range(digit.max() + 1)]
-            data = np.concatenate(maps)
-            offsets = digit.astype(np.int64) * len(maps[0])
-            digits.append((offsets, np.ndarray(len(data) - 7, "<i8", data, strides=1)))
-        return np.cumsum(self.sizes) - self.sizes + len(margin), digits
-
-    def _within(self, a: np.ndarray, b: np.ndarray, allowed: np.ndarray, words: int) -> np.ndarray:
-        """`edit_distance` on the band of diagonals that `allowed` edits reach (Hyyrö, 2003).
-
-        `a` is the shorter line. Distances never fall along the diagonal that ends in the corner,
-        so a pair is given up once it has no edit to spare there.
+    def _within(self, a: np.ndarray, b: np.ndarray, spare: np.ndarray) -> np.ndarray:
+        """Whether `edit_distance` is at most `spare`, for many pairs side by side.
+
+        `rows` holds how far each diagonal from `lowest` on gets with the edits so far (Ukkonen,
+        1985). Distances never fall along a diagonal, so running on into the next line is harmless.
         """
-        (starts, digits), full = self._letters, (1 << WORD_BITS) - 1
-        columns, surplus = self.sizes[b], self.sizes[b] - self.sizes[a]
-        spare, lowest = allowed - surplus, np.arange(words)[:, None] * WORD_BITS
-
-        def bits_below(bit: np.ndarray) -> np.ndarray:
-            return (1 << (bit - lowest).clip(0, WORD_BITS)) - 1
-
-        above = surplus + spare // 2
-        corner = bits_below(spare // 2 + 1) ^ bits_below(spare // 2)
-        rises, falls = full ^ bits_below(above), bits_below(above)
-        top, left = starts[a] - above, starts[b]
-        passed, live, done = np.zeros(len(a), bool), np.arange(len(a)), 0
-        while len(live):
-            for column in range(done, done := done + 16):
-                row, letter, matches = top + column, left + column, full
-                for offsets, bits in digits:
-                    matches &= bits[offsets[letter] + (row >> 3) + lowest // 8] >> (row & 7)
-                total = (matches & rises) + rises
-                for word in range(1, words):
-                    total[word] += total[word - 1] >> WORD_BITS
-                level = (total ^ rises | matches | falls) & full
-                spare -= ~(level & corner).any(axis=0) & (column < columns)
-                gains, losses, below = falls | ~(level | rises), rises & level, level >> 1
-                below[:-1] |= (level[1:] & 1) << WORD_BITS - 1
-                rises, falls = (losses | ~(below | gains)) & full, below & gains
-            passed[live] = spare >= 0
-            going = np.flatnonzero((spare >= 0) & (done < columns))
-            live, spare, columns, top, left = (x[going] for x in (live, spare, columns, top, left))
-            rises, falls, corner = (x.take(going, axis=1) for x in (rises, falls, corner))
-        return passed
+        starts, codes = self._letters
+        ends, apart = starts[a] + self.sizes[a], starts[b] - starts[a]
+        rows, lowest, corner = starts[a][None], 0, self.sizes[b] - self.sizes[a]
+        passed, live = np.zeros(len(a), bool), np.arange(len(a))
+        while True:
+            columns = rows + apart
+            columns += np.arange(lowest, lowest + len(rows))[:, None]
+            _follow_matches(codes, rows.reshape(-1), columns.reshape(-1), ends)
+            reached = rows[np.minimum(corner - lowest, len(rows) - 1), np.arange(len(live))]
+            passed[live] = arrived = (corner - lowest < len(rows)) & (reached >= ends)
+            going = np.flatnonzero(~arrived & (spare > 0))
+            if not len(going):
+                return passed
+            if len(going) < len(live):
+                live, spare, corner = live[going], spare[going], corner[going]
+                ends, apart, rows = ends[going], apart[going], rows.take(going, axis=1)
+            wider = np.concatenate([np.zeros((2, len(live)), rows.dtype), rows])
+            rows += 1
+            for neighbours in (wider[1:-1], wider[:-2]):
+                np.maximum(neighbours, rows, out=neighbours)
+            spare, lowest = spare - 1, lowest - 1
+            first, last = max((corner - spare).min(), lowest), (corner + spare).max()
+            rows, lowest = wider[first - lowest : last - lowest + 1], first
+
+
+def _follow_matches(
+    codes: np.ndarray, rows: np.ndarray, columns: np.ndarray, ends: np.ndarray
+) -> None:
+    """Move each row past the letters that equal those at its column, or to the end of its line."""
+    moving = np.flatnonzero(codes.take(rows, mode="clip") == codes.take(columns, mode="clip"))
+    places, width = np.array([rows[moving], columns[moving]]) + 1, 1
+    rows[moving] = places[0]
+    going = np.flatnonzero(np.equal(*codes.take(places, mode="clip")))
+    while len(going):
+        moving, places = moving[going], places.take(going, axis=1)
+        width = min(8 * width, LETTERS_PER_STEP // len(moving) + 1)
+        equal = np.equal(*codes.take(places[:, :, None] + np.arange(width), mode="clip"))
+        matched = equal.argmin(axis=1)
+        is_whole = (matched == 0) & equal[:, 0]
+        places += matched + width * is_whole
+        rows[moving] = places[0]
+        going = np.flatnonzero(is_whole & (places[0] < ends[moving % len(ends)]))
 
 
 def _lost_grams(a: str, b: str) -> int:

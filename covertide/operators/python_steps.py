@@ -1,8 +1,10 @@
 """Running the few steps that need Python on the executors."""
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from itertools import pairwise
@@ -37,6 +39,7 @@ def map_batches(
         for columns in steps(batches):
             if len(columns[0]):
                 yield pa.record_batch(list(columns), schema=layout)
+        _keep_imports()
 
     return rows.mapInArrow(run, schema)
 
@@ -53,6 +56,13 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+@cache
+def _keep_imports() -> None:
+    """Once per worker, spare the garbage collection after each task a walk through all modules."""
+    gc.collect()
+    gc.freeze()
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this library whether or not it is installed on them."""
     if spark.sparkContext in _shipped_to:
