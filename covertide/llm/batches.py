@@ -1,15 +1,17 @@
 """Running Python steps over Arrow batches of a bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from covertide.operators.python_steps import Batches, map_batches, runs
 
 TEXT_BYTES_PER_STEP = 1 << 20
+BATCH_LIMIT, SMALL_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 21
 
 Step = Callable[[pa.RecordBatch], Sequence]
 
@@ -19,11 +21,11 @@ def map_texts(rows: DataFrame, step: Step, schema: str) -> DataFrame:
     return map_batches(rows, lambda batches: map(step, text_steps(batches)), schema)
 
 
-def text_steps(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The rows in slices with about a megabyte of the `text` column each."""
+def text_steps(batches: Batches, step_bytes: int = TEXT_BYTES_PER_STEP) -> Iterator[pa.RecordBatch]:
+    """The rows in slices with about `step_bytes` of the `text` column each."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for start, end in runs(np.cumsum(sizes) // TEXT_BYTES_PER_STEP):
+        for start, end in runs(np.cumsum(sizes) // step_bytes):
             yield batch.slice(start, end - start)
 
 
@@ -48,6 +50,20 @@ def map_buckets(rows: DataFrame, order: Sequence[str], step: Step, schema: str)
     return map_batches(together, steps, schema)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark hands rows to Python in batches of about `SMALL_BATCH_BYTES`.
+
+    Their buffers are reused. Those of a batch of many wide rows are grown anew by each task.
+    """
+    before = spark.conf.get(BATCH_LIMIT)
+    spark.conf.set(BATCH_LIMIT, SMALL_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_LIMIT, before)
+
+
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For items with `counts` parts each: the item of every part, and its number within it."""
     item = np.repeat(np.arange(len(counts)), counts)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from covertide.llm.batches import expand, map_texts, text_bytes, text_steps
+from covertide.llm.batches import expand, map_texts, small_batches, text_bytes, text_steps
 from covertide.llm.documents import (
     KEY,
     KEY_SCHEMA,
@@ -43,6 +43,10 @@ FORM_SCHEMA = f"{KEY_SCHEMA}, line_no int, node bigint, size int, text string"
 BUCKETS_PER_SHARD = 64
 # A task remembers this many forms as sent. One that it has forgotten is merely sent again.
 FORMS_REMEMBERED = 1 << 19
+# The more pairs are verified together, the more of like length can be compared side by side.
+BYTES_VERIFIED_TOGETHER = 1 << 22
+# A reader skips whole pages, so short ones let it take little more than the sizes it asks for.
+LINE_PAGES = {"parquet.page.row.count.limit": "1000", "parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -95,7 +99,8 @@ def _without_duplicates(docs: DataFrame, rules: LineRules) -> DataFrame:
 def _duplicates(texts: DataFrame, rules: LineRules) -> DataFrame:
     """Per document, the numbers of its lines that aren't the first of their group."""
     with Workspace(texts.sparkSession) as work:
-        lines, place = work.table(_firsts_and_repeats(texts)), F.struct(*PLACE)
+        with small_batches(work.spark):
+            lines, place = work.table(_firsts_and_repeats(texts), LINE_PAGES), F.struct(*PLACE)
         grouped = work.table(_similar_forms(lines.where("is_first").drop("is_first"), rules, work))
         keepers = grouped.groupBy("component").agg(F.min(place).alias("keeper"))
         surplus = lookup_join(grouped, keepers, ["component"]).where(place != F.col("keeper"))
@@ -197,7 +202,7 @@ def _with_like_sketches(pairs: DataFrame, forms: DataFrame, needed: int) -> Data
 
 def _verified(pairs: DataFrame, forms: DataFrame, rules: LineRules) -> DataFrame:
     def verify(batches: Batches) -> Iterator[list]:
-        for batch in text_steps(batches):
+        for batch in text_steps(batches, BYTES_VERIFIED_TOGETHER):
             pool = LinePool(batch["text"].to_pylist() + batch["of_b"].to_pylist())
             passed = pool.similar(np.arange(2 * len(batch)).reshape(2, -1), rules.min_similarity)
             yield batch.select(["a", "b"]).filter(pa.array(passed)).columns

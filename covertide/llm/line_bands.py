@@ -109,12 +109,12 @@ def agreeing_picks(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def sketches(lines: list[str]) -> list[bytes]:
     """For each line, one byte of each of `SKETCH_PICKS` picks that no band uses."""
-    picks = (_picks(lines, np.arange(SKETCH_PICKS), 1)[:, 0] >> 9).astype(np.uint8)
+    picks = (_picks(lines, np.arange(SKETCH_PICKS), 1, placed=False)[:, 0] >> 9).astype(np.uint8)
     return [sketch.tobytes() for sketch in picks.T]
 
 
-def _picks(lines: list[str], seeds: np.ndarray, regions: int) -> np.ndarray:
-    """Per seed, region and line, the lowest rank of a gram (24 bits) and its place (8).
+def _picks(lines: list[str], seeds: np.ndarray, regions: int, placed: bool = True) -> np.ndarray:
+    """Per seed, region and line, the lowest rank of a gram (24 bits) and its place (8) if `placed`.
 
     A gram ranks differently in each region, or a common one would be picked in all of them.
     Regions of like width are ranked side by side, the shorter ones repeating their last gram.
@@ -149,7 +149,8 @@ def _picks(lines: list[str], seeds: np.ndarray, regions: int) -> np.ndarray:
         places >>= 24
         for factor, lowest in zip(factors, picks[:, own]):
             np.multiply(hashes, factor, out=ranks)
-            ranks |= places
+            if placed:
+                ranks |= places
             np.minimum.reduce(ranks, out=lowest)
     positions = np.empty_like(order)
     positions[order] = np.arange(len(order))

@@ -1,10 +1,11 @@
 """Which lines meet in the buckets of their bands.
 
 A line has dozens of band entries and nearly all of them meet nobody. So the entries are shuffled
-by shard, a share of the buckets, in one value per shard rather than in one row each.
+by shard, a share of the buckets, in one row per shard rather than in one row each. Each field is a
+value of its own: compression then skips the hashes quickly and shrinks the sizes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from math import ceil
 
@@ -13,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covertide.llm.batches import map_buckets, map_texts, stable_order, text_bytes, text_steps
+from covertide.llm.batches import (
+    SMALL_BATCH_BYTES,
+    map_buckets,
+    map_texts,
+    small_batches,
+    stable_order,
+    text_bytes,
+    text_steps,
+)
 from covertide.llm.line_bands import (
     PLACE_BITS,
     agreeing_picks,
@@ -37,7 +46,7 @@ CROWD = 8
 ROWS_PER_ESTIMATE = 16
 FEWEST_SHARDS, ENTRIES_PER_STEP, ENTRIES_HELD = 1024, 1 << 16, 1 << 19
 
-ENTRY = np.dtype([("mark", "<i8"), ("node", "<i8"), ("witness", "<u8"), ("size", "<i4")])
+ENTRY = {"mark": "<i8", "node": "<i8", "witness": "<u8", "size": "<i4"}
 
 
 def candidate_pairs(
@@ -60,7 +69,8 @@ def candidate_pairs(
     for shortest, longest, lines, own in plan_passes(*tally.T, bands, min_similarity):
         some = forms.where(F.col("size").between(shortest, longest))
         entries = _sharded(some, own, max(FEWEST_SHARDS, lines * len(own) // shard_rows), large)
-        found.append(work.table(map_buckets(entries, [], compare, schema)))
+        with small_batches(work.spark):
+            found.append(work.table(map_buckets(entries, [], compare, schema)))
     return union_all(found)
 
 
@@ -109,65 +119,80 @@ def _large_buckets(forms: DataFrame, bands: range, shard_rows: int) -> np.ndarra
     return np.array([row.bucket for row in large.collect()], np.int64)
 
 
-def _sharded(forms: DataFrame, bands: range, shards: int, large: np.ndarray) -> DataFrame:
-    """The `entries` of the forms, with the number of their shard as `bucket`."""
-
-    def shard_of(entries: np.ndarray) -> np.ndarray:
-        buckets = entries["mark"] >> PLACE_BITS
-        dealt_out = np.flatnonzero(np.isin(buckets, large))
-        buckets[dealt_out] += entries["node"][dealt_out]
-        return (buckets - buckets // shards * shards).astype(np.min_scalar_type(shards))
-
-    def by_shard(held: list[np.ndarray]) -> list:
-        entries = np.concatenate([part.view(np.uint8) for part in held]).view(ENTRY)
-        shard = np.concatenate(list(map(shard_of, held)))
-        order = np.argsort(shard, kind="stable")
-        entries, shard = entries.take(order).view(np.uint8), shard.take(order)
-        heads = np.flatnonzero(run_heads(shard))
-        offsets = (np.append(heads, len(shard)) * ENTRY.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries)]
-        return [shard[heads], pa.Array.from_buffers(pa.binary(), len(heads), buffers)]
+def _gathered(parts: Iterable[Sequence[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """The columns of the parts end to end, about `ENTRIES_HELD` rows of the first at a time."""
+    held, rows = [], 0
+    for part in parts:
+        held.append(part)
+        rows += len(part[0])
+        if rows >= ENTRIES_HELD:
+            columns, held, rows = list(map(np.concatenate, zip(*held))), [], 0
+            yield columns
+    if rows:
+        yield list(map(np.concatenate, zip(*held)))
 
-    def steps(batches: Batches) -> Iterator[list]:
-        held = []
-        for batch in text_steps(batches):
-            held.append(_entries(batch, bands))
-            if sum(map(len, held)) >= ENTRIES_HELD:
-                yield by_shard(held)
-                held = []
-        if held:
-            yield by_shard(held)
 
-    return map_batches(forms.select("node", "text"), steps, "bucket bigint, entries binary")
+def _packed(shard: np.ndarray, columns: list[np.ndarray]) -> Iterator[list]:
+    """Small batches with a row per run of a shard: its number, and the bytes of each field."""
+    heads = np.flatnonzero(run_heads(shard))
+    packed, bounds, width = [shard[heads]], np.append(heads, len(shard)).astype(np.int32), 0
+    for column in map(np.ascontiguousarray, columns, ENTRY.values()):
+        buffers = [None, pa.py_buffer(bounds * column.itemsize), pa.py_buffer(column)]
+        packed.append(pa.Array.from_buffers(pa.binary(), len(heads), buffers))
+        width += column.itemsize
+    for start, end in runs(heads * width // SMALL_BATCH_BYTES):
+        yield [column[start:end] for column in packed]
 
 
-def _entries(forms: pa.RecordBatch, bands: range) -> np.ndarray:
+def _sharded(forms: DataFrame, bands: range, shards: int, large: np.ndarray) -> DataFrame:
+    """The entries of the forms, packed by shard. Within a row they keep the order of the forms."""
+
+    def steps(batches: Batches) -> Iterator[list]:
+        parts = (_entries(batch, bands) for batch in text_steps(batches))
+        for marks, nodes, witnesses, sizes in _gathered(parts):
+            buckets = marks >> PLACE_BITS
+            dealt_out = np.flatnonzero(np.isin(buckets, large))
+            buckets[dealt_out] += nodes[dealt_out // len(bands)]
+            shard = (buckets - buckets // shards * shards).astype(np.min_scalar_type(shards))
+            order = stable_order(shard)
+            line = order // len(bands)
+            columns = [marks.take(order), nodes.take(line), witnesses.take(order), sizes.take(line)]
+            yield from _packed(shard.take(order), columns)
+
+    schema = "bucket bigint, " + ", ".join(f"{name} binary" for name in ENTRY)
+    return map_batches(forms.select("node", "text"), steps, schema)
+
+
+def _entries(forms: pa.RecordBatch, bands: range) -> tuple[np.ndarray, ...]:
+    """The fields of `ENTRY`: a mark and a witness per form and band, a node and a size per form."""
     lines = forms["text"].to_numpy(zero_copy_only=False).tolist()
-    entries = np.empty((len(bands), len(lines)), ENTRY)
-    entries.T["mark"], entries.T["witness"] = witnessed_marks(lines, bands)
-    entries["node"] = forms["node"].to_numpy()
-    entries["size"] = np.fromiter(map(len, lines), np.int32)
-    return entries.ravel()
+    marks, witnesses = witnessed_marks(lines, bands)
+    sizes = np.fromiter(map(len, lines), np.int32)
+    return marks.ravel(), forms["node"].to_numpy().copy(), witnesses.ravel(), sizes
 
 
 def _compare_in_shards(batch: pa.RecordBatch, large: np.ndarray, min_similarity: float) -> list:
-    data, offsets = text_bytes(batch["entries"])
-    starts = offsets[:-1][run_heads(batch["bucket"].to_numpy())] // ENTRY.itemsize
-    steps = np.split(data.view(ENTRY), starts[run_heads(starts // ENTRIES_PER_STEP)][1:])
+    offsets = text_bytes(batch["mark"])[1] // np.dtype(ENTRY["mark"]).itemsize
+    starts = offsets[:-1][run_heads(batch["bucket"].to_numpy())]
+    cuts = starts[run_heads(starts // ENTRIES_PER_STEP)][1:]
+    columns = [text_bytes(batch[name])[0].view(kind) for name, kind in ENTRY.items()]
+    steps = zip(*(np.split(column, cuts) for column in columns))
     pairs, spanning = map(np.hstack, zip(*(_meetings(x, large, min_similarity) for x in steps)))
     a, b = np.hstack([pairs, spanning])
     return [a, b, np.arange(len(a)) >= pairs.shape[1]]
 
 
 def _meetings(
-    entries: np.ndarray, large: np.ndarray, min_similarity: float
+    entries: tuple[np.ndarray, ...], large: np.ndarray, min_similarity: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The plain and the spanning pairs of nodes in whole shards."""
-    buckets = entries["mark"] >> PLACE_BITS
+    marks, nodes, _, sizes = entries
+    buckets = marks >> PLACE_BITS
     dealt_out = np.flatnonzero(np.isin(buckets, large))
-    ties = np.stack([entries["node"][dealt_out], buckets[dealt_out]])
-    entries = _in_order(entries.take(_in_company(buckets)))
-    marks, nodes, witnesses, sizes = (entries[name].copy() for name in ENTRY.names)
+    ties = np.stack([nodes[dealt_out], buckets[dealt_out]])
+    rows = _in_company(buckets)
+    rows = rows[_in_order(buckets[rows], sizes[rows], nodes[rows])]
+    marks, nodes, witnesses, sizes = (column.take(rows) for column in entries)
     buckets = marks >> PLACE_BITS
 
     needed = witnesses_needed(min_similarity)
@@ -192,13 +217,13 @@ def _in_company(buckets: np.ndarray) -> np.ndarray:
     return order.compress(~(heads & np.roll(heads, -1)))
 
 
-def _in_order(entries: np.ndarray) -> np.ndarray:
-    """The entries by bucket, size and node."""
-    order = np.argsort(entries["node"])
-    _, bucket_numbers = np.unique(entries["mark"] >> PLACE_BITS, return_inverse=True)
-    for key in (entries["size"], bucket_numbers):
+def _in_order(buckets: np.ndarray, sizes: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The rows by bucket, size and node."""
+    order = np.argsort(nodes)
+    _, bucket_numbers = np.unique(buckets, return_inverse=True)
+    for key in (sizes, bucket_numbers):
         order = order[stable_order(key[order])]
-    return entries.take(order)
+    return order
 
 
 def _amid_likes(buckets: np.ndarray, witnesses: np.ndarray, needed: int) -> np.ndarray:

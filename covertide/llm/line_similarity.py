@@ -1,12 +1,14 @@
 """When two lines count as the same: their normal form, their grams, and their edit distance."""
 
 import re
+from collections.abc import Iterator
 from functools import cached_property
 from math import floor
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from covertide.operators.python_steps import run_heads, runs
 
@@ -16,6 +18,12 @@ TRUSTED_MATCH, LONGEST_DETOUR = 16, 32
 # A pair that is allowed more edits than this first gets the tests that take linear time.
 MANY_EDITS = 1 << 12
 PAIRS_PER_STEP, LETTERS_PER_STEP = 1 << 12, 1 << 15
+# Pairs are swept together if there are enough and their diagonals fit in two 64-bit words.
+FEWEST_SWEPT, MOST_SWEPT, MOST_EDITS_SWEPT = 64, 1 << 11, 127
+# A sweep fetches this many letters of each line at a time, and then leaves the ended lines behind.
+STRETCH = 128
+# A longer pair whose lengths differ by this many letters and this share is swept by itself.
+WIDE_GAP, WIDE_SHARE = 256, 1 / 32
 
 _ASCII = bytes(range(128))
 _ASCII_FORMS = re.sub(rb"[^a-z0\n\x80-\xff]", b" ", re.sub(rb"[0-9]", b"0", bytes(range(256))))
@@ -28,7 +36,7 @@ def normal_forms(text: bytes) -> list[bytes]:
         lowered = pc.replace_substring_regex(lowered, r"[^\p{L}\p{M}\p{N}\x00-\x7F]", " ")
     data = np.frombuffer(lowered[0].as_buffer().to_pybytes().translate(_ASCII_FORMS), np.uint8)
     kept = run_heads(data) | ((data != ord(" ")) & (data != ord("0")))
-    return [line.strip() for line in data[kept].tobytes().split(b"\n")]
+    return list(map(bytes.strip, data[kept].tobytes().split(b"\n")))
 
 
 def gram_hashes(text: str) -> np.ndarray:
@@ -69,6 +77,13 @@ class LinePool:
             pair, edits = (self.lines[a[at]], self.lines[b[at]]), int(allowed[at])
             passed[at] = _lost_grams(*pair) <= GRAM * edits
             is_open[at] = passed[at] and not _aligns_quickly(*pair, edits)
+        wide = np.maximum(WIDE_GAP, WIDE_SHARE * self.sizes[b])
+        for at in np.flatnonzero(is_open & (self.sizes[b] - self.sizes[a] >= wide)):
+            passed[at] = _within_band(self.lines[a[at]], self.lines[b[at]], int(allowed[at]))
+            is_open[at] = False
+        for step in _sweeps(np.flatnonzero(is_open & (allowed <= MOST_EDITS_SWEPT)), allowed):
+            passed[step] = self._swept_edits(a[step], b[step], allowed[step]) <= allowed[step]
+            is_open[step] = False
         order = np.flatnonzero(is_open)[np.argsort(allowed[is_open])]
         for start, end in runs(np.cumsum(allowed[order] + 1) // LETTERS_PER_STEP):
             step = order[start:end]
@@ -77,9 +92,35 @@ class LinePool:
 
     @cached_property
     def _letters(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where each line starts among all letters, and those letters."""
-        codes = np.frombuffer("".join([*self.lines, "\n"]).encode("utf-32-le"), "<u4")
-        return np.cumsum(self.sizes) - self.sizes, codes.astype(np.min_scalar_type(codes.max()))
+        """Where each line starts among all letters, and those letters between two margins."""
+        margin = "\n" * (MOST_EDITS_SWEPT + STRETCH)
+        codes = np.frombuffer("".join([margin, *self.lines, margin]).encode("utf-32-le"), "<u4")
+        starts = len(margin) + np.cumsum(self.sizes) - self.sizes
+        return starts, codes.astype(np.min_scalar_type(codes.max()))
+
+    def _swept_edits(self, a: np.ndarray, b: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        """`edit_distance` where it is at most `allowed`, and elsewhere no less than it.
+
+        Each diagonal that the allowed edits reach is one bit of a word (Hyyrö, 2003), so a
+        pair with many edits costs no more than one with few. No `a` may be longer than its `b`.
+        """
+        starts, codes = self._letters
+        surplus, width = self.sizes[b] - self.sizes[a], allowed.max() + 1
+        above, distances, live = (allowed - surplus) // 2, self.sizes[b], np.arange(len(a))
+        corner = _lowest_bits(above + surplus + 1, width) ^ _lowest_bits(above + surplus, width)
+        rises, falls = ~_lowest_bits(above, width), _lowest_bits(above, width)
+        for done in range(0, self.sizes[a].max(), STRETCH):
+            going = np.flatnonzero(self.sizes[a[live]] > done)
+            live, corner, rises, falls = (x.take(going, -1) for x in (live, corner, rises, falls))
+            left = self.sizes[a[live]] - done
+            height = min(STRETCH, left.max())
+            own = sliding_window_view(codes, height)[starts[a[live]] + done]
+            other = sliding_window_view(codes, height + width)[starts[b[live]] + done - above[live]]
+            for levels in _match_bits(own.T.copy(), other.T.copy(), width):
+                _advance(levels, rises, falls)
+                inside, left = np.arange(len(levels))[:, None] < left, left - len(levels)
+                distances[live] -= ((levels & corner).any(axis=1) & inside).sum(axis=0)
+        return distances
 
     def _within(self, a: np.ndarray, b: np.ndarray, spare: np.ndarray) -> np.ndarray:
         """Whether `edit_distance` is at most `spare`, for many pairs side by side.
@@ -112,6 +153,88 @@ class LinePool:
             rows, lowest = wider[first - lowest : last - lowest + 1], first
 
 
+def _sweeps(pairs: np.ndarray, allowed: np.ndarray) -> Iterator[np.ndarray]:
+    """The numbers of the pairs in steps that need equally many words, less those with too few."""
+    pairs = pairs[np.argsort(allowed[pairs])]
+    for start, end in runs(allowed[pairs] // 64):
+        if end - start >= FEWEST_SWEPT:
+            yield from np.array_split(pairs[start:end], (end - start) // MOST_SWEPT + 1)
+
+
+def _advance(levels: np.ndarray, rises: np.ndarray, falls: np.ndarray) -> None:
+    """Move on by some letters where the distance `rises` and `falls` down a column of its table.
+
+    `levels` comes with each letter's matches, and is left with the diagonals that cost it no edit.
+    """
+    one, top = np.array(1, np.uint64), np.array(63, np.uint64)
+    for level in levels:
+        spare = level & rises
+        spare += rises
+        if len(level) > 1:
+            spare[1] += spare[0] < rises[0]
+        spare ^= rises
+        level |= spare
+        level |= falls
+        np.bitwise_or(level, rises, spare)
+        falls |= np.invert(spare, spare)
+        np.right_shift(level, one, spare)
+        if len(level) > 1:
+            spare[0] |= level[1] << top
+        rises &= level
+        rises |= ~(spare | falls)
+        falls &= spare
+
+
+def _match_bits(own: np.ndarray, other: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Per letter, word and pair: which of the next `width` other letters equal it, in steps."""
+    height = 2 * LETTERS_PER_STEP // own.shape[1] + 1
+    for start in range(0, len(own), height):
+        some = own[start : start + height]
+        octets = np.zeros((len(some), (width + 63) // 64, some.shape[1], 8), np.uint8)
+        for first in range(0, width, 8):
+            bits = np.zeros(some.shape, np.uint8)
+            for at in reversed(range(start + first, start + min(first + 8, width))):
+                bits += bits
+                bits += (some == other[at : at + len(some)]).view(np.uint8)
+            octets[:, first // 64, :, first // 8 % 8] = bits
+        yield octets.view("<u8")[..., 0]
+
+
+def _lowest_bits(counts: np.ndarray, width: int) -> np.ndarray:
+    """Numbers of `width` bits, a row per word, whose lowest `counts` bits are set."""
+    own = np.clip(counts - np.arange(0, width, 64)[:, None], 0, 64)
+    return np.array([(1 << count) - 1 for count in range(65)], np.uint64)[own]
+
+
+def _within_band(a: str, b: str, allowed: int) -> bool:
+    """Whether `edit_distance` is at most `allowed`, by a sweep with all diagonals in one integer.
+
+    `a` may not be longer than `b`, nor shorter by more than `allowed`.
+    """
+    above, band = (allowed - len(b) + len(a)) // 2, (2 << allowed) - 1
+    codes = np.frombuffer(("\n" * above + b).encode("utf-32-le"), "<u4")
+    corner, distance = 1 << above + len(b) - len(a), len(b)
+    rises, falls = band >> above << above, (1 << above) - 1
+    for start in range(0, len(a), allowed):
+        some = a[start : start + allowed]
+        places = _letter_places(codes[start : start + 2 * allowed], some)
+        for at, letter in enumerate(some):
+            matches = places[letter] >> at
+            level = ((matches & rises) + rises ^ rises | falls | matches) & band
+            gains, lower = falls | band ^ (level | rises), level >> 1
+            rises, falls = level & rises | band ^ (lower | gains), lower & gains
+            distance -= bool(level & corner)
+    return distance <= allowed
+
+
+def _letter_places(codes: np.ndarray, letters: str) -> dict[str, int]:
+    """For each of the letters, a bit for each place at which it stands among the codes."""
+    return {
+        letter: int.from_bytes(np.packbits(codes == ord(letter), bitorder="little"), "little")
+        for letter in set(letters)
+    }
+
+
 def _follow_matches(
     codes: np.ndarray, rows: np.ndarray, columns: np.ndarray, ends: np.ndarray
 ) -> None:
@@ -142,11 +265,7 @@ def _lost_grams(a: str, b: str) -> int:
 
 def edit_distance(a: str, b: str) -> int:
     """The Levenshtein distance, with a whole column of its table in two integers (Myers, 1999)."""
-    codes = np.frombuffer(a.encode("utf-32-le"), "<u4")
-    places = {
-        letter: int.from_bytes(np.packbits(codes == ord(letter), bitorder="little"), "little")
-        for letter in set(b)
-    }
+    places = _letter_places(np.frombuffer(a.encode("utf-32-le"), "<u4"), b)
     column = (1 << len(a)) - 1
     rises, falls = column, 0
     for letter in b:

@@ -5,7 +5,7 @@ They live under the shared folder that the cluster names in `spark.checkpoint.di
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -72,9 +72,9 @@ class Workspace:
         system, path = resolve(self.spark, self._folder)
         system.delete(path, True)
 
-    def table(self, rows: DataFrame) -> DataFrame:
-        """Materialize rows until the block ends."""
-        return _write_and_read(self.spark, rows, f"{self._folder}/{uuid4().hex}")
+    def table(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Materialize rows until the block ends. `options` go to the Parquet writer."""
+        return _write_and_read(self.spark, rows, f"{self._folder}/{uuid4().hex}", options)
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Materialize rows that outlive the block."""
@@ -88,6 +88,8 @@ def parked(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield work.table(rows)
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _write_and_read(
+    spark: SparkSession, rows: DataFrame, folder: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    rows.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

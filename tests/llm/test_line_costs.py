@@ -1,19 +1,37 @@
 """Work that the line search must not repeat. All lines are made up for the tests."""
 
 import gc
+import random
 
 import numpy as np
 import pytest
 
 from covertide.llm import line_candidates, line_similarity
+from covertide.llm.batches import BATCH_LIMIT, small_batches
 from covertide.llm.duplicate_lines import LineRules, deduplicate_lines
-from covertide.llm.line_similarity import LinePool
+from covertide.llm.line_similarity import LinePool, edit_distance
 from covertide.operators.python_steps import map_batches
 from tests.llm.corpora import corpus, prose, with_typos
 from tests.llm.test_duplicate_lines import brute_force
 from tests.support import rows_of
 
 
+def edited_pairs(letters: str, sizes: list[int]) -> list[str]:
+    """Lines in twos, from a few edits to well over a tenth apart, some with a block cut off."""
+    chance, lines = random.Random(1), []
+    for at, size in enumerate(sizes):
+        line = chance.choices(letters, k=size)
+        lines.append("".join(line))
+        if at % 3 == 0:
+            block = chance.randint(0, size // 16)
+            line = line[block:] + chance.choices(letters, k=block * (at % 2))
+        for _ in range(chance.randint(0, size // 8 + 1)):
+            place = chance.randint(0, len(line))
+            line[place : place + chance.randint(0, 2)] = chance.choices(letters, k=at % 3)
+        lines.append("".join(line))
+    return lines
+
+
 def test_documents_are_split_into_lines_once(spark, tmp_path, written_plans):
     rows = [(9, "a\nb\na"), (7, "b\nc"), (7, "b\nc"), (3, "c\nA!"), (7, "b\nc"), (8, "d\nb")]
     corpus(spark, rows).repartition(3).write.parquet(folder := str(tmp_path / "documents"))
@@ -71,6 +89,56 @@ def test_a_few_long_pairs_need_no_full_table_of_distances(monkeypatch):
     assert pool.similar(np.array([[0, 0, 0], [1, 2, 3]]), 0.9).tolist() == [True, False, True]
 
 
+@pytest.mark.parametrize("letters", ["ab", "abcdefgé😀 "])
+@pytest.mark.parametrize("shortest, longest", [(0, 40), (40, 560), (700, 1100)])
+def test_many_pairs_get_exact_verdicts_without_a_step_per_edit(
+    monkeypatch, letters, shortest, longest
+):
+    monkeypatch.delattr(LinePool, "_within")
+    lines = edited_pairs(letters, random.Random(2).choices(range(shortest, longest), k=150))
+    pool, pairs = LinePool(lines), np.arange(len(lines)).reshape(-1, 2).T
+    distances = np.array([edit_distance(lines[a], lines[b]) for a, b in pairs.T])
+    expected = 10 * distances <= pool.sizes[pairs].max(axis=0)
+    assert expected.any() and not expected.all()
+    assert (pool.similar(pairs, 0.9) == expected).all()
+
+
+@pytest.mark.parametrize("size", [20, 630, 640, 1270, 1280])
+def test_shifts_along_the_outermost_diagonals_link_up_to_the_threshold(size):
+    story, allowed = "".join(map(chr, range(0x4E00, 0x4E00 + 2 * size))), size // 10
+    shifted = [story[shift : shift + size] for shift in (allowed // 2, allowed // 2 + 1)]
+    shortened = [story[allowed:size], "#" + story[allowed + 1 : size], story[: size - allowed]]
+    pool = LinePool([story[:size], *shifted, *shortened])
+    pairs = np.tile([[0] * 5, range(1, 6)], 20)
+    for either_way in (pairs, pairs[::-1]):
+        assert pool.similar(either_way, 0.9).tolist() == [True, False, True, False, True] * 20
+
+
+@pytest.mark.parametrize("letters", ["ab", "abcdefgé😀 "])
+def test_long_lines_of_unlike_length_get_exact_verdicts_without_a_step_per_edit(
+    monkeypatch, letters
+):
+    monkeypatch.delattr(LinePool, "_within")
+    lines = edited_pairs(letters, [3000] * 12)
+    for at, (line, edited) in enumerate(zip(lines[::2], lines[1::2])):
+        pool = LinePool([line, edited[: 200 * at] + edited[200 * at + 700 :]])
+        distance, pair = edit_distance(*pool.lines), np.array([[0], [1]])
+        assert pool.similar(pair, 1 - distance / len(line)).all()
+        assert not pool.similar(pair, 1 - (distance - 1) / len(line)).any()
+
+
+def test_wide_rows_reach_python_in_small_batches_and_the_setting_is_restored(spark):
+    def sizes(batches):
+        return [[[batch.nbytes]] for batch in batches]
+
+    wide = spark.range(0, 2000, 1, 1).selectExpr("repeat(id % 10, 10000) as text")
+    before = spark.conf.get(BATCH_LIMIT)
+    with small_batches(spark):
+        seen = [row.size for row in map_batches(wide, sizes, "size bigint").collect()]
+    assert sum(seen) >= 20_000_000 and max(seen) < 3_000_000
+    assert spark.conf.get(BATCH_LIMIT) == before
+
+
 def test_a_worker_stops_searching_its_modules_for_garbage(spark):
     def frozen(batches):
         return [[[gc.get_freeze_count()]] for _ in batches]
